@@ -18,6 +18,16 @@ def week_of(stamp: str) -> Column:
     return F.trunc(day_of(stamp), "week")
 
 
+def hour_number(stamp: str) -> Column:
+    """The whole hours from the start of 1970 to a stamp."""
+    return F.unix_date(day_of(stamp)).cast("long") * 24 + F.hour(stamp)
+
+
+def minute_number(stamp: str) -> Column:
+    """The whole minutes from the start of 1970 to a stamp."""
+    return hour_number(stamp) * 60 + F.minute(stamp)
+
+
 def days_since(stamp: str, as_of: Column) -> Column:
     """Midnights between a stamp and a date: 23:59 the day before is one day ago."""
     return F.datediff(as_of, day_of(stamp)).cast("long")

@@ -42,3 +42,9 @@ def tags() -> Column:
     """The distinct, non-empty tags in the comma-separated `topics`, in code point order."""
     pieces = F.split(F.coalesce("topics", F.lit("")), ",")
     return F.sort_array(F.array_distinct(F.array_remove(pieces, "")))
+
+
+def description_words() -> Column:
+    """The distinct words of the whole `description`, in lower case and in any script."""
+    text = F.lower(F.coalesce("description", F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

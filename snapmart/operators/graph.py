@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs given as edge tables with the columns `a` and `b`.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-at most the pass in progress. The driver only ever sees counts.
+at most the pass in progress. Only counts ever leave the cluster.
 """
 
 from __future__ import annotations

@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with this many rows is too much for one task.
+HOT_KEY_ROWS = 200_000
+# Any key beyond this many hottest ones holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+_SIGHTINGS_OF_A_HOT_KEY = 100
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
+    """The values of `key` that have about `min_rows` rows or more.
+
+    This is an estimate, fit to decide how work is spread but never what a result holds.
+    """
+    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
+    counts = rows.select(key).sample(share, seed=0).dropna().groupBy(key).count()
+    hottest = counts.where(F.col("count") >= min_rows * share).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str

@@ -1,89 +1,160 @@
 """Looking back along each key's timeline: as-of joins, previous rows and periods of no change.
 
-A timeline is cut into calendar weeks and worked on week by week, so a key with a great many stamps
-is spread over many tasks. Only one summary row per week passes through a window over the whole key.
+An ordinary key's timeline is one window, which takes a single shuffle. That of a hot key is cut
+into minutes that are worked on separately, and only a summary of each minute passes through a
+window over the whole key. Keys and stamps must be filled. Copies of a row count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import week_of
+from snapmart.functions.dates import minute_number
+from snapmart.operators.keyed import HOT_KEY_ROWS, hot_keys
 
-_WEEK = "_week"
+_MINUTE = "_minute"
 _STATE = "_state"
 
+_Step = Callable[[DataFrame], DataFrame]
 
-def _last_known(events: DataFrame, keys: Sequence[str], stamp: str, name: str) -> DataFrame:
+
+def _per_timeline(
+    rows: DataFrame, key: str, stamp: str, hot_rows: int, whole: _Step, by_minute: _Step
+) -> DataFrame:
+    """Apply `whole` to the distinct rows of ordinary keys and `by_minute` to those of hot ones."""
+    crowded = hot_keys(rows, key, hot_rows)
+    is_hot = F.col(key).isin(crowded)
+    ordinary = whole(rows.where(~is_hot).repartition(key).distinct())
+    if not crowded:
+        return ordinary
+    minutes = rows.where(is_hot).distinct().withColumn(_MINUTE, minute_number(stamp))
+    return ordinary.unionByName(by_minute(minutes).drop(_MINUTE))
+
+
+def _last_known(events: DataFrame, key: str, stamp: str, name: str, hot_rows: int) -> DataFrame:
     """Give each event the nearest earlier non-null state; on equal stamps states come first."""
     has_state = F.col(_STATE).isNotNull()
-    events = events.withColumn(_WEEK, week_of(stamp))
 
     def earlier_state(group: Sequence[str], *order: Column | str) -> Column:
         rows = Window.partitionBy(*group).orderBy(*order)
         return F.last(_STATE, True).over(rows.rowsBetween(Window.unboundedPreceding, -1))
 
-    closing = events.groupBy(*keys, _WEEK).agg(
-        F.max_by(_STATE, F.when(has_state, F.col(stamp))).alias(_STATE)
-    )
-    # Each week opens with a row that has no stamp, sorts first and holds the state carried in.
-    opening = closing.withColumn(_STATE, earlier_state(keys, _WEEK))
-    weeks = events.unionByName(opening, allowMissingColumns=True)
-    known = weeks.withColumn(name, earlier_state([*keys, _WEEK], stamp, ~has_state))
-    return known.where(F.col(stamp).isNotNull()).drop(_WEEK)
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, earlier_state([key], stamp, ~has_state))
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        closing = rows.groupBy(key, _MINUTE).agg(
+            F.max_by(_STATE, F.when(has_state, F.col(stamp))).alias(_STATE)
+        )
+        # Each minute opens with a row that has no stamp, sorts first and carries the state in.
+        opening = closing.withColumn(_STATE, earlier_state([key], _MINUTE))
+        minutes = rows.unionByName(opening, allowMissingColumns=True)
+        known = minutes.withColumn(name, earlier_state([key, _MINUTE], stamp, ~has_state))
+        return known.where(F.col(stamp).isNotNull())
+
+    return _per_timeline(events, key, stamp, hot_rows, whole, by_minute)
 
 
 def as_of_join(
-    rows: DataFrame, states: DataFrame, keys: Sequence[str], stamp: str, name: str
+    rows: DataFrame,
+    states: DataFrame,
+    key: str,
+    stamp: str,
+    name: str,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Attach to each row, as the struct `name`, its key's latest state at or before its stamp.
 
-    Both sides have the columns `keys` and `stamp`. A row without such a state gets null.
+    Both sides have the columns `key` and `stamp`. A row without such a state gets null.
     """
-    state = F.struct(*[column for column in states.columns if column not in keys])
+    state = F.struct(*[column for column in states.columns if column != key])
     events = rows.unionByName(
-        states.select(*keys, stamp, state.alias(_STATE)), allowMissingColumns=True
+        states.select(key, stamp, state.alias(_STATE)), allowMissingColumns=True
     )
-    return _last_known(events, keys, stamp, name).where(F.col(_STATE).isNull()).drop(_STATE)
+    known = _last_known(events, key, stamp, name, hot_rows)
+    return known.where(F.col(_STATE).isNull()).drop(_STATE)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], stamp: str, columns: Sequence[str], name: str
+    rows: DataFrame,
+    key: str,
+    stamp: str,
+    columns: Sequence[str],
+    name: str,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Attach, as the struct `name`, `columns` of the key's row before. Stamps must not repeat."""
+    """Attach, as the struct `name`, `columns` of the key's row before; null on its first row."""
     events = rows.withColumn(_STATE, F.struct(*columns))
-    return _last_known(events, keys, stamp, name).drop(_STATE)
-
-
-def _merge_unchanged(
-    spans: DataFrame, group: Sequence[str], attributes: Sequence[str]
-) -> DataFrame:
-    """Merge the neighbouring spans of a group that agree in `attributes`, numbering the rest."""
-    in_order = Window.partitionBy(*group).orderBy("valid_from")
-    values = F.struct(*attributes)
-    starts = spans.withColumn("_starts", ~values.eqNullSafe(F.lag(values).over(in_order)))
-    numbered = starts.withColumn("version", F.count_if("_starts").over(in_order))
-    return numbered.groupBy(*group, "version", *attributes).agg(
-        F.min("valid_from").alias("valid_from"), F.sum("snapshot_count").alias("snapshot_count")
-    )
+    return _last_known(events, key, stamp, name, hot_rows).drop(_STATE)
 
 
 def validity_periods(
-    rows: DataFrame, keys: Sequence[str], stamp: str, attributes: Sequence[str]
+    rows: DataFrame, key: str, stamp: str, attributes: Sequence[str], hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """One row for each period in which a key's `attributes` stayed the same.
 
     Adds `version` (from 1), `valid_from`, `valid_to` (the next start, null for the last period)
-    and `snapshot_count`. Null counts as a value, and copies of a row count once.
+    and `snapshot_count`. Null counts as a value.
     """
-    spans = rows.select(*keys, *attributes, F.col(stamp).alias("valid_from")).distinct()
-    spans = spans.withColumns({"snapshot_count": F.lit(1), _WEEK: week_of("valid_from")})
-    weekly = _merge_unchanged(spans, [*keys, _WEEK], attributes)
-    periods = _merge_unchanged(weekly, keys, attributes)
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version"))
-    return periods.select(
-        *keys, "version", *attributes, "valid_from", valid_to.alias("valid_to"), "snapshot_count"
+    snapshots = rows.select(key, F.col(stamp).alias("at"), F.struct(*attributes).alias(_STATE))
+    periods = _per_timeline(
+        snapshots,
+        key,
+        "at",
+        hot_rows,
+        lambda ordinary: _periods(_numbered(ordinary, [key]), key),
+        lambda minutes: _periods(_numbered_across_minutes(minutes, key), key),
+    )
+    return periods.select(key, "version", f"{_STATE}.*", "valid_from", "valid_to", "snapshot_count")
+
+
+def _numbered(snapshots: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add each snapshot's `version` within its group and the stamp of the one after it."""
+    in_order = Window.partitionBy(*group).orderBy("at")
+    neighbours = snapshots.withColumns(
+        {
+            "starts": ~F.col(_STATE).eqNullSafe(F.lag(_STATE).over(in_order)),
+            "next_at": F.lead("at").over(in_order),
+        }
+    )
+    return neighbours.withColumn("version", F.count_if("starts").over(in_order))
+
+
+def _numbered_across_minutes(snapshots: DataFrame, key: str) -> DataFrame:
+    """Like `_numbered` over the whole key, by numbering each minute and adding those before it."""
+    within = _numbered(snapshots, [key, _MINUTE])
+    in_order = Window.partitionBy(key).orderBy(_MINUTE)
+    continued = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("long")
+    minutes = (
+        within.groupBy(key, _MINUTE)
+        .agg(
+            F.max("version").alias("versions"),
+            F.min("at").alias("first_at"),
+            F.min_by(_STATE, "at").alias("first"),
+            F.max_by(_STATE, "at").alias("last"),
+        )
+        .withColumn("new_versions", F.col("versions") - continued)
+        .select(
+            key,
+            _MINUTE,
+            (F.sum("new_versions").over(in_order) - F.col("versions")).alias("offset"),
+            F.lead("first_at").over(in_order).alias("resumes_at"),
+        )
+    )
+    return within.join(minutes, [key, _MINUTE]).withColumns(
+        {
+            "version": F.col("version") + F.col("offset"),
+            "next_at": F.coalesce("next_at", "resumes_at"),
+        }
+    )
+
+
+def _periods(numbered: DataFrame, key: str) -> DataFrame:
+    return numbered.groupBy(key, "version", _STATE).agg(
+        F.min("at").alias("valid_from"),
+        F.max_by("next_at", "at").alias("valid_to"),
+        F.count("*").alias("snapshot_count"),
     )

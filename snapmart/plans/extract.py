@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.numbers import rounded_ratio
 from snapmart.operators.keyed import first_per_key, lookup, top_per_key
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
-from snapmart.sources.responses import failure_reason, flat_repo, is_rate_limited
+from snapmart.sources.responses import OK, failure_reason, flat_repo, is_rate_limited, wait_seconds
 
 # Defaults of a topic search, and the most results that the host returns for one.
 REPOS_PER_TOPIC = 50
@@ -81,10 +81,10 @@ def first_sightings(items: DataFrame) -> DataFrame:
     return first.select(*RAW_REPOS.names)
 
 
-def repos_of_passed_runs(items: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Raw repo rows of the runs that passed. Loading part of a run would look like lost repos."""
-    passed = verdicts.where("passed").select(F.col("run_at").alias("snapshot_at"))
-    return first_sightings(items.join(passed, "snapshot_at", "semi"))
+def repos_of_passed_runs(items: DataFrame, failed_runs: DataFrame) -> DataFrame:
+    """Raw repo rows of all but the failed runs. Part of a run would look like lost repos."""
+    failed = failed_runs.select(F.col("run_at").alias("snapshot_at"))
+    return first_sightings(items.join(failed, "snapshot_at", "anti"))
 
 
 def rejects(items: DataFrame) -> DataFrame:
@@ -133,3 +133,20 @@ def language_skips(found: DataFrame, tries: DataFrame) -> DataFrame:
         F.col("status").alias("last_status"),
         F.when(F.col("tries").isNull(), "not_fetched").otherwise(failure_reason()).alias("reason"),
     )
+
+
+def request_health(tries: DataFrame) -> DataFrame:
+    """Per `endpoint` and ten-minute window, how many tries there were and how they ended."""
+    window = F.window("fetched_at", "10 minutes")["start"].alias("window_start")
+    limited = is_rate_limited().eqNullSafe(True)
+    return (
+        tries.distinct()
+        .groupBy("endpoint", window)
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(limited).alias("rate_limited"),
+            F.count_if(~limited & ~F.col("status").eqNullSafe(OK)).alias("failed"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            F.sum(wait_seconds()).alias("wait_seconds"),
+        )
+    )

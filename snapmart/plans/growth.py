@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import days_until, week_of
-from snapmart.functions.repos import is_active, popularity_tier, tags
+from snapmart.functions.repos import is_active, is_very_popular, popularity_tier, tags
 from snapmart.operators.keyed import top_per_key
 from snapmart.operators.ranking import rank_many
-from snapmart.plans.staging import REPO_DAYS, daily_gains, daily_rows, run_calendar
+from snapmart.operators.timeline import with_previous
+from snapmart.plans.staging import daily_gains, daily_rows, repo_days, run_calendar
+
+# A spike is a rise of at least this many stars, and this share of the earlier ones, in so many days.
+SPIKE_MIN_STARS = 100
+SPIKE_MIN_PERCENT = 10
+SPIKE_DAYS = 3
 
 
 def viral_repos(raw_repos: DataFrame, per_day: int = 10) -> DataFrame:
@@ -27,7 +33,7 @@ def weekly_velocity(raw_repos: DataFrame) -> DataFrame:
         "repo_id",
         "stars",
         F.col("snapshot_date").alias("seen_on"),
-        F.lead("snapshot_date").over(REPO_DAYS).alias("next_seen"),
+        F.lead("snapshot_date").over(repo_days()).alias("next_seen"),
     )
     filled = seen.withColumn("snapshot_date", F.explode(days_until("seen_on", F.col("next_seen"))))
     return filled.select(
@@ -35,7 +41,7 @@ def weekly_velocity(raw_repos: DataFrame) -> DataFrame:
         "snapshot_date",
         (F.col("snapshot_date") == F.col("seen_on")).alias("observed"),
         "stars",
-        (F.col("stars") - F.lag("stars", 7).over(REPO_DAYS)).alias("gain_7d"),
+        (F.col("stars") - F.lag("stars", 7).over(repo_days())).alias("gain_7d"),
     )
 
 
@@ -44,7 +50,7 @@ def tier_transitions(raw_repos: DataFrame) -> DataFrame:
     steps = daily_rows(raw_repos, "stars").select(
         "repo_id",
         week_of("snapshot_date").alias("week_start"),
-        F.lag(popularity_tier()).over(REPO_DAYS).alias("from_tier"),
+        F.lag(popularity_tier()).over(repo_days()).alias("from_tier"),
         popularity_tier().alias("to_tier"),
     )
     return (
@@ -66,7 +72,7 @@ def topic_rank_moves(raw_repos: DataFrame, places: int = 10) -> DataFrame:
         [F.desc("stars"), "repo_id"],
         "topic_rank",
     ).join(run_calendar(raw_repos), "snapshot_date")
-    before = F.lag(F.struct("snapshot_date", "source_topic", "topic_rank")).over(REPO_DAYS)
+    before = F.lag(F.struct("snapshot_date", "source_topic", "topic_rank")).over(repo_days())
     comparable = (F.col("before.snapshot_date") == F.col("prev_run_date")) & (
         F.col("before.source_topic") == F.col("source_topic")
     )
@@ -96,3 +102,32 @@ def topic_traction(raw_repos: DataFrame) -> DataFrame:
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     compared = weekly.withColumn("prev_stars_gained", F.max("stars_gained").over(week_before))
     return rank_many(compared, ["week_start"], [F.desc("stars_gained"), "tag"], "traction_rank")
+
+
+def daily_topic_totals(raw_repos: DataFrame) -> DataFrame:
+    """Per date and topic, its active repos and their stars; zeros if all of them are archived."""
+    daily = daily_rows(raw_repos, "source_topic", "stars", "is_archived")
+    return daily.groupBy("snapshot_date", "source_topic").agg(
+        F.count_if(is_active()).alias("repo_count"),
+        F.sum(F.when(is_active(), F.col("stars")).otherwise(0)).alias("total_stars"),
+        F.count_if(is_active() & is_very_popular()).alias("very_popular_repos"),
+    )
+
+
+def snapshot_steps(raw_repos: DataFrame) -> DataFrame:
+    """Every snapshot with the rise in stars since the one before, and whether it `is_spike`."""
+    snapshots = raw_repos.select("repo_id", "snapshot_at", "full_name", "stars")
+    steps = with_previous(snapshots, "repo_id", "snapshot_at", ["snapshot_at", "stars"], "before")
+    rise = F.col("stars") - F.col("before.stars")
+    deadline = F.col("before.snapshot_at") + F.make_dt_interval(days=F.lit(SPIKE_DAYS))
+    is_spike = (
+        (F.col("snapshot_at") <= deadline)
+        & (rise >= SPIKE_MIN_STARS)
+        & (rise * 100 >= F.col("before.stars") * SPIKE_MIN_PERCENT)
+    )
+    return steps.select(
+        *snapshots.columns,
+        F.col("before.snapshot_at").alias("prev_snapshot_at"),
+        rise.alias("star_delta"),
+        is_spike.eqNullSafe(True).alias("is_spike"),
+    )

@@ -10,7 +10,7 @@ from snapmart.functions.repos import is_active, popularity_tier, stars_per_day
 from snapmart.operators.graph import connected_components
 from snapmart.operators.keyed import latest_values, lookup
 from snapmart.operators.timeline import validity_periods
-from snapmart.plans.staging import REPO_DAYS, daily_rows, run_calendar
+from snapmart.plans.staging import daily_rows, repo_days, run_calendar
 from snapmart.runtime import materialize
 from snapmart.schemas import RAW_REPOS
 
@@ -33,12 +33,12 @@ def compacted(raw_repos: DataFrame) -> DataFrame:
 
 def attribute_history(raw_repos: DataFrame) -> DataFrame:
     """The periods in which a repo's name, main language, licence and archived flag held."""
-    return validity_periods(raw_repos, ["repo_id"], "snapshot_at", VERSIONED_COLUMNS)
+    return validity_periods(raw_repos, "repo_id", "snapshot_at", VERSIONED_COLUMNS)
 
 
 def new_repos_per_day(raw_repos: DataFrame) -> DataFrame:
     """Per date, the repos seen, those seen for the first time, and all seen so far."""
-    sightings = daily_rows(raw_repos).withColumn("nth", F.row_number().over(REPO_DAYS))
+    sightings = daily_rows(raw_repos).withColumn("nth", F.row_number().over(repo_days()))
     days = sightings.groupBy("snapshot_date").agg(
         F.count("*").alias("repos_seen"), F.count_if(F.col("nth") == 1).alias("new_repos")
     )
@@ -53,9 +53,9 @@ def change_feed(raw_repos: DataFrame) -> DataFrame:
     run = F.col("run_number")
     neighbours = daily.withColumns(
         {
-            "was_there": F.lag(run).over(REPO_DAYS).eqNullSafe(run - 1),
-            "stays": F.lead(run).over(REPO_DAYS).eqNullSafe(run + 1),
-            "old": F.lag(F.struct(*CHANGE_FEED_COLUMNS)).over(REPO_DAYS),
+            "was_there": F.lag(run).over(repo_days()).eqNullSafe(run - 1),
+            "stays": F.lead(run).over(repo_days()).eqNullSafe(run + 1),
+            "old": F.lag(F.struct(*CHANGE_FEED_COLUMNS)).over(repo_days()),
         }
     )
     differing = F.concat_ws(
@@ -93,7 +93,7 @@ def presence_streaks(raw_repos: DataFrame) -> DataFrame:
         .join(run_calendar(raw_repos), "snapshot_date")
     )
     # The number of runs a repo has missed stays the same throughout a streak.
-    missed = F.col("run_number") - F.row_number().over(REPO_DAYS)
+    missed = F.col("run_number") - F.row_number().over(repo_days())
     streaks = days.withColumn("missed", missed).groupBy("repo_id", "missed")
     return streaks.agg(
         F.min("snapshot_date").alias("start_date"),

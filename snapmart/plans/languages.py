@@ -6,10 +6,10 @@ repo's languages, and rankings of rows already aggregated by language, rely on t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import day_of, days_until, week_of
+from snapmart.functions.dates import day_of, days_until, hour_number, week_of
 from snapmart.functions.numbers import WIDE_INTEGER, hundredths, weighted_percentage
 from snapmart.functions.repos import is_active
 from snapmart.operators.cooccurrence import Baskets
@@ -18,19 +18,19 @@ from snapmart.operators.ranking import rank_few
 from snapmart.operators.timeline import as_of_join
 from snapmart.plans.marts import MIN_REPOS, languages_by_share
 from snapmart.plans.staging import (
-    REPO_DAYS,
     current_repos,
     daily_gains,
     daily_rows,
     flag_vanished,
+    repo_days,
     run_calendar,
     stg_languages,
 )
 from snapmart.runtime import materialize
 
 
-def _distinct_shares(raw_languages: DataFrame) -> DataFrame:
-    return raw_languages.select("repo_id", "language", "snapshot_at", "pct").distinct()
+def _shares(raw_languages: DataFrame) -> DataFrame:
+    return raw_languages.select("repo_id", "language", "snapshot_at", "pct")
 
 
 def current_breakdown(raw_languages: DataFrame, top: int = 3) -> DataFrame:
@@ -103,7 +103,7 @@ def trends_by_topic(
     )
 
 
-def _change(value: Column, timeline: Window) -> Column:
+def _change(value: Column, timeline: WindowSpec) -> Column:
     return value - F.lag(value, 1, 0).over(timeline)
 
 
@@ -119,8 +119,8 @@ def _daily_changes(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
         .select(
             "repo_id",
             F.col("snapshot_date").alias("repo_date"),
-            _change(counts, REPO_DAYS).alias("counts"),
-            _change(counts * F.col("stars"), REPO_DAYS).alias("stars"),
+            _change(counts, repo_days()).alias("counts"),
+            _change(counts * F.col("stars"), repo_days()).alias("stars"),
         )
         .where((F.col("counts") != 0) | (F.col("stars") != 0))
     )
@@ -190,7 +190,7 @@ def traction(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
         F.max("snapshot_at").alias("fetched_at")
     )
     # The frame of this window takes in the whole of the current date.
-    breakdown_at = F.max("fetched_at").over(REPO_DAYS)
+    breakdown_at = F.max("fetched_at").over(repo_days())
     gains_by_breakdown = (
         gains.unionByName(fetches, allowMissingColumns=True)
         .withColumn("snapshot_at", breakdown_at)
@@ -200,7 +200,7 @@ def traction(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
     )
     received = F.sum((F.col("gain") * hundredths("pct")).cast(WIDE_INTEGER))
     weekly = (
-        gains_by_breakdown.join(_distinct_shares(raw_languages), ["repo_id", "snapshot_at"])
+        gains_by_breakdown.join(_shares(raw_languages).distinct(), ["repo_id", "snapshot_at"])
         .groupBy("week_start", "language")
         .agg(F.count_distinct("repo_id").alias("repo_count"), received.alias("received"))
     )
@@ -236,13 +236,25 @@ def pairs(raw_repos: DataFrame, raw_languages: DataFrame, min_repos: int = MIN_R
 def history_with_repo_state(raw_languages: DataFrame, raw_repos: DataFrame) -> DataFrame:
     """Every language row with the repo's stars, topic and archived flag at that moment."""
     attributes = ["stars", "source_topic", "is_archived"]
-    states = raw_repos.select("repo_id", "snapshot_at", *attributes).distinct()
-    joined = as_of_join(_distinct_shares(raw_languages), states, ["repo_id"], "snapshot_at", "repo")
-    return joined.select(
-        "repo_id",
-        "language",
-        "snapshot_at",
-        "pct",
+    states = raw_repos.select("repo_id", "snapshot_at", *attributes)
+    shares = _shares(raw_languages)
+    return as_of_join(shares, states, "repo_id", "snapshot_at", "repo").select(
+        *shares.columns,
         F.col("repo.snapshot_at").alias("repo_snapshot_at"),
         *[f"repo.{name}" for name in attributes],
     )
+
+
+def fetched_with_snapshot(repos: DataFrame, languages: DataFrame) -> DataFrame:
+    """Join each row of `repos` to its repo's language rows of the hour that follows it.
+
+    The stamps are `repo_snapshot_at` and `language_snapshot_at`. The clock hour is part of the join
+    key, so a row meets only its repo's rows of two hours and not the repo's whole history.
+    """
+    repo_at, language_at = "repo_snapshot_at", "language_snapshot_at"
+    reach = F.explode(F.array(hour_number(repo_at), hour_number(repo_at) + 1))
+    nearby = repos.withColumn("hour", reach).join(
+        languages.withColumn("hour", hour_number(language_at)), ["repo_id", "hour"]
+    )
+    deadline = F.col(repo_at) + F.expr("interval 1 hour")
+    return nearby.where(F.col(language_at).between(F.col(repo_at), deadline)).drop("hour")

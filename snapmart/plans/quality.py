@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import day_of, days_since, days_until
 from snapmart.functions.numbers import hundredths
 from snapmart.plans.staging import current_repos
+from snapmart.sources.warehouse import LANGUAGES, REPOS
 
-# The columns that must be filled, in a table of repo rows and in one of language rows.
-REQUIRED_IN_REPOS = ("repo_id", "full_name", "stars", "snapshot_at")
-REQUIRED_IN_LANGUAGES = ("repo_id", "language", "pct")
+# The columns that must be filled in each history table and in the batches meant for it.
+REQUIRED = {
+    REPOS: ("repo_id", "full_name", "stars", "snapshot_at"),
+    LANGUAGES: ("repo_id", "language", "pct"),
+}
 
 # Rounded shares may miss 100 percent by this many hundredths.
 SHARE_TOLERANCE = 50

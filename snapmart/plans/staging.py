@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import day_of, days_since
@@ -17,7 +17,10 @@ from snapmart.functions.repos import is_active, popularity_tier
 from snapmart.operators.keyed import first_per_key, latest_values
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 
-REPO_DAYS = Window.partitionBy("repo_id").orderBy("snapshot_date")
+
+def repo_days() -> WindowSpec:
+    """A window over one repo's daily rows in the order of their dates."""
+    return Window.partitionBy("repo_id").orderBy("snapshot_date")
 
 
 def latest_repos(raw_repos: DataFrame) -> DataFrame:
@@ -75,8 +78,8 @@ def daily_gains(raw_repos: DataFrame, *columns: str) -> DataFrame:
     elapsed = F.datediff("snapshot_date", "prev_date")
     return (
         daily_rows(raw_repos, "stars", *columns)
-        .withColumn("prev_date", F.lag("snapshot_date").over(REPO_DAYS))
-        .withColumn("star_delta", F.col("stars") - F.lag("stars").over(REPO_DAYS))
+        .withColumn("prev_date", F.lag("snapshot_date").over(repo_days()))
+        .withColumn("star_delta", F.col("stars") - F.lag("stars").over(repo_days()))
         .withColumn("delta_per_day", F.col("star_delta") / elapsed)
     )
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def join(folder: str, *parts: str) -> str:
@@ -36,6 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(resolved)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    filesystem, resolved = resolve(spark, folder)
+    return filesystem.getContentSummary(resolved).getLength()
+
+
 @dataclass(frozen=True)
 class Records:
     """A folder of named JSON records. Each is written once and appears whole or not at all."""
@@ -51,6 +58,14 @@ class Records:
         entries = names_in(self.spark, self.folder)
         return [entry.removesuffix(".json") for entry in entries if entry.endswith(".json")]
 
+    def last_number(self) -> int | None:
+        """The greatest name in a folder of numbered records; None if there are none."""
+        return max(map(int, self.names()), default=None)
+
+    def next_number(self) -> int:
+        """The name for the next in a series of records that are numbered from 1."""
+        return (self.last_number() or 0) + 1
+
     def get(self, name: object) -> dict[str, Any]:
         """The content of one record."""
         filesystem, path = resolve(self.spark, self._path(name))
@@ -60,6 +75,12 @@ class Records:
         finally:
             stream.close()
 
+    def table(self, schema: StructType) -> DataFrame:
+        """All records, one row each."""
+        if not self.names():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.json(self.folder, schema)
+
     def add(self, name: object, content: dict[str, Any]) -> None:
         """Write a new record under a hidden name, then rename it into place."""
         filesystem, final = resolve(self.spark, self._path(name))

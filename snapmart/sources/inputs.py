@@ -9,30 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.schemas import INPUT_TABLES
 from snapmart.sources import files
+from snapmart.sources.warehouse import LANGUAGES, REPOS
 
-FORMATS = ("parquet", "json")
+SEARCHES = "search_responses"
+LOOKUPS = "language_responses"
+# The table of waiting batches for each history table.
+INCOMING = {REPOS: "incoming_repos", LANGUAGES: "incoming_languages"}
 
 # A line that cannot be read has lost its id and run, so it cannot be quarantined either.
 _OPTIONS = {"mode": "FAILFAST"}
 
 
-def read_table(
-    spark: SparkSession, folder: str, name: str, file_format: str = "parquet"
-) -> DataFrame:
+def _format_of(spark: SparkSession, folder: str, name: str) -> str:
+    return "json" if files.exists(spark, files.join(folder, f"{name}.json")) else "parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Its columns are matched by name, and unknown ones are ignored."""
+    file_format = _format_of(spark, folder, name)
     path = files.join(folder, f"{name}.{file_format}")
     return spark.read.load(path, file_format, INPUT_TABLES[name], **_OPTIONS)
 
 
 def stream_table(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files that land in it."""
+    file_format = _format_of(spark, folder, name)
     # The braces make the path a pattern, without which Spark streams folders but not single files.
     path = files.join(folder, f"{{{name}.{file_format}}}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, file_format, INPUT_TABLES[name], **_OPTIONS, **limit)
+    # By default Spark skips a file that arrives with a modification time over a week behind.
+    return spark.readStream.load(
+        path, file_format, INPUT_TABLES[name], maxFileAge="36500d", **_OPTIONS, **limit
+    )
+
+
+def read_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of repo snapshots."""
+    return read_table(spark, folder, REPOS)
+
+
+def read_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of language breakdowns."""
+    return read_table(spark, folder, LANGUAGES)
+
+
+def read_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both history tables, by name."""
+    return {name: read_table(spark, folder, name) for name in INCOMING}
+
+
+def read_incoming(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The batches that await loading, by the name of the history table they are meant for."""
+    return {name: read_table(spark, folder, batches) for name, batches in INCOMING.items()}

@@ -43,6 +43,12 @@ def is_rate_limited() -> Column:
     return F.col("status").isin(*RATE_LIMIT_STATUSES)
 
 
+def wait_seconds() -> Column:
+    """How long the fetcher has to pause after a try; 0 unless it was rate limited."""
+    asked_for = F.coalesce("retry_after", F.lit(DEFAULT_WAIT_SECONDS))
+    return F.when(is_rate_limited(), asked_for).otherwise(0)
+
+
 def failure_reason() -> Column:
     """Why a try that is known to be unusable failed."""
     status = F.col("status")

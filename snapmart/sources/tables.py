@@ -1,12 +1,13 @@
-"""The two ways in which jobs write Parquet so that a rerun or a failure does no harm.
+"""The ways in which jobs write Parquet so that a rerun or a failure does no harm.
 
-Both assume one writing job per table at a time.
+All assume one writing job per table at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -28,10 +29,10 @@ class Written:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that is replaced partition by partition, such as one day at a time.
+    """A table that is written partition by partition, such as one day at a time.
 
-    Its schema is recorded when it is created and enforced from then on. Where a method speaks of
-    partitions it means values of the first column in `partition_by`.
+    Its schema is recorded when it is created and enforced from then on; columns are matched by
+    name. Where a method speaks of partitions it means values of the first `partition_by` column.
     """
 
     spark: SparkSession
@@ -49,48 +50,52 @@ class PartitionedTable:
 
     def schema(self) -> StructType:
         """The columns that the table was created with."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return StructType.fromJson(self._records.get("schema"))
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The whole table, or some partitions, in which case no others are even listed."""
+        """The whole table, or some partitions, in which case no files of others are listed."""
         schema = self.schema()
         reader = self.spark.read.schema(schema)
         if partitions is None:
             return reader.parquet(self.path).select(*schema.names)
-        paths = self._stored(partitions)
-        if not paths:
+        wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
+        stored = sorted(wanted.intersection(files.names_in(self.spark, self.path)))
+        if not stored:
             return self.spark.createDataFrame([], schema).limit(0)
+        paths = [files.join(self.path, name) for name in stored]
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame, covering: Iterable[Any] = ()) -> Written:
+    def replace(self, rows: DataFrame) -> Written:
         """Replace the partitions that `rows` fall in and leave all others alone.
 
-        Columns are matched by name. Spark stages the files and swaps them in when the job commits,
-        so a failed write leaves every partition as it was. Partitions named in `covering` that get
-        no rows are emptied: they were recomputed, and nothing is left of them.
+        Spark stages the files and swaps them in when the job commits, so a failed write leaves
+        every partition as it was.
         """
+        return self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> Written:
+        """Add `rows` to the partitions they fall in."""
+        return self._write(rows, "append")
+
+    def _write(self, rows: DataFrame, mode: str) -> Written:
         self.create(rows.schema)
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema()])
         observation = Observation()
         (
+            rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema()])
             # Splits a large partition over many files and keeps a small one in a single file.
-            rows.hint("rebalance", *self.partition_by)
+            .hint("rebalance", *self.partition_by)
             .observe(
                 observation,
                 F.count("*").alias("rows"),
                 F.collect_set(self.partition_by[0]).alias("partitions"),
             )
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+            .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         )
-        written = Written(observation.get["rows"], frozenset(observation.get["partitions"]))
-        for path in self._stored(set(covering) - written.partitions):
-            rows.drop(*self.partition_by).limit(0).write.parquet(path, mode="overwrite")
-        return written
-
-    def _stored(self, partitions: Iterable[Any]) -> list[str]:
-        paths = (files.join(self.path, f"{self.partition_by[0]}={value}") for value in partitions)
-        return sorted(path for path in paths if files.exists(self.spark, path))
+        figures = observation.get
+        return Written(figures["rows"], frozenset(figures["partitions"]))
 
     @property
     def _records(self) -> files.Records:
@@ -99,12 +104,11 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class Release:
-    """Tables that were published together, and the notes their job left with them."""
+    """Tables that belong together, each in a subfolder of `folder`."""
 
     spark: SparkSession
     folder: str
-    schemas: Mapping[str, StructType]
-    notes: Mapping[str, Any]
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """The folder that holds one table's Parquet files."""
@@ -114,6 +118,19 @@ class Release:
         """One of the tables."""
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All of the tables, by name."""
+        return {name: self.read(name) for name in self.schemas}
+
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write `tables` side by side."""
+        writes = [
+            partial(rows.write.parquet, self.path(name), mode="overwrite")
+            for name, rows in tables.items()
+        ]
+        run_together(self.spark, *writes)
+        self.schemas.update({name: rows.schema for name, rows in tables.items()})
+
 
 @dataclass(frozen=True)
 class ReleasedTables:
@@ -127,33 +144,78 @@ class ReleasedTables:
     spark: SparkSession
     path: str
 
-    def current(self) -> Release | None:
-        """The latest complete release, if there is one."""
-        number = self._latest_number()
-        if not number:
-            return None
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return bool(self._records.names())
+
+    def current(self) -> Release:
+        """The latest complete release."""
+        number = self._records.last_number()
+        if number is None:
+            raise FileNotFoundError(f"nothing has been published in {self.path} yet")
         record = self._records.get(number)
         schemas = {name: StructType.fromJson(value) for name, value in record["schemas"].items()}
-        return Release(self.spark, files.join(self.path, record["folder"]), schemas, record["notes"])
+        return Release(self.spark, files.join(self.path, record["folder"]), schemas)
 
-    def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Release:
-        """Write `tables` side by side and make them the current release."""
-        number = self._latest_number() + 1
+    @contextmanager
+    def next_release(self) -> Iterator[Release]:
+        """A release to write to, which becomes the current one if the block ends without error."""
+        number = self._records.next_number()
         folder = "blue" if number % 2 else "green"
-        schemas = {name: rows.schema for name, rows in tables.items()}
-        release = Release(self.spark, files.join(self.path, folder), schemas, notes)
-        writes = [
-            partial(rows.write.parquet, release.path(name), mode="overwrite")
-            for name, rows in tables.items()
-        ]
-        run_together(self.spark, *writes)
-        described = {name: schema.jsonValue() for name, schema in schemas.items()}
-        self._records.add(number, {"folder": folder, "schemas": described, "notes": notes})
+        release = Release(self.spark, files.join(self.path, folder))
+        yield release
+        schemas = {name: schema.jsonValue() for name, schema in release.schemas.items()}
+        self._records.add(number, {"folder": folder, "schemas": schemas})
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> Release:
+        """Write `tables` and make them the current release."""
+        with self.next_release() as release:
+            release.write(tables)
         return release
 
-    def _latest_number(self) -> int:
-        return max(map(int, self._records.names()), default=0)
-
     @property
     def _records(self) -> files.Records:
         return files.Records(self.spark, files.join(self.path, "_releases"))
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one row per key, whose upserts cost in proportion to the rows they bring.
+
+    `merge` reduces rows to one per key. It must not mind their order, copies, or rows that it has
+    merged before; an upsert that was cut short can then simply be repeated. Upserts are put beside
+    the table's rows and folded into them once they have grown to half their size.
+    """
+
+    releases: ReleasedTables
+    merge: Callable[[DataFrame], DataFrame]
+
+    def exists(self) -> bool:
+        """Whether the first upsert has completed."""
+        return self.releases.exists()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge `rows` into the table, creating it if need be."""
+        if not self.exists():
+            self._rewrite(self.merge(rows))
+            return
+        release = self.releases.current()
+        self.merge(rows).write.parquet(release.path("upserts"), mode="append")
+        if 2 * _size(release, "upserts") >= _size(release, "rows"):
+            self._rewrite(self.read())
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.merge(self.versions())
+
+    def versions(self) -> DataFrame:
+        """The stored rows before merging, for callers that pick out some keys first."""
+        release = self.releases.current()
+        return release.read("rows").unionByName(release.read("upserts"))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        self.releases.publish({"rows": rows, "upserts": rows.limit(0)})
+
+
+def _size(release: Release, name: str) -> int:
+    return files.size_of(release.spark, release.path(name))

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from snapmart.functions.dates import day_of
+from snapmart.functions.dates import compact_stamp, day_of
+from snapmart.runtime import scratch_folder
 from snapmart.schemas import DATE, RAW_LANGUAGES, RAW_REPOS, struct
 from snapmart.sources import files
-from snapmart.sources.tables import PartitionedTable, ReleasedTables
+from snapmart.sources.tables import PartitionedTable, ReleasedTables, UpsertTable
 
 REPOS = "raw_repos"
 LANGUAGES = "raw_repo_languages"
 RAW_SCHEMAS = {REPOS: RAW_REPOS, LANGUAGES: RAW_LANGUAGES}
 
+# The columns by which tables are partitioned.
 DAY = "snapshot_date"
+RUN = "run"
 
 
 def with_day(rows: DataFrame, stamp: str = "snapshot_at") -> DataFrame:
-    """Add the column by which dated tables are partitioned."""
+    """Add the partition column of a table that is kept by date."""
     return rows.withColumn(DAY, day_of(stamp))
 
 
-def _dated(schema: StructType) -> StructType:
-    return struct(schema, **{DAY: DATE})
+def with_run(rows: DataFrame, stamp: str) -> DataFrame:
+    """Add the partition column of a table that is kept by run."""
+    return rows.withColumn(RUN, compact_stamp(stamp))
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,21 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the shared scratch folder, for trying a job out."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
     def raw(self, name: str) -> PartitionedTable:
         """One of the two history tables, partitioned by day and created if it is absent."""
         table = self.table(f"raw/{name}", DAY)
-        table.create(_dated(RAW_SCHEMAS[name]))
+        table.create(struct(RAW_SCHEMAS[name], **{DAY: DATE}))
         return table
 
+    def history(self) -> dict[str, DataFrame]:
+        """The rows of both history tables, by name."""
+        return {name: self.raw(name).read() for name in RAW_SCHEMAS}
+
     def table(self, name: str, *partition_by: str) -> PartitionedTable:
         """A partitioned table, which its first write creates."""
         return PartitionedTable(self.spark, self.path(name), partition_by)
@@ -49,6 +62,18 @@ class Warehouse:
         """A set of tables that is replaced as a whole."""
         return ReleasedTables(self.spark, self.path(name))
 
+    def upserted(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> UpsertTable:
+        """A table with one row per key, as chosen by `merge`."""
+        return UpsertTable(self.released(name), merge)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a single table in full and return it as it was written."""
+        return self.released(name).publish({"rows": rows}).read("rows")
+
+    def published(self, name: str) -> DataFrame:
+        """A single table as `publish` last wrote it."""
+        return self.released(name).current().read("rows")
+
     def records(self, name: str) -> files.Records:
         """A folder of small records in which a job notes its progress."""
         return files.Records(self.spark, self.path(name))
