@@ -31,14 +31,16 @@ def _language_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_repos(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The view of every active repo's latest state, with its age and popularity tier."""
-    _repos(spark, folder, as_of).createOrReplaceTempView(STG_REPOS)
-    return spark.table(STG_REPOS)
+    repos = _repos(spark, folder, as_of)
+    repos.createOrReplaceTempView(STG_REPOS)
+    return repos
 
 
 def stg_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The view of the latest size and share of every language that each repo ever had."""
-    _languages(spark, folder).createOrReplaceTempView(STG_LANGUAGES)
-    return spark.table(STG_LANGUAGES)
+    languages = _languages(spark, folder)
+    languages.createOrReplaceTempView(STG_LANGUAGES)
+    return languages
 
 
 def mart_trending_repos(
