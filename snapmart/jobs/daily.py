@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from snapmart.jobs import transform
-from snapmart.jobs.extract import extract_languages, extract_repos
+from snapmart.jobs.extract import extract_all
 from snapmart.plans.loading import last_delivery_per_day
-from snapmart.runtime import materialize, run_together
+from snapmart.runtime import run_together
 from snapmart.sources.tables import Written
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 
@@ -44,19 +44,13 @@ def extract_and_load(warehouse: Warehouse, searches: DataFrame, lookups: DataFra
     def load(name: str, rows: DataFrame) -> Written:
         return warehouse.raw(name).replace(last_delivery_per_day(rows, "snapshot_at"))
 
-    found, failed_runs = extract_repos(warehouse, searches)
-    repos = materialize(found)
-
-    def load_languages() -> tuple[Written, int]:
-        rows, skipped = extract_languages(warehouse, repos, lookups)
-        return load(LANGUAGES, materialize(rows)), skipped
-
-    new_repos, (new_languages, skipped) = run_together(
-        warehouse.spark, lambda: load(REPOS, repos), load_languages
+    found = extract_all(warehouse, searches, lookups)
+    repos, languages = run_together(
+        warehouse.spark, lambda: load(REPOS, found.repos), lambda: load(LANGUAGES, found.languages)
     )
-    log.info("repos_loaded=%d languages_loaded=%d", new_repos.rows, new_languages.rows)
-    dates = {REPOS: sorted(new_repos.partitions), LANGUAGES: sorted(new_languages.partitions)}
-    return LoadSummary(new_repos.rows, new_languages.rows, failed_runs, skipped, dates)
+    log.info("repos_loaded=%d languages_loaded=%d", repos.rows, languages.rows)
+    dates = {REPOS: sorted(repos.partitions), LANGUAGES: sorted(languages.partitions)}
+    return LoadSummary(repos.rows, languages.rows, found.failed_runs, found.skipped_lookups, dates)
 
 
 def run(warehouse: Warehouse, searches: DataFrame, lookups: DataFrame, as_of: date) -> LoadSummary:

@@ -21,11 +21,13 @@ LANGUAGE_SKIPS = "reports/language_skips"
 SEARCH_REJECTS = "quarantine/search_rejects"
 
 
-class Extracted(NamedTuple):
-    """Raw rows that are ready to load, and how many runs or repos were `left_out` of them."""
+class Extraction(NamedTuple):
+    """Raw rows that are ready to load, and how many runs and repos had to be left out."""
 
-    rows: DataFrame
-    left_out: int
+    repos: DataFrame
+    languages: DataFrame
+    failed_runs: int
+    skipped_lookups: int
 
 
 def quarantine_rejects(warehouse: Warehouse, items: DataFrame) -> PartitionedTable:
@@ -35,25 +37,39 @@ def quarantine_rejects(warehouse: Warehouse, items: DataFrame) -> PartitionedTab
     return quarantine
 
 
-def extract_repos(warehouse: Warehouse, searches: DataFrame) -> Extracted:
-    """The repos of every run whose searches are whole. Other runs are reported as failed."""
+def extract_repos(warehouse: Warehouse, searches: DataFrame) -> tuple[DataFrame, int]:
+    """The repos of every run whose searches are whole, and the number reported as failed."""
     items = materialize(search_items(searches))
-    verdicts = extract.run_verdicts(items)
-    failed_runs, _ = run_together(
+    failed = extract.run_verdicts(items).where(~F.col("passed"))
+    failures, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.publish(FAILED_RUNS, verdicts.where(~F.col("passed"))),
+        lambda: _report(warehouse, FAILED_RUNS, failed, "runs failed and yield nothing"),
         lambda: quarantine_rejects(warehouse, items),
     )
-    failures = failed_runs.count()
-    if failures:
-        log.warning("%d runs failed and yield nothing: %s", failures, warehouse.path(FAILED_RUNS))
-    return Extracted(extract.repos_of_passed_runs(items, failed_runs), failures)
-
-
-def extract_languages(warehouse: Warehouse, repos: DataFrame, lookups: DataFrame) -> Extracted:
-    """The languages of extracted `repos`. Those without a usable answer are reported as skipped."""
-    tries = materialize(language_tries(lookups))
-    skips = warehouse.publish(LANGUAGE_SKIPS, extract.language_skips(repos, tries)).count()
-    if skips:
-        log.warning("%d repos got no languages: %s", skips, warehouse.path(LANGUAGE_SKIPS))
-    return Extracted(extract.language_rows(repos, tries), skips)
+    return extract.repos_of_passed_runs(items, warehouse.published(FAILED_RUNS)), failures
+
+
+def extract_all(warehouse: Warehouse, searches: DataFrame, lookups: DataFrame) -> Extraction:
+    """The repos and their languages. A repo without a usable answer is reported as skipped."""
+
+    def stored_repos() -> tuple[DataFrame, int]:
+        found, failures = extract_repos(warehouse, searches)
+        return materialize(found), failures
+
+    (repos, failures), tries = run_together(
+        warehouse.spark, stored_repos, lambda: materialize(language_tries(lookups))
+    )
+    skipped = extract.language_skips(repos, tries)
+    languages, skips = run_together(
+        warehouse.spark,
+        lambda: materialize(extract.language_rows(repos, tries)),
+        lambda: _report(warehouse, LANGUAGE_SKIPS, skipped, "repos got no languages"),
+    )
+    return Extraction(repos, languages, failures, skips)
+
+
+def _report(warehouse: Warehouse, name: str, rows: DataFrame, problem: str) -> int:
+    count = warehouse.publish(name, rows).count()
+    if count:
+        log.warning("%d %s: %s", count, problem, warehouse.path(name))
+    return count

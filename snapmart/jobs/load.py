@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapmart.plans.loading import batch_sizes, last_delivery_per_day
+from snapmart.plans.loading import batch_sizes, is_spread_by_date, last_delivery_per_day
 from snapmart.plans.quality import null_columns
 from snapmart.runtime import run_together
 from snapmart.schemas import LONG, STRING, struct
@@ -24,9 +24,15 @@ _STEP = struct(batch_id=LONG, table=STRING, loaded=LONG, removed=LONG)
 
 
 def import_history(warehouse: Warehouse, history: Mapping[str, DataFrame]) -> None:
-    """Take over history that was kept elsewhere, as it is, replacing the dates it covers."""
-    writes = [partial(warehouse.raw(name).replace, with_day(rows)) for name, rows in history.items()]
-    run_together(warehouse.spark, *writes)
+    """Take over history that was kept elsewhere, as it is, replacing the dates it covers.
+
+    A history that is stored in the order of its dates is copied without a shuffle.
+    """
+
+    def copy(name: str, rows: DataFrame) -> None:
+        warehouse.raw(name).replace(with_day(rows), shuffle=not is_spread_by_date(rows))
+
+    run_together(warehouse.spark, *[partial(copy, *table) for table in history.items()])
 
 
 def quarantine(
@@ -61,7 +67,7 @@ def load_batches(warehouse: Warehouse, name: str, incoming: DataFrame) -> DataFr
 def load_backlog(
     warehouse: Warehouse, incoming: Mapping[str, DataFrame], max_steps: int | None = None
 ) -> int:
-    """Load batches one after the other into both history tables, going on where the last call ended.
+    """Load batches one by one into both history tables, going on where the last call ended.
 
     A step is one batch and one table. The job ends after `max_steps`, so that it can be fitted
     into a maintenance window, and returns the number of steps that are left.

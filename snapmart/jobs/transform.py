@@ -61,12 +61,11 @@ def expose(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def computed_once(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def computed_once(spark: SparkSession, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Stored copies of staging models, so that the two marts share one pass over the history."""
-    if not models:
-        return {}
-    spark = next(iter(models.values())).sparkSession
-    copies = run_together(spark, *[partial(materialize, rows) for rows in models.values()])
+    # The marts never read a language row's repo name, which is most of its bytes.
+    needed = [rows.drop("full_name") if n == STG_LANGUAGES else rows for n, rows in models.items()]
+    copies = run_together(spark, *[partial(materialize, rows) for rows in needed])
     return dict(zip(models, copies))
 
 
@@ -95,7 +94,7 @@ def build(
     models = staging_models(history, as_of)
     views = {name: rows for name, rows in models.items() if _SOURCES[name] not in broken}
     expose(views)
-    built = computed_once(views)
+    built = computed_once(warehouse.spark, views)
     if not broken:
         built |= warehouse.released(MARTS).publish(mart_models(built)).tables()
     counts = dict(row_counts(built, "node").collect()) if built else {}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.repos import description_words, tags
-from snapmart.operators.keyed import lookup
+from snapmart.operators.skew import lookup
 from snapmart.plans.staging import current_repos
 from snapmart.runtime import materialize
 

@@ -1,4 +1,8 @@
-"""Suggesting tags for a repo from the tags that tend to come with the ones it has."""
+"""Suggesting tags for a repo from the tags that tend to come with the ones it has.
+
+The model is a table of association rules, "so many of the repos tagged A are also tagged B". A
+suggestion is as good as the strongest rule that leads to it.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import Baskets, both_ways
-from snapmart.operators.keyed import lookup, top_per_key
-from snapmart.operators.ranking import rank_many
-from snapmart.runtime import materialize
+from snapmart.operators.keyed import top_per_key
+from snapmart.operators.skew import lookup
+from snapmart.runtime import materialize_measured
 
 SUGGESTIONS = 5
-# The model keeps this many companions of each tag.
-COMPANIONS = 20
-# Repos added to a tag's own count, so that a rare tag does not vouch for its companions too firmly.
+# Repos added to a tag's own count, so that a rare tag does not vouch for others too firmly.
 SMOOTHING = 5
 
 HOLD_OUT_EVERY = 5
 HOLD_OUT_MIN_TAGS = 3
 
+# Every repo is given this blank tag. Its rules lead to all other tags, the commonest first.
+_ANY_REPO = ""
+
 
 def hold_out(repos: DataFrame) -> DataFrame:
     """Move one of the sorted `tags` of every fifth repo to `hidden_tag`, to measure the model on."""
@@ -26,48 +31,45 @@ def hold_out(repos: DataFrame) -> DataFrame:
     chosen = (size >= HOLD_OUT_MIN_TAGS) & (repo_id % HOLD_OUT_EVERY == 0)
     position = F.try_mod(F.call_function("div", repo_id, F.lit(HOLD_OUT_EVERY)), size).cast("int")
     marked = repos.withColumn("hidden_tag", F.when(chosen, F.get("tags", position)))
-    return marked.withColumn("tags", F.coalesce(F.array_remove("tags", F.col("hidden_tag")), "tags"))
+    visible = F.coalesce(F.array_remove("tags", F.col("hidden_tag")), "tags")
+    return marked.withColumn("tags", visible)
 
 
-def _companions(baskets: Baskets) -> DataFrame:
-    """Per tag, its commonest companions and the share of its repos, in millionths, that have each."""
-    pairs = both_ways(baskets.pairs(), "item_a", "item_b").toDF("item", "suggested_tag", "together")
-    closest = top_per_key(pairs, ["item"], [F.desc("together"), "suggested_tag"], COMPANIONS, "place")
-    share = F.floor(F.col("together") * 1e6 / (F.col("baskets") + SMOOTHING)).alias("score")
+def _rules(baskets: Baskets, depth: int) -> DataFrame:
+    """Per `item`, its `depth` strongest `rules` in order. The lower its `doubt`, the stronger."""
+    pairs = both_ways(baskets.pairs(), "item_a", "item_b").toDF("item", "tag", "together")
+    strongest = top_per_key(pairs, ["item"], [F.desc("together"), "tag"], depth, "place")
+    doubt = (1 - F.col("together") / (F.col("baskets") + SMOOTHING)).alias("doubt")
     return (
-        closest.join(baskets.counts, "item")
+        strongest.join(baskets.counts, "item")
         .groupBy("item")
-        .agg(F.collect_list(F.struct("suggested_tag", share)).alias("companions"))
+        .agg(F.sort_array(F.collect_list(F.struct(doubt, "tag"))).alias("rules"))
     )
 
 
 def suggest(repos: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each (`repo_id`, `tags`) with any tag, the `count` likeliest tags that it lacks.
 
-    Where companions run out, the commonest tags fill up. A repo with n tags is offered the n +
-    `count` commonest, so it gets fewer than `count` only if there are no more tags anywhere.
+    Of the rules that start from one tag, fewer than n lead to what a repo with n tags already has.
+    The strongest n + `count` of them therefore give the same suggestions as all of them would.
     """
-    tagged = materialize(repos.where(F.size("tags") > 0).select("repo_id", "tags"))
-    baskets = Baskets.of(tagged, "tags")
-    by_use = rank_many(baskets.counts, [], [F.desc("baskets"), "item"], "place")
+    with_blank = F.array_append("tags", _ANY_REPO).alias("tags")
+    tagged, most_tags = materialize_measured(
+        repos.where(F.size("tags") > 0).select("repo_id", with_blank),
+        F.zeroifnull(F.max(F.size("tags"))),
+    )
+    rules = _rules(Baskets.of(tagged, "tags"), most_tags + count)
 
-    own = tagged.select("repo_id", F.explode("tags").alias("item"))
-    vouched = lookup(own, _companions(baskets), ["item"]).select("repo_id", F.inline("companions"))
-    places = F.sequence(F.lit(1).cast("long"), F.size("tags") + count)
-    common = (
-        tagged.select("repo_id", F.explode(places).alias("place"))
-        .join(by_use, "place")
-        .select("repo_id", F.col("item").alias("suggested_tag"), "place")
+    in_reach = F.slice("rules", 1, F.size("tags") + count)
+    lacking = F.filter(in_reach, lambda rule: ~F.array_contains("tags", rule["tag"]))
+    offers = lookup(tagged.withColumn("item", F.explode("tags")), rules, ["item"], "left").select(
+        "repo_id", F.slice(lacking, 1, count).alias("offers")
     )
-    taken = own.select("repo_id", F.col("item").alias("suggested_tag"), F.lit(True).alias("taken"))
-    candidates = (
-        vouched.unionByName(common, allowMissingColumns=True)
-        .unionByName(taken, allowMissingColumns=True)
-        .repartition("repo_id")
-        .groupBy("repo_id", "suggested_tag")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("taken").alias("taken"))
-        .where(F.col("taken") == 0)
+    best_first = F.array_distinct(F.sort_array(F.flatten(F.collect_list("offers")))["tag"])
+    return (
+        offers.groupBy("repo_id")
+        .agg(F.slice(best_first, 1, count).alias("best"))
+        .select("repo_id", F.posexplode("best").alias("index", "suggested_tag"))
+        .withColumn("suggestion_rank", F.col("index").cast("long") + 1)
+        .select("repo_id", "suggestion_rank", "suggested_tag")
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "suggested_tag"]
-    best = top_per_key(candidates, ["repo_id"], order, count, "suggestion_rank")
-    return best.select("repo_id", "suggestion_rank", "suggested_tag")

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import both_ways
-from snapmart.operators.keyed import lookup
+from snapmart.operators.skew import lookup
 from snapmart.runtime import materialize, materialize_measured
 
 # PageRank passes that run as one plan before the scores are written.
-PASSES_PER_WRITE = 5
+PASSES_PER_WRITE = 7
+# Up to this many scores, of 16 bytes each, are broadcast. The passes of one plan then share a
+# single shuffle of the edges. The scores of a larger graph are joined by shuffling.
+MAX_BROADCAST_SCORES = 2_000_000
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -102,33 +105,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) ->
     """The `degree` and PageRank `score` of every `node`, over edges that have a `weight`.
 
     A node without edges spreads its score over all nodes. It also receives nothing along edges, so
-    all such nodes share one score, which is tracked as a plain number.
+    all such nodes share one score, which is tracked as a plain number. The others are numbered,
+    which keeps their names out of the passes.
     """
-    arcs = materialize(both_ways(edges.select("a", "b", "weight"), "a", "b"))
+    arcs = both_ways(materialize(edges.select("a", "b", "weight")), "a", "b")
+    strengths = arcs.groupBy(F.col("a").alias("node")).agg(
+        F.count("*").alias("degree"), F.sum("weight").alias("strength")
+    )
     linked, linked_count = materialize_measured(
-        arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
-        F.count("*"),
+        strengths.withColumn("id", F.monotonically_increasing_id()), F.count("*")
     )
-    node_count = max(nodes.count(), 1)
     shares = materialize(
-        arcs.join(linked, "a").select("a", "b", (F.col("weight") / F.col("strength")).alias("share"))
+        arcs.join(linked.withColumnRenamed("node", "a"), "a", "left")
+        .join(linked.select(F.col("node").alias("b"), F.col("id").alias("target")), "b", "left")
+        .select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
     )
 
+    node_count = max(nodes.count(), 1)
     lone_score = 1 / node_count
-    scores = linked.select("a", F.lit(lone_score).alias("score"))
+    scores = linked.select("id", F.lit(lone_score).alias("score"))
     for done in range(1, passes + 1):
         lone_score = (1 - damping + damping * lone_score * (node_count - linked_count)) / node_count
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = (
-            lookup(shares, scores, ["a"])
-            .groupBy(F.col("b").alias("a"))
-            .agg((lone_score + damping * received).alias("score"))
-        )
+        if linked_count <= MAX_BROADCAST_SCORES:
+            sent = shares.repartition("target").join(F.broadcast(scores), "id", "left")
+        else:
+            sent = lookup(shares, scores, ["id"], "left")
+        score = lone_score + damping * F.sum(F.col("score") * F.col("share"))
+        scores = sent.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if done % PASSES_PER_WRITE == 0:
             scores = materialize(scores)
 
-    ranked = scores.join(linked, "a").withColumnRenamed("a", "node")
-    return nodes.join(ranked, "node", "left").select(
+    return nodes.join(scores.join(linked, "id"), "node", "left").select(
         "node",
         F.coalesce("degree", F.lit(0)).alias("degree"),
         F.coalesce("score", F.lit(lone_score)).alias("score"),

@@ -1,30 +1,12 @@
-"""Picking rows per key and joining per-key figures back, without a hot key filling one task."""
+"""Picking rows per key. The rows that cannot win are dropped before they are shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with this many rows is too much for one task.
-HOT_KEY_ROWS = 200_000
-# Any key beyond this many hottest ones holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
-
-
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
-    """The values of `key` that have about `min_rows` rows or more.
-
-    This is an estimate, fit to decide how work is spread but never what a result holds.
-    """
-    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
-    counts = rows.select(key).sample(share, seed=0).dropna().groupBy(key).count()
-    hottest = counts.where(F.col("count") >= min_rows * share).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -46,18 +28,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def latest_values(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """Each key's values at its greatest `stamp`; rows that tie on it must be copies.
 
-    For a few numeric columns this is cheaper than `first_per_key`, since it hashes and never sorts.
+    For a few numeric columns this is cheaper than `first_per_key`: it hashes and never sorts.
     """
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(*[F.max_by(name, stamp).alias(name) for name in others])
     return latest.select(*rows.columns)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a computed `table` with one row per key.
-
-    Adaptive execution splits a hot key over several tasks only if both sides of the join come
-    straight from a shuffle. A table that was just grouped by the same keys does not, so it is
-    given a shuffle of its own. If it turns out small, it is broadcast as usual.
-    """
-    return rows.join(table.hint("rebalance"), list(keys), how)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import both_ways
-from snapmart.operators.keyed import lookup, top_per_key
+from snapmart.operators.keyed import top_per_key
+from snapmart.operators.skew import lookup
 from snapmart.runtime import materialize, materialize_measured
 
 # A core up to this long is filed under its subsets, of which there are at most 2 to this power.
@@ -43,18 +44,21 @@ def _cores(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates_by_subset(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
-    masks = F.explode(F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("core")) - 1))
-    subset = F.filter("core", lambda _, position: F.getbit("mask", position) == 1)
+    """Each short core with the smallest classes under each of its subsets."""
+    last_mask = F.call_function("shiftleft", F.lit(1), F.size("hashes")) - 1
+    picked = [F.when(F.getbit("mask", F.lit(n)) == 1, F.get("hashes", n)) for n in range(SHORT_CORE)]
     filed = (
         classes.where(F.size("core") <= SHORT_CORE)
-        .withColumn("mask", masks)
+        .select("class_id", "size", F.transform("core", lambda x: F.xxhash64(x)).alias("hashes"))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
         .where(F.bit_count("mask") >= _least_overlap(threshold))
-        .select("class_id", "size", subset.alias("subset"))
+        .select("class_id", "size", F.xxhash64(*picked).alias("subset"))
     )
     smallest = top_per_key(filed, ["subset"], ["size", "class_id"], keep, "place")
     shortlists = smallest.groupBy("subset").agg(F.collect_list("class_id").alias("others"))
-    matched = lookup(filed, shortlists.where(F.size("others") > 1), ["subset"])
-    return matched.select("class_id", F.explode("others").alias("other_id"))
+    # As an outer join, this can never broadcast the subsets, whose number the planner underrates.
+    matched = lookup(filed, shortlists.where(F.size("others") > 1), ["subset"], "left")
+    return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
 
 
 def _candidates_by_prefix(classes: DataFrame, threshold: float) -> DataFrame:

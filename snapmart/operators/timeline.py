@@ -7,31 +7,27 @@ window over the whole key. Keys and stamps must be filled. Copies of a row count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import minute_number
-from snapmart.operators.keyed import HOT_KEY_ROWS, hot_keys
+from snapmart.operators.skew import HOT_KEY_ROWS, Step, on_one_shuffle
 
 _MINUTE = "_minute"
 _STATE = "_state"
 
-_Step = Callable[[DataFrame], DataFrame]
-
 
 def _per_timeline(
-    rows: DataFrame, key: str, stamp: str, hot_rows: int, whole: _Step, by_minute: _Step
+    rows: DataFrame, key: str, stamp: str, hot_rows: int, whole: Step, by_minute: Step
 ) -> DataFrame:
     """Apply `whole` to the distinct rows of ordinary keys and `by_minute` to those of hot ones."""
-    crowded = hot_keys(rows, key, hot_rows)
-    is_hot = F.col(key).isin(crowded)
-    ordinary = whole(rows.where(~is_hot).repartition(key).distinct())
-    if not crowded:
-        return ordinary
-    minutes = rows.where(is_hot).distinct().withColumn(_MINUTE, minute_number(stamp))
-    return ordinary.unionByName(by_minute(minutes).drop(_MINUTE))
+
+    def in_minutes(hot: DataFrame) -> DataFrame:
+        return by_minute(hot.distinct().withColumn(_MINUTE, minute_number(stamp))).drop(_MINUTE)
+
+    return on_one_shuffle(rows, [key], lambda own: whole(own.distinct()), in_minutes, hot_rows)
 
 
 def _last_known(events: DataFrame, key: str, stamp: str, name: str, hot_rows: int) -> DataFrame:

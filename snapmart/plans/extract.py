@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import rounded_ratio
-from snapmart.operators.keyed import first_per_key, lookup, top_per_key
+from snapmart.operators.keyed import first_per_key, top_per_key
+from snapmart.operators.skew import lookup
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 from snapmart.sources.responses import OK, failure_reason, flat_repo, is_rate_limited, wait_seconds
 

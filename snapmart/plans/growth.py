@@ -10,7 +10,7 @@ from snapmart.functions.repos import is_active, is_very_popular, popularity_tier
 from snapmart.operators.keyed import top_per_key
 from snapmart.operators.ranking import rank_many
 from snapmart.operators.timeline import with_previous
-from snapmart.plans.staging import daily_gains, daily_rows, repo_days, run_calendar
+from snapmart.plans.staging import daily_gains, daily_rows, repo_days, run_calendar, timelines
 
 # A spike is a rise of at least this many stars, and this share of the earlier ones, in so many days.
 SPIKE_MIN_STARS = 100
@@ -29,7 +29,7 @@ def viral_repos(raw_repos: DataFrame, per_day: int = 10) -> DataFrame:
 
 def weekly_velocity(raw_repos: DataFrame) -> DataFrame:
     """Each repo's stars on every day from its first to its last, with the gain over seven days."""
-    seen = daily_rows(raw_repos, "stars").select(
+    seen = timelines(raw_repos, "stars").select(
         "repo_id",
         "stars",
         F.col("snapshot_date").alias("seen_on"),
@@ -47,7 +47,7 @@ def weekly_velocity(raw_repos: DataFrame) -> DataFrame:
 
 def tier_transitions(raw_repos: DataFrame) -> DataFrame:
     """Per week, how often repos moved from one popularity tier to another."""
-    steps = daily_rows(raw_repos, "stars").select(
+    steps = timelines(raw_repos, "stars").select(
         "repo_id",
         week_of("snapshot_date").alias("week_start"),
         F.lag(popularity_tier()).over(repo_days()).alias("from_tier"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import day_of, days_since, week_of
 from snapmart.functions.repos import is_active, popularity_tier, stars_per_day
 from snapmart.operators.graph import connected_components
-from snapmart.operators.keyed import latest_values, lookup
+from snapmart.operators.keyed import latest_values
+from snapmart.operators.skew import lookup, on_one_shuffle
 from snapmart.operators.timeline import validity_periods
-from snapmart.plans.staging import daily_rows, repo_days, run_calendar
+from snapmart.plans.staging import repo_days, run_calendar, timelines
 from snapmart.runtime import materialize
 from snapmart.schemas import RAW_REPOS
 
@@ -38,7 +39,7 @@ def attribute_history(raw_repos: DataFrame) -> DataFrame:
 
 def new_repos_per_day(raw_repos: DataFrame) -> DataFrame:
     """Per date, the repos seen, those seen for the first time, and all seen so far."""
-    sightings = daily_rows(raw_repos).withColumn("nth", F.row_number().over(repo_days()))
+    sightings = timelines(raw_repos).withColumn("nth", F.row_number().over(repo_days()))
     days = sightings.groupBy("snapshot_date").agg(
         F.count("*").alias("repos_seen"), F.count_if(F.col("nth") == 1).alias("new_repos")
     )
@@ -47,9 +48,8 @@ def new_repos_per_day(raw_repos: DataFrame) -> DataFrame:
 
 def change_feed(raw_repos: DataFrame) -> DataFrame:
     """The repos that entered, left or changed from each run date to the next."""
-    daily = daily_rows(raw_repos, *CHANGE_FEED_COLUMNS).join(
-        run_calendar(raw_repos), "snapshot_date"
-    )
+    calendar = run_calendar(raw_repos)
+    daily = timelines(raw_repos, *CHANGE_FEED_COLUMNS).join(calendar, "snapshot_date")
     run = F.col("run_number")
     neighbours = daily.withColumns(
         {
@@ -87,11 +87,13 @@ def change_feed(raw_repos: DataFrame) -> DataFrame:
 
 def presence_streaks(raw_repos: DataFrame) -> DataFrame:
     """Every unbroken series of run dates on which a repo was found."""
-    days = (
-        raw_repos.groupBy("repo_id", day_of("snapshot_at").alias("snapshot_date"))
-        .agg(F.max("stars").alias("stars"))
-        .join(run_calendar(raw_repos), "snapshot_date")
-    )
+
+    def daily_peaks(rows: DataFrame) -> DataFrame:
+        day = day_of("snapshot_at").alias("snapshot_date")
+        return rows.groupBy("repo_id", day).agg(F.max("stars").alias("stars"))
+
+    calendar = run_calendar(raw_repos)
+    days = on_one_shuffle(raw_repos, ["repo_id"], daily_peaks).join(calendar, "snapshot_date")
     # The number of runs a repo has missed stays the same throughout a streak.
     missed = F.col("run_number") - F.row_number().over(repo_days())
     streaks = days.withColumn("missed", missed).groupBy("repo_id", "missed")

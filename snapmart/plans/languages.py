@@ -15,22 +15,28 @@ from snapmart.functions.repos import is_active
 from snapmart.operators.cooccurrence import Baskets
 from snapmart.operators.keyed import latest_values
 from snapmart.operators.ranking import rank_few
+from snapmart.operators.skew import on_one_shuffle
 from snapmart.operators.timeline import as_of_join
 from snapmart.plans.marts import MIN_REPOS, languages_by_share
 from snapmart.plans.staging import (
     current_repos,
-    daily_gains,
-    daily_rows,
     flag_vanished,
     repo_days,
     run_calendar,
     stg_languages,
+    timelines,
 )
 from snapmart.runtime import materialize
 
 
-def _shares(raw_languages: DataFrame) -> DataFrame:
-    return raw_languages.select("repo_id", "language", "snapshot_at", "pct")
+def _daily_languages(rows: DataFrame) -> DataFrame:
+    """The last of `rows` per repo, language and `snapshot_date`, laid out by repo."""
+
+    def last_of_each_day(own: DataFrame) -> DataFrame:
+        dated = own.withColumn("snapshot_date", day_of("snapshot_at"))
+        return latest_values(dated, ["repo_id", "language", "snapshot_date"], "snapshot_at")
+
+    return on_one_shuffle(rows, ["repo_id"], last_of_each_day)
 
 
 def current_breakdown(raw_languages: DataFrame, top: int = 3) -> DataFrame:
@@ -107,47 +113,60 @@ def _change(value: Column, timeline: WindowSpec) -> Column:
     return value - F.lag(value, 1, 0).over(timeline)
 
 
+def _repo_steps(raw_repos: DataFrame) -> DataFrame:
+    """Per repo, all `steps` in whether it counts and in its stars, and the former as `switches`."""
+    counts = F.coalesce(is_active(), F.lit(False)).cast("long")
+    steps = timelines(raw_repos, "stars", "is_archived").select(
+        "repo_id",
+        F.col("snapshot_date").alias("repo_date"),
+        _change(counts, repo_days()).alias("counts"),
+        _change(counts * F.col("stars"), repo_days()).alias("stars"),
+    )
+    step, switched = F.struct("repo_date", "counts", "stars"), F.col("counts") != 0
+    return (
+        steps.where(switched | (F.col("stars") != 0))
+        .groupBy("repo_id")
+        .agg(
+            F.collect_list(step).alias("steps"),
+            F.collect_list(F.when(switched, step)).alias("switches"),
+        )
+    )
+
+
+def _language_steps(raw_languages: DataFrame) -> DataFrame:
+    """The dates on which a repo `adopted` a language, or its size changed or became known."""
+    timeline = Window.partitionBy("repo_id", "language").orderBy("snapshot_date")
+    sizes = _daily_languages(raw_languages.select("repo_id", "language", "snapshot_at", "bytes"))
+    steps = sizes.select(
+        "repo_id",
+        "language",
+        F.col("snapshot_date").alias("language_date"),
+        F.lag("snapshot_date").over(timeline).isNull().alias("adopted"),
+        _change(F.zeroifnull("bytes"), timeline).alias("bytes"),
+        _change(F.col("bytes").isNotNull().cast("long"), timeline).alias("sized"),
+    )
+    return steps.where(F.col("adopted") | (F.col("bytes") != 0) | (F.col("sized") != 0))
+
+
 def _daily_changes(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
     """How each language's totals change from date to date.
 
     What a repo adds to a language is a figure of the repo times a figure of the language, and both
     change in steps. The product therefore changes by step times step on the later of their dates.
+    Stars bear only on the adoption of a language, so they never meet its many changes in size.
     """
-    counts = F.coalesce(is_active(), F.lit(False)).cast("long")
-    repo_steps = materialize(
-        daily_rows(raw_repos, "stars", "is_archived")
-        .select(
-            "repo_id",
-            F.col("snapshot_date").alias("repo_date"),
-            _change(counts, repo_days()).alias("counts"),
-            _change(counts * F.col("stars"), repo_days()).alias("stars"),
-        )
-        .where((F.col("counts") != 0) | (F.col("stars") != 0))
-    )
-    keys = ["repo_id", "language"]
-    timeline = Window.partitionBy(*keys).orderBy("language_date")
-    dated = raw_languages.select(
-        *keys, day_of("snapshot_at").alias("language_date"), "snapshot_at", "bytes"
-    )
-    size_steps = (
-        latest_values(dated, [*keys, "language_date"], "snapshot_at")
-        .select(
-            *keys,
-            "language_date",
-            _change(F.zeroifnull("bytes"), timeline).alias("bytes"),
-            _change(F.col("bytes").isNotNull().cast("long"), timeline).alias("sized"),
+    adopted = F.col("adopted").cast("long")
+    bearing = F.when(F.col("adopted"), F.col("steps")).otherwise(F.col("switches"))
+    return (
+        _language_steps(raw_languages)
+        .join(_repo_steps(raw_repos), "repo_id")
+        .select("*", F.inline(bearing))
+        .groupBy("language", F.greatest("repo_date", "language_date").alias("changed_on"))
+        .agg(
+            *[F.sum(F.col(name) * adopted).alias(name) for name in ("counts", "stars")],
+            *[F.sum(F.col(name) * F.col("counts")).alias(name) for name in ("bytes", "sized")],
         )
-        .where((F.col("bytes") != 0) | (F.col("sized") != 0))
     )
-    adoptions = dated.groupBy(*keys).agg(F.min("language_date").alias("language_date"))
-
-    day = F.greatest("repo_date", "language_date").alias("changed_on")
-    presence = adoptions.join(repo_steps, "repo_id").select("language", day, "counts", "stars")
-    size = size_steps.join(repo_steps.where(F.col("counts") != 0), "repo_id").select(
-        "language", day, *[(F.col(c) * F.col("counts")).alias(c) for c in ("bytes", "sized")]
-    )
-    sums = [F.zeroifnull(F.sum(c)).alias(c) for c in ("counts", "stars", "bytes", "sized")]
-    return presence.unionByName(size, True).groupBy("language", "changed_on").agg(*sums)
 
 
 def trends_daily(
@@ -183,26 +202,43 @@ def trends_daily(
     )
 
 
-def traction(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
-    """Weekly star gains, shared out over languages by each repo's breakdown of the time."""
-    gains = daily_gains(raw_repos).select("repo_id", "snapshot_date", "star_delta").dropna()
-    fetches = raw_languages.groupBy("repo_id", day_of("snapshot_at").alias("snapshot_date")).agg(
-        F.max("snapshot_at").alias("fetched_at")
+def _gains_with_breakdown(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
+    """Each daily `gain` in stars, once per language of the repo's breakdown of the time."""
+    key = ["repo_id", "snapshot_at"]
+    both = raw_languages.select(*key, "language", hundredths("pct").alias("share")).unionByName(
+        raw_repos.select(*key, "stars"), allowMissingColumns=True
+    )
+    entry = F.when(F.col("language").isNotNull(), F.struct("snapshot_at", "language", "share"))
+    days = (
+        _daily_languages(both)
+        .groupBy("repo_id", "snapshot_date")
+        .agg(
+            F.max("stars").alias("stars"),
+            F.max(entry["snapshot_at"]).alias("fetched_at"),
+            F.collect_list(entry).alias("entries"),
+        )
     )
-    # The frame of this window takes in the whole of the current date.
-    breakdown_at = F.max("fetched_at").over(repo_days())
-    gains_by_breakdown = (
-        gains.unionByName(fetches, allowMissingColumns=True)
-        .withColumn("snapshot_at", breakdown_at)
-        .dropna(subset=["star_delta", "snapshot_at"])
-        .groupBy("repo_id", "snapshot_at", week_of("snapshot_date").alias("week_start"))
-        .agg(F.sum("star_delta").alias("gain"))
+    earlier = repo_days().rowsBetween(Window.unboundedPreceding, -1)
+    so_far = repo_days().rowsBetween(Window.unboundedPreceding, 0)
+    fetch = F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "entries"))
+    gains = days.select(
+        "repo_id",
+        week_of("snapshot_date").alias("week_start"),
+        (F.col("stars") - F.last("stars", True).over(earlier)).alias("gain"),
+        F.last(fetch, True).over(so_far).alias("fetch"),
     )
-    received = F.sum((F.col("gain") * hundredths("pct")).cast(WIDE_INTEGER))
+    shares = gains.where(F.col("gain").isNotNull()).select("*", F.inline("fetch.entries"))
+    return shares.where(F.col("snapshot_at") == F.col("fetch.fetched_at"))
+
+
+def traction(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
+    """Weekly star gains, shared out over languages by each repo's breakdown of the time."""
     weekly = (
-        gains_by_breakdown.join(_shares(raw_languages).distinct(), ["repo_id", "snapshot_at"])
+        _gains_with_breakdown(raw_repos, raw_languages)
+        .groupBy("repo_id", "week_start", "language")
+        .agg(F.sum(F.col("gain") * F.col("share")).cast(WIDE_INTEGER).alias("received"))
         .groupBy("week_start", "language")
-        .agg(F.count_distinct("repo_id").alias("repo_count"), received.alias("received"))
+        .agg(F.count("*").alias("repo_count"), F.sum("received").alias("received"))
     )
     return weekly.select(
         "week_start",
@@ -237,7 +273,7 @@ def history_with_repo_state(raw_languages: DataFrame, raw_repos: DataFrame) -> D
     """Every language row with the repo's stars, topic and archived flag at that moment."""
     attributes = ["stars", "source_topic", "is_archived"]
     states = raw_repos.select("repo_id", "snapshot_at", *attributes)
-    shares = _shares(raw_languages)
+    shares = raw_languages.select("repo_id", "language", "snapshot_at", "pct")
     return as_of_join(shares, states, "repo_id", "snapshot_at", "repo").select(
         *shares.columns,
         F.col("repo.snapshot_at").alias("repo_snapshot_at"),
@@ -245,16 +281,28 @@ def history_with_repo_state(raw_languages: DataFrame, raw_repos: DataFrame) -> D
     )
 
 
-def fetched_with_snapshot(repos: DataFrame, languages: DataFrame) -> DataFrame:
-    """Join each row of `repos` to its repo's language rows of the hour that follows it.
+def fetched_with_snapshot(repos: DataFrame, languages: DataFrame, arrival: str) -> DataFrame:
+    """Join each distinct row of `repos` to its repo's language rows of the hour that follows it.
 
-    The stamps are `repo_snapshot_at` and `language_snapshot_at`. The clock hour is part of the join
-    key, so a row meets only its repo's rows of two hours and not the repo's whole history.
+    Copies of a row may differ in the column `arrival`; a pair gets the least `arrival` by which both
+    of its rows were there. The clock hour is part of the join key, so a row meets only its repo's
+    rows of two hours and not the repo's whole history.
     """
-    repo_at, language_at = "repo_snapshot_at", "language_snapshot_at"
-    reach = F.explode(F.array(hour_number(repo_at), hour_number(repo_at) + 1))
-    nearby = repos.withColumn("hour", reach).join(
-        languages.withColumn("hour", hour_number(language_at)), ["repo_id", "hour"]
+    keys, hour = ["repo_id", "hour"], hour_number("snapshot_at")
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop(arrival).columns).agg(F.min(arrival).alias(arrival))
+
+    def side(label: str, rows: DataFrame, hours: Column) -> DataFrame:
+        once = on_one_shuffle(rows.withColumn("hour", hours), keys, first_copies)
+        return once.withColumnsRenamed({name: f"{label}_{name}" for name in ("snapshot_at", arrival)})
+
+    nearby = side("repo", repos, F.explode(F.array(hour, hour + 1))).join(
+        side("language", languages, hour), keys
+    )
+    start, arrivals = F.col("repo_snapshot_at"), [f"repo_{arrival}", f"language_{arrival}"]
+    return (
+        nearby.where(F.col("language_snapshot_at").between(start, start + F.expr("interval 1 hour")))
+        .withColumn(arrival, F.greatest(*arrivals))
+        .drop("hour", *arrivals)
     )
-    deadline = F.col(repo_at) + F.expr("interval 1 hour")
-    return nearby.where(F.col(language_at).between(F.col(repo_at), deadline)).drop("hour")

@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 
 from snapmart.sources.warehouse import DAY, with_day
 
+# A write may leave this many times the fewest possible files before a shuffle is worth its cost.
+_EXTRA_FILES_FACTOR = 3
+
+
+def is_spread_by_date(rows: DataFrame) -> bool:
+    """Whether stored `rows` can be written by date as they lie, in parallel and in large files.
+
+    Each task writes a file for each date that it sees. In a history that was stored as it grew,
+    that is about one file per task and one more per date.
+    """
+    if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:
+        return False
+    files = with_day(rows).select(F.spark_partition_id().alias("task"), DAY).distinct()
+    if_in_order = F.max("task") + 1 + F.approx_count_distinct(DAY)
+    return bool(files.agg(F.count("*") <= _EXTRA_FILES_FACTOR * if_in_order).first()[0])
+
 
 def last_delivery_per_day(rows: DataFrame, delivery: str) -> DataFrame:
     """Of each date, only the rows with the greatest `delivery`, such as its last batch or run.

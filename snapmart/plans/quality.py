@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import day_of, days_since, days_until
 from snapmart.functions.numbers import hundredths
+from snapmart.operators.skew import on_one_shuffle
 from snapmart.plans.staging import current_repos
 from snapmart.sources.warehouse import LANGUAGES, REPOS
 
@@ -51,47 +52,47 @@ def all_passed(checks: DataFrame) -> bool:
     return checks.where(~F.col("passed")).isEmpty()
 
 
-def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
-    """Per date: doubled loads, orphaned language rows, missing breakdowns and broken shares."""
-    day = day_of("snapshot_at").alias("snapshot_date")
-    shares = raw_languages.groupBy("repo_id", "snapshot_at", "language").agg(
-        F.count("*").alias("copies"), F.max(hundredths("pct")).alias("share")
-    )
-    total = F.sum("share")
-    breakdowns = shares.groupBy("repo_id", "snapshot_at").agg(
-        F.sum("copies").alias("language_rows"),
-        ((total != 0) & (F.abs(total - 10_000) > SHARE_TOLERANCE)).alias("bad"),
-    )
-    repo_days = (
-        breakdowns.select("repo_id", day, "language_rows", "bad")
-        .unionByName(raw_repos.select("repo_id", day, F.lit(1).alias("repo_rows")), True)
+def _audited_days(rows: DataFrame) -> DataFrame:
+    """What both tables hold per repo and date. A row without a language is from the repo table."""
+    of_repo = F.col("language").isNull()
+    breakdown = Window.partitionBy("repo_id", "snapshot_at")
+    total = F.sum("share").over(breakdown)
+    is_bad = (total != 0) & (F.abs(total - 10_000) > SHARE_TOLERANCE)
+    # A bad breakdown is counted on the first of its languages only.
+    is_first = F.col("language") == F.min("language").over(breakdown)
+    return (
+        rows.groupBy("repo_id", "snapshot_at", "language")
+        .agg(F.count("*").alias("copies"), F.max("share").alias("share"))
+        .withColumn("bad", is_bad & is_first)
+        .groupBy("repo_id", day_of("snapshot_at").alias("snapshot_date"), "language")
+        .agg(F.sum("copies").alias("copies"), F.count_if("bad").alias("bad"))
         .groupBy("repo_id", "snapshot_date")
         .agg(
-            F.count("repo_rows").alias("repo_rows"),
-            F.coalesce(F.sum("language_rows"), F.lit(0)).alias("language_rows"),
-            F.count_if("bad").alias("bad_breakdowns"),
+            F.sum(F.when(of_repo, F.col("copies")).otherwise(0)).alias("repo_rows"),
+            F.sum(F.when(of_repo, 0).otherwise(F.col("copies"))).alias("language_rows"),
+            F.count("language").alias("languages"),
+            F.sum("bad").alias("bad_breakdowns"),
         )
-        .withColumn("known", F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0)
     )
-    per_date = repo_days.groupBy("snapshot_date").agg(
+
+
+def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
+    """Per date: doubled loads, orphaned language rows, missing breakdowns and broken shares."""
+    key = ["repo_id", "snapshot_at"]
+    both = raw_languages.select(*key, "language", hundredths("pct").alias("share")).unionByName(
+        raw_repos.select(*key), allowMissingColumns=True
+    )
+    known = F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0
+    days = on_one_shuffle(both, ["repo_id"], _audited_days).withColumn("known", known)
+    return days.groupBy("snapshot_date").agg(
         F.sum("repo_rows").alias("repo_rows"),
         F.sum("language_rows").alias("language_rows"),
-        F.count_if(F.col("repo_rows") > 0).alias("repos"),
+        F.sum(F.greatest(F.col("repo_rows") - 1, F.lit(0))).alias("extra_repo_rows"),
+        F.sum(F.col("language_rows") - F.col("languages")).alias("extra_language_rows"),
         F.count_if(~F.col("known")).alias("orphan_repos"),
         F.count_if(F.col("language_rows") == 0).alias("repos_without_languages"),
         F.sum("bad_breakdowns").alias("bad_breakdowns"),
     )
-    pairs = raw_languages.groupBy(day).agg(F.count_distinct("repo_id", "language").alias("pairs"))
-    return per_date.join(pairs, "snapshot_date", "left").select(
-        "snapshot_date",
-        "repo_rows",
-        "language_rows",
-        (F.col("repo_rows") - F.col("repos")).alias("extra_repo_rows"),
-        (F.col("language_rows") - F.coalesce("pairs", F.lit(0))).alias("extra_language_rows"),
-        "orphan_repos",
-        "repos_without_languages",
-        "bad_breakdowns",
-    )
 
 
 def volume_check(raw_repos: DataFrame, baseline_runs: int = BASELINE_RUNS) -> DataFrame:

@@ -1,8 +1,7 @@
 """The history reduced to the grains that everything else builds on.
 
-Each reduction combines rows before it shuffles them, so repeated loads cost little. Afterwards a
-repo has at most one row per calendar day or per language, which keeps later per-repo windows and
-joins small whatever the history looked like.
+Afterwards a repo has at most one row per calendar day or per language, which keeps later per-repo
+windows and joins small however often it was loaded.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import day_of, days_since
 from snapmart.functions.repos import is_active, popularity_tier
 from snapmart.operators.keyed import first_per_key, latest_values
+from snapmart.operators.skew import on_one_shuffle
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 
 
@@ -29,7 +29,7 @@ def latest_repos(raw_repos: DataFrame) -> DataFrame:
 
 
 def current_repos(raw_repos: DataFrame) -> DataFrame:
-    """The repos whose latest row is not archived. An archived one never falls back on older rows."""
+    """The repos whose latest row is not archived. None falls back on an older, active row."""
     return latest_repos(raw_repos).where(is_active())
 
 
@@ -73,11 +73,16 @@ def daily_rows(raw_repos: DataFrame, *columns: str) -> DataFrame:
     return latest_values(dated, ["repo_id", "snapshot_date"], "snapshot_at").drop("snapshot_at")
 
 
+def timelines(raw_repos: DataFrame, *columns: str) -> DataFrame:
+    """`daily_rows`, laid out by repo so that windows over `repo_days` need no further shuffle."""
+    return on_one_shuffle(raw_repos, ["repo_id"], lambda rows: daily_rows(rows, *columns))
+
+
 def daily_gains(raw_repos: DataFrame, *columns: str) -> DataFrame:
     """Daily rows with the change in stars since the repo's previous one; null on its first."""
     elapsed = F.datediff("snapshot_date", "prev_date")
     return (
-        daily_rows(raw_repos, "stars", *columns)
+        timelines(raw_repos, "stars", *columns)
         .withColumn("prev_date", F.lag("snapshot_date").over(repo_days()))
         .withColumn("star_delta", F.col("stars") - F.lag("stars").over(repo_days()))
         .withColumn("delta_per_day", F.col("star_delta") / elapsed)

@@ -13,22 +13,18 @@ from snapmart.jobs.load import import_history
 from snapmart.plans.loading import daily_totals, row_counts
 from snapmart.plans.marts import TRENDING_REPOS
 from snapmart.queries import REPORTING_DATE
-from snapmart.sources.inputs import LOOKUPS, SEARCHES, read_history, read_table
+from snapmart.sources.inputs import read_history, read_responses
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 
 # The date as of which the daily job builds the marts unless it is given another.
 RUN_DATE = date(2025, 3, 18)
 
 
-def _responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, SEARCHES), read_table(spark, folder, LOOKUPS)
-
-
 def daily_elt_run(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """Run the whole daily job on top of the history and show the repo mart's main figures."""
     warehouse = Warehouse.scratch(spark)
     import_history(warehouse, read_history(spark, folder))
-    daily.run(warehouse, *_responses(spark, folder), as_of)
+    daily.run(warehouse, *read_responses(spark, folder), as_of)
     mart = warehouse.released(transform.MARTS).current().read(TRENDING_REPOS)
     return mart.select(
         "repo_id",
@@ -46,7 +42,7 @@ def extract_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed responses into the history and sum up each date of both tables."""
     warehouse = Warehouse.scratch(spark)
     import_history(warehouse, read_history(spark, folder))
-    summary = daily.extract_and_load(warehouse, *_responses(spark, folder))
+    summary = daily.extract_and_load(warehouse, *read_responses(spark, folder))
 
     def totals(name: str, amount: str) -> DataFrame:
         days = daily_totals(warehouse.raw(name).read(), amount, summary.dates[name])
@@ -65,6 +61,7 @@ def transform_build(spark: SparkSession, folder: str, as_of: date = REPORTING_DA
 
 def dashboard_refresh(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Export both marts and the eight page datasets, and count the rows written to each."""
-    staged = transform.computed_once(transform.staging_models(read_history(spark, folder), as_of))
-    export = dashboard.refresh(Warehouse.scratch(spark), transform.mart_models(staged))
+    staging = transform.staging_models(read_history(spark, folder), as_of)
+    marts = transform.mart_models(transform.computed_once(spark, staging))
+    export = dashboard.refresh(Warehouse.scratch(spark), marts)
     return row_counts(export.tables(), "dataset")

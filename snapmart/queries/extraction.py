@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.jobs import extract as job
 from snapmart.plans import extract
-from snapmart.runtime import materialize
-from snapmart.sources.inputs import LOOKUPS, SEARCHES, read_table
+from snapmart.sources.inputs import LOOKUPS, SEARCHES, read_responses, read_table
 from snapmart.sources.responses import language_tries, search_items
 from snapmart.sources.warehouse import RUN, Warehouse
 
@@ -18,15 +17,13 @@ def _items(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Flat repo rows, one per whole run and repo, credited to the first topic that found it."""
-    return job.extract_repos(Warehouse.scratch(spark), read_table(spark, folder, SEARCHES)).rows
+    repos, _ = job.extract_repos(Warehouse.scratch(spark), read_table(spark, folder, SEARCHES))
+    return repos
 
 
 def extract_languages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per whole run, repo and language, with its share of the repo's bytes."""
-    warehouse = Warehouse.scratch(spark)
-    repos = job.extract_repos(warehouse, read_table(spark, folder, SEARCHES)).rows
-    names = materialize(repos.select("snapshot_at", "repo_id", "full_name"))
-    return job.extract_languages(warehouse, names, read_table(spark, folder, LOOKUPS)).rows
+    return job.extract_all(Warehouse.scratch(spark), *read_responses(spark, folder)).languages
 
 
 def topic_search_top_repos(

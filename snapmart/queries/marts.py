@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.jobs.transform import STG_LANGUAGES, STG_REPOS
 from snapmart.plans import marts, reports, staging
@@ -92,7 +93,12 @@ def report_filtered_repos(
     as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """The fifty most starred active repos of one topic, with all mart columns."""
-    return reports.filtered_repos(_repo_mart(spark, folder, as_of), topic)
+    # Finding the fifty takes only a few columns. The mart is then built for them alone.
+    leaders = reports.filtered_repos(_repos(spark, folder), topic).select("repo_id").collect()
+    is_leader = F.col("repo_id").isin([row.repo_id for row in leaders])
+    repos = staging.stg_repos(read_repos(spark, folder).where(is_leader), as_of)
+    languages = staging.stg_languages(read_languages(spark, folder).where(is_leader))
+    return reports.filtered_repos(marts.trending_repos(repos, languages), topic)
 
 
 def report_engagement(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ INCOMING = {REPOS: "incoming_repos", LANGUAGES: "incoming_languages"}
 
 # A line that cannot be read has lost its id and run, so it cannot be quarantined either.
 _OPTIONS = {"mode": "FAILFAST"}
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
+_MICRO_BATCH_SIZE = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 def _format_of(spark: SparkSession, folder: str, name: str) -> str:
@@ -38,7 +40,7 @@ def stream_table(
     file_format = _format_of(spark, folder, name)
     # The braces make the path a pattern, without which Spark streams folders but not single files.
     path = files.join(folder, f"{{{name}.{file_format}}}")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _MICRO_BATCH_SIZE
     # By default Spark skips a file that arrives with a modification time over a week behind.
     return spark.readStream.load(
         path, file_format, INPUT_TABLES[name], maxFileAge="36500d", **_OPTIONS, **limit
@@ -63,3 +65,8 @@ def read_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_incoming(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The batches that await loading, by the name of the history table they are meant for."""
     return {name: read_table(spark, folder, batches) for name, batches in INCOMING.items()}
+
+
+def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landed answers to topic searches and to language lookups."""
+    return read_table(spark, folder, SEARCHES), read_table(spark, folder, LOOKUPS)

@@ -69,6 +69,11 @@ def flat_repo(record: str) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _computed_once(value: Column) -> Column:
+    """`value` as the output of a generator, so that a later filter on it does not repeat it."""
+    return F.explode(F.array(value))
+
+
 def _missing_fields() -> Column:
     required = {f: name for name, f in SOURCE_FIELDS.items() if name not in OPTIONAL_COLUMNS}
     missing = [F.when(F.col(required[field]).isNull(), field) for field in sorted(required)]
@@ -102,8 +107,9 @@ def search_items(responses: DataFrame) -> DataFrame:
     reason = F.when(~F.col("usable"), failure_reason()).when(
         F.col("bad_fields").isNotNull(), "incomplete"
     )
+    bad_fields = _computed_once(F.when(F.col("item_pos") > 0, _missing_fields()))
     return (
-        items.withColumn("bad_fields", F.when(F.col("item_pos") > 0, _missing_fields()))
+        items.withColumn("bad_fields", bad_fields)
         .withColumn("reason", reason)
         .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
     )
@@ -112,9 +118,9 @@ def search_items(responses: DataFrame) -> DataFrame:
 def language_tries(responses: DataFrame) -> DataFrame:
     """Parse language responses into `sizes`, from language to bytes; null if a try is unusable."""
     parsed = F.when(F.col("status") == OK, json_object(F.col("body"), LANGUAGE_BODY))
-    # Exploding a single value keeps later filters on `sizes` from parsing the body again.
-    tries = responses.select("*", F.explode(F.array(parsed)).alias("parsed"))
     whole = F.forall(F.map_values("parsed"), lambda size: size.isNotNull())
-    return tries.select(
-        "response_id", "run_at", "full_name", "status", F.when(whole, F.col("parsed")).alias("sizes")
+    return (
+        responses.withColumn("parsed", _computed_once(parsed))
+        .withColumn("sizes", F.when(whole, F.col("parsed")))
+        .select("response_id", "run_at", "full_name", "status", "sizes")
     )

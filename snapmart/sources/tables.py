@@ -32,12 +32,12 @@ class PartitionedTable:
     """A table that is written partition by partition, such as one day at a time.
 
     Its schema is recorded when it is created and enforced from then on; columns are matched by
-    name. Where a method speaks of partitions it means values of the first `partition_by` column.
+    name. Where a method speaks of partitions it means values of the `partition_by` column.
     """
 
     spark: SparkSession
     path: str
-    partition_by: tuple[str, ...]
+    partition_by: str
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -60,42 +60,37 @@ class PartitionedTable:
         reader = self.spark.read.schema(schema)
         if partitions is None:
             return reader.parquet(self.path).select(*schema.names)
-        wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
         stored = sorted(wanted.intersection(files.names_in(self.spark, self.path)))
         if not stored:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [files.join(self.path, name) for name in stored]
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> Written:
         """Replace the partitions that `rows` fall in and leave all others alone.
 
         Spark stages the files and swaps them in when the job commits, so a failed write leaves
-        every partition as it was.
+        every partition as it was. The `shuffle` splits a large partition over many files and puts
+        a small one in a single file. Rows that already lie together by partition can do without.
         """
-        return self._write(rows, "overwrite")
+        return self._write(rows, "overwrite", shuffle)
 
     def append(self, rows: DataFrame) -> Written:
         """Add `rows` to the partitions they fall in."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", shuffle=True)
 
-    def _write(self, rows: DataFrame, mode: str) -> Written:
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> Written:
         self.create(rows.schema)
-        observation = Observation()
-        (
-            rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema()])
-            # Splits a large partition over many files and keeps a small one in a single file.
-            .hint("rebalance", *self.partition_by)
-            .observe(
-                observation,
-                F.count("*").alias("rows"),
-                F.collect_set(self.partition_by[0]).alias("partitions"),
-            )
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
-        )
-        figures = observation.get
-        return Written(figures["rows"], frozenset(figures["partitions"]))
+        schema = self.schema()
+        rows = rows.select(*schema.names).to(schema)
+        if shuffle:
+            rows = rows.hint("rebalance", self.partition_by)
+        figures = Observation()
+        measures = F.count("*").alias("rows"), F.collect_set(self.partition_by).alias("partitions")
+        writer = rows.observe(figures, *measures).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        return Written(figures.get["rows"], frozenset(figures.get["partitions"]))
 
     @property
     def _records(self) -> files.Records:

@@ -54,7 +54,7 @@ class Warehouse:
         """The rows of both history tables, by name."""
         return {name: self.raw(name).read() for name in RAW_SCHEMAS}
 
-    def table(self, name: str, *partition_by: str) -> PartitionedTable:
+    def table(self, name: str, partition_by: str) -> PartitionedTable:
         """A partitioned table, which its first write creates."""
         return PartitionedTable(self.spark, self.path(name), partition_by)
 

@@ -123,24 +123,18 @@ class RepoLanguagePairs(LiveTable):
             touched = nearby.where(F.col("micro_batch") == micro_batch).select("repo_id")
             nearby = nearby.join(touched.distinct(), "repo_id", "semi")
 
-        def side(name: str, label: str, columns: tuple[str, ...]) -> DataFrame:
-            stamp = F.col("snapshot_at").alias(f"{label}_snapshot_at")
-            copies = nearby.where(F.col("side") == name).groupBy("repo_id", stamp, *columns)
-            return copies.agg(F.min("micro_batch").alias(f"{label}_came_in"))
+        def side(name: str, columns: tuple[str, ...]) -> DataFrame:
+            own = nearby.where(F.col("side") == name)
+            return own.select("repo_id", "snapshot_at", *columns, "micro_batch")
 
         pairs = fetched_with_snapshot(
-            side(REPOS, "repo", self._OF_REPO), side(LANGUAGES, "language", self._OF_LANGUAGE)
-        ).select(
-            "repo_id",
-            "repo_snapshot_at",
-            "language",
-            "language_snapshot_at",
-            *self._OF_REPO,
-            "pct",
-            F.greatest("repo_came_in", "language_came_in").alias("micro_batch"),
+            side(REPOS, self._OF_REPO), side(LANGUAGES, self._OF_LANGUAGE), "micro_batch"
         )
         formed_now = pairs.where(F.col("micro_batch") == micro_batch)
-        self.store.table("pairs", "micro_batch").replace(formed_now)
+        self.store.table("pairs", "micro_batch").replace(formed_now, shuffle=False)
 
     def read(self) -> DataFrame:
-        return self.store.table("pairs", "micro_batch").read().drop("micro_batch")
+        pairs = self.store.table("pairs", "micro_batch").read()
+        return pairs.select(
+            "repo_id", "repo_snapshot_at", "language", "language_snapshot_at", *self._OF_REPO, "pct"
+        )
