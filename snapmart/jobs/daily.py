@@ -33,6 +33,12 @@ class LoadSummary:
     skipped_lookups: int
     dates: Mapping[str, list[date]]
 
+    def __str__(self) -> str:
+        return (
+            f"repos_loaded={self.repos_loaded} languages_loaded={self.languages_loaded} "
+            f"failed_runs={self.failed_runs} skipped_lookups={self.skipped_lookups}"
+        )
+
 
 def extract_and_load(warehouse: Warehouse, searches: DataFrame, lookups: DataFrame) -> LoadSummary:
     """Load landed search and language responses into the history tables.

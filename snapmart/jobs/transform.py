@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from snapmart.operators.stacking import row_counts
 from snapmart.plans import marts, quality, staging
-from snapmart.plans.loading import row_counts
 from snapmart.runtime import materialize, run_together
 from snapmart.schemas import LONG, STRING, struct
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse

@@ -6,7 +6,7 @@ nor the model has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.repos import description_words, tags
@@ -22,27 +22,27 @@ SMOOTHING = 1.0
 MIN_LIFT = 1.5
 
 
+def is_for_training() -> Column:
+    """Whether a repo has a main language and is not held out."""
+    return F.col("primary_language").isNotNull() & (F.col("repo_id") % HOLD_OUT_EVERY != 0)
+
+
+def _terms() -> Column:
+    """The words of the description, and the tags marked so that they differ from any word."""
+    return F.concat(description_words(), F.transform(tags(), lambda tag: F.concat(F.lit("#"), tag)))
+
+
 def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Per term, the languages it speaks for and how strongly. Filler words speak for none."""
-    counts = training.select("language", F.explode("terms").alias("term")).groupBy("term", "language")
-    per_term = (
-        lookup(counts.count(), priors, ["language"])
+    sightings = training.select("language", F.explode("terms").alias("term"))
+    counts = lookup(sightings.groupBy("term", "language").count(), priors, ["language"])
+    expected = F.col("prior") * F.sum("count").over(Window.partitionBy("term"))
+    return (
+        counts.withColumn("lift", (F.col("count") + SMOOTHING) / (expected + SMOOTHING))
+        .where(F.col("lift") >= MIN_LIFT)
         .groupBy("term")
-        .agg(
-            F.sum("count").alias("total"),
-            F.collect_list(F.struct("language", "count", "prior")).alias("seen"),
-        )
-    )
-    lifts = F.transform(
-        "seen",
-        lambda seen: F.struct(
-            seen["language"].alias("language"),
-            seen["prior"].alias("prior"),
-            ((seen["count"] + SMOOTHING) / (seen["prior"] * F.col("total") + SMOOTHING)).alias("lift"),
-        ),
+        .agg(F.collect_list(F.struct("language", "prior", "lift")).alias("votes"))
     )
-    telling = F.filter(lifts, lambda entry: entry["lift"] >= MIN_LIFT)
-    return per_term.select("term", telling.alias("votes")).where(F.size("votes") > 0)
 
 
 def predict(raw_repos: DataFrame) -> DataFrame:
@@ -55,20 +55,21 @@ def predict(raw_repos: DataFrame) -> DataFrame:
         current_repos(raw_repos).select(
             "repo_id",
             F.col("primary_language").alias("language"),
-            F.concat(description_words(), F.transform(tags(), lambda t: F.concat(F.lit("#"), t))).alias("terms"),
+            is_for_training().alias("teaches"),
+            _terms().alias("terms"),
         )
     )
-    teaches = F.col("language").isNotNull() & (F.col("repo_id") % HOLD_OUT_EVERY != 0)
-    training, others = repos.where(teaches), repos.where(~teaches)
+    training, others = repos.where("teaches"), repos.where(~F.col("teaches"))
     share = F.count("*") / training.agg(F.count("*")).scalar()
     priors = materialize(training.groupBy("language").agg(share.alias("prior")))
 
     terms = others.select("repo_id", F.explode("terms").alias("term"))
-    votes = lookup(terms, _evidence(training, priors), ["term"]).select("repo_id", F.inline("votes"))
+    telling = lookup(terms, _evidence(training, priors), ["term"])
     # Whole numbers add up to the same score in any order, so ties always break the same way.
     score = F.sum(F.floor(F.log("lift") * 1e6)) + F.floor(F.log(F.max("prior")) * 1e6)
     best = (
-        votes.groupBy("repo_id", "language")
+        telling.select("repo_id", F.inline("votes"))
+        .groupBy("repo_id", "language")
         .agg(score.alias("score"))
         .groupBy("repo_id")
         .agg(F.min_by("language", F.struct(-F.col("score"), "language")).alias("best"))

@@ -11,15 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import rounded_ratio
-from snapmart.operators.keyed import first_per_key, top_per_key
+from snapmart.operators.keyed import first_per_key
 from snapmart.operators.skew import lookup
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
-from snapmart.sources.responses import OK, failure_reason, flat_repo, is_rate_limited, wait_seconds
-
-# Defaults of a topic search, and the most results that the host returns for one.
-REPOS_PER_TOPIC = 50
-MIN_STARS = 100
-MAX_REPOS_PER_TOPIC = 100
+from snapmart.sources.responses import OK, failure_reason, is_rate_limited, wait_seconds
 
 _ITEM_KEY = ["response_id", "item_pos"]
 
@@ -28,35 +23,6 @@ def _is_complete_item() -> Column:
     return (F.col("item_pos") > 0) & F.col("reason").isNull()
 
 
-def top_repos_per_topic(
-    catalog: DataFrame,
-    tracked_topics: DataFrame,
-    per_topic: int = REPOS_PER_TOPIC,
-    min_stars: int = MIN_STARS,
-) -> DataFrame:
-    """Run the topic searches on the host's catalog: the most starred repos of each listed topic.
-
-    A repo selected by several topics stays under the first, and the places it frees are not
-    refilled. The result has the raw repo columns, `topic_pos` and `topic_rank`.
-    """
-    topics = tracked_topics.groupBy(F.trim("topic").alias("source_topic")).agg(
-        F.min("topic_pos").alias("topic_pos")
-    )
-    records = catalog.where(F.col("stargazers_count") >= min_stars).select(
-        F.struct("*").alias("record")
-    )
-    repos = records.select(*flat_repo("record"), F.col("record.topics").alias("tags"))
-    tagged = first_per_key(repos, ["repo_id"], "repo_id").withColumn(
-        "source_topic", F.explode(F.array_distinct("tags"))
-    )
-    # Ranking before the join leaves it at most one page of rows for even the commonest tag.
-    page = min(per_topic, MAX_REPOS_PER_TOPIC)
-    ranked = top_per_key(
-        tagged.drop("tags"), ["source_topic"], [F.desc("stars"), "repo_id"], page, "topic_rank"
-    )
-    return first_per_key(ranked.join(topics, "source_topic"), ["repo_id"], "topic_pos")
-
-
 def run_verdicts(items: DataFrame) -> DataFrame:
     """Per run, whether every request was answered and every item is complete, with the counts."""
     once = items.select(

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,36 @@ def last_delivery_per_day(rows: DataFrame, delivery: str) -> DataFrame:
     return dated.join(last, [DAY, delivery], "semi")
 
 
+def load_preview(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per date that the waiting batches would replace: its rows, and the repos it gains and loses.
+
+    A batch replaces a date as a whole, so a thin rerun wipes out the repos that it lacks.
+    """
+    after = last_delivery_per_day(incoming, "batch_id").select(DAY, "repo_id", "batch_id")
+    dates = F.broadcast(with_day(incoming).select(DAY).distinct())
+    before = with_day(stored).join(dates, DAY, "semi").select(DAY, "repo_id")
+    had, has = F.col("before") > 0, F.col("after") > 0
+    is_repo = F.col("repo_id").isNotNull()
+    return (
+        after.unionByName(before, allowMissingColumns=True)
+        .groupBy(DAY, "repo_id")
+        .agg(
+            F.max("batch_id").alias("batch_id"),
+            F.count_if(F.col("batch_id").isNull()).alias("before"),
+            F.count("batch_id").alias("after"),
+        )
+        .groupBy(DAY)
+        .agg(
+            F.max("batch_id").alias("batch_id"),
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.count_if(is_repo & had & has).alias("repos_kept"),
+            F.count_if(is_repo & ~had).alias("repos_added"),
+            F.count_if(is_repo & ~has).alias("repos_lost"),
+        )
+    )
+
+
 def batch_sizes(incoming: DataFrame) -> DataFrame:
     """Per batch, the rows that it loads, the dates they replace, and the rows without a stamp."""
     return (
@@ -61,12 +90,3 @@ def daily_totals(stored: DataFrame, amount: str, loaded: Collection[date]) -> Da
         F.sum(amount).alias("amount"),
         F.when(F.col(DAY).isin(sorted(loaded)), F.max("snapshot_at")).alias("loaded_run_at"),
     )
-
-
-def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table, with its name in the column `label` and its `row_count`."""
-    counts = [
-        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)

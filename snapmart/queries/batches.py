@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.jobs import incremental, load
+from snapmart.operators.stacking import stacked
+from snapmart.plans.loading import load_preview
 from snapmart.sources.inputs import INCOMING, read_history, read_incoming, read_repos, read_table
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 
@@ -16,6 +18,13 @@ def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return warehouse.raw(name).read()
 
 
+def batch_load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the waiting batches would do to each date, without writing anything."""
+    history, incoming = read_history(spark, folder), read_incoming(spark, folder)
+    previews = {name: load_preview(history[name], incoming[name]) for name in history}
+    return stacked(previews, "table_name")
+
+
 def load_repos(spark: SparkSession, folder: str) -> DataFrame:
     """The repo history after each waiting batch has replaced the dates it has rows for."""
     return _loaded(spark, folder, REPOS)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from snapmart.jobs import daily, dashboard, transform
 from snapmart.jobs.load import import_history
-from snapmart.plans.loading import daily_totals, row_counts
+from snapmart.operators.stacking import row_counts, stacked
+from snapmart.plans.loading import daily_totals
 from snapmart.plans.marts import TRENDING_REPOS
 from snapmart.queries import REPORTING_DATE
 from snapmart.sources.inputs import read_history, read_responses
@@ -43,12 +44,11 @@ def extract_and_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     import_history(warehouse, read_history(spark, folder))
     summary = daily.extract_and_load(warehouse, *read_responses(spark, folder))
-
-    def totals(name: str, amount: str) -> DataFrame:
-        days = daily_totals(warehouse.raw(name).read(), amount, summary.dates[name])
-        return days.select(F.lit(name).alias("table_name"), "*")
-
-    return totals(REPOS, "stars").unionByName(totals(LANGUAGES, "bytes"))
+    totals = {
+        name: daily_totals(warehouse.raw(name).read(), amount, summary.dates[name])
+        for name, amount in ((REPOS, "stars"), (LANGUAGES, "bytes"))
+    }
+    return stacked(totals, "table_name")
 
 
 def transform_build(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:

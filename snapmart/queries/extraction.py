@@ -1,4 +1,4 @@
-"""What the landed responses and the host's catalog yield, and what had to be left out."""
+"""What the landed responses yield, and what had to be left out."""
 
 from __future__ import annotations
 
@@ -26,27 +26,6 @@ def extract_languages(spark: SparkSession, folder: str) -> DataFrame:
     return job.extract_all(Warehouse.scratch(spark), *read_responses(spark, folder)).languages
 
 
-def topic_search_top_repos(
-    spark: SparkSession,
-    folder: str,
-    per_topic: int = extract.REPOS_PER_TOPIC,
-    min_stars: int = extract.MIN_STARS,
-) -> DataFrame:
-    """The repos to track: each listed topic's most starred, under the first that selects them."""
-    catalog = read_table(spark, folder, "repo_catalog")
-    topics = read_table(spark, folder, "tracked_topics")
-    return extract.top_repos_per_topic(catalog, topics, per_topic, min_stars).select(
-        "repo_id",
-        "full_name",
-        "owner_login",
-        "license",
-        "stars",
-        "source_topic",
-        "topic_pos",
-        "topic_rank",
-    )
-
-
 def search_run_validation(spark: SparkSession, folder: str) -> DataFrame:
     """For each landed run, whether its search results are whole and may be loaded."""
     return extract.run_verdicts(_items(spark, folder))

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.models import forecast, main_language, stacks, suggestions, themes
+from snapmart.models import forecast, main_language, scorecard, stacks, suggestions, themes
+from snapmart.operators.stacking import stacked
 from snapmart.plans.tags import repo_tags
 from snapmart.queries import REPORTING_DATE
+from snapmart.runtime import run_together
 from snapmart.sources.inputs import read_languages, read_repos
 from snapmart.sources.warehouse import Warehouse
 
@@ -50,3 +52,15 @@ def topic_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 def description_themes(spark: SparkSession, folder: str) -> DataFrame:
     """Themes in repo descriptions, whether the searched topics miss them, and their weekly stars."""
     return themes.weekly_themes(read_repos(spark, folder))
+
+
+def model_scorecard(spark: SparkSession, folder: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+    """How each predictive model does on data it did not learn from, against a simple rule."""
+    repos = read_repos(spark, folder)
+    trials = {
+        "star_forecast": lambda: scorecard.star_forecast(repos, cutoff),
+        "fast_grower_prediction": lambda: scorecard.fast_growers(repos, cutoff),
+        "primary_language_prediction": lambda: scorecard.primary_language(repos),
+        "topic_suggestions": lambda: scorecard.tag_suggestions(repos),
+    }
+    return stacked(dict(zip(trials, run_together(spark, *trials.values()))), "model")

@@ -12,6 +12,7 @@ from snapmart.queries import (
     ecosystem,
     elt,
     extraction,
+    fetching,
     history,
     languages,
     marts,
@@ -23,6 +24,7 @@ from snapmart.queries import (
 _MODULES = (
     elt,
     extraction,
+    fetching,
     batches,
     marts,
     quality,

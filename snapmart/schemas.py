@@ -95,6 +95,7 @@ HOST_RECORD = struct(
     html_url=STRING,
 )
 SEARCH_BODY = struct(items=ArrayType(HOST_RECORD))
+UNTYPED_SEARCH_BODY = struct(items=ArrayType(MapType(STRING, STRING)))
 LANGUAGE_BODY = MapType(STRING, LONG)
 
 TRACKED_TOPICS = struct(topic_pos=LONG, topic=STRING)

@@ -23,6 +23,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same to every machine and to the metastore."""
+    filesystem, resolved = resolve(spark, path)
+    return filesystem.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, resolved = resolve(spark, path)

@@ -1,6 +1,7 @@
 """Input tables, read with their declared schemas as a batch or as a stream.
 
-A table `name` is the file or folder `name.parquet` or, for JSON lines, `name.json`.
+A table `name` is the file or folder `name.parquet`, `name.json` for JSON lines, or just `name` for
+Parquet, as in the `raw` folder of a warehouse.
 """
 
 from __future__ import annotations
@@ -9,37 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.schemas import INPUT_TABLES
 from snapmart.sources import files
-from snapmart.sources.warehouse import LANGUAGES, REPOS
+from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS
 
 SEARCHES = "search_responses"
 LOOKUPS = "language_responses"
+CATALOG = "repo_catalog"
+TOPICS = "tracked_topics"
 # The table of waiting batches for each history table.
 INCOMING = {REPOS: "incoming_repos", LANGUAGES: "incoming_languages"}
 
+_FORMATS = {".parquet": "parquet", ".json": "json", "": "parquet"}
 # A line that cannot be read has lost its id and run, so it cannot be quarantined either.
 _OPTIONS = {"mode": "FAILFAST"}
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _MICRO_BATCH_SIZE = {"maxBytesPerTrigger": 256 * 2**30}
 
 
-def _format_of(spark: SparkSession, folder: str, name: str) -> str:
-    return "json" if files.exists(spark, files.join(folder, f"{name}.json")) else "parquet"
+def _locate(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The entry of `folder` that holds a table, and its format."""
+    for suffix, file_format in _FORMATS.items():
+        if files.exists(spark, files.join(folder, name + suffix)):
+            return name + suffix, file_format
+    raise FileNotFoundError(f"there is no table {name} in {folder}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Its columns are matched by name, and unknown ones are ignored."""
-    file_format = _format_of(spark, folder, name)
-    path = files.join(folder, f"{name}.{file_format}")
-    return spark.read.load(path, file_format, INPUT_TABLES[name], **_OPTIONS)
+    entry, file_format = _locate(spark, folder, name)
+    rows = spark.read.load(files.join(folder, entry), file_format, INPUT_TABLES[name], **_OPTIONS)
+    return rows.drop(DAY)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files that land in it."""
-    file_format = _format_of(spark, folder, name)
+    entry, file_format = _locate(spark, folder, name)
     # The braces make the path a pattern, without which Spark streams folders but not single files.
-    path = files.join(folder, f"{{{name}.{file_format}}}")
+    path = files.join(folder, f"{{{entry}}}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _MICRO_BATCH_SIZE
     # By default Spark skips a file that arrives with a modification time over a week behind.
     return spark.readStream.load(

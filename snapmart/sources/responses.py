@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import utc_time
 from snapmart.functions.json_text import json_object
-from snapmart.schemas import LANGUAGE_BODY, SEARCH_BODY
+from snapmart.schemas import LANGUAGE_BODY, SEARCH_BODY, UNTYPED_SEARCH_BODY
 
 OK = 200
 # The statuses with which the host signals a rate limit, and the wait assumed if it names none.
@@ -115,6 +115,19 @@ def search_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def item_fields(responses: DataFrame) -> DataFrame:
+    """The names of the `fields` that each search item came with, and of the `nulls` among them."""
+    page = F.when(F.col("status") == OK, json_object(F.col("body"), UNTYPED_SEARCH_BODY))
+    items = responses.select("*", F.posexplode(page["items"]).alias("index", "item"))
+    return items.select(
+        "response_id",
+        "run_at",
+        (F.col("index") + 1).alias("item_pos"),
+        F.map_keys("item").alias("fields"),
+        F.map_keys(F.map_filter("item", lambda _, value: value.isNull())).alias("nulls"),
+    )
+
+
 def language_tries(responses: DataFrame) -> DataFrame:
     """Parse language responses into `sizes`, from language to bytes; null if a try is unusable."""
     parsed = F.when(F.col("status") == OK, json_object(F.col("body"), LANGUAGE_BODY))
