@@ -30,7 +30,7 @@ LIVE_TABLES = {
         snapshots.CurrentRepos,
         snapshots.DailyTopicTotals,
         snapshots.StarSpikes,
-        snapshots.RepoLanguagePairs,
+        snapshots.RepoLanguageJoin,
     )
 }
 

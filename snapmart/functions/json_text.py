@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from snapmart.schemas import BOOLEAN, STRING, struct
+from snapmart.schemas import LONG, STRING, struct
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,13 +20,15 @@ def json_object(text: Column, schema: StructType | MapType) -> Column:
 
     On its own `from_json` stops after the first value and salvages parts of broken input. The
     text is therefore wrapped in an envelope whose last field is only reached if all of it parses.
+    That field is a hash of the text, so no text can close the envelope by itself.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = struct(values=ArrayType(schema), closed=BOOLEAN, fault=STRING)
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    envelope = struct(values=ArrayType(schema), seal=LONG, fault=STRING)
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+        whole = parsed["fault"].isNull() & (parsed["seal"] == seal)
+        return F.when(whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
     # Passing the parse through `transform` keeps Spark from repeating it for each field.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrap)[0]

@@ -6,13 +6,11 @@ earlier week, with what happened in the week after, is one training example.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +23,20 @@ HORIZON_DAYS = 7
 FAST_GROWTH_PERCENT = 3
 # A day's change beyond this share of the stars is a burst or a purge, not the repo's usual pace.
 BURST_SHARE = 0.04
-# With fewer examples than this nothing is fitted, and the usual pace is taken to go on.
-MIN_EXAMPLES = 50
+# A factor of the forecast is learned from at least this many examples, and is at most this great.
+MIN_FACTOR_EXAMPLES = 10
+MAX_FACTOR = 7
+# With fewer examples than this no classifier is fitted, and the usual pace is taken to go on.
+MIN_CLASSIFIER_EXAMPLES = 50
 MAX_ITERATIONS = 20
 
 
 def weekly_states(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     """Each repo's stars and pace on the cutoff and on the same weekday of every earlier week.
 
-    A pace is the share of its stars that the repo would gain within the horizon at that speed.
-    `next_stars` is null on the cutoff and wherever the repo was not seen a week later.
+    A pace is the share of its stars that the repo would gain within the horizon at that speed; it
+    is null if the repo is too new to have one. `next_stars` is null on the cutoff and wherever the
+    repo was not seen a week later.
     """
     known = raw_repos.where(day_of("snapshot_at") <= F.lit(cutoff))
     days_back = F.datediff(F.lit(cutoff), "snapshot_date")
@@ -42,6 +44,7 @@ def weekly_states(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     calm = F.abs("delta_per_day") <= F.greatest(F.col("stars") * BURST_SHARE, F.lit(1))
     weeks = (
         daily_gains(known, "created_at")
+        .withColumn("age", days_since("created_at", F.col("snapshot_date")))
         .groupBy("repo_id", F.floor(days_back / HORIZON_DAYS).alias("weeks_back"))
         .agg(
             (F.min(days_back) % HORIZON_DAYS == 0).alias("seen_at_end"),
@@ -49,13 +52,12 @@ def weekly_states(raw_repos: DataFrame, cutoff: date) -> DataFrame:
             F.sum(elapsed).alias("days"),
             F.sum(F.when(calm, F.col("star_delta"))).alias("calm_gain"),
             F.sum(F.when(calm, elapsed)).alias("calm_days"),
-            *[F.max_by(c, "snapshot_date").alias(c) for c in ("stars", "delta_per_day")],
-            F.max_by(days_since("created_at", F.col("snapshot_date")), "snapshot_date").alias("age"),
+            *[F.max_by(c, "snapshot_date").alias(c) for c in ("stars", "delta_per_day", "age")],
         )
     )
 
     def pace(stars_per_day: Column) -> Column:
-        return F.zeroifnull(stars_per_day) * HORIZON_DAYS / (F.col("stars") + 1)
+        return stars_per_day * HORIZON_DAYS / (F.col("stars") + 1)
 
     so_far = Window.partitionBy("repo_id").orderBy(F.desc("weeks_back"))
     stars_at_end = F.when(F.col("seen_at_end"), F.col("stars"))
@@ -73,67 +75,71 @@ def weekly_states(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     return states.where("seen_at_end").drop("seen_at_end")
 
 
-def grows_fast(stars: Column, later_stars: Column) -> Column:
-    """Whether going from `stars` to `later_stars` is fast growth."""
-    gain = later_stars - stars
-    return (gain >= 1) & (gain * 100 >= stars * FAST_GROWTH_PERCENT)
+def _at_cutoff(states: DataFrame, prediction: Column) -> DataFrame:
+    return states.where(F.col("weeks_back") == 0).select("repo_id", "stars", prediction)
 
 
-def _fitted(
-    estimator: Estimator, states: DataFrame, features: Mapping[str, Column], label: Column
-) -> Column | None:
-    """The linear score that `estimator` learns; None if there is too little to learn from."""
-    examples = states.dropna(subset="next_stars").select(
-        array_to_vector(F.array(*features.values())).alias("features"),
-        label.cast("double").alias("label"),
-    )
-    enough = (F.count("*") >= MIN_EXAMPLES) & (F.min("label") < F.max("label"))
-    if not examples.agg(enough).first()[0]:
-        return None
-    model = estimator.fit(examples)
-    # Rounding removes the last digits, which depend on the order in which tasks finish.
-    terms = [round(float(w), 5) * value for w, value in zip(model.coefficients, features.values())]
-    return sum(terms, F.lit(round(model.intercept, 5)))
+def _typical(factor: Column, otherwise: float) -> Column:
+    """Aggregate: the median of a factor's examples, or `otherwise` if there are too few.
 
-
-def _at_cutoff(states: DataFrame, prediction: Column) -> DataFrame:
-    return states.where(F.col("weeks_back") == 0).select("repo_id", "stars", prediction)
+    The examples are put on a fixed grid, which bounds what Spark has to keep for an exact median.
+    """
+    on_grid = F.round(F.least(F.greatest(factor, F.lit(0)), F.lit(MAX_FACTOR)), 3)
+    median = F.median(F.when(factor.isNotNull(), on_grid))
+    return F.when(F.count(factor) >= MIN_FACTOR_EXAMPLES, median).otherwise(otherwise)
 
 
 def star_forecast(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     """The `predicted_stars` a week after the cutoff, for each repo that was seen on it.
 
-    The Huber loss keeps the bursts that nobody could foresee from pulling up every forecast.
+    A repo goes on at its usual pace, plus what is left of a burst that it is in. How much of each
+    carries over, and how fast a newcomer grows, is learned from the earlier weeks. Medians keep the
+    bursts that nobody could foresee from pulling up every forecast.
     """
     states = materialize(weekly_states(raw_repos, cutoff))
-    burst = F.lit(BURST_SHARE * HORIZON_DAYS)
+    size, usual, last = F.col("stars") + 1, F.col("usual_pace"), F.col("last_pace")
+    growth = (F.col("next_stars") - F.col("stars")) / size
+    burst = F.when(last > BURST_SHARE * HORIZON_DAYS, last)
+    persistence, afterglow, newcomer_pace = states.agg(
+        _typical(F.when(burst.isNull() & (usual > 0), F.try_divide(growth, usual)), 1.0),
+        _typical((growth - F.zeroifnull(usual)) / burst, 0.0),
+        _typical(F.when(last.isNull(), growth), 0.0),
+    ).first()
+
+    expected = F.coalesce(usual * persistence, F.lit(newcomer_pace)) + F.zeroifnull(burst) * afterglow
+    predicted = F.greatest(F.col("stars") + size * expected, F.lit(0.0))
+    return _at_cutoff(states, predicted.alias("predicted_stars"))
 
-    def short_of_a_burst(pace: str) -> Column:
-        return F.greatest(F.least(pace, burst), F.lit(0))
 
-    features = {
-        "usual": F.col("usual_pace"),
-        "week": short_of_a_burst("week_pace"),
-        "last": short_of_a_burst("last_pace"),
-        "afterglow": F.greatest(F.col("last_pace") - burst, F.lit(0)),
-    }
-    size = F.col("stars") + 1
-    estimator = LinearRegression(loss="huber", fitIntercept=False, maxIter=MAX_ITERATIONS)
-    growth = _fitted(estimator, states, features, (F.col("next_stars") - F.col("stars")) / size)
-    predicted = F.col("stars") + size * (features["usual"] if growth is None else growth)
-    return _at_cutoff(states, F.greatest(predicted, F.lit(0.0)).alias("predicted_stars"))
+def grows_fast(stars: Column, later_stars: Column) -> Column:
+    """Whether going from `stars` to `later_stars` is fast growth."""
+    gain = later_stars - stars
+    return (gain >= 1) & (gain * 100 >= stars * FAST_GROWTH_PERCENT)
+
+
+def _fitted_log_odds(states: DataFrame, features: Sequence[Column]) -> Column | None:
+    """The log odds of fast growth by logistic regression; None if there is too little to learn."""
+    examples = states.dropna(subset="next_stars").select(
+        array_to_vector(F.array(*features)).alias("features"),
+        grows_fast(F.col("stars"), F.col("next_stars")).cast("double").alias("label"),
+    )
+    enough = (F.count("*") >= MIN_CLASSIFIER_EXAMPLES) & (F.min("label") < F.max("label"))
+    if not examples.agg(enough).first()[0]:
+        return None
+    model = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS).fit(examples)
+    # Rounding removes the last digits, which depend on the order in which tasks finish.
+    terms = [round(float(weight), 5) * value for weight, value in zip(model.coefficients, features)]
+    return sum(terms, F.lit(round(model.intercept, 5)))
 
 
 def fast_growers(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` of fast growth in the week after the cutoff, for each repo seen on it."""
     states = materialize(weekly_states(raw_repos, cutoff))
-    features = {
-        **{pace: F.asinh(F.col(pace) * 100) for pace in ("usual_pace", "week_pace", "last_pace")},
-        "size": F.log1p("stars"),
-        "youth": F.zeroifnull(1 / F.sqrt(F.abs("age") + 1)),
-    }
-    estimator = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS)
-    log_odds = _fitted(estimator, states, features, grows_fast(F.col("stars"), F.col("next_stars")))
+    usual, week, last = (
+        F.asinh(F.zeroifnull(pace) * 100) for pace in ("usual_pace", "week_pace", "last_pace")
+    )
+    youth = F.zeroifnull(1 / F.sqrt(F.abs("age") + 1))
+    log_odds = _fitted_log_odds(states, [usual, week, last, F.log1p("stars"), youth])
     if log_odds is None:
-        log_odds = features["usual_pace"] - F.asinh(F.lit(FAST_GROWTH_PERCENT))
+        log_odds = usual - F.asinh(F.lit(FAST_GROWTH_PERCENT))
     return _at_cutoff(states, (1 / (1 + F.exp(-log_odds))).alias("probability"))

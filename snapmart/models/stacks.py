@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import hundredths
+from snapmart.models.clustering import k_means
 from snapmart.plans.staging import current_repos, last_breakdowns
 from snapmart.runtime import materialize
 
@@ -41,8 +41,8 @@ def _assign(repos: DataFrame, count: int, seed: int) -> DataFrame:
     points = VectorAssembler(inputCols=["position"], outputCol="features").transform(
         repos.withColumn("position", array_to_vector(position))
     )
-    model = KMeans(k=count, seed=seed, predictionCol="cluster_id", tol=0.01).fit(points)
-    return model.transform(points).select(*repos.columns, "cluster_id")
+    clustered = k_means(points, "cluster_id", k=count, seed=seed, tol=0.01)
+    return clustered.select(*repos.columns, "cluster_id")
 
 
 def cluster(

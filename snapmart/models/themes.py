@@ -2,47 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import week_of
 from snapmart.functions.repos import description_words, tags
+from snapmart.models.clustering import k_means
 from snapmart.operators.keyed import first_per_key, top_per_key
 from snapmart.plans.staging import current_repos, daily_gains
 from snapmart.runtime import materialize, materialize_measured
 
 THEMES = 20
 KEYWORDS = 6
+# The theme of repos whose description is missing or all filler.
+NO_THEME = -1
 # Words are hashed onto this many axes, which fixes the size of the model for any vocabulary.
-WORD_AXES = 1 << 14
-# A word in fewer descriptions than this says nothing about a theme.
-MIN_DESCRIPTIONS = 3
-# The searched topics miss a theme if none of them finds this share of its repos.
-COVERED_SHARE = 0.5
+WORD_AXES = 1 << 13
+MAX_ITERATIONS = 10
+# A word is filler if more than this share of the descriptions, and more than this many, have it.
+FILLER_SHARE = 0.05
+FILLER_MIN_DESCRIPTIONS = 20
+# The searched topics miss a theme if none of them has this much overlap with it.
+MIN_TOPIC_OVERLAP = 0.1
+
+
+def _telling_words(raw_repos: DataFrame) -> DataFrame:
+    """Current repos with their `tags` and the `words` of their description that are not filler.
+
+    Filler is told by how common it is, which works in any language. There can be no more filler
+    words than twenty average descriptions hold, so their list is handed to every task.
+    """
+    found_under = F.array_union(tags(), F.array("source_topic")).alias("tags")
+    repos, size = materialize_measured(
+        current_repos(raw_repos).select("repo_id", found_under, description_words().alias("words")),
+        F.count("*"),
+    )
+    uses = repos.select(F.explode("words").alias("word")).groupBy("word").count()
+    filler = uses.where(F.col("count") > max(size * FILLER_SHARE, FILLER_MIN_DESCRIPTIONS))
+    telling = F.array_except("words", filler.agg(F.collect_list("word")).scalar())
+    return repos.withColumn("words", telling)
 
 
 def assign_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> DataFrame:
-    """Each current repo that has a description, with its `words`, `tags` and `theme_id`.
+    """Each current repo with its `words`, `tags` and `theme_id`.
 
-    Descriptions are clustered by k-means on their TF-IDF vectors, scaled to unit length.
+    Descriptions are clustered by the angle between their word vectors. By plain distance, most
+    short texts would fall to whichever mean lies nearest to the origin.
     """
-    all_tags = F.array_union(tags(), F.array("source_topic")).alias("tags")
-    described = current_repos(raw_repos).select("repo_id", all_tags, description_words().alias("words"))
-    repos, size = materialize_measured(described.where(F.size("words") > 0), F.count("*"))
-    if not size:
-        return repos.withColumn("theme_id", F.lit(0))
-    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_AXES).transform(repos)
-    idf = IDF(inputCol="counts", outputCol="weights", minDocFreq=MIN_DESCRIPTIONS).fit(hashed)
-    points = Normalizer(inputCol="weights", outputCol="features").transform(idf.transform(hashed))
-    model = KMeans(k=count, seed=seed, predictionCol="theme_id", tol=0.02).fit(points)
-    return materialize(model.transform(points).select(*repos.columns, "theme_id"))
+    has_words = F.size("words") > 0
+    repos, described = materialize_measured(_telling_words(raw_repos), F.count_if(has_words))
+    rest = repos.where(~has_words).withColumn("theme_id", F.lit(NO_THEME))
+    if not described:
+        return rest
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_AXES)
+    settings = {"k": count, "seed": seed, "maxIter": MAX_ITERATIONS, "distanceMeasure": "cosine"}
+    clustered = k_means(hashing.transform(repos.where(has_words)), "theme_id", **settings)
+    return materialize(clustered.drop("features").unionByName(rest))
 
 
 def _keywords(members: DataFrame) -> DataFrame:
     """The words that are both common in a theme and particular to it."""
-    counts = members.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count()
+    words = members.select("theme_id", F.explode("words").alias("word"))
+    counts = words.groupBy("theme_id", "word").count()
     everywhere = F.sum("count").over(Window.partitionBy("word"))
     scored = counts.withColumn("score", F.col("count") * F.pow(F.col("count") / everywhere, 2))
     best = top_per_key(scored, ["theme_id"], [F.desc("score"), "word"], KEYWORDS, "place")
@@ -51,34 +73,34 @@ def _keywords(members: DataFrame) -> DataFrame:
 
 
 def _closest_topics(members: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """The searched topic that finds most of each theme's repos."""
+    """Each theme's number of repos, and the searched topic whose repos overlap most with them."""
     searched = raw_repos.select(F.col("source_topic").alias("closest_topic")).distinct()
-    found = (
+    sizes = F.broadcast(members.groupBy("theme_id").agg(F.count("*").alias("theme_repos")))
+    topic_repos = F.sum("shared").over(Window.partitionBy("closest_topic"))
+    either = F.col("theme_repos") + topic_repos - F.col("shared")
+    overlaps = (
         members.select("theme_id", F.explode("tags").alias("closest_topic"))
         .groupBy("theme_id", "closest_topic")
-        .agg(F.count("*").alias("found"))
+        .agg(F.count("*").alias("shared"))
         .join(searched, "closest_topic", "semi")
+        .join(sizes, "theme_id")
+        .withColumn("topic_overlap", F.col("shared") / either)
     )
-    return first_per_key(found, ["theme_id"], F.desc("found"), "closest_topic")
+    closest = first_per_key(overlaps, ["theme_id"], F.desc("topic_overlap"), "closest_topic")
+    return closest.select("theme_id", "theme_repos", "closest_topic", "topic_overlap")
 
 
 def weekly_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> DataFrame:
     """One row per theme and week, with the theme's description and its repos' stars that week.
 
-    `topic_coverage` is the share of the theme's repos that its `closest_topic` finds, and `missed`
-    says that the theme deserves a search of its own. `total_stars` sums the last count of each repo
-    seen that week; `stars_gained` is not affected by repos that come and go.
+    `topic_overlap` is the repos in both the theme and its `closest_topic` over those in either.
+    A theme that is `missed` deserves a search of its own. `total_stars` sums the last count of each
+    repo seen that week; `stars_gained` is not affected by repos that come and go.
     """
     members = assign_themes(raw_repos, count, seed)
-    coverage = F.col("found") / F.col("theme_repos")
-    themes = (
-        members.groupBy("theme_id")
-        .agg(F.count("*").alias("theme_repos"))
-        .join(_keywords(members), "theme_id")
-        .join(_closest_topics(members, raw_repos), "theme_id")
-        .withColumns({"topic_coverage": coverage, "missed": coverage < COVERED_SHARE})
-        .drop("found")
-    )
+    missed = (F.col("theme_id") != NO_THEME) & (F.col("topic_overlap") < MIN_TOPIC_OVERLAP)
+    topics = _closest_topics(members, raw_repos).withColumn("missed", missed)
+    themes = _keywords(members).join(topics, "theme_id", "right")
     weeks = (
         daily_gains(raw_repos)
         .groupBy("repo_id", week_of("snapshot_date").alias("week_start"))

@@ -6,66 +6,82 @@ at once and alone, and are often removed by the host later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.plans.staging import daily_gains, repo_days
 
 # A jump departs from the repo's usual gain by this many stars and this share of its stars.
 MIN_JUMP_STARS = 25
-MIN_JUMP_SHARE = 0.08
-# Forks are flat if less than this share of those due came, and enough were due to tell.
+MIN_JUMP_SHARE = 0.05
+# Forks are flat if less than this share of those due came by the next snapshot, and enough were due.
 MIN_FORK_ECHO = 0.25
 MIN_FORKS_DUE = 4
-# A rise is abrupt if the days next to it have less than this share of its excess.
+# A rise is abrupt if the days before and after it each gained less than this share of it.
 MIN_AFTERGLOW = 0.05
 # A rise is reversed if this share of it is lost again.
 REVERSED_SHARE = 0.5
 
 
-def suspicious_jumps(raw_repos: DataFrame) -> DataFrame:
-    """Each jump in a repo's stars that has any mark against it, with its `verdict` and `signals`."""
-    elapsed = F.datediff("snapshot_date", "prev_date")
+def _steps_in_context(raw_repos: DataFrame) -> DataFrame:
+    """Daily gains, each with its `excess` over the repo's usual gain and with what surrounds it."""
+    days, elapsed = repo_days(), F.datediff("snapshot_date", "prev_date")
+    from_the_end = Window.partitionBy("repo_id").orderBy(F.desc("snapshot_date"))
     usual = F.greatest(F.median("delta_per_day").over(Window.partitionBy("repo_id")), F.lit(0))
-    later = Window.partitionBy("repo_id").orderBy(F.desc("snapshot_date"))
-    steps = daily_gains(raw_repos, "full_name", "forks").withColumns(
+    beside = F.greatest(F.lag("delta_per_day").over(days), F.lead("delta_per_day").over(days))
+    return daily_gains(raw_repos, "full_name", "forks").withColumns(
         {
-            "before": F.col("stars") - F.col("star_delta"),
-            "forks_before": F.lag("forks").over(repo_days()),
+            "stars_before": F.col("stars") - F.col("star_delta"),
             "excess": F.col("star_delta") - usual * elapsed,
-            "later_low": F.min("stars").over(later),
+            "forks_before": F.lag("forks").over(days),
+            "forks_after": F.lead("forks").over(days),
+            "gain_beside": F.when((elapsed == 1) & (F.lead(elapsed).over(days) == 1), beside),
+            "later_low": F.min("stars").over(from_the_end),
         }
     )
-    excess, rise = F.col("excess"), F.col("star_delta")
-    next_day = F.datediff(F.lead("snapshot_date").over(repo_days()), "snapshot_date")
-    beside = F.greatest(F.lag(excess).over(repo_days()), F.lead(excess).over(repo_days()))
-    forks_due = F.try_divide(F.col("forks_before") * excess, F.col("before"))
-    forks_come = F.col("forks") - F.col("forks_before")
+
+
+def _marks_of_bought_stars() -> Column:
+    """The names of the marks that a rise bears, joined by commas."""
+    rise = F.col("star_delta")
+    forks_due = F.try_divide(F.col("forks_before") * F.col("excess"), F.col("stars_before"))
+    forks_come = F.col("forks_after") - F.col("forks_before")
     marks = {
         "forks_flat": (forks_due >= MIN_FORKS_DUE) & (forks_come < forks_due * MIN_FORK_ECHO),
-        "abrupt": (elapsed == 1) & next_day.isNotNull() & (beside < excess * MIN_AFTERGLOW),
+        "abrupt": F.col("gain_beside") < rise * MIN_AFTERGLOW,
         "reversed": F.col("stars") - F.col("later_low") >= rise * REVERSED_SHARE,
     }
-    least_jump = F.greatest(F.col("before") * MIN_JUMP_SHARE, F.lit(MIN_JUMP_STARS))
+    return F.concat_ws(",", *[F.when(mark, name) for name, mark in marks.items()])
+
+
+def suspicious_jumps(raw_repos: DataFrame) -> DataFrame:
+    """Each jump in a repo's stars that has any mark against it, with its `verdict` and `signals`.
+
+    A rise in a repo's latest snapshot is not judged until the next one shows how it went on.
+    """
+    rise = F.col("star_delta")
+    least_jump = F.greatest(F.col("stars_before") * MIN_JUMP_SHARE, F.lit(MIN_JUMP_STARS))
     signals = F.when(-rise >= least_jump, "mass_removal").when(
-        excess >= least_jump, F.concat_ws(",", *[F.when(mark, name) for name, mark in marks.items()])
+        F.col("excess") >= least_jump, _marks_of_bought_stars()
     )
-    return (
-        steps.withColumn("signals", signals)
-        .where(F.col("signals") != "")
-        .withColumn("verdict", F.when(rise < 0, "purged").otherwise("bought"))
-        .select("repo_id", "snapshot_date", "full_name", "before", "star_delta", "verdict", "signals")
+    jumps = _steps_in_context(raw_repos).select(
+        "repo_id",
+        "full_name",
+        F.when(rise < 0, "purged").otherwise("bought").alias("verdict"),
+        signals.alias("signals"),
+        F.col("snapshot_date").alias("jump_date"),
+        "stars_before",
+        "star_delta",
     )
+    return jumps.where(F.col("signals") != "")
 
 
 def suspicious_repos(raw_repos: DataFrame) -> DataFrame:
     """One row per repo with a suspicious jump, showing the largest and counting them all."""
-    shown = ["full_name", "verdict", "signals", "snapshot_date", "before", "star_delta"]
-    largest = F.max_by(F.struct(*shown), F.struct(F.abs("star_delta"), "snapshot_date"))
+    jumps = suspicious_jumps(raw_repos)
+    largest = F.max_by(F.struct(*jumps.columns), F.struct(F.abs("star_delta"), "jump_date"))
     return (
-        suspicious_jumps(raw_repos)
-        .groupBy("repo_id")
+        jumps.groupBy("repo_id")
         .agg(largest.alias("largest"), F.count("*").alias("suspicious_jumps"))
-        .select("repo_id", "largest.*", "suspicious_jumps")
-        .withColumnsRenamed({"snapshot_date": "jump_date", "before": "stars_before"})
+        .select("largest.*", "suspicious_jumps")
     )

@@ -38,4 +38,4 @@ def stream_star_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_repo_language_join(spark: SparkSession, folder: str) -> DataFrame:
     """Pair arriving repo snapshots with the language rows fetched just after them."""
-    return snapshots.RepoLanguagePairs(Warehouse.scratch(spark)).follow(folder)
+    return snapshots.RepoLanguageJoin(Warehouse.scratch(spark)).follow(folder)

@@ -95,14 +95,14 @@ class StarSpikes(LiveTable):
         return alerts.where(~F.col("is_spike")).drop("is_spike", DAY)
 
 
-class RepoLanguagePairs(LiveTable):
+class RepoLanguageJoin(LiveTable):
     """Repo snapshots paired with the language rows fetched within the hour after them.
 
     A pair is written by the micro-batch that first brings the later of its two rows, into a
     partition of that micro-batch's own. Neither a copy of a row nor a replay can add it again.
     """
 
-    name = "repo_language_pairs"
+    name = "repo_language_join"
     inputs = (REPOS, LANGUAGES)
     _OF_REPO = ("stars", "source_topic")
     _OF_LANGUAGE = ("language", "pct")

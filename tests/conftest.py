@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # No result may depend on the zone, not even on one whose clocks change mid-history.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -63,3 +64,8 @@ def awkward_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_folder(request):
+    return request.getfixturevalue(f"{request.param}_folder")

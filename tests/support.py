@@ -76,8 +76,8 @@ def item(repo_id, **values):
 
 
 def _response(response_id, run, body):
-    times = {"run_at": at(run), "fetched_at": at(run)}
-    return {"response_id": response_id, "attempt": 1, "status": 200, "body": json.dumps(body)} | times
+    first_try = {"run_at": at(run), "fetched_at": at(run), "attempt": 1, "status": 200}
+    return {"response_id": response_id, "body": json.dumps(body)} | first_try
 
 
 def search(response_id, items=(), run="2025-03-17 08:00", **values):
@@ -144,7 +144,11 @@ def dicts(result):
 def tuples(result, *columns):
     """A DataFrame's rows, or some of their columns, in a fixed order."""
     rows = dicts(result.select(*columns) if columns else result)
-    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
+    return sort_rows(tuple(row.values()) for row in rows)
+
+
+def sort_rows(rows):
+    return sorted(rows, key=_sort_key)
 
 
 def _sort_key(values):

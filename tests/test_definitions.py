@@ -16,8 +16,7 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(f"{tables}_folder")
-    assert_matches_definition(all_queries()[name](spark, folder), folder, name, name in ORDERED)
+def test_query_matches_its_statement(spark, any_folder, name):
+    result = all_queries()[name](spark, any_folder)
+    assert_matches_definition(result, any_folder, name, name in ORDERED)
