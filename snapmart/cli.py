@@ -7,12 +7,12 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.jobs import archive, catalog, daily, dashboard, incremental, load, transform
+from snapmart.jobs import archive, catalog, daily, dashboard, digest, incremental, load, transform
 from snapmart.operators.stacking import row_counts
 from snapmart.plans.reports import DEFAULT_TOPIC
 from snapmart.queries.registry import all_queries
@@ -53,6 +53,11 @@ def build(spark: SparkSession, args: Namespace) -> None:
         print(f"{node.kind} {node.node}: {node.status}, {node.row_count} rows")
 
 
+def condense(spark: SparkSession, args: Namespace) -> None:
+    """Digest the settled dates of the history, so that builds read only the others."""
+    digest.update(_warehouse(spark, args), args.until)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the marts and write the datasets behind the dashboard pages."""
     warehouse = _warehouse(spark, args)
@@ -147,6 +152,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     today = datetime.now(timezone.utc).date()
+    settled = today - timedelta(digest.SETTLED_AFTER_DAYS)
     arguments: dict[str, dict[str, Any]] = {
         "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
         "table": {"choices": LIVE_TABLES},
@@ -155,6 +161,7 @@ def _parser() -> ArgumentParser:
         "--warehouse": {"required": True, "help": "folder that holds the stored tables"},
         "--database": {"required": True, "help": "created if it is absent"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "default: today in UTC"},
+        "--until": {"type": date.fromisoformat, "default": settled, "help": "default: %(default)s"},
         "--topic": {"default": DEFAULT_TOPIC, "help": "the topic of the filtered listing"},
         "--max-steps": {"type": int, "help": "end early; a step is one batch and one table"},
         "--every": {"help": 'keep running and look for files this often, such as "5 minutes"'},
@@ -168,6 +175,7 @@ def _parser() -> ArgumentParser:
         run: [*folders, "--as-of"],
         extract: folders,
         build: ["--warehouse", "--as-of"],
+        condense: ["--warehouse", "--until"],
         export: ["--warehouse", "--topic"],
         adopt: folders,
         backlog: [*folders, "--max-steps"],
@@ -205,5 +213,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(error, file=sys.stderr)
         return 1
     finally:
-        clear_scratch(spark)
+        clear_scratch()
     return 0

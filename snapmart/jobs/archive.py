@@ -18,7 +18,7 @@ def compact_history(warehouse: Warehouse, raw_repos: DataFrame) -> DataFrame:
     Only the dates in `raw_repos` are replaced, so a long history can be compacted in parts.
     """
     table = warehouse.table(COMPACTED_REPOS, DAY)
-    table.replace(history.compacted(raw_repos))
+    table.replace(history.compacted(raw_repos), shuffle=False)
     return table.read()
 
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from snapmart.jobs.digest import abridged_history
 from snapmart.jobs.transform import MARTS, expose, staging_models
 from snapmart.sources.warehouse import DAY, RAW_SCHEMAS, Warehouse
 
@@ -15,9 +16,9 @@ def run_sql(warehouse: Warehouse, statement: str, as_of: date, /, **values: obje
 
     `values` are bound to the statement's `:name` markers, so they can never change the statement.
     """
-    history, marts = warehouse.history(), warehouse.released(MARTS)
-    expose(history)
-    expose(staging_models(history, as_of))
+    expose(warehouse.history())
+    expose(staging_models(abridged_history(warehouse), as_of))
+    marts = warehouse.released(MARTS)
     if marts.exists():
         expose(marts.current().tables())
     return warehouse.spark.sql(statement, args=values)

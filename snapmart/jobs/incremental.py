@@ -13,13 +13,12 @@ from snapmart.plans import upserts
 from snapmart.plans.quality import REQUIRED
 from snapmart.runtime import run_together
 from snapmart.sources.files import Records
-from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
+from snapmart.sources.warehouse import KEYS, LANGUAGES, REPOS, Warehouse
 
 CURRENT_REPOS = "current_repos"
 LANGUAGE_TOTALS = "language_totals"
 
 _FACTS = {REPOS: upserts.repo_facts, LANGUAGES: upserts.language_facts}
-_KEYS = {REPOS: upserts.REPO_KEY, LANGUAGES: upserts.LANGUAGE_KEY}
 
 
 def _pending(incoming: Iterable[DataFrame], finished: Records) -> list[int]:
@@ -72,7 +71,7 @@ class LanguageTotals:
         self._sums = warehouse.table(f"{folder}/sums", "batch_id")
         self._facts = {
             name: warehouse.upserted(f"{folder}/{name}", partial(upserts.winning_facts, keys=keys))
-            for name, keys in _KEYS.items()
+            for name, keys in KEYS.items()
         }
         self._summed = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/summed")
         self._finished = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/finished")
@@ -102,7 +101,7 @@ class LanguageTotals:
     def _check_order(self, batch_id: int) -> None:
         latest = self._summed.last_number()
         if latest is not None and batch_id < latest:
-            raise ValueError(f"batch {batch_id} came after the totals of batch {latest} were stored")
+            raise ValueError(f"batch {batch_id} came after the totals of batch {latest}")
 
     def _merge(self, facts: Mapping[str, DataFrame]) -> None:
         merges = [partial(self._facts[name].upsert, rows) for name, rows in facts.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapmart.plans.loading import batch_sizes, is_spread_by_date, last_delivery_per_day
-from snapmart.plans.quality import null_columns
+from snapmart.plans.quality import lacks_any, null_columns
 from snapmart.runtime import run_together
 from snapmart.schemas import LONG, STRING, struct
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse, with_day
@@ -39,9 +39,9 @@ def quarantine(
     warehouse: Warehouse, name: str, incoming: DataFrame, required: Sequence[str]
 ) -> None:
     """Store, batch by batch, the rows that lack a `required` value, with their `null_columns`."""
-    faulty = incoming.withColumn("null_columns", null_columns(required))
+    faulty = incoming.where(lacks_any(required)).withColumn("null_columns", null_columns(required))
     table = warehouse.table(f"quarantine/{name}", "batch_id")
-    written = table.replace(faulty.dropna(subset="null_columns"))
+    written = table.replace(faulty)
     if written.rows:
         log.warning("%d rows were set aside: %s", written.rows, table.path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from snapmart.jobs.digest import abridged_history
 from snapmart.operators.stacking import row_counts
 from snapmart.plans import marts, quality, staging
 from snapmart.runtime import materialize, run_together
@@ -86,7 +87,7 @@ def build(
     The `history` is the warehouse's own unless another is given. If a check fails, the models that
     depend on its table are skipped, the previous marts stay, and `SourceCheckError` is raised.
     """
-    history = history or warehouse.history()
+    history = history or abridged_history(warehouse)
     sources = [(name, rows, quality.REQUIRED[name]) for name, rows in history.items()]
     checks = quality.not_null_checks(sources).collect()
     broken = {check.table_name for check in checks if not check.passed}

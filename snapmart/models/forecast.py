@@ -106,7 +106,8 @@ def star_forecast(raw_repos: DataFrame, cutoff: date) -> DataFrame:
         _typical(F.when(last.isNull(), growth), 0.0),
     ).first()
 
-    expected = F.coalesce(usual * persistence, F.lit(newcomer_pace)) + F.zeroifnull(burst) * afterglow
+    steady = F.coalesce(usual * persistence, F.lit(newcomer_pace))
+    expected = steady + F.zeroifnull(burst) * afterglow
     predicted = F.greatest(F.col("stars") + size * expected, F.lit(0.0))
     return _at_cutoff(states, predicted.alias("predicted_stars"))
 

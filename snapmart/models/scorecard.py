@@ -71,9 +71,7 @@ def fast_growers(raw_repos: DataFrame, cutoff: date) -> DataFrame:
 def primary_language(raw_repos: DataFrame) -> DataFrame:
     """The share of held-out main languages guessed right, against always naming the commonest."""
     training = current_repos(raw_repos).where(main_language.is_for_training())
-    commonest = training.groupBy("primary_language").count().agg(
-        F.min_by("primary_language", F.struct(-F.col("count"), "primary_language"))
-    )
+    commonest = training.agg(F.mode("primary_language", deterministic=True))
     actual = F.col("actual_language")
     labelled = main_language.predict(raw_repos).where(actual.isNotNull())
     cases = labelled.withColumn("commonest", commonest.scalar())

@@ -22,7 +22,7 @@ _WHOLE = 10_000
 
 
 class Stacks(NamedTuple):
-    """Each repo's `cluster_id` and `distance`, and each cluster's size and mean share by language."""
+    """Each repo's `cluster_id` and `distance`, and each cluster's size and mean shares."""
 
     members: DataFrame
     profiles: DataFrame
@@ -30,10 +30,9 @@ class Stacks(NamedTuple):
 
 def _assign(repos: DataFrame, count: int, seed: int) -> DataFrame:
     """Add a `cluster_id` to repos that have `shares`, a map from language to hundredths."""
-    weights = repos.select(F.explode("shares")).groupBy("key").agg(
-        F.sum(F.pow("value", 2)).alias("weight")
-    )
-    axes = [row.key for row in weights.orderBy(F.desc("weight"), "key").take(AXES)]
+    shares = repos.select(F.explode("shares").alias("language", "share"))
+    weights = shares.groupBy("language").agg(F.sum(F.pow("share", 2)).alias("weight"))
+    axes = [row.language for row in weights.orderBy(F.desc("weight"), "language").take(AXES)]
     if not axes:
         return repos.withColumn("cluster_id", F.lit(0))
     position = F.transform(F.lit(axes), lambda axis: F.zeroifnull(F.col("shares")[axis]) / _WHOLE)
@@ -57,7 +56,7 @@ def cluster(
         .join(current_repos(raw_repos), "repo_id", "semi")
     )
     assigned = materialize(_assign(repos, count, seed))
-    shares = assigned.select("repo_id", "cluster_id", F.explode("shares").alias("language", "share"))
+    shares = assigned.select("*", F.explode("shares").alias("language", "share"))
 
     # These two have one row per stack.
     sizes = F.broadcast(assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))

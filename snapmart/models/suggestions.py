@@ -26,7 +26,7 @@ _ANY_REPO = ""
 
 
 def hold_out(repos: DataFrame) -> DataFrame:
-    """Move one of the sorted `tags` of every fifth repo to `hidden_tag`, to measure the model on."""
+    """Move one of the sorted `tags` of every fifth repo to `hidden_tag`, to score the model on."""
     size, repo_id = F.size("tags"), F.col("repo_id")
     chosen = (size >= HOLD_OUT_MIN_TAGS) & (repo_id % HOLD_OUT_EVERY == 0)
     position = F.try_mod(F.call_function("div", repo_id, F.lit(HOLD_OUT_EVERY)), size).cast("int")

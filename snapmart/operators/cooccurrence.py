@@ -50,9 +50,8 @@ class Baskets:
         pieces = short.select("items", "weight", F.lit(0).alias("start")).unionByName(
             self._pieces_of_long_sets(at_least)
         )
-        heads = pieces.select(
-            "*", F.posexplode(F.slice("items", F.col("start") + 1, SHORT_BASKET)).alias("at", "item_a")
-        )
+        first_items = F.slice("items", F.col("start") + 1, SHORT_BASKET)
+        heads = pieces.select("*", F.posexplode(first_items).alias("at", "item_a"))
         later_items = F.slice("items", F.col("start") + F.col("at") + 2, F.size("items"))
         return (
             heads.select("item_a", F.explode(later_items).alias("item_b"), "weight")

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.cooccurrence import both_ways
 from snapmart.operators.keyed import top_per_key
 from snapmart.operators.skew import lookup
 from snapmart.runtime import materialize, materialize_measured
@@ -46,7 +45,9 @@ def _cores(sets: DataFrame, threshold: float) -> DataFrame:
 def _candidates_by_subset(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
     """Each short core with the smallest classes under each of its subsets."""
     last_mask = F.call_function("shiftleft", F.lit(1), F.size("hashes")) - 1
-    picked = [F.when(F.getbit("mask", F.lit(n)) == 1, F.get("hashes", n)) for n in range(SHORT_CORE)]
+    picked = [
+        F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("hashes", bit)) for bit in range(SHORT_CORE)
+    ]
     filed = (
         classes.where(F.size("core") <= SHORT_CORE)
         .select("class_id", "size", F.transform("core", lambda x: F.xxhash64(x)).alias("hashes"))
@@ -61,17 +62,27 @@ def _candidates_by_subset(classes: DataFrame, keep: int, threshold: float) -> Da
     return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
 
 
-def _candidates_by_prefix(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs with a long core on at least one side that share one of their rarest items."""
-    prefix = F.slice("core", 1, F.size("core") - _least_overlap(threshold) + 1)
-    entries = classes.select("*", F.size("core").alias("length"), F.explode(prefix).alias("item"))
-    long = entries.where(F.col("length") > SHORT_CORE).select("item", "class_id", "size")
-    others = entries.where(F.col("length") > SHORT_CORE * threshold).select(
-        "item", F.col("class_id").alias("other_id"), F.col("size").alias("other_size")
+def _candidates_by_prefix(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Pairs with a long core on at least one side that share one of their rarest items.
+
+    Two cores overlap only from the rarest item they share onwards. Of the classes that go on in the
+    same way from there, the smallest are again the best, so a crowd of near copies counts as few.
+    """
+    length = F.size("core")
+    prefix = F.slice("core", 1, length - _least_overlap(threshold) + 1)
+    entries = classes.where(length > SHORT_CORE * threshold).select(
+        "*", (length > SHORT_CORE).alias("long"), F.posexplode(prefix).alias("index", "item")
+    )
+    with_rest = entries.withColumn("rest", F.slice("core", F.col("index") + 1, length))
+    others = top_per_key(with_rest, ["rest", "long"], ["size", "class_id"], keep, "place").select(
+        "item", *[F.col(name).alias(f"other_{name}") for name in ("class_id", "size", "long")]
     )
     balance = F.least("size", "other_size") / F.greatest("size", "other_size")
-    pairs = long.join(others, "item").where(balance >= threshold).select("class_id", "other_id")
-    return both_ways(pairs, "class_id", "other_id")
+    return (
+        entries.join(others, "item")
+        .where((F.col("long") | F.col("other_long")) & (balance >= threshold))
+        .select("class_id", F.col("other_class_id").alias("other_id"))
+    )
 
 
 def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
@@ -93,7 +104,7 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
         _candidates_by_subset(classes, keep, threshold)
     )
     if longest and longest > SHORT_CORE:
-        candidates = candidates.unionByName(_candidates_by_prefix(classes, threshold))
+        candidates = candidates.unionByName(_candidates_by_prefix(classes, keep, threshold))
 
     others = classes.select(*[F.col(name).alias(f"other_{name}") for name in classes.columns])
     overlap = F.size(F.array_intersect("core", "other_core"))
@@ -107,11 +118,12 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
     )
     # One more than needed, since a class's list may include the very set it is handed to.
     order = [F.desc("jaccard"), "neighbour_id"]
+    entry = F.struct("place", "neighbour_id", "jaccard")
     lists = (
         top_per_key(scored, ["core", "size"], order, keep, "place")
         .groupBy("core", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "jaccard"))).alias("best"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
     )
-    not_itself = F.filter("best", lambda entry: entry["neighbour_id"] != F.col("id"))
+    not_itself = F.filter("best", lambda listed: listed["neighbour_id"] != F.col("id"))
     neighbours = lookup(cores, lists, ["core", "size"])
     return neighbours.select("id", F.inline(F.slice(not_itself, 1, count))).drop("place")

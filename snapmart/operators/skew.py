@@ -30,23 +30,24 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[An
 
 def on_one_shuffle(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     step: Step,
+    *,
+    shuffle: Step | None = None,
     hot_step: Step | None = None,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Shuffle `rows` by `keys` once for `step`, whose groupings and windows all include them.
+    """Shuffle `rows` once for all the groupings and windows of `step`, and for those that follow.
 
-    Later groupings, windows and joins on the same keys reuse that shuffle too. Rows with a hot
-    value in the first key are kept out of it and go through `hot_step`. By default that is `step`
-    itself, whose groupings then combine the rows first and shuffle by their own, finer keys.
+    They are shuffled by `key` unless another `shuffle` is given. The rows of hot keys are kept out
+    of it and go through `hot_step`. By default that is `step` itself, whose groupings then combine
+    the rows first and shuffle by their own, finer keys.
     """
-    crowded = hot_keys(rows, keys[0], hot_rows)
-    if not crowded:
-        return step(rows.repartition(*keys))
-    is_hot = F.col(keys[0]).isin(crowded)
-    ordinary = step(rows.where(~is_hot.eqNullSafe(True)).repartition(*keys))
-    return ordinary.unionByName((hot_step or step)(rows.where(is_hot)))
+    crowded = hot_keys(rows, key, hot_rows)
+    is_hot = F.col(key).isin(crowded)
+    ordinary = rows.where(~is_hot.eqNullSafe(True)) if crowded else rows
+    result = step(shuffle(ordinary) if shuffle else ordinary.repartition(key))
+    return result.unionByName((hot_step or step)(rows.where(is_hot))) if crowded else result
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

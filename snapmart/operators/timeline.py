@@ -27,7 +27,9 @@ def _per_timeline(
     def in_minutes(hot: DataFrame) -> DataFrame:
         return by_minute(hot.distinct().withColumn(_MINUTE, minute_number(stamp))).drop(_MINUTE)
 
-    return on_one_shuffle(rows, [key], lambda own: whole(own.distinct()), in_minutes, hot_rows)
+    return on_one_shuffle(
+        rows, key, lambda own: whole(own.distinct()), hot_step=in_minutes, hot_rows=hot_rows
+    )
 
 
 def _last_known(events: DataFrame, key: str, stamp: str, name: str, hot_rows: int) -> DataFrame:

@@ -51,7 +51,7 @@ def rollup(raw_repos: DataFrame) -> DataFrame:
         F.count_distinct("owner_login").alias("unique_owners"),
         F.sum("stars").alias("total_stars"),
     )
-    return cube.select("rolled_up", *FILTER_DIMENSIONS, "repo_count", "unique_owners", "total_stars")
+    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
 def engagement_sample(

@@ -12,7 +12,7 @@ from snapmart.operators.ranking import rank_many
 from snapmart.operators.timeline import with_previous
 from snapmart.plans.staging import daily_gains, daily_rows, repo_days, run_calendar, timelines
 
-# A spike is a rise of at least this many stars, and this share of the earlier ones, in so many days.
+# A spike is a rise by at least this many stars and this share of them, within so many days.
 SPIKE_MIN_STARS = 100
 SPIKE_MIN_PERCENT = 10
 SPIKE_DAYS = 3
@@ -22,9 +22,9 @@ def viral_repos(raw_repos: DataFrame, per_day: int = 10) -> DataFrame:
     """Each date's fastest star gainers, by stars gained per day since they were last seen."""
     gainers = daily_gains(raw_repos, "full_name").where(F.col("delta_per_day") > 0)
     order = [F.desc("delta_per_day"), "repo_id"]
-    return top_per_key(gainers, ["snapshot_date"], order, per_day, "viral_rank").select(
-        "snapshot_date", "viral_rank", "repo_id", "full_name", "stars", "star_delta", "delta_per_day"
-    )
+    leaders = top_per_key(gainers, ["snapshot_date"], order, per_day, "viral_rank")
+    figures = ["stars", "star_delta", "delta_per_day"]
+    return leaders.select("snapshot_date", "viral_rank", "repo_id", "full_name", *figures)
 
 
 def weekly_velocity(raw_repos: DataFrame) -> DataFrame:
@@ -55,8 +55,10 @@ def tier_transitions(raw_repos: DataFrame) -> DataFrame:
     )
     return (
         steps.where(F.col("from_tier") != F.col("to_tier"))
+        .groupBy(*steps.columns)
+        .count()
         .groupBy("week_start", "from_tier", "to_tier")
-        .agg(F.count("*").alias("moves"), F.count_distinct("repo_id").alias("repo_count"))
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("repo_count"))
     )
 
 
@@ -87,17 +89,17 @@ def topic_rank_moves(raw_repos: DataFrame, places: int = 10) -> DataFrame:
 
 def topic_traction(raw_repos: DataFrame) -> DataFrame:
     """The stars gained per week by the repos carrying each tag, against the week before."""
-    # Summing a repo's week first, while its rows are together, leaves fewer to explode by tag.
-    gains = (
+    # A repo's week is summed while its rows are together, so only totals by tag are shuffled again.
+    weekly = (
         daily_gains(raw_repos, "topics")
         .where(F.col("star_delta").isNotNull())
         .groupBy("repo_id", week_of("snapshot_date").alias("week_start"), "topics")
         .agg(F.sum("star_delta").alias("gain"))
-    )
-    weekly = (
-        gains.withColumn("tag", F.explode(tags()))
+        .withColumn("tag", F.explode(tags()))
+        .groupBy("repo_id", "week_start", "tag")
+        .agg(F.sum("gain").alias("gain"))
         .groupBy("week_start", "tag")
-        .agg(F.count_distinct("repo_id").alias("repo_count"), F.sum("gain").alias("stars_gained"))
+        .agg(F.count("*").alias("repo_count"), F.sum("gain").alias("stars_gained"))
     )
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     compared = weekly.withColumn("prev_stars_gained", F.max("stars_gained").over(week_before))

@@ -22,12 +22,19 @@ CHANGE_FEED_COLUMNS = ("full_name", "stars", "forks", "open_issues", "is_archive
 def compacted(raw_repos: DataFrame) -> DataFrame:
     """The last row of each repo and date, with `rows_merged`, the stored rows it stands for.
 
-    A history that was compacted before keeps its counts.
+    The rows come in ranges of dates and repos, ready to be written without another shuffle. A
+    history that was compacted before keeps its counts.
     """
+    grain = ["snapshot_date", "repo_id"]
     weight = F.col("rows_merged") if "rows_merged" in raw_repos.columns else F.lit(1)
-    days = raw_repos.groupBy("repo_id", day_of("snapshot_at").alias("snapshot_date")).agg(
-        F.max_by(F.struct(*RAW_REPOS.names), "snapshot_at").alias("last"),
-        F.sum(weight).alias("rows_merged"),
+
+    def last_rows(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*RAW_REPOS.names), "snapshot_at")
+        return rows.groupBy(*grain).agg(last.alias("last"), F.sum(weight).alias("rows_merged"))
+
+    dated = raw_repos.withColumn("snapshot_date", day_of("snapshot_at"))
+    days = on_one_shuffle(
+        dated, "repo_id", last_rows, shuffle=lambda rows: rows.repartitionByRange(*grain)
     )
     return days.select("last.*", "snapshot_date", "rows_merged")
 
@@ -93,7 +100,7 @@ def presence_streaks(raw_repos: DataFrame) -> DataFrame:
         return rows.groupBy("repo_id", day).agg(F.max("stars").alias("stars"))
 
     calendar = run_calendar(raw_repos)
-    days = on_one_shuffle(raw_repos, ["repo_id"], daily_peaks).join(calendar, "snapshot_date")
+    days = on_one_shuffle(raw_repos, "repo_id", daily_peaks).join(calendar, "snapshot_date")
     # The number of runs a repo has missed stays the same throughout a streak.
     missed = F.col("run_number") - F.row_number().over(repo_days())
     streaks = days.withColumn("missed", missed).groupBy("repo_id", "missed")

@@ -36,7 +36,7 @@ def _daily_languages(rows: DataFrame) -> DataFrame:
         dated = own.withColumn("snapshot_date", day_of("snapshot_at"))
         return latest_values(dated, ["repo_id", "language", "snapshot_date"], "snapshot_at")
 
-    return on_one_shuffle(rows, ["repo_id"], last_of_each_day)
+    return on_one_shuffle(rows, "repo_id", last_of_each_day)
 
 
 def current_breakdown(raw_languages: DataFrame, top: int = 3) -> DataFrame:
@@ -65,7 +65,8 @@ def mix_shift(raw_languages: DataFrame) -> DataFrame:
         F.max_by(hundredths("pct"), "snapshot_at").alias("new"),
     )
     sides = (
-        ends.withColumns({"first_at": F.min("since").over(repo), "last_at": F.max("until").over(repo)})
+        ends.withColumn("first_at", F.min("since").over(repo))
+        .withColumn("last_at", F.max("until").over(repo))
         .where(F.col("first_at") < F.col("last_at"))
         .withColumn("old", F.when(F.col("since") == F.col("first_at"), F.col("old")))
         .withColumn("new", F.when(F.col("until") == F.col("last_at"), F.col("new")))
@@ -281,28 +282,32 @@ def history_with_repo_state(raw_languages: DataFrame, raw_repos: DataFrame) -> D
     )
 
 
-def fetched_with_snapshot(repos: DataFrame, languages: DataFrame, arrival: str) -> DataFrame:
-    """Join each distinct row of `repos` to its repo's language rows of the hour that follows it.
+def _by_repo_and_hour(rows: DataFrame, hours: Column, arrival: str, label: str) -> DataFrame:
+    """The first copy of each row, under each of its `hours`, laid out by repo and hour."""
 
-    Copies of a row may differ in the column `arrival`; a pair gets the least `arrival` by which both
-    of its rows were there. The clock hour is part of the join key, so a row meets only its repo's
-    rows of two hours and not the repo's whole history.
-    """
-    keys, hour = ["repo_id", "hour"], hour_number("snapshot_at")
+    def first_copies(copies: DataFrame) -> DataFrame:
+        same_row = copies.groupBy(*copies.drop(arrival).columns)
+        return same_row.agg(F.min(arrival).alias(f"{label}_arrival"))
 
-    def first_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.drop(arrival).columns).agg(F.min(arrival).alias(arrival))
+    hourly = rows.withColumn("hour", hours).withColumnRenamed("snapshot_at", f"{label}_snapshot_at")
+    return on_one_shuffle(
+        hourly, "repo_id", first_copies, shuffle=lambda own: own.repartition("repo_id", "hour")
+    )
 
-    def side(label: str, rows: DataFrame, hours: Column) -> DataFrame:
-        once = on_one_shuffle(rows.withColumn("hour", hours), keys, first_copies)
-        return once.withColumnsRenamed({name: f"{label}_{name}" for name in ("snapshot_at", arrival)})
 
-    nearby = side("repo", repos, F.explode(F.array(hour, hour + 1))).join(
-        side("language", languages, hour), keys
-    )
-    start, arrivals = F.col("repo_snapshot_at"), [f"repo_{arrival}", f"language_{arrival}"]
+def fetched_with_snapshot(repos: DataFrame, languages: DataFrame, arrival: str) -> DataFrame:
+    """Join each distinct row of `repos` to its repo's language rows of the hour that follows it.
+
+    Copies of a row may differ in the column `arrival`; a pair gets the least one by which both of
+    its rows were there. The clock hour is part of the join key, so a row meets only its repo's rows
+    of two hours and not the repo's whole history.
+    """
+    hour, start = hour_number("snapshot_at"), F.col("repo_snapshot_at")
+    deadline = start + F.expr("interval 1 hour")
     return (
-        nearby.where(F.col("language_snapshot_at").between(start, start + F.expr("interval 1 hour")))
-        .withColumn(arrival, F.greatest(*arrivals))
-        .drop("hour", *arrivals)
+        _by_repo_and_hour(repos, F.explode(F.array(hour, hour + 1)), arrival, "repo")
+        .join(_by_repo_and_hour(languages, hour, arrival, "language"), ["repo_id", "hour"])
+        .where(F.col("language_snapshot_at").between(start, deadline))
+        .withColumn(arrival, F.greatest("repo_arrival", "language_arrival"))
+        .drop("hour", "repo_arrival", "language_arrival")
     )

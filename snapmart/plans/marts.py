@@ -79,13 +79,13 @@ def language_trends(
     repos: DataFrame, languages: DataFrame, min_repos: int = MIN_REPOS
 ) -> DataFrame:
     """Use, size, star-weighted share and two rankings of each language among the staged repos."""
-    repo_count = F.count("*")
+    repo_count, total_share = F.count("*"), F.sum(hundredths("language_pct"))
     figures = (
         languages.join(repos.select("repo_id", "stars"), "repo_id")
         .groupBy("language")
         .agg(
             repo_count.alias("repo_count"),
-            mean_percentage(F.sum(hundredths("language_pct")), repo_count).alias("avg_language_pct"),
+            mean_percentage(total_share, repo_count).alias("avg_language_pct"),
             F.sum("bytes").alias("total_bytes"),
             weighted_percentage("language_pct", "stars").alias("star_weighted_pct"),
             F.sum("stars").alias("total_stars_in_repos"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,14 @@ SHARE_TOLERANCE = 50
 BASELINE_RUNS = 7
 
 
+def lacks_any(required: Sequence[str]) -> Column:
+    """Whether one of a row's `required` columns is null. Parquet can skip whole files on this."""
+    return reduce(or_, (F.col(name).isNull() for name in required))
+
+
 def null_columns(required: Sequence[str]) -> Column:
-    """The names of a row's null `required` columns, joined by commas; null if there are none."""
-    names = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
-    return F.nullif(names, F.lit(""))
+    """The names of a row's null `required` columns, joined by commas."""
+    return F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
 
 
 def _null_counts(name: str, rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -83,7 +88,7 @@ def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
         raw_repos.select(*key), allowMissingColumns=True
     )
     known = F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0
-    days = on_one_shuffle(both, ["repo_id"], _audited_days).withColumn("known", known)
+    days = on_one_shuffle(both, "repo_id", _audited_days).withColumn("known", known)
     return days.groupBy("snapshot_date").agg(
         F.sum("repo_rows").alias("repo_rows"),
         F.sum("language_rows").alias("language_rows"),
@@ -113,8 +118,8 @@ def volume_check(raw_repos: DataFrame, baseline_runs: int = BASELINE_RUNS) -> Da
         )
     )
     ran = F.col("snapshot_date") == F.col("run_date")
-    calendar = runs.withColumn("snapshot_date", F.explode(days_until("run_date", F.col("next_run"))))
-    counts = calendar.select(
+    every_date = F.explode(days_until("run_date", F.col("next_run")))
+    counts = runs.withColumn("snapshot_date", every_date).select(
         "snapshot_date",
         F.when(ran, F.col("repos")).otherwise(0).alias("repo_count"),
         F.when(ran, F.col("mean_before")).otherwise(F.col("mean_after")).alias("baseline"),

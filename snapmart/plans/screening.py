@@ -14,7 +14,7 @@ from snapmart.plans.staging import daily_gains, repo_days
 # A jump departs from the repo's usual gain by this many stars and this share of its stars.
 MIN_JUMP_STARS = 25
 MIN_JUMP_SHARE = 0.05
-# Forks are flat if less than this share of those due came by the next snapshot, and enough were due.
+# Forks are flat if under this share of those due came by the next snapshot, and enough were due.
 MIN_FORK_ECHO = 0.25
 MIN_FORKS_DUE = 4
 # A rise is abrupt if the days before and after it each gained less than this share of it.

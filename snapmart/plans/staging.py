@@ -75,7 +75,7 @@ def daily_rows(raw_repos: DataFrame, *columns: str) -> DataFrame:
 
 def timelines(raw_repos: DataFrame, *columns: str) -> DataFrame:
     """`daily_rows`, laid out by repo so that windows over `repo_days` need no further shuffle."""
-    return on_one_shuffle(raw_repos, ["repo_id"], lambda rows: daily_rows(rows, *columns))
+    return on_one_shuffle(raw_repos, "repo_id", lambda rows: daily_rows(rows, *columns))
 
 
 def daily_gains(raw_repos: DataFrame, *columns: str) -> DataFrame:

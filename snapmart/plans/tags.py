@@ -42,8 +42,8 @@ def related_topics(raw_repos: DataFrame, per_tag: int = 5) -> DataFrame:
         F.col("together").alias("shared_repos"),
         (F.col("together") / F.col("either")).alias("jaccard"),
     )
-    order = [F.desc("jaccard"), "related_tag"]
-    best = top_per_key(both_ways(pairs, "tag", "related_tag"), ["tag"], order, per_tag, "related_rank")
+    related, order = both_ways(pairs, "tag", "related_tag"), [F.desc("jaccard"), "related_tag"]
+    best = top_per_key(related, ["tag"], order, per_tag, "related_rank")
     return best.select("tag", "related_rank", "related_tag", "shared_repos", "jaccard")
 
 

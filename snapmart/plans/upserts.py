@@ -15,9 +15,9 @@ from snapmart.functions.numbers import hundredths, mean_percentage
 from snapmart.operators.keyed import first_per_key
 from snapmart.plans.marts import MIN_REPOS
 from snapmart.schemas import RAW_REPOS
+from snapmart.sources.warehouse import KEYS, LANGUAGES, REPOS
 
-REPO_KEY = ("repo_id",)
-LANGUAGE_KEY = ("repo_id", "language")
+REPO_KEY, LANGUAGE_KEY = KEYS[REPOS], KEYS[LANGUAGES]
 
 # Sums that can be taken back again. `sized` tells a total of 0 bytes from an unknown one.
 _SUMS = ("repos", "bytes", "sized", "stars", "hundredths")

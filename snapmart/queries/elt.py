@@ -6,7 +6,6 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapmart.jobs import daily, dashboard, transform
 from snapmart.jobs.load import import_history

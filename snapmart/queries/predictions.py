@@ -50,7 +50,7 @@ def topic_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def description_themes(spark: SparkSession, folder: str) -> DataFrame:
-    """Themes in repo descriptions, whether the searched topics miss them, and their weekly stars."""
+    """Themes in repo descriptions, whether the searches miss them, and their weekly stars."""
     return themes.weekly_themes(read_repos(spark, folder))
 
 

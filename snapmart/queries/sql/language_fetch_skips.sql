@@ -10,7 +10,9 @@ SELECT
         WHEN last_status = 200 THEN 'malformed'
         ELSE 'http_error'
     END AS reason
-FROM (SELECT DISTINCT snapshot_at AS run_at, full_name FROM search_items WHERE full_name IS NOT NULL)
+FROM (
+    SELECT DISTINCT snapshot_at AS run_at, full_name FROM search_items WHERE full_name IS NOT NULL
+)
 LEFT JOIN language_tries USING (run_at, full_name)
 GROUP BY run_at, full_name
 HAVING count(sizes) = 0

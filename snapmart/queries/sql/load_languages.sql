@@ -1,6 +1,8 @@
 SELECT *, snapshot_at::DATE AS snapshot_date
 FROM raw_repo_languages r
-WHERE NOT EXISTS (SELECT 1 FROM incoming_languages i WHERE i.snapshot_at::DATE = r.snapshot_at::DATE)
+WHERE NOT EXISTS (
+    SELECT 1 FROM incoming_languages i WHERE i.snapshot_at::DATE = r.snapshot_at::DATE
+)
 UNION ALL BY NAME
 SELECT * EXCLUDE (row_id, batch_id), snapshot_at::DATE AS snapshot_date
 FROM incoming_languages

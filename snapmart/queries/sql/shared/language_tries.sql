@@ -8,6 +8,6 @@ SELECT
 FROM (
     SELECT DISTINCT
         *,
-        CASE WHEN status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS answer
+        if(status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS answer
     FROM language_responses
 )

@@ -3,4 +3,5 @@ SELECT * FROM raw_repos
 UNION ALL BY NAME
 SELECT *
 FROM incoming_repos
-WHERE repo_id IS NOT NULL AND full_name IS NOT NULL AND stars IS NOT NULL AND snapshot_at IS NOT NULL
+WHERE
+    repo_id IS NOT NULL AND full_name IS NOT NULL AND stars IS NOT NULL AND snapshot_at IS NOT NULL

@@ -24,10 +24,12 @@ flat AS (
         (item ->> 'watchers_count')::BIGINT AS watchers,
         (item ->> 'fork')::BOOLEAN AS is_fork,
         (item ->> 'archived')::BOOLEAN AS is_archived,
-        make_timestamp(epoch_us(try_cast(regexp_extract(item ->> 'created_at', iso) AS TIMESTAMPTZ)))
-            AS created_at,
-        make_timestamp(epoch_us(try_cast(regexp_extract(item ->> 'pushed_at', iso) AS TIMESTAMPTZ)))
-            AS pushed_at,
+        make_timestamp(epoch_us(
+            try_cast(regexp_extract(item ->> 'created_at', iso) AS TIMESTAMPTZ)
+        )) AS created_at,
+        make_timestamp(epoch_us(
+            try_cast(regexp_extract(item ->> 'pushed_at', iso) AS TIMESTAMPTZ)
+        )) AS pushed_at,
         coalesce(array_to_string(item ->> '$.topics[*]', ','), '') AS topics,
         item ->> '$.license.spdx_id' AS license,
         item ->> 'html_url' AS html_url,

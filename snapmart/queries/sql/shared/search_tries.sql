@@ -3,6 +3,6 @@ SELECT *, page IS NOT NULL AS usable
 FROM (
     SELECT DISTINCT
         *,
-        CASE WHEN status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS page
+        if(status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS page
     FROM search_responses
 )

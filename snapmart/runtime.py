@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +21,8 @@ T = TypeVar("T")
 
 # Everything this process puts in the shared folder lies under this name.
 _OWN_FOLDER = f"snapmart-{uuid.uuid4().hex}"
+# Where that folder has been made so far, with the file system and path to remove it by.
+_made: dict[str, tuple[JavaObject, JavaObject]] = {}
 
 MAX_PARALLEL_JOBS = 8
 
@@ -33,14 +39,27 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path not used before, inside the shared folder named by `spark.checkpoint.dir`."""
-    return files.join(_scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A path not used before, inside the shared folder named by `spark.checkpoint.dir`.
+
+    What is written there lasts until `clear_scratch` is called or the process ends.
+    """
+    root = _scratch_root(spark)
+    if root not in _made:
+        _made[root] = files.resolve(spark, root)
+    return files.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def clear_scratch(spark: SparkSession) -> None:
+def clear_scratch() -> None:
     """Remove the scratch folders this process made. Frames that read them stop working."""
-    filesystem, path = files.resolve(spark, _scratch_root(spark))
-    filesystem.delete(path, True)
+    while _made:
+        _, (filesystem, path) = _made.popitem()
+        filesystem.delete(path, True)
+
+
+@atexit.register
+def _clear_scratch_unless_spark_is_gone() -> None:
+    with suppress(Py4JError, ConnectionError):
+        clear_scratch()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

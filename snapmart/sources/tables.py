@@ -67,6 +67,16 @@ class PartitionedTable:
         paths = [files.join(self.path, name) for name in stored]
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def versions(self) -> dict[str, int]:
+        """For each partition, a number that changes whenever it is written to.
+
+        This is a hash of its files' names, which Spark never uses twice. No file is opened.
+        """
+        listing = self.spark.read.load(self.path, "binaryFile")
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return dict(listing.groupBy(partition).agg(version).collect())
+
     def replace(self, rows: DataFrame, shuffle: bool = True) -> Written:
         """Replace the partitions that `rows` fall in and leave all others alone.
 
@@ -99,11 +109,12 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class Release:
-    """Tables that belong together, each in a subfolder of `folder`."""
+    """Tables that belong together, each in a subfolder of `folder`, and the writer's `notes`."""
 
     spark: SparkSession
     folder: str
     schemas: dict[str, StructType] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """The folder that holds one table's Parquet files."""
@@ -150,7 +161,8 @@ class ReleasedTables:
             raise FileNotFoundError(f"nothing has been published in {self.path} yet")
         record = self._records.get(number)
         schemas = {name: StructType.fromJson(value) for name, value in record["schemas"].items()}
-        return Release(self.spark, files.join(self.path, record["folder"]), schemas)
+        folder = files.join(self.path, record["folder"])
+        return Release(self.spark, folder, schemas, record["notes"])
 
     @contextmanager
     def next_release(self) -> Iterator[Release]:
@@ -160,7 +172,7 @@ class ReleasedTables:
         release = Release(self.spark, files.join(self.path, folder))
         yield release
         schemas = {name: schema.jsonValue() for name, schema in release.schemas.items()}
-        self._records.add(number, {"folder": folder, "schemas": schemas})
+        self._records.add(number, {"folder": folder, "schemas": schemas, "notes": release.notes})
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Release:
         """Write `tables` and make them the current release."""

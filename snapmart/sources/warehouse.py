@@ -16,6 +16,8 @@ from snapmart.sources.tables import PartitionedTable, ReleasedTables, UpsertTabl
 REPOS = "raw_repos"
 LANGUAGES = "raw_repo_languages"
 RAW_SCHEMAS = {REPOS: RAW_REPOS, LANGUAGES: RAW_LANGUAGES}
+# What each history table holds the successive states of.
+KEYS = {REPOS: ("repo_id",), LANGUAGES: ("repo_id", "language")}
 
 # The columns by which tables are partitioned.
 DAY = "snapshot_date"

@@ -160,7 +160,8 @@ def _search_item(rng, may_be_incomplete):
     if may_be_incomplete and rng.random() < 0.5:
         found.pop(rng.choice(list(found)))
         found[rng.choice(list(found))] = None
-        found["pushed_at"] = rng.choice(["2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01T00:00:00Z"])
+        times = ["2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01T00:00:00Z"]
+        found["pushed_at"] = rng.choice(times)
     return found
 
 

@@ -42,6 +42,7 @@ def csv_rows(folder):
 
 def test_from_an_old_history_to_the_dashboard_and_sql(snapmart, warehouse, tmp_path):
     snapmart("adopt", "IN", "WH")
+    snapmart("condense", "WH")
     assert "repos_loaded=1 languages_loaded=1" in snapmart("run", "IN", "WH")
     assert "filtered_repos: 1 rows" in snapmart("export", "WH", "--topic", "a'b")
 

@@ -53,7 +53,8 @@ def test_the_job_accounts_for_what_it_loaded_and_left_out(warehouse, landed):
         summary = daily.run(warehouse, *landed, AS_OF)
         assert str(summary) == "repos_loaded=2 languages_loaded=2 failed_runs=1 skipped_lookups=1"
     assert mart_rows(warehouse) == MART_ROWS
-    assert tuples(warehouse.raw(LANGUAGES).read(), "language", "pct") == [("C", 33.33), ("Go", 66.67)]
+    languages = warehouse.raw(LANGUAGES).read()
+    assert tuples(languages, "language", "pct") == [("C", 33.33), ("Go", 66.67)]
 
     failed, skipped = map(warehouse.published, (extract.FAILED_RUNS, extract.LANGUAGE_SKIPS))
     assert tuples(failed, "run_at", "failed_requests") == [(at("2025-03-17 20:00"), 1)]

@@ -1,7 +1,7 @@
 """Sketches, samples and neighbour searches, held against exact figures from plain Python."""
 
-import bisect
 import random
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -44,7 +44,7 @@ def assert_quantiles(row, stars):
     assert row["repo_count"] == len(stars)
     slack = 1 + 0.001 * len(stars)
     for name, share in sketches.QUANTILES.items():
-        first, last = bisect.bisect_left(stars, row[name]) + 1, bisect.bisect_right(stars, row[name])
+        first, last = bisect_left(stars, row[name]) + 1, bisect_right(stars, row[name])
         assert first <= last
         assert first - slack <= share * len(stars) <= last + slack
 
@@ -131,9 +131,10 @@ def test_similar_repos_are_the_true_nearest(spark, any_folder):
 
 
 @pytest.mark.parametrize(("count", "threshold"), [(5, 0.6), (2, 0.3)])
-def test_nearest_sets_among_twins_long_sets_and_lone_items(spark, many_partitions, count, threshold):
+def test_nearest_sets_among_near_copies_and_long_sets(spark, many_partitions, count, threshold):
     rng = random.Random(3)
     sets = {n: set(rng.sample(range(22), rng.randrange(1, 20))) for n in range(250)}
     sets |= {n: {1, 2, 3} for n in range(300, 400)} | {n: {1, 2, 3, n} for n in range(400, 450)}
+    sets |= {n: {*range(30, 42), 1000 + n // 2, 2000 + n % 20} for n in range(500, 560)}
     rows = table(spark, "id long, items array<long>", sets.items())
     assert_nearest(tuples(nearest_sets(rows, count, threshold)), sets, count, threshold)

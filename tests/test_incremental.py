@@ -1,5 +1,7 @@
 """Tables that are updated batch by batch equal a full rebuild, whatever happens in between."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def unreadable(history):
 
 def test_merging_survives_a_stop_at_every_write(spark, warehouse, folder):
     stored, incoming = read_history(spark, folder)[REPOS], read_incoming(spark, folder)[REPOS]
-    merged, _ = limp_through(lambda: merge_current_repos(warehouse, stored, incoming), warehouse.root)
+    job = partial(merge_current_repos, warehouse, stored, incoming)
+    merged, _ = limp_through(job, warehouse.root)
     assert tuples(merged, "repo_id", "stars", "last_batch_id", "change_type") == [
         (1, 7, 2, "updated"),
         (2, 200, 1, "updated"),

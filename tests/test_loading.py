@@ -16,8 +16,8 @@ from tests.stops import limp_through
 from tests.support import batches, frame, land, language, repo, tuples
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
-STORED = [repo(1, "2025-03-01"), repo(1, "2025-03-01"), repo(1, "2025-03-02"), repo(2, "2025-03-02")]
 STORED_KEYS = [(DAY_1, 1), (DAY_1, 1), (DAY_2, 1), (DAY_2, 2)]
+STORED = [repo(repo_id, day.isoformat()) for day, repo_id in STORED_KEYS]
 
 
 @pytest.fixture

@@ -32,7 +32,8 @@ def scorecard(spark, sample_folder):
 
 def test_forecast_misses_by_far_less_than_expecting_no_change(spark, sample_folder, scorecard):
     later = stars_on(sample_folder, REPORTING_DATE)
-    rows = [r for r in dicts(predictions.star_forecast(spark, sample_folder)) if r["repo_id"] in later]
+    forecasts = dicts(predictions.star_forecast(spark, sample_folder))
+    rows = [row for row in forecasts if row["repo_id"] in later]
     model, no_change = (
         statistics.median_low(abs(row[guess] - later[row["repo_id"]]) for row in rows)
         for guess in ("predicted_stars", "stars")
@@ -270,7 +271,8 @@ def test_themes_are_told_apart_and_the_one_no_search_covers_is_marked(spark):
 
 
 def test_every_current_repo_is_counted_once_in_the_themes(spark, any_folder):
-    sizes = dict(tuples(predictions.description_themes(spark, any_folder), "theme_id", "theme_repos"))
+    result = predictions.description_themes(spark, any_folder)
+    sizes = dict(tuples(result, "theme_id", "theme_repos"))
     assert sum(sizes.values()) == len(defined_rows(any_folder, "current_repos"))
 
 

@@ -29,14 +29,14 @@ def test_a_key_with_a_third_of_the_rows_is_found(spark):
 def test_routing_hot_keys_loses_no_row(spark, hot_rows):
     keys = [0] * 40 + [1, 1, 2, None, None]
     rows = table(spark, "key long", [(key,) for key in keys])
-    counts = on_one_shuffle(rows, ["key"], lambda own: own.groupBy("key").count(), None, hot_rows)
+    counts = on_one_shuffle(rows, "key", lambda own: own.groupBy("key").count(), hot_rows=hot_rows)
     assert tuples(counts) == sort_rows(Counter(keys).items())
 
 
 def events(seed):
     """Distinct (key, stamp, value) in order. Key 0 has several rows in most minutes."""
     rng, start = random.Random(seed), at("2025-03-09 01:55")
-    stamps = {0: rng.sample(range(90), 60), **{key: rng.sample(range(90), 4) for key in range(1, 6)}}
+    stamps = {key: rng.sample(range(90), 4 if key else 60) for key in range(6)}
     return [
         (key, start + timedelta(seconds=10 * tick), rng.choice([None, 1, 1, 1, 2]))
         for key, ticks in stamps.items()
@@ -68,8 +68,9 @@ def test_previous_rows(spark, hot_rows):
         (key, stamp, before[1] if before[0] == key else None)
         for before, (key, stamp, _) in itertools.pairwise([(None,), *rows])
     ]
-    found = timeline.with_previous(with_copies(spark, rows), "key", "stamp", ["stamp"], "p", hot_rows)
-    assert tuples(found, "key", "stamp", F.col("p.stamp").alias("before")) == expected
+    copies = with_copies(spark, rows)
+    found = timeline.with_previous(copies, "key", "stamp", ["stamp"], "previous", hot_rows)
+    assert tuples(found, "key", "stamp", F.col("previous.stamp").alias("before")) == expected
 
 
 @HEAT
@@ -136,9 +137,9 @@ def neighbours_of(links):
 def search_from(start, neighbours):
     reached, level = {start: (0, None)}, [start]
     while level:
-        steps = {b: a for a in sorted(level, reverse=True) for b in neighbours[a] if b not in reached}
+        steps = {b: a for a in level for b in neighbours[a] if b not in reached}
         reached |= {b: (reached[a][0] + 1, a) for b, a in steps.items()}
-        level = list(steps)
+        level = sorted(steps, reverse=True)
     return reached
 
 

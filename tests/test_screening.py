@@ -46,6 +46,7 @@ def test_verdict(findings, case):
 def test_each_flagged_repo_is_shown_once_with_a_jump_that_it_made(spark, any_folder):
     steps = defined_rows(any_folder, "star_growth")
     made = {(row["repo_id"], row["snapshot_date"], row["star_delta"]) for row in steps}
-    shown = tuples(suspicious_star_activity(spark, any_folder), "repo_id", "jump_date", "star_delta")
+    flagged = suspicious_star_activity(spark, any_folder)
+    shown = tuples(flagged, "repo_id", "jump_date", "star_delta")
     assert set(shown) <= made
     assert len({repo_id for repo_id, _, _ in shown}) == len(shown)

@@ -19,7 +19,8 @@ def test_responses_can_land_as_json_lines(spark, warehouse, tmp_path):
     line = json.dumps(landed, default=lambda stamp: stamp.isoformat())
     Path(tmp_path, f"{SEARCHES}.json").write_text(line + "\n")
     expected = [(2**40, at("2025-03-09 02:30:00.000001"))]
-    for rows in (extract_repos(spark, str(tmp_path)), SearchIngest(warehouse).follow(str(tmp_path))):
+    folder = str(tmp_path)
+    for rows in (extract_repos(spark, folder), SearchIngest(warehouse).follow(folder)):
         assert tuples(rows, "repo_id", "snapshot_at") == expected
 
 
@@ -63,7 +64,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_cleared(spar
     assert all(str(own) in path for path in runtime.materialize(spark.range(3)).inputFiles())
 
     others = set(own.parent.iterdir()) - {own}
-    runtime.clear_scratch(spark)
+    runtime.clear_scratch()
     assert not own.exists() and all(path.exists() for path in others)
 
 
