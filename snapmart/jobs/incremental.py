@@ -60,9 +60,9 @@ def merge_current_repos(
 class LanguageTotals:
     """Each language's totals after every batch, equal to what a full rebuild would give.
 
-    Besides the totals it keeps the winning facts of every repo and of each of its languages. A
-    batch's totals are stored before its facts are merged, and each of the two steps is noted when
-    it is complete. A restart thus never compares a batch with facts that already include it.
+    Besides the totals it keeps the winning facts of every repo and of each of its languages. The
+    facts that a batch displaces are kept until it is noted as finished, so a batch that is repeated
+    after a stop is compared with the same facts as the first time.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -73,54 +73,41 @@ class LanguageTotals:
             name: warehouse.upserted(f"{folder}/{name}", partial(upserts.winning_facts, keys=keys))
             for name, keys in KEYS.items()
         }
-        self._summed = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/summed")
-        self._finished = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/finished")
+        self._finished = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}")
 
     def update(self, history: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]) -> None:
         """Apply the batches not applied yet, in ascending order."""
-        unbuilt = [name for name, table in self._facts.items() if not table.exists()]
-        self._merge({name: _FACTS[name](upserts.as_stored(history[name])) for name in unbuilt})
-        previous = self._finished.last_number()
-        if previous is None:
-            self._sums.create(self._numbered(self._sums_after(None), 0).schema)
-
-        for batch_id in _pending(incoming.values(), self._finished):
-            self._check_order(batch_id)
-            batch = {n: _FACTS[n](_valid_rows(n, rows, batch_id)) for n, rows in incoming.items()}
-            if batch_id not in self._summed:
-                self._sums.replace(self._numbered(self._updated_sums(previous, batch), batch_id))
-                self._summed.add(batch_id, {"batch_id": batch_id})
-            self._merge(batch)
-            self._finished.add(batch_id, {"batch_id": batch_id})
-            previous = batch_id
+        self._sums.create(upserts.LANGUAGE_SUMS)
+        pending, *_ = run_together(
+            self._spark,
+            partial(_pending, incoming.values(), self._finished),
+            *[partial(self._start_from_history, name, rows) for name, rows in history.items()],
+        )
+        for batch_id in pending:
+            self._apply(batch_id, incoming)
 
     def read(self) -> DataFrame:
         """The totals after each applied batch."""
-        return upserts.language_figures(self._sums.read(self._summed.names()))
-
-    def _check_order(self, batch_id: int) -> None:
-        latest = self._summed.last_number()
-        if latest is not None and batch_id < latest:
-            raise ValueError(f"batch {batch_id} came after the totals of batch {latest}")
-
-    def _merge(self, facts: Mapping[str, DataFrame]) -> None:
-        merges = [partial(self._facts[name].upsert, rows) for name, rows in facts.items()]
-        run_together(self._spark, *merges)
-
-    def _sums_after(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
-            return upserts.language_sums(self._facts[REPOS].read(), self._facts[LANGUAGES].read())
-        return self._sums.read([batch_id])
-
-    def _updated_sums(self, previous: int | None, batch: Mapping[str, DataFrame]) -> DataFrame:
-        return upserts.updated_language_sums(
-            self._sums_after(previous),
-            self._facts[REPOS].versions(),
-            self._facts[LANGUAGES].versions(),
-            batch[REPOS],
-            batch[LANGUAGES],
-        )
+        return upserts.language_figures(self._sums.read(self._finished.names()))
 
-    @staticmethod
-    def _numbered(sums: DataFrame, batch_id: int) -> DataFrame:
-        return sums.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def _start_from_history(self, name: str, rows: DataFrame) -> None:
+        if not self._facts[name].exists():
+            self._facts[name].upsert(_FACTS[name](upserts.as_stored(rows)))
+
+    def _apply(self, batch_id: int, incoming: Mapping[str, DataFrame]) -> None:
+        previous = self._finished.last_number()
+        if previous is not None and batch_id < previous:
+            raise ValueError(f"batch {batch_id} came after the totals of batch {previous}")
+        is_earlier = ~F.col("batch_id").eqNullSafe(batch_id)
+        known = {name: table.versions().where(is_earlier) for name, table in self._facts.items()}
+        new = {name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known}
+
+        before = upserts.language_sums(known) if previous is None else self._sums.read([previous])
+        after = upserts.updated_sums(before, known, new).withColumn("batch_id", F.lit(batch_id))
+        run_together(
+            self._spark,
+            partial(self._sums.replace, after, shuffle=False),
+            *[partial(table.add, new[name]) for name, table in self._facts.items()],
+        )
+        self._finished.add(batch_id, {"batch_id": batch_id})
+        run_together(self._spark, *[table.fold for table in self._facts.values()])

@@ -6,7 +6,7 @@ which has none, loses. The outcome is thus the same in whatever order and howeve
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from snapmart.functions.numbers import hundredths, mean_percentage
 from snapmart.operators.keyed import first_per_key
 from snapmart.plans.marts import MIN_REPOS
-from snapmart.schemas import RAW_REPOS
+from snapmart.schemas import LONG, RAW_REPOS, STRING, struct
 from snapmart.sources.warehouse import KEYS, LANGUAGES, REPOS
 
-REPO_KEY, LANGUAGE_KEY = KEYS[REPOS], KEYS[LANGUAGES]
-
+# What the facts from each history table are called once the two have been joined.
+_LABELS = {REPOS: "repo", LANGUAGES: "share"}
 # Sums that can be taken back again. `sized` tells a total of 0 bytes from an unknown one.
 _SUMS = ("repos", "bytes", "sized", "stars", "hundredths")
+LANGUAGE_SUMS = struct(language=STRING, **dict.fromkeys(_SUMS, LONG), batch_id=LONG)
 
 
 def _precedence() -> Column:
@@ -41,7 +42,7 @@ def repo_versions(rows: DataFrame) -> DataFrame:
 def merge_repo_versions(versions: DataFrame) -> DataFrame:
     """Each repo's winning row, which remembers whether the history had the repo at all."""
     row = F.struct(*RAW_REPOS.names, "row_id", "batch_id")
-    merged = versions.groupBy(*REPO_KEY).agg(
+    merged = versions.groupBy(*KEYS[REPOS]).agg(
         F.max_by(row, _precedence()).alias("winner"), F.bool_or("in_history").alias("in_history")
     )
     return merged.select("winner.*", "in_history")
@@ -62,13 +63,13 @@ def with_change_type(merged: DataFrame) -> DataFrame:
 def repo_facts(rows: DataFrame) -> DataFrame:
     """What the language totals need to remember of stored or incoming repo rows."""
     facts = F.struct("stars", "is_archived").alias("facts")
-    return rows.select(*REPO_KEY, "snapshot_at", "row_id", facts)
+    return rows.select(*KEYS[REPOS], "snapshot_at", "row_id", "batch_id", facts)
 
 
 def language_facts(rows: DataFrame) -> DataFrame:
     """What the language totals need to remember of stored or incoming language rows."""
     facts = F.struct("bytes", hundredths("pct").alias("hundredths")).alias("facts")
-    return rows.select(*LANGUAGE_KEY, "snapshot_at", "row_id", facts)
+    return rows.select(*KEYS[LANGUAGES], "snapshot_at", "row_id", "batch_id", facts)
 
 
 def winning_facts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,29 +103,27 @@ def _summed(rows: DataFrame, amounts: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy("language").agg(*[F.sum(a).alias(n) for n, a in zip(_SUMS, amounts)])
 
 
-def language_sums(repos: DataFrame, languages: DataFrame) -> DataFrame:
-    """Each language's sums from scratch, given the winning facts of all repos and languages."""
-    shares = languages.select(*LANGUAGE_KEY, F.col("facts").alias("share"))
-    joined = shares.join(repos.select(*REPO_KEY, F.col("facts").alias("repo")), "repo_id")
-    return _summed(joined, _contribution("repo", "share"))
+def language_sums(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each language's sums from scratch, given the facts of both history tables."""
+    repos, shares = (
+        winning_facts(facts[name], KEYS[name]).select(*KEYS[name], F.col("facts").alias(label))
+        for name, label in _LABELS.items()
+    )
+    return _summed(shares.join(repos, "repo_id"), _contribution("repo", "share"))
 
 
-def updated_language_sums(
-    sums: DataFrame,
-    known_repos: DataFrame,
-    known_languages: DataFrame,
-    new_repos: DataFrame,
-    new_languages: DataFrame,
+def updated_sums(
+    sums: DataFrame, known: Mapping[str, DataFrame], new: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """`sums` after a batch: the repos it touches are taken out as they were and put in anew."""
-    touched = new_repos.select("repo_id").union(new_languages.select("repo_id"))
-    repos = _old_and_new(known_repos.join(touched, "repo_id", "semi"), new_repos, REPO_KEY, "repo")
-    shares = _old_and_new(
-        known_languages.join(touched, "repo_id", "semi"), new_languages, LANGUAGE_KEY, "share"
+    """`sums` after `new` facts: the repos they touch are taken out as `known` and put in anew."""
+    touched = new[REPOS].select("repo_id").union(new[LANGUAGES].select("repo_id")).distinct()
+    repos, shares = (
+        _old_and_new(known[name].join(touched, "repo_id", "semi"), new[name], KEYS[name], label)
+        for name, label in _LABELS.items()
     )
     added, removed = _contribution("new_repo", "new_share"), _contribution("old_repo", "old_share")
     changes = shares.join(repos, "repo_id").select(
-        "language", *[(new - old).alias(name) for name, new, old in zip(_SUMS, added, removed)]
+        "language", *[(plus - minus).alias(n) for n, plus, minus in zip(_SUMS, added, removed)]
     )
     return _summed(sums.select(*changes.columns).unionByName(changes), _SUMS)
 

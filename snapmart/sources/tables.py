@@ -203,11 +203,19 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` into the table, creating it if need be."""
-        if not self.exists():
+        if self.exists():
+            self.add(rows)
+            self.fold()
+        else:
             self._rewrite(self.merge(rows))
-            return
+
+    def add(self, rows: DataFrame) -> None:
+        """The first half of an upsert, after which `versions` still has the rows it displaces."""
+        self.merge(rows).write.parquet(self.releases.current().path("upserts"), mode="append")
+
+    def fold(self) -> None:
+        """The second half of an upsert: rewrite the table if enough has been added to it."""
         release = self.releases.current()
-        self.merge(rows).write.parquet(release.path("upserts"), mode="append")
         if 2 * _size(release, "upserts") >= _size(release, "rows"):
             self._rewrite(self.read())
 
