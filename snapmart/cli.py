@@ -90,7 +90,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the compacted history, the repos' versions and the mart of each past week."""
     warehouse = _warehouse(spark, args)
     history = warehouse.history()
-    archive.compact_history(warehouse, history[REPOS])
+    for name, rows in history.items():
+        archive.compact_history(warehouse, name, rows)
     archive.store_versions(warehouse, history[REPOS])
     archive.backfill_trending_repos(warehouse, history[REPOS], history[LANGUAGES])
 

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from snapmart.plans import history
 from snapmart.sources.warehouse import DAY, Warehouse
 
-COMPACTED_REPOS = "archive/daily_repos"
+COMPACTED = "archive/compacted"
 REPO_VERSIONS = "archive/repo_versions"
 WEEKLY_TRENDING_REPOS = "archive/weekly_trending_repos"
 
 
-def compact_history(warehouse: Warehouse, raw_repos: DataFrame) -> DataFrame:
-    """Store the history at one row per repo and date, and return the stored table.
+def compact_history(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store a history table at one row per key and date, and return the stored table.
 
-    Only the dates in `raw_repos` are replaced, so a long history can be compacted in parts.
+    Only the dates in `rows` are replaced, so a long history can be compacted in parts.
     """
-    table = warehouse.table(COMPACTED_REPOS, DAY)
-    table.replace(history.compacted(raw_repos), shuffle=False)
+    table = warehouse.table(f"{COMPACTED}/{name}", DAY)
+    table.replace(history.compacted(rows, name), shuffle=False)
     return table.read()
 
 

@@ -14,9 +14,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from snapmart.operators.keyed import first_per_key
+from snapmart.operators.keyed import latest_per_key
 from snapmart.plans.quality import REQUIRED, lacks_any
 from snapmart.runtime import run_together
 from snapmart.sources.warehouse import KEYS, Warehouse
@@ -60,7 +59,7 @@ def _update(warehouse: Warehouse, name: str, until: date) -> None:
     versions = warehouse.raw(name).versions()
     settled = {day: version for day, version in versions.items() if day <= until.isoformat()}
     rows, is_faulty = _rows_for(warehouse, name, settled), lacks_any(REQUIRED[name])
-    latest = first_per_key(rows.where(~is_faulty), KEYS[name], F.desc("snapshot_at"))
+    latest = latest_per_key(rows.where(~is_faulty), KEYS[name])
     with warehouse.released(f"{DIGESTS}/{name}").next_release() as digest:
         digest.write({"rows": latest.unionByName(rows.where(is_faulty))})
         digest.notes["versions"] = settled

@@ -46,7 +46,7 @@ def extract_repos(warehouse: Warehouse, searches: DataFrame) -> tuple[DataFrame,
         lambda: _report(warehouse, FAILED_RUNS, failed, "runs failed and yield nothing"),
         lambda: quarantine_rejects(warehouse, items),
     )
-    return extract.repos_of_passed_runs(items, warehouse.published(FAILED_RUNS)), failures
+    return extract.repos_of_passed_runs(items, warehouse.published(FAILED_RUNS), failures), failures
 
 
 def extract_all(warehouse: Warehouse, searches: DataFrame, lookups: DataFrame) -> Extraction:

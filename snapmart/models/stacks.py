@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import hundredths
 from snapmart.models.clustering import k_means
 from snapmart.plans.staging import current_repos, last_breakdowns
-from snapmart.runtime import materialize
+from snapmart.runtime import materialize, materialize_measured
 
 STACKS = 12
-# The k-means has an axis for each of this many leading languages. Means and distances take in all.
-AXES = 64
 # A whole repo, in hundredths of a percent.
 _WHOLE = 10_000
 
@@ -29,34 +26,34 @@ class Stacks(NamedTuple):
 
 
 def _assign(repos: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add a `cluster_id` to repos that have `shares`, a map from language to hundredths."""
-    shares = repos.select(F.explode("shares").alias("language", "share"))
-    weights = shares.groupBy("language").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    axes = [row.language for row in weights.orderBy(F.desc("weight"), "language").take(AXES)]
-    if not axes:
+    """Add a `cluster_id` to repos that have `shares`, each a language and its hundredths."""
+    repos, size = materialize_measured(repos, F.count("*"))
+    if not size:
         return repos.withColumn("cluster_id", F.lit(0))
-    position = F.transform(F.lit(axes), lambda axis: F.zeroifnull(F.col("shares")[axis]) / _WHOLE)
-    # The assembler stores the positions as sparse vectors, which is what the k-means then caches.
-    points = VectorAssembler(inputCols=["position"], outputCol="features").transform(
-        repos.withColumn("position", array_to_vector(position))
-    )
-    clustered = k_means(points, "cluster_id", k=count, seed=seed, tol=0.01)
-    return clustered.select(*repos.columns, "cluster_id")
+
+    # Counting one mention per percent gives sparse vectors with an axis for every language.
+    def mentions(entry: Column) -> Column:
+        return F.array_repeat(entry["language"], F.ceil((entry["share"] + 1) / 100).cast("int"))
+
+    spelled_out = repos.withColumn("mentions", F.flatten(F.transform("shares", mentions)))
+    counter = CountVectorizer(inputCol="mentions", outputCol="features").fit(spelled_out)
+    points = materialize(counter.transform(spelled_out).drop("mentions"))
+    return materialize(k_means(points, "cluster_id", k=count, seed=seed, tol=1.0).drop("features"))
 
 
 def cluster(
     raw_repos: DataFrame, raw_languages: DataFrame, count: int = STACKS, seed: int = 0
 ) -> Stacks:
     """Split the current repos into at most `count` stacks by their last language breakdown."""
-    entries = F.collect_list(F.struct("language", hundredths("language_pct")))
-    repos = materialize(
+    entry = F.struct("language", hundredths("language_pct").alias("share"))
+    repos = (
         last_breakdowns(raw_languages)
         .groupBy("repo_id")
-        .agg(F.map_from_entries(entries).alias("shares"))
+        .agg(F.collect_list(entry).alias("shares"))
         .join(current_repos(raw_repos), "repo_id", "semi")
     )
-    assigned = materialize(_assign(repos, count, seed))
-    shares = assigned.select("*", F.explode("shares").alias("language", "share"))
+    assigned = _assign(repos, count, seed)
+    shares = assigned.select("repo_id", "cluster_id", F.inline("shares"))
 
     # These two have one row per stack.
     sizes = F.broadcast(assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))

@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import both_ways
-from snapmart.operators.skew import lookup
+from snapmart.operators.skew import fits_broadcast, lookup
 from snapmart.runtime import materialize, materialize_measured
 
 # PageRank passes that run as one plan before the scores are written.
 PASSES_PER_WRITE = 7
-# Up to this many scores, of 16 bytes each, are broadcast. The passes of one plan then share a
-# single shuffle of the edges. The scores of a larger graph are joined by shuffling.
-MAX_BROADCAST_SCORES = 2_000_000
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -126,7 +123,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) ->
     scores = linked.select("id", F.lit(lone_score).alias("score"))
     for done in range(1, passes + 1):
         lone_score = (1 - damping + damping * lone_score * (node_count - linked_count)) / node_count
-        if linked_count <= MAX_BROADCAST_SCORES:
+        if fits_broadcast(linked_count):
+            # The passes of one plan share this shuffle and need no other.
             sent = shares.repartition("target").join(F.broadcast(scores), "id", "left")
         else:
             sent = lookup(shares, scores, ["id"], "left")

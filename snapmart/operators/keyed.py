@@ -25,11 +25,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def latest_values(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """Each key's values at its greatest `stamp`; rows that tie on it must be copies.
-
-    For a few numeric columns this is cheaper than `first_per_key`: it hashes and never sorts.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(*[F.max_by(name, stamp).alias(name) for name in others])
-    return latest.select(*rows.columns)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str = "snapshot_at") -> DataFrame:
+    """Each key's row with the greatest `stamp`; rows that tie on it must be copies."""
+    return first_per_key(rows, keys, F.desc(stamp))

@@ -13,6 +13,8 @@ HOT_KEY_ROWS = 5_000
 # Any key beyond this many hottest ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 25
+# So many rows of a few numbers each take some tens of megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -58,3 +60,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     given a shuffle of its own. If it turns out small, it is broadcast as usual.
     """
     return rows.join(table.hint("rebalance"), list(keys), how)
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a table of a few numeric columns is small enough to be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS

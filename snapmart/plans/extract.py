@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import rounded_ratio
 from snapmart.operators.keyed import first_per_key
-from snapmart.operators.skew import lookup
+from snapmart.operators.skew import fits_broadcast, lookup
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 from snapmart.sources.responses import OK, failure_reason, is_rate_limited, wait_seconds
 
@@ -48,9 +48,14 @@ def first_sightings(items: DataFrame) -> DataFrame:
     return first.select(*RAW_REPOS.names)
 
 
-def repos_of_passed_runs(items: DataFrame, failed_runs: DataFrame) -> DataFrame:
-    """Raw repo rows of all but the failed runs. Part of a run would look like lost repos."""
+def repos_of_passed_runs(items: DataFrame, failed_runs: DataFrame, failures: int) -> DataFrame:
+    """Raw repo rows of all but the `failed_runs`, of which there are `failures`.
+
+    Part of a run would look like lost repos, so a failed run yields nothing at all.
+    """
     failed = failed_runs.select(F.col("run_at").alias("snapshot_at"))
+    if fits_broadcast(failures):
+        failed = F.broadcast(failed)
     return first_sightings(items.join(failed, "snapshot_at", "anti"))
 
 

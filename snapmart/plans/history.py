@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import day_of, days_since, week_of
 from snapmart.functions.repos import is_active, popularity_tier, stars_per_day
 from snapmart.operators.graph import connected_components
-from snapmart.operators.keyed import latest_values
+from snapmart.operators.keyed import latest_per_key
 from snapmart.operators.skew import lookup, on_one_shuffle
 from snapmart.operators.timeline import validity_periods
 from snapmart.plans.staging import repo_days, run_calendar, timelines
 from snapmart.runtime import materialize
-from snapmart.schemas import RAW_REPOS
+from snapmart.sources.warehouse import DAY, KEYS, RAW_SCHEMAS, with_day
 
 VERSIONED_COLUMNS = ("full_name", "primary_language", "license", "is_archived")
 CHANGE_FEED_COLUMNS = ("full_name", "stars", "forks", "open_issues", "is_archived")
 
 
-def compacted(raw_repos: DataFrame) -> DataFrame:
-    """The last row of each repo and date, with `rows_merged`, the stored rows it stands for.
+def compacted(history: DataFrame, name: str) -> DataFrame:
+    """A history table's last row per key and date, with `rows_merged`, the rows it stands for.
 
-    The rows come in ranges of dates and repos, ready to be written without another shuffle. A
+    The rows come in ranges of dates and keys, ready to be written without another shuffle. A
     history that was compacted before keeps its counts.
     """
-    grain = ["snapshot_date", "repo_id"]
-    weight = F.col("rows_merged") if "rows_merged" in raw_repos.columns else F.lit(1)
+    grain = [DAY, *KEYS[name]]
+    weight = F.col("rows_merged") if "rows_merged" in history.columns else F.lit(1)
 
     def last_rows(rows: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*RAW_REPOS.names), "snapshot_at")
+        last = F.max_by(F.struct(*RAW_SCHEMAS[name].names), "snapshot_at")
         return rows.groupBy(*grain).agg(last.alias("last"), F.sum(weight).alias("rows_merged"))
 
-    dated = raw_repos.withColumn("snapshot_date", day_of("snapshot_at"))
-    days = on_one_shuffle(
-        dated, "repo_id", last_rows, shuffle=lambda rows: rows.repartitionByRange(*grain)
-    )
-    return days.select("last.*", "snapshot_date", "rows_merged")
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*grain)
+
+    days = on_one_shuffle(with_day(history), "repo_id", last_rows, shuffle=in_ranges)
+    return days.select("last.*", DAY, "rows_merged")
 
 
 def attribute_history(raw_repos: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def weekly_trending_repos(raw_repos: DataFrame, raw_languages: DataFrame) -> Dat
     weeks = raw_repos.select(*columns, F.date_add(week_of("snapshot_at"), 6).alias("sunday"))
     next_sunday = F.lead("sunday").over(Window.partitionBy("repo_id").orderBy("sunday"))
     spans = (
-        latest_values(weeks, ["repo_id", "sunday"], "snapshot_at")
+        latest_per_key(weeks, ["repo_id", "sunday"])
         .withColumn("next_sunday", next_sunday)
         .withColumn("until", F.least(F.date_sub("next_sunday", 1), last_date))
         .where(is_active() & (F.col("sunday") <= F.col("until")))

@@ -13,7 +13,7 @@ from snapmart.functions.dates import day_of, days_until, hour_number, week_of
 from snapmart.functions.numbers import WIDE_INTEGER, hundredths, weighted_percentage
 from snapmart.functions.repos import is_active
 from snapmart.operators.cooccurrence import Baskets
-from snapmart.operators.keyed import latest_values
+from snapmart.operators.keyed import latest_per_key
 from snapmart.operators.ranking import rank_few
 from snapmart.operators.skew import on_one_shuffle
 from snapmart.operators.timeline import as_of_join
@@ -34,7 +34,7 @@ def _daily_languages(rows: DataFrame) -> DataFrame:
 
     def last_of_each_day(own: DataFrame) -> DataFrame:
         dated = own.withColumn("snapshot_date", day_of("snapshot_at"))
-        return latest_values(dated, ["repo_id", "language", "snapshot_date"], "snapshot_at")
+        return latest_per_key(dated, ["repo_id", "language", "snapshot_date"])
 
     return on_one_shuffle(rows, "repo_id", last_of_each_day)
 

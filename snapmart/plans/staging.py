@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import day_of, days_since
 from snapmart.functions.repos import is_active, popularity_tier
-from snapmart.operators.keyed import first_per_key, latest_values
+from snapmart.operators.keyed import latest_per_key
 from snapmart.operators.skew import on_one_shuffle
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 
@@ -25,7 +25,7 @@ def repo_days() -> WindowSpec:
 
 def latest_repos(raw_repos: DataFrame) -> DataFrame:
     """Each repo's latest row, however old, archived or not."""
-    return first_per_key(raw_repos.select(*RAW_REPOS.names), ["repo_id"], F.desc("snapshot_at"))
+    return latest_per_key(raw_repos.select(*RAW_REPOS.names), ["repo_id"])
 
 
 def current_repos(raw_repos: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def stg_languages(raw_languages: DataFrame) -> DataFrame:
     more than 100. `last_breakdowns` leaves those out.
     """
     history = raw_languages.select(*RAW_LANGUAGES.names)
-    latest = latest_values(history, ["repo_id", "language"], "snapshot_at")
+    latest = latest_per_key(history, ["repo_id", "language"])
     return latest.withColumnRenamed("pct", "language_pct")
 
 
@@ -70,7 +70,7 @@ def daily_rows(raw_repos: DataFrame, *columns: str) -> DataFrame:
     dated = raw_repos.select(
         "repo_id", day_of("snapshot_at").alias("snapshot_date"), "snapshot_at", *columns
     )
-    return latest_values(dated, ["repo_id", "snapshot_date"], "snapshot_at").drop("snapshot_at")
+    return latest_per_key(dated, ["repo_id", "snapshot_date"]).drop("snapshot_at")
 
 
 def timelines(raw_repos: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.jobs import archive
 from snapmart.plans import growth, history, screening, staging
 from snapmart.sources.inputs import read_languages, read_repos
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import REPOS, Warehouse
 
 
 def star_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def repo_name_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Write the repo history at one row per repo and date, without doubled loads and reruns."""
-    return archive.compact_history(Warehouse.scratch(spark), read_repos(spark, folder))
+    return archive.compact_history(Warehouse.scratch(spark), REPOS, read_repos(spark, folder))
 
 
 def repo_attribute_history(spark: SparkSession, folder: str) -> DataFrame:

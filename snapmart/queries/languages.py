@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.jobs.archive import compact_history
 from snapmart.plans import languages
 from snapmart.sources.inputs import read_languages, read_repos
+from snapmart.sources.warehouse import LANGUAGES, Warehouse
 
 
 def current_language_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +44,8 @@ def language_history_with_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Every historical language row with its repo's state at that moment."""
     repos = read_repos(spark, folder)
     return languages.history_with_repo_state(read_languages(spark, folder), repos)
+
+
+def raw_language_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the language history at one row per repo, language and date."""
+    return compact_history(Warehouse.scratch(spark), LANGUAGES, read_languages(spark, folder))

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at `path` is a file rather than a folder."""
+    filesystem, resolved = resolve(spark, path)
+    return filesystem.getFileStatus(resolved).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     filesystem, resolved = resolve(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.schemas import INPUT_TABLES
 from snapmart.sources import files
-from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS
+from snapmart.sources.warehouse import LANGUAGES, REPOS
 
 SEARCHES = "search_responses"
 LOOKUPS = "language_responses"
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Its columns are matched by name, and unknown ones are ignored."""
     entry, file_format = _locate(spark, folder, name)
     rows = spark.read.load(files.join(folder, entry), file_format, INPUT_TABLES[name], **_OPTIONS)
-    return rows.drop(DAY)
+    return rows.selectExpr(*INPUT_TABLES[name].names)
 
 
 def stream_table(
@@ -46,8 +46,10 @@ def stream_table(
 ) -> DataFrame:
     """One input table as a stream of the files that land in it."""
     entry, file_format = _locate(spark, folder, name)
-    # The braces make the path a pattern, without which Spark streams folders but not single files.
-    path = files.join(folder, f"{{{entry}}}")
+    path = files.join(folder, entry)
+    if files.is_file(spark, path):
+        # Spark streams a single file only if it is given as a pattern.
+        path = files.join(folder, f"{{{entry}}}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _MICRO_BATCH_SIZE
     # By default Spark skips a file that arrives with a modification time over a week behind.
     return spark.readStream.load(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date, timedelta
 from typing import ClassVar
 
@@ -64,4 +65,8 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        with suppress(FileNotFoundError):
+            return self.read()
+        # No file has landed yet, so it takes an empty batch to create the tables.
+        self.apply(self.select(*[spark.createDataFrame([], s.schema).limit(0) for s in streams]), 0)
         return self.read()

@@ -72,6 +72,12 @@ def test_the_job_recovers_from_stops_by_being_run_again(warehouse, landed):
     assert [rows.count() for rows in warehouse.history().values()] == [3, 2]
 
 
+def test_failed_runs_too_many_to_broadcast_yield_nothing_either(warehouse, landed, monkeypatch):
+    monkeypatch.setattr("snapmart.operators.skew.MAX_BROADCAST_ROWS", 0)
+    repos, failures = extract.extract_repos(warehouse, landed[0])
+    assert (tuples(repos, "repo_id", "stars"), failures) == ([(1, 100), (2, 100)], 1)
+
+
 def test_loading_alone_builds_no_marts(warehouse, landed):
     assert daily.extract_and_load(warehouse, *landed).dates[REPOS] == [date(2025, 3, 17)]
     assert not warehouse.released(transform.MARTS).exists()

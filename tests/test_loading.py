@@ -123,11 +123,11 @@ def test_a_backlog_gives_the_same_figures_wherever_it_is_stopped(stocked, backlo
 
 def test_compacting_a_compacted_history_changes_nothing(spark, warehouse):
     rerun = repo(1, "2025-03-02 09:00", stars=101)
-    once = archive.compact_history(warehouse, frame(spark, REPOS, [*STORED, rerun]))
+    once = archive.compact_history(warehouse, REPOS, frame(spark, REPOS, [*STORED, rerun]))
     rows = tuples(once)
     assert tuples(once, "snapshot_date", "repo_id", "stars", "rows_merged") == [
         (DAY_1, 1, 100, 2),
         (DAY_2, 1, 101, 2),
         (DAY_2, 2, 100, 1),
     ]
-    assert tuples(archive.compact_history(warehouse, once)) == rows
+    assert tuples(archive.compact_history(warehouse, REPOS, once)) == rows

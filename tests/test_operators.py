@@ -157,7 +157,7 @@ def test_breadth_first(spark, links):
 
 @pytest.mark.parametrize("broadcast_up_to", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_pagerank(spark, monkeypatch, links, broadcast_up_to):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_SCORES", broadcast_up_to)
+    monkeypatch.setattr("snapmart.operators.skew.MAX_BROADCAST_ROWS", broadcast_up_to)
     neighbours, count = neighbours_of(links), len(NODES)
     scores = [1 / count] * count
     for _ in range(9):

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapmart.jobs.load import import_history
 from snapmart.sources.warehouse import REPOS
 from snapmart.streaming.responses import RequestHealth, SearchIngest
 from snapmart.streaming.snapshots import (
@@ -15,7 +16,7 @@ from snapmart.streaming.snapshots import (
     StarSpikes,
 )
 from tests.awkward import awkward_tables
-from tests.support import at, defined_rows, item, land, repo, search, sort_rows, tuples
+from tests.support import at, defined_rows, frame, item, land, repo, search, sort_rows, tuples
 
 LIVE_TABLES = [
     SearchIngest,
@@ -60,6 +61,19 @@ def test_shuffled_files_and_a_replayed_micro_batch_change_nothing(warehouse, tmp
     assert tuples(result, *expected[0]) == sort_rows(tuple(row.values()) for row in expected)
 
 
+@pytest.mark.parametrize("live_table", LIVE_TABLES)
+def test_a_stream_can_start_before_the_first_file_lands(warehouse, tmp_path, live_table):
+    for name in live_table.inputs:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert live_table(warehouse).follow(str(tmp_path)).isEmpty()
+
+
+def test_a_stream_can_follow_the_history_of_a_warehouse(spark, warehouse):
+    for day in (1, 2):
+        import_history(warehouse, {REPOS: frame(spark, REPOS, [repo(day, f"2025-03-0{day}")])})
+        assert DailyTopicTotals(warehouse).follow(warehouse.path("raw")).count() == day
+
+
 def test_an_older_row_does_not_bring_an_archived_repo_back(warehouse, arrive):
     live = CurrentRepos(warehouse)
     arrive(live, repo(1, "2025-03-02", is_archived=True))
