@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.jobs import archive, catalog, daily, dashboard, digest, incremental, load, transform
 from snapmart.operators.stacking import row_counts
+from snapmart.plans import quality
 from snapmart.plans.reports import DEFAULT_TOPIC
 from snapmart.queries.registry import all_queries
-from snapmart.runtime import clear_scratch
+from snapmart.runtime import clear_scratch, materialize
 from snapmart.session import build_session
 from snapmart.sources import files, inputs
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
@@ -72,6 +73,15 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     load.import_history(_warehouse(spark, args), inputs.read_history(spark, args.input))
 
 
+def check(spark: SparkSession, args: Namespace) -> int:
+    """Run the not-null checks on the waiting batches, before they are loaded."""
+    incoming = inputs.read_incoming(spark, args.input)
+    tables = [(inputs.INCOMING[n], rows, quality.REQUIRED[n]) for n, rows in incoming.items()]
+    checks = materialize(quality.not_null_checks(tables))
+    checks.show(truncate=False)
+    return 0 if quality.all_passed(checks) else 1
+
+
 def backlog(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting batches into the history, going on where the last call ended."""
     incoming = inputs.read_incoming(spark, args.input)
@@ -179,6 +189,7 @@ def _parser() -> ArgumentParser:
         condense: ["--warehouse", "--until"],
         export: ["--warehouse", "--topic"],
         adopt: folders,
+        check: ["--input"],
         backlog: [*folders, "--max-steps"],
         merge: folders,
         backfill: ["--warehouse"],
@@ -200,14 +211,14 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if the history fails a check or a table is missing."""
+    """Run one command. The exit status is 1 if a check fails or a table is missing."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("snapmart").setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        args.command(spark, args)
+        return args.command(spark, args) or 0
     except ArgumentTypeError as error:
         parser.error(str(error))
     except (transform.SourceCheckError, FileNotFoundError) as error:
@@ -215,4 +226,3 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
     finally:
         clear_scratch()
-    return 0

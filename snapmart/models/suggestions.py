@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import Baskets, both_ways
-from snapmart.operators.keyed import top_per_key
+from snapmart.operators.keyed import first_per_key, top_per_key
 from snapmart.operators.skew import lookup
 from snapmart.runtime import materialize_measured
 
 SUGGESTIONS = 5
+# A rule needs this many repos that bear it out.
+MIN_SUPPORT = 2
 # Repos added to a tag's own count, so that a rare tag does not vouch for others too firmly.
 SMOOTHING = 5
 
 HOLD_OUT_EVERY = 5
 HOLD_OUT_MIN_TAGS = 3
 
-# Every repo is given this blank tag. Its rules lead to all other tags, the commonest first.
+# Every repo is taken to have this blank tag. Its rules lead to all tags, the commonest first.
 _ANY_REPO = ""
 
 
@@ -36,40 +38,43 @@ def hold_out(repos: DataFrame) -> DataFrame:
 
 
 def _rules(baskets: Baskets, depth: int) -> DataFrame:
-    """Per `item`, its `depth` strongest `rules` in order. The lower its `doubt`, the stronger."""
-    pairs = both_ways(baskets.pairs(), "item_a", "item_b").toDF("item", "tag", "together")
-    strongest = top_per_key(pairs, ["item"], [F.desc("together"), "tag"], depth, "place")
-    doubt = (1 - F.col("together") / (F.col("baskets") + SMOOTHING)).alias("doubt")
+    """Per `item`, what its `depth` strongest rules `lead_to`, and the `doubts` about each."""
+    pairs = both_ways(baskets.pairs(MIN_SUPPORT), "item_a", "item_b")
+    from_tags = pairs.toDF("item", "tag", "together").join(baskets.counts, "item")
+    from_any_repo = baskets.counts.toDF("tag", "together").withColumns(
+        {"item": F.lit(_ANY_REPO), "baskets": baskets.total()}
+    )
+    doubt = 1 - F.col("together") / (F.col("baskets") + SMOOTHING)
+    rules = from_tags.unionByName(from_any_repo).select("item", doubt.alias("doubt"), "tag")
     return (
-        strongest.join(baskets.counts, "item")
+        top_per_key(rules, ["item"], ["doubt", "tag"], depth, "place")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct(doubt, "tag"))).alias("rules"))
+        .agg(F.sort_array(F.collect_list(F.struct("doubt", "tag"))).alias("rules"))
+        .select("item", F.col("rules.tag").alias("lead_to"), F.col("rules.doubt").alias("doubts"))
     )
 
 
 def suggest(repos: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each (`repo_id`, `tags`) with any tag, the `count` likeliest tags that it lacks.
 
-    Of the rules that start from one tag, fewer than n lead to what a repo with n tags already has.
+    Of the rules that start from one tag, at most n lead to what a repo with n tags already has.
     The strongest n + `count` of them therefore give the same suggestions as all of them would.
     """
-    with_blank = F.array_append("tags", _ANY_REPO).alias("tags")
     tagged, most_tags = materialize_measured(
-        repos.where(F.size("tags") > 0).select("repo_id", with_blank),
+        repos.where(F.size("tags") > 0).select("repo_id", "tags"),
         F.zeroifnull(F.max(F.size("tags"))),
     )
     rules = _rules(Baskets.of(tagged, "tags"), most_tags + count)
 
-    in_reach = F.slice("rules", 1, F.size("tags") + count)
-    lacking = F.filter(in_reach, lambda rule: ~F.array_contains("tags", rule["tag"]))
-    offers = lookup(tagged.withColumn("item", F.explode("tags")), rules, ["item"], "left").select(
-        "repo_id", F.slice(lacking, 1, count).alias("offers")
-    )
-    best_first = F.array_distinct(F.sort_array(F.flatten(F.collect_list("offers")))["tag"])
-    return (
-        offers.groupBy("repo_id")
-        .agg(F.slice(best_first, 1, count).alias("best"))
-        .select("repo_id", F.posexplode("best").alias("index", "suggested_tag"))
-        .withColumn("suggestion_rank", F.col("index").cast("long") + 1)
-        .select("repo_id", "suggestion_rank", "suggested_tag")
+    premises = tagged.withColumn("item", F.explode(F.array_append("tags", _ANY_REPO)))
+    lacking = F.array_except(F.slice("lead_to", 1, F.size("tags") + count), "tags")
+    doubt = F.element_at("doubts", F.array_position("lead_to", F.col("tag")).cast("int"))
+    offers = (
+        lookup(premises, rules, ["item"], "left")
+        .withColumn("tag", F.explode(F.slice(lacking, 1, count)))
+        .select("repo_id", F.col("tag").alias("suggested_tag"), doubt.alias("doubt"))
+        .repartition("repo_id")
     )
+    strongest = first_per_key(offers, ["repo_id", "suggested_tag"], "doubt")
+    best = top_per_key(strongest, ["repo_id"], ["doubt", "suggested_tag"], count, "suggestion_rank")
+    return best.select("repo_id", "suggestion_rank", "suggested_tag")

@@ -40,6 +40,10 @@ class Baskets:
         )
         return cls(sets, materialize(counts))
 
+    def total(self) -> Column:
+        """The number of baskets that hold anything, as a subquery."""
+        return self.sets.agg(F.sum("weight")).scalar()
+
     def pairs(self, at_least: int = 1) -> DataFrame:
         """Pairs `item_a` < `item_b` that are `together` in at least that many baskets.
 

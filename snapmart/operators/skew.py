@@ -30,26 +30,48 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[An
     return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 
 
-def on_one_shuffle(
+def _split(rows: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    crowded = hot_keys(rows, key, hot_rows)
+    if not crowded:
+        return rows, None
+    is_hot = F.col(key).isin(crowded)
+    return rows.where(~is_hot.eqNullSafe(True)), rows.where(is_hot)
+
+
+def combine_by_key(
     rows: DataFrame,
     key: str,
-    step: Step,
-    *,
+    combine: Step,
     shuffle: Step | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Shuffle `rows` by `key` and `combine` them, so that later steps on it need no other shuffle.
+
+    The rows of hot keys are combined once beforehand, so `combine` must bear being applied to its
+    own output. Another `shuffle` may be given if it too brings together the rows that combine.
+    """
+    thinned, hot = _split(rows, key, hot_rows)
+    if hot is not None:
+        thinned = thinned.unionByName(combine(hot))
+    return combine(shuffle(thinned) if shuffle else thinned.repartition(key))
+
+
+def apply_by_key(
+    rows: DataFrame,
+    key: str,
+    step: Step,
     hot_step: Step | None = None,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Shuffle `rows` once for all the groupings and windows of `step`, and for those that follow.
+    """Shuffle `rows` by `key` once for all the groupings and windows of `step`.
 
-    They are shuffled by `key` unless another `shuffle` is given. The rows of hot keys are kept out
-    of it and go through `hot_step`. By default that is `step` itself, whose groupings then combine
-    the rows first and shuffle by their own, finer keys.
+    The rows of hot keys are kept out of that shuffle and go through `hot_step`. By default that is
+    `step` itself, whose groupings then combine the rows first and shuffle by their own, finer keys.
     """
-    crowded = hot_keys(rows, key, hot_rows)
-    is_hot = F.col(key).isin(crowded)
-    ordinary = rows.where(~is_hot.eqNullSafe(True)) if crowded else rows
-    result = step(shuffle(ordinary) if shuffle else ordinary.repartition(key))
-    return result.unionByName((hot_step or step)(rows.where(is_hot))) if crowded else result
+    ordinary, hot = _split(rows, key, hot_rows)
+    result = step(ordinary.repartition(key))
+    return result if hot is None else result.unionByName((hot_step or step)(hot))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

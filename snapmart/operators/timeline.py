@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import minute_number
-from snapmart.operators.skew import HOT_KEY_ROWS, Step, on_one_shuffle
+from snapmart.operators.skew import HOT_KEY_ROWS, Step, apply_by_key
 
 _MINUTE = "_minute"
 _STATE = "_state"
@@ -27,9 +27,7 @@ def _per_timeline(
     def in_minutes(hot: DataFrame) -> DataFrame:
         return by_minute(hot.distinct().withColumn(_MINUTE, minute_number(stamp))).drop(_MINUTE)
 
-    return on_one_shuffle(
-        rows, key, lambda own: whole(own.distinct()), hot_step=in_minutes, hot_rows=hot_rows
-    )
+    return apply_by_key(rows, key, lambda own: whole(own.distinct()), in_minutes, hot_rows)
 
 
 def _last_known(events: DataFrame, key: str, stamp: str, name: str, hot_rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ from snapmart.functions.dates import day_of, days_since, week_of
 from snapmart.functions.repos import is_active, popularity_tier, stars_per_day
 from snapmart.operators.graph import connected_components
 from snapmart.operators.keyed import latest_per_key
-from snapmart.operators.skew import lookup, on_one_shuffle
+from snapmart.operators.skew import combine_by_key, lookup
 from snapmart.operators.timeline import validity_periods
 from snapmart.plans.staging import repo_days, run_calendar, timelines
 from snapmart.runtime import materialize
@@ -27,16 +27,15 @@ def compacted(history: DataFrame, name: str) -> DataFrame:
     """
     grain = [DAY, *KEYS[name]]
     weight = F.col("rows_merged") if "rows_merged" in history.columns else F.lit(1)
+    row = F.struct(*RAW_SCHEMAS[name].names)
+    packed = with_day(history).select(*grain, row.alias("row"), weight.alias("rows_merged"))
 
-    def last_rows(rows: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*RAW_SCHEMAS[name].names), "snapshot_at")
-        return rows.groupBy(*grain).agg(last.alias("last"), F.sum(weight).alias("rows_merged"))
+    def merged(rows: DataFrame) -> DataFrame:
+        last = F.max_by("row", "row.snapshot_at").alias("row")
+        return rows.groupBy(*grain).agg(last, F.sum("rows_merged").alias("rows_merged"))
 
-    def in_ranges(rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*grain)
-
-    days = on_one_shuffle(with_day(history), "repo_id", last_rows, shuffle=in_ranges)
-    return days.select("last.*", DAY, "rows_merged")
+    days = combine_by_key(packed, "repo_id", merged, lambda rows: rows.repartitionByRange(*grain))
+    return days.select("row.*", DAY, "rows_merged")
 
 
 def attribute_history(raw_repos: DataFrame) -> DataFrame:
@@ -96,11 +95,10 @@ def presence_streaks(raw_repos: DataFrame) -> DataFrame:
     """Every unbroken series of run dates on which a repo was found."""
 
     def daily_peaks(rows: DataFrame) -> DataFrame:
-        day = day_of("snapshot_at").alias("snapshot_date")
-        return rows.groupBy("repo_id", day).agg(F.max("stars").alias("stars"))
+        return rows.groupBy("repo_id", DAY).agg(F.max("stars").alias("stars"))
 
-    calendar = run_calendar(raw_repos)
-    days = on_one_shuffle(raw_repos, "repo_id", daily_peaks).join(calendar, "snapshot_date")
+    sightings = with_day(raw_repos).select("repo_id", DAY, "stars")
+    days = combine_by_key(sightings, "repo_id", daily_peaks).join(run_calendar(raw_repos), DAY)
     # The number of runs a repo has missed stays the same throughout a streak.
     missed = F.col("run_number") - F.row_number().over(repo_days())
     streaks = days.withColumn("missed", missed).groupBy("repo_id", "missed")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import day_of, days_since, days_until
 from snapmart.functions.numbers import hundredths
-from snapmart.operators.skew import on_one_shuffle
+from snapmart.operators.skew import apply_by_key
 from snapmart.plans.staging import current_repos
 from snapmart.sources.warehouse import LANGUAGES, REPOS
 
@@ -88,7 +88,7 @@ def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
         raw_repos.select(*key), allowMissingColumns=True
     )
     known = F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0
-    days = on_one_shuffle(both, "repo_id", _audited_days).withColumn("known", known)
+    days = apply_by_key(both, "repo_id", _audited_days).withColumn("known", known)
     return days.groupBy("snapshot_date").agg(
         F.sum("repo_rows").alias("repo_rows"),
         F.sum("language_rows").alias("language_rows"),

@@ -6,6 +6,7 @@ windows and joins small however often it was loaded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import day_of, days_since
 from snapmart.functions.repos import is_active, popularity_tier
 from snapmart.operators.keyed import latest_per_key
-from snapmart.operators.skew import on_one_shuffle
+from snapmart.operators.skew import combine_by_key
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 
 
@@ -65,17 +66,24 @@ def last_breakdowns(raw_languages: DataFrame) -> DataFrame:
     return flag_vanished(stg_languages(raw_languages)).where(~F.col("vanished")).drop("vanished")
 
 
+def _dated(raw_repos: DataFrame, columns: Sequence[str]) -> DataFrame:
+    day = day_of("snapshot_at").alias("snapshot_date")
+    return raw_repos.select("repo_id", day, "snapshot_at", *columns)
+
+
+def _last_of_each_day(dated: DataFrame) -> DataFrame:
+    return latest_per_key(dated, ["repo_id", "snapshot_date"])
+
+
 def daily_rows(raw_repos: DataFrame, *columns: str) -> DataFrame:
     """One row per repo and `snapshot_date` with `columns` as that day's last run saw them."""
-    dated = raw_repos.select(
-        "repo_id", day_of("snapshot_at").alias("snapshot_date"), "snapshot_at", *columns
-    )
-    return latest_per_key(dated, ["repo_id", "snapshot_date"]).drop("snapshot_at")
+    return _last_of_each_day(_dated(raw_repos, columns)).drop("snapshot_at")
 
 
 def timelines(raw_repos: DataFrame, *columns: str) -> DataFrame:
     """`daily_rows`, laid out by repo so that windows over `repo_days` need no further shuffle."""
-    return on_one_shuffle(raw_repos, "repo_id", lambda rows: daily_rows(rows, *columns))
+    days = combine_by_key(_dated(raw_repos, columns), "repo_id", _last_of_each_day)
+    return days.drop("snapshot_at")
 
 
 def daily_gains(raw_repos: DataFrame, *columns: str) -> DataFrame:

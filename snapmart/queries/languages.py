@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.jobs.archive import compact_history
-from snapmart.plans import languages
+from snapmart.plans import language_history, languages
 from snapmart.sources.inputs import read_languages, read_repos
 from snapmart.sources.warehouse import LANGUAGES, Warehouse
 
@@ -17,12 +17,12 @@ def current_language_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each repo's language mix has moved, to find repos that are being rewritten."""
-    return languages.mix_shift(read_languages(spark, folder))
+    return language_history.mix_shift(read_languages(spark, folder))
 
 
 def language_trends_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The language mart's counts and ranks as they stood on every past date."""
-    return languages.trends_daily(read_repos(spark, folder), read_languages(spark, folder))
+    return language_history.trends_daily(read_repos(spark, folder), read_languages(spark, folder))
 
 
 def language_trends_by_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def language_trends_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_traction(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly star gains, shared out over languages by each repo's language mix."""
-    return languages.traction(read_repos(spark, folder), read_languages(spark, folder))
+    return language_history.traction(read_repos(spark, folder), read_languages(spark, folder))
 
 
 def language_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def language_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def language_history_with_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Every historical language row with its repo's state at that moment."""
     repos = read_repos(spark, folder)
-    return languages.history_with_repo_state(read_languages(spark, folder), repos)
+    return language_history.with_repo_state(read_languages(spark, folder), repos)
 
 
 def raw_language_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.repos import is_active, popularity_tier
 from snapmart.plans.growth import SPIKE_DAYS, daily_topic_totals, snapshot_steps
-from snapmart.plans.languages import fetched_with_snapshot
+from snapmart.plans.language_history import fetched_with_snapshot
 from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS, with_day
 from snapmart.streaming.live import LiveTable, days_around
 

@@ -84,6 +84,12 @@ def test_a_failed_check_or_a_missing_table_gives_exit_status_one(snapmart, landi
     assert "nothing has been published" in snapmart("export", "WH", status=1)
 
 
+def test_waiting_batches_can_be_checked_before_they_are_loaded(snapmart, landing):
+    snapmart("check", "IN")
+    land(landing, "incoming_languages", batches({2: [language(1, None)]}))
+    assert "false" in snapmart("check", "IN", status=1)
+
+
 def test_a_query_takes_typed_options_and_leaves_no_scratch(spark, snapmart, tmp_path):
     options = ["--set", "as_of=2024-01-11", "--output", tmp_path / "mart", "--format", "csv"]
     snapmart("query", "mart_trending_repos", "IN", *options)

@@ -212,8 +212,9 @@ def suggestions_from_all_rules(tag_sets, count=5):
         strength = defaultdict(float)
         for premise in (None, *tags):
             for tag, together in rules[premise].items():
-                share = together / (len(having[premise]) + suggestions.SMOOTHING)
-                strength[tag] = max(strength[tag], share)
+                if premise is None or together >= suggestions.MIN_SUPPORT:
+                    share = together / (len(having[premise]) + suggestions.SMOOTHING)
+                    strength[tag] = max(strength[tag], share)
         best = sorted(set(strength) - tags, key=lambda tag: (-strength[tag], tag))[:count]
         rows += [(repo_id, rank, tag) for rank, tag in enumerate(best, 1)]
     return sorted(rows)

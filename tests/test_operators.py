@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapmart.operators import graph, timeline
 from snapmart.operators.cooccurrence import SHORT_BASKET, Baskets
 from snapmart.operators.ranking import running_totals
-from snapmart.operators.skew import hot_keys, on_one_shuffle
+from snapmart.operators.skew import apply_by_key, combine_by_key, hot_keys
 from tests.support import at, sort_rows, table, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -26,10 +26,14 @@ def test_a_key_with_a_third_of_the_rows_is_found(spark):
 
 
 @HEAT
-def test_routing_hot_keys_loses_no_row(spark, hot_rows):
+@pytest.mark.parametrize("by_key", [apply_by_key, combine_by_key])
+def test_routing_hot_keys_loses_no_row(spark, by_key, hot_rows):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("count").alias("count"))
+
     keys = [0] * 40 + [1, 1, 2, None, None]
-    rows = table(spark, "key long", [(key,) for key in keys])
-    counts = on_one_shuffle(rows, "key", lambda own: own.groupBy("key").count(), hot_rows=hot_rows)
+    ones = table(spark, "key long, count long", [(key, 1) for key in keys])
+    counts = by_key(ones, "key", summed, hot_rows=hot_rows)
     assert tuples(counts) == sort_rows(Counter(keys).items())
 
 
