@@ -27,11 +27,14 @@ HOLD_OUT_MIN_TAGS = 3
 _ANY_REPO = ""
 
 
-def hold_out(repos: DataFrame) -> DataFrame:
-    """Move one of the sorted `tags` of every fifth repo to `hidden_tag`, to score the model on."""
-    size, repo_id = F.size("tags"), F.col("repo_id")
-    chosen = (size >= HOLD_OUT_MIN_TAGS) & (repo_id % HOLD_OUT_EVERY == 0)
-    position = F.try_mod(F.call_function("div", repo_id, F.lit(HOLD_OUT_EVERY)), size).cast("int")
+def hold_out(repos: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
+    """Move one of the sorted `tags` of one repo in `every` to `hidden_tag`; of none if that is 0.
+
+    The model can then be scored by how many of the hidden tags it suggests.
+    """
+    size, stride = F.size("tags"), F.nullifzero(F.lit(every))
+    chosen = (size >= HOLD_OUT_MIN_TAGS) & (F.col("repo_id") % stride == 0)
+    position = F.try_mod(F.call_function("div", "repo_id", stride), size).cast("int")
     marked = repos.withColumn("hidden_tag", F.when(chosen, F.get("tags", position)))
     visible = F.coalesce(F.array_remove("tags", F.col("hidden_tag")), "tags")
     return marked.withColumn("tags", visible)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.jobs import extract as job
 from snapmart.plans import extract
-from snapmart.sources.inputs import LOOKUPS, SEARCHES, read_responses, read_table
+from snapmart.sources.inputs import read_lookups, read_responses, read_searches
 from snapmart.sources.responses import language_tries, search_items
 from snapmart.sources.warehouse import RUN, Warehouse
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
-    return search_items(read_table(spark, folder, SEARCHES))
+    return search_items(read_searches(spark, folder))
 
 
 def extract_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Flat repo rows, one per whole run and repo, credited to the first topic that found it."""
-    repos, _ = job.extract_repos(Warehouse.scratch(spark), read_table(spark, folder, SEARCHES))
+    repos, _ = job.extract_repos(Warehouse.scratch(spark), read_searches(spark, folder))
     return repos
 
 
@@ -39,5 +39,5 @@ def search_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_fetch_skips(spark: SparkSession, folder: str) -> DataFrame:
     """The repos that a run found but got no languages for, and why, to be fetched again."""
-    tries = language_tries(read_table(spark, folder, LOOKUPS))
+    tries = language_tries(read_lookups(spark, folder))
     return extract.language_skips(_items(spark, folder), tries)

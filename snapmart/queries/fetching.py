@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.plans import fetching, search
 from snapmart.sources.inputs import (
     CATALOG,
-    SEARCHES,
     TOPICS,
     read_languages,
     read_repos,
+    read_searches,
     read_table,
 )
 
@@ -60,4 +60,4 @@ def language_refetch_plan(
 
 def response_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON fields that each run's search items came with, to notice when the host changes."""
-    return fetching.field_drift(read_table(spark, folder, SEARCHES))
+    return fetching.field_drift(read_searches(spark, folder))

@@ -44,9 +44,15 @@ def language_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return members
 
 
-def topic_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Five tags that each repo lacks but probably deserves, learned with some tags held out."""
-    return suggestions.suggest(suggestions.hold_out(repo_tags(read_repos(spark, folder))))
+def topic_suggestions(
+    spark: SparkSession, folder: str, hold_out_every: int = suggestions.HOLD_OUT_EVERY
+) -> DataFrame:
+    """Five tags that each repo lacks but probably deserves.
+
+    So that the result can be scored, one repo in `hold_out_every` has a tag hidden; 0 hides none.
+    """
+    repos = repo_tags(read_repos(spark, folder))
+    return suggestions.suggest(suggestions.hold_out(repos, hold_out_every))
 
 
 def description_themes(spark: SparkSession, folder: str) -> DataFrame:

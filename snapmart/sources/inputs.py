@@ -24,6 +24,10 @@ _FORMATS = {".parquet": "parquet", ".json": "json", "": "parquet"}
 _OPTIONS = {"mode": "FAILFAST"}
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _MICRO_BATCH_SIZE = {"maxBytesPerTrigger": 256 * 2**30}
+# Parsing fewer stored bytes than the first takes a single core about a second. With more than the
+# second for each core, splitting the files keeps all cores busy.
+_WORTH_SPREADING = 2**20
+_SPLIT_SIZE = 128 * 2**20
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -77,6 +81,26 @@ def read_incoming(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, batches) for name, batches in INCOMING.items()}
 
 
+def _read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of responses, spread over the cores if it came in too few files to occupy them."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    entry, _ = _locate(spark, folder, name)
+    size = files.size_of(spark, files.join(folder, entry))
+    if _WORTH_SPREADING < size < cores * _SPLIT_SIZE and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
+
+
+def read_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed answers to topic searches."""
+    return _read_for_parsing(spark, folder, SEARCHES)
+
+
+def read_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed answers to language lookups."""
+    return _read_for_parsing(spark, folder, LOOKUPS)
+
+
 def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The landed answers to topic searches and to language lookups."""
-    return read_table(spark, folder, SEARCHES), read_table(spark, folder, LOOKUPS)
+    return read_searches(spark, folder), read_lookups(spark, folder)

@@ -233,6 +233,13 @@ def test_a_repo_with_nearly_all_tags_is_offered_the_few_that_are_left(spark, man
     assert tuples(suggestions.suggest(repos)) == suggestions_from_all_rules(tag_sets)
 
 
+@pytest.mark.parametrize(("every", "hidden"), [(5, "c"), (0, None)])
+def test_holding_out_can_be_switched_off(spark, every, hidden):
+    repos = table(spark, "repo_id long, tags array<string>", [(10, ["a", "b", "c"])])
+    visible = [tag for tag in "abc" if tag != hidden]
+    assert tuples(suggestions.hold_out(repos, every)) == [(10, visible, hidden)]
+
+
 def test_hidden_tags_are_found_more_often_than_by_popularity(spark, sample_folder, scorecard):
     visible, hidden = visible_and_hidden_tags(sample_folder)
     result = predictions.topic_suggestions(spark, sample_folder)

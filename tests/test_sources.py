@@ -1,6 +1,7 @@
 """Reading input tables, and the stored tables and scratch space underneath the jobs."""
 
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from snapmart import runtime
 from snapmart.queries.extraction import extract_repos
-from snapmart.sources.inputs import SEARCHES, read_table
+from snapmart.sources.inputs import SEARCHES, read_searches, read_table
 from snapmart.streaming.responses import SearchIngest
-from tests.support import at, item, search, table, tuples
+from tests.support import at, item, land, search, table, tuples
 
 
 def test_responses_can_land_as_json_lines(spark, warehouse, tmp_path):
@@ -24,6 +25,16 @@ def test_responses_can_land_as_json_lines(spark, warehouse, tmp_path):
         assert tuples(rows, "repo_id", "snapshot_at") == expected
 
 
+@pytest.mark.parametrize(("responses", "spread"), [(10, False), (1500, True)])
+def test_one_large_file_of_responses_is_parsed_on_all_cores(spark, tmp_path, responses, spread):
+    # The bodies are made-up noise, which does not compress.
+    noise = random.Random(1).randbytes
+    land(tmp_path, SEARCHES, [search(n, body=noise(1000).hex()) for n in range(responses)])
+    tasks = tuples(read_searches(spark, str(tmp_path)), F.spark_partition_id())
+    assert len(tasks) == responses
+    assert len(set(tasks)) == (spark.sparkContext.defaultParallelism if spread else 1)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=SEARCHES):
         read_table(spark, str(tmp_path), SEARCHES)
