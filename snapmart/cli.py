@@ -20,6 +20,7 @@ from snapmart.queries.registry import all_queries
 from snapmart.runtime import clear_scratch, materialize
 from snapmart.session import build_session
 from snapmart.sources import files, inputs
+from snapmart.sources.responses import runs_since
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 from snapmart.streaming import responses, snapshots
 
@@ -38,14 +39,12 @@ LIVE_TABLES = {
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load the landed responses, check the history and rebuild the marts."""
-    landed = inputs.read_responses(spark, args.input)
-    print(daily.run(_warehouse(spark, args), *landed, args.as_of))
+    print(daily.run(_warehouse(spark, args), *_landed(spark, args), args.as_of))
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Load the landed responses into the history, without building the marts."""
-    landed = inputs.read_responses(spark, args.input)
-    print(daily.extract_and_load(_warehouse(spark, args), *landed))
+    print(daily.extract_and_load(_warehouse(spark, args), *_landed(spark, args)))
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +133,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, files.qualified(spark, args.warehouse))
 
 
+def _landed(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    landed = inputs.read_responses(spark, args.input)
+    return [runs_since(rows, args.since) for rows in landed] if args.since else landed
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)
@@ -172,6 +176,7 @@ def _parser() -> ArgumentParser:
         "--warehouse": {"required": True, "help": "folder that holds the stored tables"},
         "--database": {"required": True, "help": "created if it is absent"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "default: today in UTC"},
+        "--since": {"type": date.fromisoformat, "help": "leave the runs before this date alone"},
         "--until": {"type": date.fromisoformat, "default": settled, "help": "default: %(default)s"},
         "--topic": {"default": DEFAULT_TOPIC, "help": "the topic of the filtered listing"},
         "--max-steps": {"type": int, "help": "end early; a step is one batch and one table"},
@@ -183,8 +188,8 @@ def _parser() -> ArgumentParser:
     }
     folders, result = ["--input", "--warehouse"], ["--output", "--format", "--rows"]
     commands = {
-        run: [*folders, "--as-of"],
-        extract: folders,
+        run: [*folders, "--since", "--as-of"],
+        extract: [*folders, "--since"],
         build: ["--warehouse", "--as-of"],
         condense: ["--warehouse", "--until"],
         export: ["--warehouse", "--topic"],

@@ -40,26 +40,26 @@ def abridged_history(warehouse: Warehouse) -> dict[str, DataFrame]:
 def _abridged(warehouse: Warehouse, name: str) -> DataFrame:
     if not warehouse.released(f"{DIGESTS}/{name}").exists():
         return warehouse.raw(name).read()
-    return _rows_for(warehouse, name, warehouse.raw(name).versions())
+    return _rows_for(warehouse, name, warehouse.raw(name).fingerprints())
 
 
-def _rows_for(warehouse: Warehouse, name: str, versions: Mapping[str, int]) -> DataFrame:
-    """The rows of the dates in `versions`, taken from the digest as far as that is possible."""
+def _rows_for(warehouse: Warehouse, name: str, dates: Mapping[str, int]) -> DataFrame:
+    """The rows of `dates`, given with their fingerprints, from the digest as far as possible."""
     raw, digests = warehouse.raw(name), warehouse.released(f"{DIGESTS}/{name}")
     if digests.exists():
         digest = digests.current()
-        digested = digest.notes["versions"]
-        if digested.items() <= versions.items():
-            return digest.read("rows").unionByName(raw.read(versions.keys() - digested.keys()))
+        digested = digest.notes["dates"]
+        if digested.items() <= dates.items():
+            return digest.read("rows").unionByName(raw.read(dates.keys() - digested.keys()))
         log.warning("the digest of %s no longer fits its dates, so they are read in full", name)
-    return raw.read(versions)
+    return raw.read(dates)
 
 
 def _update(warehouse: Warehouse, name: str, until: date) -> None:
-    versions = warehouse.raw(name).versions()
-    settled = {day: version for day, version in versions.items() if day <= until.isoformat()}
+    stored = warehouse.raw(name).fingerprints()
+    settled = {day: fingerprint for day, fingerprint in stored.items() if day <= until.isoformat()}
     rows, is_faulty = _rows_for(warehouse, name, settled), lacks_any(REQUIRED[name])
     latest = latest_per_key(rows.where(~is_faulty), KEYS[name])
     with warehouse.released(f"{DIGESTS}/{name}").next_release() as digest:
         digest.write({"rows": latest.unionByName(rows.where(is_faulty))})
-        digest.notes["versions"] = settled
+        digest.notes["dates"] = settled

@@ -73,7 +73,8 @@ class LanguageTotals:
             name: warehouse.upserted(f"{folder}/{name}", partial(upserts.winning_facts, keys=keys))
             for name, keys in KEYS.items()
         }
-        self._finished = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}")
+        self._started = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/started")
+        self._finished = warehouse.records(f"ledgers/{LANGUAGE_TOTALS}/finished")
 
     def update(self, history: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]) -> None:
         """Apply the batches not applied yet, in ascending order."""
@@ -81,27 +82,34 @@ class LanguageTotals:
         pending, *_ = run_together(
             self._spark,
             partial(_pending, incoming.values(), self._finished),
-            *[partial(self._start_from_history, name, rows) for name, rows in history.items()],
+            *[partial(self._first_build, name, rows) for name, rows in history.items()],
         )
         for batch_id in pending:
+            self._start(batch_id)
             self._apply(batch_id, incoming)
+            self._finish(batch_id)
 
     def read(self) -> DataFrame:
         """The totals after each applied batch."""
         return upserts.language_figures(self._sums.read(self._finished.names()))
 
-    def _start_from_history(self, name: str, rows: DataFrame) -> None:
+    def _first_build(self, name: str, rows: DataFrame) -> None:
         if not self._facts[name].exists():
             self._facts[name].upsert(_FACTS[name](upserts.as_stored(rows)))
 
+    def _start(self, batch_id: int) -> None:
+        latest = self._started.last_number()
+        if latest is not None and batch_id < latest:
+            raise ValueError(f"batch {batch_id} came after the totals of batch {latest}")
+        if batch_id != latest:
+            self._started.add(batch_id, {"batch_id": batch_id})
+
     def _apply(self, batch_id: int, incoming: Mapping[str, DataFrame]) -> None:
-        previous = self._finished.last_number()
-        if previous is not None and batch_id < previous:
-            raise ValueError(f"batch {batch_id} came after the totals of batch {previous}")
         is_earlier = ~F.col("batch_id").eqNullSafe(batch_id)
         known = {name: table.versions().where(is_earlier) for name, table in self._facts.items()}
         new = {name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known}
 
+        previous = self._finished.last_number()
         before = upserts.language_sums(known) if previous is None else self._sums.read([previous])
         after = upserts.updated_sums(before, known, new).withColumn("batch_id", F.lit(batch_id))
         run_together(
@@ -109,5 +117,7 @@ class LanguageTotals:
             partial(self._sums.replace, after, shuffle=False),
             *[partial(table.add, new[name]) for name, table in self._facts.items()],
         )
+
+    def _finish(self, batch_id: int) -> None:
         self._finished.add(batch_id, {"batch_id": batch_id})
         run_together(self._spark, *[table.fold for table in self._facts.values()])

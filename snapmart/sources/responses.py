@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ SOURCE_FIELDS = {
 OPTIONAL_COLUMNS = ("description", "primary_language", "topics", "license")
 
 
+def runs_since(responses: DataFrame, first_day: date) -> DataFrame:
+    """The responses of the runs from a date on. Parquet skips the files of earlier runs."""
+    return responses.where(F.col("run_at") >= F.lit(first_day).cast("timestamp_ntz"))
+
+
 def is_rate_limited() -> Column:
     """Whether a try was turned away by the host's rate limit."""
     return F.col("status").isin(*RATE_LIMIT_STATUSES)

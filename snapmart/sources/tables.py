@@ -67,15 +67,15 @@ class PartitionedTable:
         paths = [files.join(self.path, name) for name in stored]
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
-    def versions(self) -> dict[str, int]:
+    def fingerprints(self) -> dict[str, int]:
         """For each partition, a number that changes whenever it is written to.
 
         This is a hash of its files' names, which Spark never uses twice. No file is opened.
         """
         listing = self.spark.read.load(self.path, "binaryFile")
         partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
-        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
-        return dict(listing.groupBy(partition).agg(version).collect())
+        fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return dict(listing.groupBy(partition).agg(fingerprint).collect())
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> Written:
         """Replace the partitions that `rows` fall in and leave all others alone.

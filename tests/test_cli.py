@@ -55,6 +55,11 @@ def test_from_an_old_history_to_the_dashboard_and_sql(snapmart, warehouse, tmp_p
     assert "a'b" in snapmart("query", "report_topics", "--input", warehouse.path("raw"))
 
 
+@pytest.mark.parametrize(("since", "loaded"), [("2025-03-17", 1), ("2025-03-18", 0)])
+def test_earlier_runs_can_be_left_alone(snapmart, since, loaded):
+    assert f"repos_loaded={loaded} " in snapmart("extract", "IN", "WH", "--since", since)
+
+
 def test_registered_tables_follow_later_loads_and_builds(spark, snapmart):
     for command, repos in (("adopt", [(1,), (2,)]), ("extract", [(1,), (2,), (3,)])):
         snapmart(command, "IN", "WH")
