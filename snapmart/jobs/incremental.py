@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapmart.jobs.load import quarantine
 from snapmart.plans import upserts
 from snapmart.plans.quality import REQUIRED
+from snapmart.plans.staging import latest_repos
 from snapmart.runtime import run_together
 from snapmart.sources.files import Records
 from snapmart.sources.warehouse import KEYS, LANGUAGES, REPOS, Warehouse
@@ -43,7 +44,7 @@ def merge_current_repos(
 
     def start_from_history() -> None:
         if not table.exists():
-            table.upsert(upserts.repo_versions(upserts.as_stored(raw_repos)))
+            table.upsert(upserts.repo_versions(upserts.as_stored(latest_repos(raw_repos))))
 
     pending, *_ = run_together(
         warehouse.spark,

@@ -35,7 +35,7 @@ def _terms() -> Column:
 def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Per term, the languages it speaks for and how strongly. Filler words speak for none."""
     sightings = training.select("language", F.explode("terms").alias("term"))
-    counts = lookup(sightings.groupBy("term", "language").count(), priors, ["language"])
+    counts = lookup(sightings.groupBy("term", "language").count(), priors, "language")
     expected = F.col("prior") * F.sum("count").over(Window.partitionBy("term"))
     return (
         counts.withColumn("lift", (F.col("count") + SMOOTHING) / (expected + SMOOTHING))
@@ -64,11 +64,12 @@ def predict(raw_repos: DataFrame) -> DataFrame:
     priors = materialize(training.groupBy("language").agg(share.alias("prior")))
 
     terms = others.select("repo_id", F.explode("terms").alias("term"))
-    telling = lookup(terms, _evidence(training, priors), ["term"])
+    weighed = lookup(terms, _evidence(training, priors), "term")
     # Whole numbers add up to the same score in any order, so ties always break the same way.
     score = F.sum(F.floor(F.log("lift") * 1e6)) + F.floor(F.log(F.max("prior")) * 1e6)
     best = (
-        telling.select("repo_id", F.inline("votes"))
+        weighed.select("repo_id", F.inline_outer("votes"))
+        .dropna()
         .groupBy("repo_id", "language")
         .agg(score.alias("score"))
         .groupBy("repo_id")

@@ -73,7 +73,7 @@ def suggest(repos: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     lacking = F.array_except(F.slice("lead_to", 1, F.size("tags") + count), "tags")
     doubt = F.element_at("doubts", F.array_position("lead_to", F.col("tag")).cast("int"))
     offers = (
-        lookup(premises, rules, ["item"], "left")
+        lookup(premises, rules, "item")
         .withColumn("tag", F.explode(F.slice(lacking, 1, count)))
         .select("repo_id", F.col("tag").alias("suggested_tag"), doubt.alias("doubt"))
         .repartition("repo_id")

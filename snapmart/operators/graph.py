@@ -25,7 +25,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's lowest parent and hang its other parents under that one."""
-    joined = lookup(links, _lowest_parents(links), ["node"])
+    joined = lookup(links, _lowest_parents(links), "node")
     moved = F.col("parent") != F.col("lowest")
     return joined.select(
         F.when(moved, F.col("parent")).otherwise(F.col("node")).alias("node"),
@@ -37,7 +37,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node under its parent's lowest parent, if there is one."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup(links, grandparents, ["parent"], "left").select(
+    return lookup(links, grandparents, "parent").select(
         "node",
         F.coalesce("lowest", "parent").alias("parent"),
         (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"),
@@ -63,7 +63,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         links, moved = materialize_measured(distinct, F.count_if("moved"))
 
     sizes = links.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
-    members = lookup(links.select("node", F.col("parent").alias("component")), sizes, ["component"])
+    members = lookup(links.select("node", F.col("parent").alias("component")), sizes, "component")
     stars = members.unionByName(sizes.withColumn("node", F.col("component")))
     return nodes.join(stars, "node", "left").select(
         *nodes.columns,
@@ -127,7 +127,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) ->
             # The passes of one plan share this shuffle and need no other.
             sent = shares.repartition("target").join(F.broadcast(scores), "id", "left")
         else:
-            sent = lookup(shares, scores, ["id"], "left")
+            sent = lookup(shares, scores, "id")
         score = lone_score + damping * F.sum(F.col("score") * F.col("share"))
         scores = sent.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if done % PASSES_PER_WRITE == 0:

@@ -28,3 +28,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str = "snapshot_at") -> DataFrame:
     """Each key's row with the greatest `stamp`; rows that tie on it must be copies."""
     return first_per_key(rows, keys, F.desc(stamp))
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each key's rows, which must be copies. Only the keys are compared, never the rest."""
+    return first_per_key(rows, keys, keys[0])

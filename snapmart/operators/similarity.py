@@ -37,8 +37,9 @@ def _cores(sets: DataFrame, threshold: float) -> DataFrame:
         sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
     )
     shared = entries.groupBy("item").count().where(F.col("count") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    cores = lookup(entries, shared, ["item"]).groupBy("id", "size").agg(by_rarity.alias("core"))
+    if_shared = F.when(F.col("count").isNotNull(), F.struct("count", "item"))
+    by_rarity = F.sort_array(F.collect_list(if_shared))["item"]
+    cores = lookup(entries, shared, "item").groupBy("id", "size").agg(by_rarity.alias("core"))
     return cores.where(F.size("core") >= _least_overlap(threshold))
 
 
@@ -57,8 +58,7 @@ def _candidates_by_subset(classes: DataFrame, keep: int, threshold: float) -> Da
     )
     smallest = top_per_key(filed, ["subset"], ["size", "class_id"], keep, "place")
     shortlists = smallest.groupBy("subset").agg(F.collect_list("class_id").alias("others"))
-    # As an outer join, this can never broadcast the subsets, whose number the planner underrates.
-    matched = lookup(filed, shortlists.where(F.size("others") > 1), ["subset"], "left")
+    matched = lookup(filed, shortlists.where(F.size("others") > 1), "subset")
     return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
 
 
@@ -125,5 +125,5 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
         .agg(F.sort_array(F.collect_list(entry)).alias("best"))
     )
     not_itself = F.filter("best", lambda listed: listed["neighbour_id"] != F.col("id"))
-    neighbours = lookup(cores, lists, ["core", "size"])
+    neighbours = lookup(cores, lists, "core", "size")
     return neighbours.select("id", F.inline(F.slice(not_itself, 1, count))).drop("place")

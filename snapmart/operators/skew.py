@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -74,14 +74,15 @@ def apply_by_key(
     return result if hot is None else result.unionByName((hot_step or step)(hot))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a computed `table` with one row per key.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left-join `rows`, in which a key may be hot, to a computed `table` with one row per key.
 
     Adaptive execution splits a hot key over several tasks only if both sides of the join come
     straight from a shuffle. A table that was just grouped by the same keys does not, so it is
-    given a shuffle of its own. If it turns out small, it is broadcast as usual.
+    given a shuffle of its own. If it turns out small, it is broadcast as usual. The outer join
+    keeps `rows` from being broadcast, whose size the planner underrates after an explode.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
 def fits_broadcast(row_count: int) -> bool:

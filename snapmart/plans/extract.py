@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import rounded_ratio
-from snapmart.operators.keyed import first_per_key
+from snapmart.operators.keyed import first_per_key, one_per_key
 from snapmart.operators.skew import fits_broadcast, lookup
 from snapmart.schemas import RAW_LANGUAGES, RAW_REPOS
 from snapmart.sources.responses import OK, failure_reason, is_rate_limited, wait_seconds
@@ -69,7 +69,7 @@ def rejects(items: DataFrame) -> DataFrame:
         "bad_fields",
         "body",
     )
-    return first_per_key(rejected, _ITEM_KEY, "response_id")
+    return one_per_key(rejected, _ITEM_KEY)
 
 
 def language_rows(repos: DataFrame, tries: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def language_rows(repos: DataFrame, tries: DataFrame) -> DataFrame:
     answers = first_per_key(usable, keys, F.desc("response_id")).withColumn(
         "total", F.aggregate(F.map_values("sizes"), F.lit(0).cast("long"), lambda a, b: a + b)
     )
-    entries = lookup(repos.select("repo_id", *keys), answers, keys).select(
+    entries = lookup(repos.select("repo_id", *keys), answers, *keys).select(
         "*", F.explode("sizes").alias("language", "bytes")
     )
     share = rounded_ratio(F.col("bytes").cast("decimal(20,0)") * 100, F.col("total"), 2)

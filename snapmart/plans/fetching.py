@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.keyed import first_per_key
+from snapmart.operators.keyed import one_per_key
 from snapmart.operators.ranking import rank_many
 from snapmart.plans.staging import current_repos
 from snapmart.schemas import HOST_RECORD
@@ -53,7 +53,7 @@ def outdated_repos(raw_repos: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return (
         current_repos(raw_repos)
-        .join(first_per_key(records, ["repo_id"], "repo_id"), "repo_id", "left")
+        .join(one_per_key(records, ["repo_id"]), "repo_id", "left")
         .withColumns({"finding": finding, "last_seen_at": F.col("snapshot_at")})
         .where(F.col("finding").isNotNull())
         .select("repo_id", "full_name", "catalog_name", "stars", "last_seen_at", "finding")
@@ -67,7 +67,7 @@ def field_drift(searches: DataFrame) -> DataFrame:
     in what the host sends would otherwise go unnoticed.
     """
     return (
-        first_per_key(item_fields(searches), ["response_id", "item_pos"], "response_id")
+        one_per_key(item_fields(searches), ["response_id", "item_pos"])
         .select("run_at", "nulls", F.explode("fields").alias("field"))
         .groupBy("run_at", "field")
         .agg(

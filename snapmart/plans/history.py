@@ -190,7 +190,7 @@ def name_lineage(raw_repos: DataFrame) -> DataFrame:
         .agg(F.min("repo_id").alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(holders, shared_names, ["full_name"]).select(F.col("repo_id").alias("a"), "b")
+    links = lookup(holders, shared_names, "full_name").dropna().withColumnRenamed("repo_id", "a")
     repos = holders.groupBy(F.col("repo_id").alias("node")).agg(
         F.count("*").alias("name_count"), F.max_by("full_name", "last_used").alias("latest_name")
     )

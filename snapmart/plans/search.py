@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.keyed import first_per_key, top_per_key
+from snapmart.operators.keyed import first_per_key, one_per_key, top_per_key
 from snapmart.sources.responses import flat_repo
 
 # Defaults of a topic search, and the most results that the host returns for one.
@@ -26,7 +26,7 @@ def _matches(catalog: DataFrame, min_stars: int) -> DataFrame:
     starred = catalog.where(F.col("stargazers_count") >= min_stars)
     records = starred.select(F.struct("*").alias("record"))
     repos = records.select(*flat_repo("record"), F.col("record.topics").alias("tags"))
-    once = first_per_key(repos, ["repo_id"], "repo_id")
+    once = one_per_key(repos, ["repo_id"])
     return once.withColumn("source_topic", F.explode(F.array_distinct("tags"))).drop("tags")
 
 

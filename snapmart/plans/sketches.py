@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import day_of
 from snapmart.functions.repos import tags
+from snapmart.operators.keyed import one_per_key
 from snapmart.plans.staging import daily_rows
 
 # 2^14 HyperLogLog buckets give a standard error below one percent.
@@ -58,7 +59,7 @@ def star_quantiles(raw_repos: DataFrame) -> DataFrame:
 
 def frequent_tags(raw_repos: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The tags that make up about `min_share` or more of all tag occurrences in the history."""
-    snapshots = raw_repos.select("repo_id", "snapshot_at", "topics").distinct()
+    snapshots = one_per_key(raw_repos, ["repo_id", "snapshot_at"])
     most_that_fit = min(math.ceil(2 / min_share), TRACKED_TAGS)
     leaders = F.call_function("approx_top_k", "tag", F.lit(most_that_fit), F.lit(TRACKED_TAGS))
     return (

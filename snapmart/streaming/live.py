@@ -24,7 +24,8 @@ class LiveTable(ABC):
     """A result that the rows of one or more input streams keep current.
 
     Spark notes in the stream's checkpoint which files make up each micro-batch, and after a stop
-    hands over the unfinished one again. `apply` must therefore bear being repeated.
+    hands over the unfinished one again. `apply` must therefore bear being repeated: it may append
+    to its own log of arrived rows, in which copies count once, but only replace or upsert results.
     """
 
     name: ClassVar[str]

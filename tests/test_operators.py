@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators import graph, timeline
 from snapmart.operators.cooccurrence import SHORT_BASKET, Baskets
+from snapmart.operators.keyed import latest_per_key
 from snapmart.operators.ranking import running_totals
 from snapmart.operators.skew import apply_by_key, combine_by_key, hot_keys
 from tests.support import at, sort_rows, table, tuples
@@ -37,6 +38,20 @@ def test_routing_hot_keys_loses_no_row(spark, by_key, hot_rows):
     assert tuples(counts) == sort_rows(Counter(keys).items())
 
 
+def test_a_hot_key_is_thinned_before_it_is_sent_to_one_task(spark):
+    def last_per_day(rows):
+        return latest_per_key(rows, ["key", "day"], "id")
+
+    def watched(rows):
+        shuffled.append(rows)
+        return rows.repartition("key")
+
+    shuffled = []
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "id % 7 AS day")
+    assert combine_by_key(rows, "key", last_per_day, watched).count() == 60_007
+    assert shuffled[0].where("key = -1").count() == 7
+
+
 def events(seed):
     """Distinct (key, stamp, value) in order. Key 0 has several rows in most minutes."""
     rng, start = random.Random(seed), at("2025-03-09 01:55")
