@@ -14,7 +14,7 @@ from snapmart.functions.dates import day_of, days_since, days_until
 from snapmart.functions.numbers import hundredths
 from snapmart.operators.skew import apply_by_key
 from snapmart.plans.staging import current_repos
-from snapmart.sources.warehouse import LANGUAGES, REPOS
+from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS, with_day
 
 # The columns that must be filled in each history table and in the batches meant for it.
 REQUIRED = {
@@ -59,28 +59,30 @@ def all_passed(checks: DataFrame) -> bool:
 
 def _audited_days(rows: DataFrame) -> DataFrame:
     """What both tables hold per repo and date. A row without a language is from the repo table."""
-    of_repo = F.col("language").isNull()
-    breakdown = Window.partitionBy("repo_id", "snapshot_at")
-    total = F.sum("share").over(breakdown)
-    is_bad = (total != 0) & (F.abs(total - 10_000) > SHARE_TOLERANCE)
-    # A bad breakdown is counted on the first of its languages only.
-    is_first = F.col("language") == F.min("language").over(breakdown)
+    of_repo, copies = F.col("language").isNull(), F.col("copies")
+    runs_of_the_day = Window.partitionBy("repo_id", DAY, "language").orderBy("snapshot_at")
+    is_copy = F.col("seen_before").eqNullSafe(F.col("snapshot_at"))
+    total = F.sum(F.when(~is_copy, F.col("share")))
+    counts = {
+        "repo_rows": F.sum(F.when(of_repo, copies).otherwise(0)),
+        "language_rows": F.sum(F.when(of_repo, 0).otherwise(copies)),
+        "languages": F.count_if(~of_repo & F.col("seen_before").isNull()),
+        "bad_breakdowns": ((total != 0) & (F.abs(total - 10_000) > SHARE_TOLERANCE)).cast("long"),
+    }
     return (
-        rows.groupBy("repo_id", "snapshot_at", "language")
-        .agg(F.count("*").alias("copies"), F.max("share").alias("share"))
-        .withColumn("bad", is_bad & is_first)
-        .groupBy("repo_id", day_of("snapshot_at").alias("snapshot_date"), "language")
-        .agg(F.sum("copies").alias("copies"), F.count_if("bad").alias("bad"))
-        .groupBy("repo_id", "snapshot_date")
-        .agg(
-            F.sum(F.when(of_repo, F.col("copies")).otherwise(0)).alias("repo_rows"),
-            F.sum(F.when(of_repo, 0).otherwise(F.col("copies"))).alias("language_rows"),
-            F.count("language").alias("languages"),
-            F.sum("bad").alias("bad_breakdowns"),
-        )
+        rows.withColumn("seen_before", F.lag("snapshot_at").over(runs_of_the_day))
+        .groupBy("repo_id", DAY, "snapshot_at")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupBy("repo_id", DAY)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
     )
 
 
+def _audited_hot_days(rows: DataFrame) -> DataFrame:
+    same_row = rows.groupBy(*rows.drop("copies").columns)
+    return _audited_days(same_row.agg(F.sum("copies").alias("copies")))
+
+
 def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
     """Per date: doubled loads, orphaned language rows, missing breakdowns and broken shares."""
     key = ["repo_id", "snapshot_at"]
@@ -88,8 +90,10 @@ def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
         raw_repos.select(*key), allowMissingColumns=True
     )
     known = F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0
-    days = apply_by_key(both, "repo_id", _audited_days).withColumn("known", known)
-    return days.groupBy("snapshot_date").agg(
+    rows = with_day(both).withColumn("copies", F.lit(1))
+    days = apply_by_key(rows, "repo_id", _audited_days, _audited_hot_days)
+    dates = days.withColumn("known", known).groupBy(DAY)
+    return dates.agg(
         F.sum("repo_rows").alias("repo_rows"),
         F.sum("language_rows").alias("language_rows"),
         F.sum(F.greatest(F.col("repo_rows") - 1, F.lit(0))).alias("extra_repo_rows"),

@@ -7,6 +7,7 @@ import json
 import random
 from datetime import timedelta
 
+from snapmart.operators.skew import HOT_KEY_ROWS
 from tests.support import at, batches, item, language, lookup, repo, search
 
 REPO_IDS = [*range(1, 58), 2**31 + 7, 2**40, 2**62 + 1]
@@ -68,6 +69,17 @@ def awkward_tables(seed):
     }
 
 
+def skewed_history(seed):
+    """A history in which one repo was loaded again and again, and one seen every few seconds."""
+    rng = random.Random(seed)
+    stamps = [RUNS[2] + timedelta(seconds=20 * tick) for tick in range(-HOT_KEY_ROWS, HOT_KEY_ROWS)]
+    repos, languages = _repo_history(rng), _language_history(rng)
+    repos += repos[:1] * len(stamps) + [_repo_row(rng, 99, stamp) for stamp in stamps]
+    languages += languages[:1] * len(stamps)
+    languages += [_language_row(rng, 99, stamp) for stamp in stamps[::500]]
+    return {"raw_repos": repos, "raw_repo_languages": languages}
+
+
 def _with_copies(rng, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 5)
     rng.shuffle(rows)

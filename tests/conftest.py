@@ -7,7 +7,7 @@ import pytest
 
 from snapmart.session import build_session
 from snapmart.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, skewed_history
 from tests.support import write_tables
 
 
@@ -69,3 +69,8 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="session")
+def skewed_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_history(seed=3))

@@ -14,9 +14,27 @@ ORDERED = {
     "report_top_repos",
     "report_topics",
 }
+# These take the rows of hot repos along a way of their own.
+ROUTING_HOT_REPOS = [
+    "language_history_with_stars",
+    "language_traction",
+    "language_trends_daily",
+    "raw_history_audit",
+    "raw_history_compaction",
+    "repo_attribute_history",
+    "repo_presence_streaks",
+    "star_growth",
+    "stream_repo_language_join",
+    "stream_star_spikes",
+]
 
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_query_matches_its_statement(spark, any_folder, name):
     result = all_queries()[name](spark, any_folder)
     assert_matches_definition(result, any_folder, name, name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ROUTING_HOT_REPOS)
+def test_hot_repos_change_nothing(spark, many_partitions, skewed_folder, name):
+    assert_matches_definition(all_queries()[name](spark, skewed_folder), skewed_folder, name)
