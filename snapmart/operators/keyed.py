@@ -13,8 +13,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`.
 
-    Spark applies the limit in every input partition before it shuffles, so a key sends at most
-    `limit` rows per partition however many it has.
+    Spark applies a limit of up to 1,000 in every input partition before it shuffles, so a key sends
+    at most `limit` rows per partition however many it has.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("long"))

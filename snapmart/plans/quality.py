@@ -79,6 +79,7 @@ def _audited_days(rows: DataFrame) -> DataFrame:
 
 
 def _audited_hot_days(rows: DataFrame) -> DataFrame:
+    """Like `_audited_days`, but with copies combined first, so a window holds one row per run."""
     same_row = rows.groupBy(*rows.drop("copies").columns)
     return _audited_days(same_row.agg(F.sum("copies").alias("copies")))
 

@@ -24,9 +24,9 @@ _FORMATS = {".parquet": "parquet", ".json": "json", "": "parquet"}
 _OPTIONS = {"mode": "FAILFAST"}
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _MICRO_BATCH_SIZE = {"maxBytesPerTrigger": 256 * 2**30}
-# Parsing fewer stored bytes than the first takes a single core about a second. With more than the
-# second for each core, splitting the files keeps all cores busy.
+# Fewer stored bytes than this are parsed by a single core in about a second.
 _WORTH_SPREADING = 2**20
+# With this many bytes for each core, Spark's own splitting of the files keeps them all busy.
 _SPLIT_SIZE = 128 * 2**20
 
 

@@ -60,12 +60,11 @@ class PartitionedTable:
         reader = self.spark.read.schema(schema)
         if partitions is None:
             return reader.parquet(self.path).select(*schema.names)
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
-        stored = sorted(wanted.intersection(files.names_in(self.spark, self.path)))
+        wanted = {files.join(self.path, f"{self.partition_by}={value}") for value in partitions}
+        stored = [path for path in sorted(wanted) if files.exists(self.spark, path)]
         if not stored:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [files.join(self.path, name) for name in stored]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        return reader.option("basePath", self.path).parquet(*stored).select(*schema.names)
 
     def fingerprints(self) -> dict[str, int]:
         """For each partition, a number that changes whenever it is written to.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapmart.jobs.load import import_history
+from snapmart.sources.inputs import stream_table
 from snapmart.sources.warehouse import REPOS
 from snapmart.streaming.responses import RequestHealth, SearchIngest
 from snapmart.streaming.snapshots import (
@@ -74,6 +75,20 @@ def test_a_stream_can_follow_the_history_of_a_warehouse(spark, warehouse):
         assert DailyTopicTotals(warehouse).follow(warehouse.path("raw")).count() == day
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    live = CurrentRepos(warehouse)
+    land(tmp_path, REPOS, [repo(1)])
+    query = live.start(stream_table(spark, str(tmp_path), REPOS), every="1 second")
+    try:
+        query.processAllAvailable()
+        written = land(tmp_path / "elsewhere", REPOS, [repo(2)])
+        written.rename(tmp_path / f"{REPOS}.parquet" / "later.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(live.read(), "repo_id") == [(1,), (2,)]
+
+
 def test_an_older_row_does_not_bring_an_archived_repo_back(warehouse, arrive):
     live = CurrentRepos(warehouse)
     arrive(live, repo(1, "2025-03-02", is_archived=True))
