@@ -18,8 +18,10 @@ from snapmart.runtime import materialize
 HOLD_OUT_EVERY = 5
 # Sightings added to both the seen and the expected count of a term, to damp chance findings.
 SMOOTHING = 1.0
-# A term speaks for a language only if it is this many times as common there as overall.
+# A term speaks for a language only if it is this many times as common there as overall, and if
+# that language has this share of its sightings. By chance alone it would speak for many rare ones.
 MIN_LIFT = 1.5
+MIN_SHARE = 0.02
 
 
 def is_for_training() -> Column:
@@ -36,10 +38,11 @@ def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """Per term, the languages it speaks for and how strongly. Filler words speak for none."""
     sightings = training.select("language", F.explode("terms").alias("term"))
     counts = lookup(sightings.groupBy("term", "language").count(), priors, "language")
-    expected = F.col("prior") * F.sum("count").over(Window.partitionBy("term"))
+    seen, total = F.col("count"), F.col("total")
     return (
-        counts.withColumn("lift", (F.col("count") + SMOOTHING) / (expected + SMOOTHING))
-        .where(F.col("lift") >= MIN_LIFT)
+        counts.withColumn("total", F.sum(seen).over(Window.partitionBy("term")))
+        .withColumn("lift", (seen + SMOOTHING) / (F.col("prior") * total + SMOOTHING))
+        .where((F.col("lift") >= MIN_LIFT) & (seen >= total * MIN_SHARE))
         .groupBy("term")
         .agg(F.collect_list(F.struct("language", "prior", "lift")).alias("votes"))
     )

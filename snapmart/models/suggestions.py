@@ -1,7 +1,8 @@
 """Suggesting tags for a repo from the tags that tend to come with the ones it has.
 
 The model is a table of association rules, "so many of the repos tagged A are also tagged B". A
-suggestion is as good as the strongest rule that leads to it.
+suggestion is as good as the strongest rule that leads to it. The commonest tags fill the places
+that are left.
 """
 
 from __future__ import annotations
@@ -42,13 +43,12 @@ def hold_out(repos: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
 
 def _rules(baskets: Baskets, depth: int) -> DataFrame:
     """Per `item`, what its `depth` strongest rules `lead_to`, and the `doubts` about each."""
-    pairs = both_ways(baskets.pairs(MIN_SUPPORT), "item_a", "item_b")
-    from_tags = pairs.toDF("item", "tag", "together").join(baskets.counts, "item")
-    from_any_repo = baskets.counts.toDF("tag", "together").withColumns(
-        {"item": F.lit(_ANY_REPO), "baskets": baskets.total()}
-    )
-    doubt = 1 - F.col("together") / (F.col("baskets") + SMOOTHING)
-    rules = from_tags.unionByName(from_any_repo).select("item", doubt.alias("doubt"), "tag")
+    pairs = both_ways(baskets.pairs(MIN_SUPPORT), "item_a", "item_b").toDF("item", "tag", "both")
+    doubt = 1 - F.col("both") / (F.col("baskets") + SMOOTHING)
+    from_tags = pairs.join(baskets.counts, "item").select("item", "tag", doubt.alias("doubt"))
+    # A doubt above 1 ranks mere popularity behind every real rule.
+    from_any_repo = baskets.counts.select(F.lit(_ANY_REPO), "item", 1 + 1 / F.col("baskets"))
+    rules = from_tags.union(from_any_repo)
     return (
         top_per_key(rules, ["item"], ["doubt", "tag"], depth, "place")
         .groupBy("item")

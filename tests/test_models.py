@@ -209,10 +209,12 @@ def suggestions_from_all_rules(tag_sets, count=5):
     rules = {premise: Counter(t for tags in sets for t in tags) for premise, sets in having.items()}
     rows = []
     for repo_id, tags in tag_sets.items():
-        strength = defaultdict(float)
+        strength = {}
         for premise in (None, *tags):
             for tag, together in rules[premise].items():
-                if premise is None or together >= suggestions.MIN_SUPPORT:
+                if premise is None:
+                    strength[tag] = -1 / together
+                elif together >= suggestions.MIN_SUPPORT:
                     share = together / (len(having[premise]) + suggestions.SMOOTHING)
                     strength[tag] = max(strength[tag], share)
         best = sorted(set(strength) - tags, key=lambda tag: (-strength[tag], tag))[:count]
