@@ -118,6 +118,13 @@ def grows_fast(stars: Column, later_stars: Column) -> Column:
     return (gain >= 1) & (gain * 100 >= stars * FAST_GROWTH_PERCENT)
 
 
+def _damped_percent(pace: str) -> Column:
+    """A pace in percent, on a scale that turns logarithmic away from zero."""
+    percent = F.zeroifnull(pace) * 100
+    # Spark's asinh gives minus infinity for large negative numbers.
+    return F.signum(percent) * F.asinh(F.abs(percent))
+
+
 def _fitted_log_odds(states: DataFrame, features: Sequence[Column]) -> Column | None:
     """The log odds of fast growth by logistic regression; None if there is too little to learn."""
     examples = states.dropna(subset="next_stars").select(
@@ -136,9 +143,7 @@ def _fitted_log_odds(states: DataFrame, features: Sequence[Column]) -> Column |
 def fast_growers(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` of fast growth in the week after the cutoff, for each repo seen on it."""
     states = materialize(weekly_states(raw_repos, cutoff))
-    usual, week, last = (
-        F.asinh(F.zeroifnull(pace) * 100) for pace in ("usual_pace", "week_pace", "last_pace")
-    )
+    usual, week, last = map(_damped_percent, ("usual_pace", "week_pace", "last_pace"))
     youth = F.zeroifnull(1 / F.sqrt(F.abs("age") + 1))
     log_odds = _fitted_log_odds(states, [usual, week, last, F.log1p("stars"), youth])
     if log_odds is None:

@@ -87,6 +87,14 @@ def test_predictions_depend_on_neither_later_rows_nor_copies(spark, sample_folde
     assert tuples(model(repeated, FORECAST_CUTOFF)) == tuples(model(history, FORECAST_CUTOFF))
 
 
+def test_a_repo_that_loses_all_its_stars_does_not_upset_the_classifier(spark):
+    weeks = ["2025-02-23", "2025-03-02", "2025-03-09"]
+    series = {n: [100, 100, 100 + n % 2 * 50] for n in range(60)} | {60: [2**40, 0, 0]}
+    rows = [repo(n, day, stars=stars) for n in series for day, stars in zip(weeks, series[n])]
+    rated = tuples(forecast.fast_growers(frame(spark, "raw_repos", rows), FORECAST_CUTOFF))
+    assert len(rated) == 61 and all(0 <= probability <= 1 for _, _, probability in rated)
+
+
 def split_for_training(folder):
     labels = {r["repo_id"]: r["primary_language"] for r in defined_rows(folder, "current_repos")}
     training = {key: label for key, label in labels.items() if label is not None and key % 5}
