@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import both_ways
 from snapmart.operators.skew import fits_broadcast, lookup
-from snapmart.runtime import materialize, materialize_measured
+from snapmart.runtime import discard, materialize, materialize_measured
 
 # PageRank passes that run as one plan before the scores are written.
 PASSES_PER_WRITE = 7
@@ -60,7 +60,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while moved:
         stepped = _small_star(_large_star(links.withColumn("moved", F.lit(False))))
         distinct = stepped.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+        previous = links
         links, moved = materialize_measured(distinct, F.count_if("moved"))
+        discard(previous)
 
     sizes = links.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
     members = lookup(links.select("node", F.col("parent").alias("component")), sizes, "component")
@@ -120,7 +122,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) ->
 
     node_count = max(nodes.count(), 1)
     lone_score = 1 / node_count
-    scores = linked.select("id", F.lit(lone_score).alias("score"))
+    scores = written = linked.select("id", F.lit(lone_score).alias("score"))
     for done in range(1, passes + 1):
         lone_score = (1 - damping + damping * lone_score * (node_count - linked_count)) / node_count
         if fits_broadcast(linked_count):
@@ -132,6 +134,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) ->
         scores = sent.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if done % PASSES_PER_WRITE == 0:
             scores = materialize(scores)
+            discard(written)
+            written = scores
 
     return nodes.join(scores.join(linked, "id"), "node", "left").select(
         "node",

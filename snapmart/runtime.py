@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -23,6 +25,8 @@ T = TypeVar("T")
 _OWN_FOLDER = f"snapmart-{uuid.uuid4().hex}"
 # Where that folder has been made so far, with the file system and path to remove it by.
 _made: dict[str, tuple[JavaObject, JavaObject]] = {}
+# The folder that `materialize` made for each frame that it returned.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 MAX_PARALLEL_JOBS = 8
 
@@ -31,10 +35,9 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="snapmart-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).as_uri()
     return files.join(shared, _OWN_FOLDER)
 
 
@@ -71,7 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if frame in _written:
+            filesystem, path = files.resolve(frame.sparkSession, _written.pop(frame))
+            filesystem.delete(path, True)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
