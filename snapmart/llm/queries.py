@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import exact_dedup, mixing, packing
+from snapmart.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    quality,
+    suffix_dedup,
+    toxicity,
+)
 from snapmart.llm.subwords import Subwords
-from snapmart.llm.tables import read_documents
+from snapmart.llm.tables import (
+    is_held_out,
+    labelled_examples,
+    read_documents,
+    read_embeddings,
+    training_part,
+)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 1024
+# One document in so many is held out from the classifiers.
+CLASSIFIER_FOLDS = 5
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out(CLASSIFIER_FOLDS), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,11 +42,48 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, from its most toxic passages."""
+    model = toxicity.fit_toxicity(labelled_examples(spark, folder, "toxic", CLASSIFIER_FOLDS))
+    return _verdicts(read_documents(spark, folder), model.assess()["score"], threshold=0.5)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
     return exact_dedup.exact_duplicates(read_documents(spark, folder)).drop("keeper")
 
 
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    docs = read_documents(spark, folder)
+    return jaccard_join.near_duplicates(docs, shingle_words=3, threshold=0.9).drop("keeper")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of embeddings with the same label and a cosine of at least 0.93."""
+    search = embedding_dedup.Search(threshold=0.93)
+    return embedding_dedup.near_duplicate_vectors(read_embeddings(spark, folder), search)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, as told from its bytes."""
+    docs = read_documents(spark, folder)
+    guess = language_id.fit_languages(training_part(docs, CLASSIFIER_FOLDS)).identify()
+    guessed = docs.select("doc_id", is_held_out(CLASSIFIER_FOLDS), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred before."""
+    return suffix_dedup.remove_repeats(read_documents(spark, folder), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum."""
     docs = read_documents(spark, folder)
@@ -31,3 +91,9 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
     checksum = F.crc32("ids").alias("ids_crc32")
     summed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality, from the passages that tell most."""
+    model = quality.fit_quality(labelled_examples(spark, folder, "quality", CLASSIFIER_FOLDS))
+    return _verdicts(read_documents(spark, folder), model.rate()["score"], threshold=0.3)

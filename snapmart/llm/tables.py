@@ -35,7 +35,7 @@ def _fold(folds: int) -> Column:
 
 def is_held_out(folds: int) -> Column:
     """Whether a document is among the one in `folds` that are kept back to test the models on."""
-    return _fold(folds).eqNullSafe(0)
+    return _fold(folds).eqNullSafe(0).alias("held_out")
 
 
 def training_part(rows: DataFrame, folds: int) -> DataFrame:
