@@ -10,6 +10,7 @@ from snapmart.llm import (
     exact_dedup,
     jaccard_join,
     language_id,
+    lm_scoring,
     mixing,
     packing,
     quality,
@@ -27,8 +28,9 @@ from snapmart.llm.tables import (
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 1024
-# One document in so many is held out from the classifiers.
+# One document in so many is held out from the classifiers, and from the language model.
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -73,6 +75,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
+def language_model_scores(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """How probable each document is under a self-attention model and under a unigram model."""
+    docs = read_documents(spark, folder)
+    training = training_part(docs, LANGUAGE_MODEL_FOLDS)
+    scores = lm_scoring.fit_corpus_model(training, Subwords.load(tokenizer)).score(docs)
+    return scores.select("doc_id", is_held_out(LANGUAGE_MODEL_FOLDS), *scores.columns[1:])
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that occurred before."""
     return suffix_dedup.remove_repeats(read_documents(spark, folder), min_bytes=100).select(
