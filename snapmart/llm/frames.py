@@ -12,17 +12,22 @@ from snapmart.operators.keyed import first_per_key
 from snapmart.operators.skew import fits_broadcast
 from snapmart.runtime import materialize, materialize_measured
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def _saving_disk(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -31,13 +36,13 @@ def store(rows: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step, not that of all steps together,
     and a lost executor costs only its part of the step in progress.
     """
-    with _dropping_shuffle_files(rows.sparkSession):
+    with _saving_disk(rows.sparkSession):
         return materialize(rows)
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `store`, also returning the number of rows."""
-    with _dropping_shuffle_files(rows.sparkSession):
+    with _saving_disk(rows.sparkSession):
         return materialize_measured(rows, F.count("*"))
 
 

@@ -85,7 +85,7 @@ class _Unranked:
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 100,
-    seed_bytes: int = 32,
+    seed_bytes: int = 33,
     block_bytes: int = 2**21,
     crowded_rows: int = 10_000,
 ) -> DataFrame:
@@ -153,7 +153,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _minimisers(block: _Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of `width` bytes with the same minimiser: starts, lengths and its hash."""
-    text, gram = block["text"], max(1, width * 3 // 8)
+    text, gram = block["text"], max(1, width * 3 // 10)
     choices = width - gram + 1
     breaks, places = [], []
     for begin in range(0, len(text), _SLICE_BYTES):
@@ -185,7 +185,7 @@ def _possibly_repeated(blocks: DataFrame, width: int) -> DataFrame:
     def extract(row: pa.Table, repeated: pa.Table) -> Columns:
         block = _Block(row)
         starts, lengths, grams = _minimisers(block, width)
-        suspect = _is_among(grams, repeated["gram"].to_numpy())
+        suspect = _is_among(grams.view(np.int64), repeated["gram"].to_numpy())
         origins, sizes = cover(starts[suspect], lengths[suspect], width)
         text = block["text"][ranges(origins, sizes + 1)]
         return _one_row(block.base, origins=origins, sizes=sizes, text=text)
@@ -197,14 +197,19 @@ def _possibly_repeated(blocks: DataFrame, width: int) -> DataFrame:
 
 
 def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    found = pc.is_in(pa.array(hashes.view(np.int64)), pa.array(wanted, pa.int64()))
+    found = pc.is_in(pa.array(hashes, pa.int64()), pa.array(wanted, pa.int64()))
     return found.to_numpy(zero_copy_only=False)
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys as they are shuffled. That unrelated runs may share one costs nothing but a comparison."""
+    return keys.astype(np.int32)
+
+
 def _crowded_keys(suspects: DataFrame, depth: int, crowded_rows: int) -> np.ndarray:
     """The minimisers that too many runs share, such as at the edges of boilerplate; an estimate."""
     sampled = suspects.sample(1 / 4, seed=0)
-    keys = _map_blocks(sampled, lambda block: _offers(block, _prefixes(depth, [], block)), "key long")
+    keys = _map_blocks(sampled, lambda block: _offers(block, _prefixes(depth, [], block)), "key int")
     return np.array(hot_keys(keys, "key", max(1, crowded_rows // 4)), np.int64)
 
 
@@ -215,7 +220,7 @@ def _prefixes(depth: int, crowded: np.ndarray, block: _Block) -> _Unranked:
     """
     text = block["text"]
     starts, lengths, keys = _minimisers(block, depth)
-    singly = _is_among(keys, crowded)
+    singly = _is_among(_short(keys), crowded)
     parts = np.where(singly, lengths, 1)
     starts, lengths = ranges(starts, parts), np.repeat(lengths // parts, parts)
     keys, singly = np.repeat(keys, parts), np.repeat(singly, parts)
@@ -267,7 +272,7 @@ def _offers(block: _Block, unranked: _Unranked) -> Columns:
     contents = unranked.contents.to_binary()
     firsts, _ = _first_seen(contents)
     return {
-        "key": unranked.keys[firsts],
+        "key": _short(unranked.keys[firsts]),
         "block": np.full(len(firsts), block.base),
         "start": unranked.starts[firsts],
         "length": unranked.lengths[firsts],
@@ -284,7 +289,7 @@ def _rerank(
 
     Replaces the stored `blocks` by those that still have a position which is not its own rank.
     """
-    schema = "key long, block long, start int, length int, content binary"
+    schema = "key int, block long, start int, length int, content binary"
     offers = _map_blocks(blocks, lambda block: _offers(block, describe(block)), schema)
     in_order = offers.repartition("key").sortWithinPartitions("key", "block", "start")
     found = map_batches(in_order, partial(_scan, expand), "block long, start int, length int, lag long")
