@@ -125,7 +125,8 @@ class AttentionModel:
             logs, _ = self._predict(states, windows[some, CONTEXT + 1 :].ravel())
             real = np.arange(STRIDE) < scored.values[some, None]
             sums[some] = (logs.reshape(-1, STRIDE) * real).sum(axis=1, dtype=np.float64)
-        return scored.holding(sums).sums() + texts.holding(self.alphabet.log_shares[texts.values]).sums()
+        shares = self.alphabet.log_shares
+        return scored.holding(sums).sums() + texts.holding(shares[texts.values]).sums() + shares[-1]
 
     def trained(self, texts: Ragged, passes: float, rate: float, seed: int) -> AttentionModel:
         """A copy of the model that has gone on learning for so many passes over the texts."""
