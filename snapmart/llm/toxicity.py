@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,17 +27,23 @@ from pyspark.sql import functions as F
 from snapmart.llm.frames import bounded_sample, store
 from snapmart.llm.learning import sigmoid
 from snapmart.llm.ragged import Ragged, changes
-from snapmart.llm.tasks import VOCABULARY_PORTION_BYTES, Columns, map_texts, per_text
-from snapmart.llm.text import Words, lower_case
+from snapmart.llm.tasks import PORTION_BYTES, VOCABULARY_PORTION_BYTES, Columns, map_texts, per_text
+from snapmart.llm.text import Words, hash_spans, lower_case
 
 # What every word costs a segment. It keeps passages local and the mean score negative.
 DRIFT = 0.05
 # A passage is significant if clean text of the same length has one as good with this chance at most.
 SIGNIFICANCE = 0.05
 # Words with smaller log-odds than this count as neutral.
-_LEAST_LOG_ODDS = 1.0
+_LEAST_LOG_ODDS = 2.0
+# A longer word also counts as its first so many bytes, so that unseen endings do not hide it.
+_STEM_BYTES = 6
 # Calibration scores each document by the words of the other folds, as if it were unseen.
 _FOLDS = 4
+_KINDS = ("clean", "toxic")
+_GROUPS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in _KINDS]
+_CONTEXTS = [f"after_{group}" for group in _GROUPS]
+_CONTEXT_BITS = 64
 _FILTER_BITS = 22
 
 ASSESSMENT = (
@@ -69,16 +76,18 @@ class Lexicon:
     def segments(self, texts: Ragged) -> Segments:
         """Every maximal segment of every text."""
         words = _words(texts)
-        hashes = words.hashes().values.view(np.int64)
-        places = np.flatnonzero(self._maybe[hashes & (2**_FILTER_BITS - 1)])
-        entries = np.searchsorted(self.hashes[:-1], hashes[places])
-        known = self.hashes[entries] == hashes[places]
-        places, gains = places[known], self.log_odds[entries[known]]
-
+        places, hashes = _terms(words)
+        maybe = np.flatnonzero(self._maybe[hashes & (2**_FILTER_BITS - 1)])
+        entries = np.searchsorted(self.hashes[:-1], hashes[maybe])
+        known = self.hashes[entries] == hashes[maybe]
+        gains = np.zeros(len(words.lengths))
+        np.maximum.at(gains, places[maybe[known]], self.log_odds[entries[known]])
+
+        places = np.flatnonzero(gains)
         hits = Ragged(places, np.searchsorted(places, words.starts.offsets))
         found = [
             (text, *segment)
-            for text, (at, gain) in enumerate(zip(hits, hits.holding(gains)))
+            for text, (at, gain) in enumerate(zip(hits, hits.holding(gains[places])))
             for segment in maximal_segments(zip(at.tolist(), gain.tolist()), DRIFT)
         ]
         *numbers, scores = np.array(found).reshape(-1, 4).T
@@ -172,15 +181,16 @@ class ToxicityModel:
 
 def fit_toxicity(
     examples: DataFrame,
-    prior_documents: float = 8.0,
+    prior_documents: float = 4.0,
     max_lexicon: int = 2**19,
     max_calibration_examples: int = 20_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from `examples` (`doc_id`, `text`, `label`), in which label 1 marks toxic documents.
 
-    Words are counted over all examples, once per document. The prior weighs as much as
-    `prior_documents` sightings of each word. The model keeps the `max_lexicon` most telling words,
+    Words are counted over all examples, once per document and at most once per word before them,
+    so that the near copies of one toxic text do not condemn all its words. The prior weighs as much
+    as `prior_documents` sightings of each word. The model keeps the `max_lexicon` most telling words,
     and is calibrated on about `max_calibration_examples` documents at most.
 
     Rows with a null label are ignored, a null text is empty, and repeated rows count again. Without
@@ -211,41 +221,59 @@ def _words(texts: Ragged) -> Words:
     return Words.of(texts, letters | digits | (data >= 0x80))
 
 
-def _count_words(texts: Ragged, rows: pa.RecordBatch) -> Columns:
-    """For each distinct word, the clean and the toxic documents of each fold that have it."""
-    groups = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy(zero_copy_only=False)
-    sightings, sighted_in = [], []
-    for which, portion in texts.portions(2**18):
-        words = _words(portion).hashes()
-        for text in words:
-            text.sort()
-        first = changes(words.values, words.owners())
-        sightings.append(words.values[first])
-        sighted_in.append(np.repeat(groups[which], words.lengths)[first])
-    coded = pa.array(np.concatenate(sightings).view(np.int64)).dictionary_encode()
-    cells = np.concatenate(sighted_in) * len(coded.dictionary) + coded.indices.to_numpy()
-    counts = np.bincount(cells, minlength=2 * _FOLDS * len(coded.dictionary)).reshape(2 * _FOLDS, -1)
-    return {"word": coded.dictionary, **dict(zip(_count_names(), counts))}
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of all words, and then of the stems of the long ones."""
+    long = np.flatnonzero(words.lengths > _STEM_BYTES)
+    places = np.append(np.arange(len(words.lengths)), long)
+    lengths = np.append(words.lengths, np.full(len(long), _STEM_BYTES))
+    return places, hash_spans(words.data, words.starts.values[places], lengths).view(np.int64)
 
 
-def _count_names() -> list[str]:
-    return [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
+def _count_words(texts: Ragged, rows: pa.RecordBatch) -> Columns:
+    """For each word and group, the documents that have it, and a bit for each word that it follows."""
+    groups = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy(zero_copy_only=False)
+    parts = [_sightings(portion, groups[which]) for which, portion in texts.portions(PORTION_BYTES)]
+    hashes, sighted_in, contexts = map(np.concatenate, zip(*parts))
+    coded = pa.array(hashes).dictionary_encode()
+    counts, masks = np.zeros((2, len(_GROUPS) * len(coded.dictionary)), np.int64)
+    cells = sighted_in * len(coded.dictionary) + coded.indices.to_numpy()
+    np.add.at(counts, cells, 1)
+    np.bitwise_or.at(masks, cells, contexts)
+    columns = [*np.split(counts, len(_GROUPS)), *np.split(masks, len(_GROUPS))]
+    return {"word": coded.dictionary, **dict(zip(_GROUPS + _CONTEXTS, columns))}
+
+
+def _sightings(texts: Ragged, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text: their hashes, the text's group and their contexts' bits."""
+    words = _words(texts)
+    places, hashes = _terms(words)
+    owners = words.starts.owners()
+    before = np.where(changes(owners), 0, np.roll(hashes[: len(owners)], 1))
+    order = np.argsort(owners[places] << 40 | hashes & (2**40 - 1))
+    places, hashes = places[order], hashes[order]
+    firsts = np.flatnonzero(changes(owners[places], hashes))
+    contexts = np.bitwise_or.reduceat(1 << (before[places] & (_CONTEXT_BITS - 1)), firsts)
+    return hashes[firsts], groups[owners[places[firsts]]], contexts
 
 
 def _log_odds(examples: DataFrame, prior: float, most_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The telling words, with their log-odds from all folds and then from all but each one."""
-    schema = ", ".join(f"{name} long" for name in ["word", *_count_names()])
+    schema = ", ".join(f"{name} long" for name in ["word", *_GROUPS, *_CONTEXTS])
     partial = map_texts(examples.drop("doc_id"), _count_words, schema, VOCABULARY_PORTION_BYTES)
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _count_names()]
-    counts = store(partial.groupBy("word").agg(*sums))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _GROUPS]
+    counts = store(partial.groupBy("word").agg(*sums, *[F.bit_or(n).alias(n) for n in _CONTEXTS]))
     totals = counts.agg(*sums).first()
 
+    def sightings(groups: list[str]) -> Column:
+        """The documents with the word, or its distinct contexts by linear counting if fewer."""
+        bits = F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), (F.col(f"after_{g}") for g in groups)))
+        return F.least(sum(map(F.col, groups)), -_CONTEXT_BITS * F.log(1 - bits / _CONTEXT_BITS))
+
     def without(left_out: int | None) -> Column:
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        clean, toxic = (sum(F.col(f"{kind}_{n}") for n in folds) for kind in ("clean", "toxic"))
-        sizes = [1 + sum(totals[f"{kind}_{n}"] for n in folds) for kind in ("clean", "toxic")]
+        clean, toxic = ([f"{kind}_{n}" for n in range(_FOLDS) if n != left_out] for kind in _KINDS)
+        sizes = [1 + sum(totals[group] for group in groups) for groups in (clean, toxic)]
         share = sizes[1] / sum(sizes)
-        return F.log((toxic / share + prior) / (clean / (1 - share) + prior))
+        return F.log((sightings(toxic) / share + prior) / (sightings(clean) / (1 - share) + prior))
 
     strongest = F.array_max("log_odds")
     telling = (
