@@ -1,11 +1,25 @@
-"""The k-means that the stacks and the themes are found with."""
+"""The k-means that the stacks and the themes are found with, and its input."""
 
 from __future__ import annotations
 
 from typing import Any
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from its ascending `indices` and their `values`, made without Python.
+
+    Spark has no function for that, but it reads a vector from the JSON of its stored form.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]
 
 
 def k_means(points: DataFrame, label: str, **settings: Any) -> DataFrame:

@@ -6,6 +6,7 @@ earlier week, with what happened in the week after, is one training example.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,16 +19,15 @@ from snapmart.functions.dates import day_of, days_since
 from snapmart.plans.staging import daily_gains
 from snapmart.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 7
 # Growing fast is gaining this much within the horizon, and at least one star.
 FAST_GROWTH_PERCENT = 3
 # A day's change beyond this share of the stars is a burst or a purge, not the repo's usual pace.
 BURST_SHARE = 0.04
-# A factor of the forecast is learned from at least this many examples, and is at most this great.
-MIN_FACTOR_EXAMPLES = 10
-MAX_FACTOR = 7
-# With fewer examples than this no classifier is fitted, and the usual pace is taken to go on.
-MIN_CLASSIFIER_EXAMPLES = 50
+# What is assumed about a factor of the forecast weighs as much as this many examples.
+PRIOR_EXAMPLES = 5
 MAX_ITERATIONS = 20
 
 
@@ -79,14 +79,15 @@ def _at_cutoff(states: DataFrame, prediction: Column) -> DataFrame:
     return states.where(F.col("weeks_back") == 0).select("repo_id", "stars", prediction)
 
 
-def _typical(factor: Column, otherwise: float) -> Column:
-    """Aggregate: the median of a factor's examples, or `otherwise` if there are too few.
+def _typical(factor: Column, prior: float) -> Column:
+    """Aggregate: the median of a factor's examples, drawn towards `prior` the fewer they are.
 
-    The examples are put on a fixed grid, which bounds what Spark has to keep for an exact median.
+    The examples are rounded to about three digits, however great they are. That bounds the distinct
+    values which Spark has to keep for an exact median.
     """
-    on_grid = F.round(F.least(F.greatest(factor, F.lit(0)), F.lit(MAX_FACTOR)), 3)
-    median = F.median(F.when(factor.isNotNull(), on_grid))
-    return F.when(F.count(factor) >= MIN_FACTOR_EXAMPLES, median).otherwise(otherwise)
+    middle = F.median(F.signum(factor) * F.round(F.log1p(F.abs(factor)), 3))
+    median, examples = F.signum(middle) * F.expm1(F.abs(middle)), F.count(factor)
+    return (F.zeroifnull(median) * examples + prior * PRIOR_EXAMPLES) / (examples + PRIOR_EXAMPLES)
 
 
 def star_forecast(raw_repos: DataFrame, cutoff: date) -> DataFrame:
@@ -126,13 +127,12 @@ def _damped_percent(pace: str) -> Column:
 
 
 def _fitted_log_odds(states: DataFrame, features: Sequence[Column]) -> Column | None:
-    """The log odds of fast growth by logistic regression; None if there is too little to learn."""
+    """The log odds of fast growth by logistic regression; None unless both outcomes occur."""
     examples = states.dropna(subset="next_stars").select(
         array_to_vector(F.array(*features)).alias("features"),
         grows_fast(F.col("stars"), F.col("next_stars")).cast("double").alias("label"),
     )
-    enough = (F.count("*") >= MIN_CLASSIFIER_EXAMPLES) & (F.min("label") < F.max("label"))
-    if not examples.agg(enough).first()[0]:
+    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     model = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS).fit(examples)
     # Rounding removes the last digits, which depend on the order in which tasks finish.
@@ -147,5 +147,6 @@ def fast_growers(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     youth = F.zeroifnull(1 / F.sqrt(F.abs("age") + 1))
     log_odds = _fitted_log_odds(states, [usual, week, last, F.log1p("stars"), youth])
     if log_odds is None:
+        log.warning("no fast and slow growers to learn from, so repos are rated by their usual pace")
         log_odds = usual - F.asinh(F.lit(FAST_GROWTH_PERCENT))
     return _at_cutoff(states, (1 / (1 + F.exp(-log_odds))).alias("probability"))

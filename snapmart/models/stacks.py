@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.numbers import hundredths
-from snapmart.models.clustering import k_means
+from snapmart.models.clustering import k_means, sparse_vector
+from snapmart.operators.ranking import rank_few
 from snapmart.plans.staging import current_repos, last_breakdowns
 from snapmart.runtime import materialize, materialize_measured
 
@@ -25,34 +25,32 @@ class Stacks(NamedTuple):
     profiles: DataFrame
 
 
-def _assign(repos: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add a `cluster_id` to repos that have `shares`, each a language and its hundredths."""
-    repos, size = materialize_measured(repos, F.count("*"))
-    if not size:
-        return repos.withColumn("cluster_id", F.lit(0))
+def profile_vectors(shares: DataFrame) -> DataFrame:
+    """Each repo's stored `shares` as a list and as `features`, with an axis for every language."""
+    numbered = shares.select("language").distinct().withColumn("axis", rank_few([], "language") - 1)
+    axes, size = materialize_measured(numbered, F.count("*"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "language", "share"))).alias("shares")
+    repos = shares.join(axes, "language").groupBy("repo_id").agg(entries)
+    vector = sparse_vector(size, F.col("shares.axis"), F.col("shares.share"))
+    return repos.withColumn("features", vector)
 
-    # Counting one mention per percent gives sparse vectors with an axis for every language.
-    def mentions(entry: Column) -> Column:
-        return F.array_repeat(entry["language"], F.ceil((entry["share"] + 1) / 100).cast("int"))
 
-    spelled_out = repos.withColumn("mentions", F.flatten(F.transform("shares", mentions)))
-    counter = CountVectorizer(inputCol="mentions", outputCol="features").fit(spelled_out)
-    points = materialize(counter.transform(spelled_out).drop("mentions"))
-    return materialize(k_means(points, "cluster_id", k=count, seed=seed, tol=1.0).drop("features"))
+def _assign(shares: DataFrame, count: int, seed: int) -> DataFrame:
+    """Each repo with its list of `shares` and its `cluster_id`."""
+    points, size = materialize_measured(profile_vectors(shares), F.count("*"))
+    if not size:
+        return points.withColumn("cluster_id", F.lit(0))
+    clustered = k_means(points, "cluster_id", k=count, seed=seed, tol=_WHOLE / 100)
+    return materialize(clustered.drop("features"))
 
 
 def cluster(
     raw_repos: DataFrame, raw_languages: DataFrame, count: int = STACKS, seed: int = 0
 ) -> Stacks:
     """Split the current repos into at most `count` stacks by their last language breakdown."""
-    entry = F.struct("language", hundredths("language_pct").alias("share"))
-    repos = (
-        last_breakdowns(raw_languages)
-        .groupBy("repo_id")
-        .agg(F.collect_list(entry).alias("shares"))
-        .join(current_repos(raw_repos), "repo_id", "semi")
-    )
-    assigned = _assign(repos, count, seed)
+    current = last_breakdowns(raw_languages).join(current_repos(raw_repos), "repo_id", "semi")
+    share = hundredths("language_pct").alias("share")
+    assigned = _assign(materialize(current.select("repo_id", "language", share)), count, seed)
     shares = assigned.select("repo_id", "cluster_id", F.inline("shares"))
 
     # These two have one row per stack.

@@ -1,17 +1,17 @@
 """Suggesting tags for a repo from the tags that tend to come with the ones it has.
 
-The model is a table of association rules, "so many of the repos tagged A are also tagged B". A
-suggestion is as good as the strongest rule that leads to it. The commonest tags fill the places
-that are left.
+The model is a table of association rules, "so many of the repos tagged A are also tagged B", with
+the strongest few for each tag. The rules that lead from a repo's tags to the same suggestion add up.
+The commonest tags fill the places that are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.cooccurrence import Baskets, both_ways
-from snapmart.operators.keyed import first_per_key, top_per_key
+from snapmart.operators.keyed import top_per_key
 from snapmart.operators.skew import lookup
 from snapmart.runtime import materialize_measured
 
@@ -20,13 +20,13 @@ SUGGESTIONS = 5
 MIN_SUPPORT = 2
 # Repos added to a tag's own count, so that a rare tag does not vouch for others too firmly.
 SMOOTHING = 5
+RULES_PER_TAG = 20
+# Strengths are whole numbers out of this many, so that their sums do not depend on any order.
+FULL_STRENGTH = 10**6
 
 HOLD_OUT_EVERY = 5
 HOLD_OUT_MIN_TAGS = 3
 
-# Every repo is taken to have this blank tag. Its rules lead to all tags, the commonest first.
-_ANY_REPO = ""
-
 
 def hold_out(repos: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
     """Move one of the sorted `tags` of one repo in `every` to `hidden_tag`; of none if that is 0.
@@ -41,43 +41,48 @@ def hold_out(repos: DataFrame, every: int = HOLD_OUT_EVERY) -> DataFrame:
     return marked.withColumn("tags", visible)
 
 
-def _rules(baskets: Baskets, depth: int) -> DataFrame:
-    """Per `item`, what its `depth` strongest rules `lead_to`, and the `doubts` about each."""
+def _rules(baskets: Baskets, per_tag: int) -> DataFrame:
+    """Per `item`, its strongest `rules`: each a `tag` and the share of the item's repos with it."""
     pairs = both_ways(baskets.pairs(MIN_SUPPORT), "item_a", "item_b").toDF("item", "tag", "both")
-    doubt = 1 - F.col("both") / (F.col("baskets") + SMOOTHING)
-    from_tags = pairs.join(baskets.counts, "item").select("item", "tag", doubt.alias("doubt"))
-    # A doubt above 1 ranks mere popularity behind every real rule.
-    from_any_repo = baskets.counts.select(F.lit(_ANY_REPO), "item", 1 + 1 / F.col("baskets"))
-    rules = from_tags.union(from_any_repo)
-    return (
-        top_per_key(rules, ["item"], ["doubt", "tag"], depth, "place")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("doubt", "tag"))).alias("rules"))
-        .select("item", F.col("rules.tag").alias("lead_to"), F.col("rules.doubt").alias("doubts"))
-    )
+    strength = F.call_function("div", F.col("both") * FULL_STRENGTH, F.col("baskets") + SMOOTHING)
+    rules = pairs.join(baskets.counts, "item").select("item", "tag", strength.alias("strength"))
+    strongest = top_per_key(rules, ["item"], [F.desc("strength"), "tag"], per_tag, "place")
+    return strongest.groupBy("item").agg(F.collect_list(F.struct("tag", "strength")).alias("rules"))
 
 
-def suggest(repos: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each (`repo_id`, `tags`) with any tag, the `count` likeliest tags that it lacks.
+def _commonest(baskets: Baskets, count: int) -> Column:
+    """One list, the same in every row, of the `count` commonest tags in order."""
+    leaders = baskets.counts.orderBy(F.desc("baskets"), "item").limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("baskets"), "item")))["item"]
+    return leaders.agg(in_order).scalar()
 
-    Of the rules that start from one tag, at most n lead to what a repo with n tags already has.
-    The strongest n + `count` of them therefore give the same suggestions as all of them would.
-    """
+
+def suggest(
+    repos: DataFrame, count: int = SUGGESTIONS, rules_per_tag: int = RULES_PER_TAG
+) -> DataFrame:
+    """For each (`repo_id`, `tags`) with any tag, the `count` likeliest tags that it lacks."""
     tagged, most_tags = materialize_measured(
         repos.where(F.size("tags") > 0).select("repo_id", "tags"),
         F.zeroifnull(F.max(F.size("tags"))),
     )
-    rules = _rules(Baskets.of(tagged, "tags"), most_tags + count)
-
-    premises = tagged.withColumn("item", F.explode(F.array_append("tags", _ANY_REPO)))
-    lacking = F.array_except(F.slice("lead_to", 1, F.size("tags") + count), "tags")
-    doubt = F.element_at("doubts", F.array_position("lead_to", F.col("tag")).cast("int"))
-    offers = (
-        lookup(premises, rules, "item")
-        .withColumn("tag", F.explode(F.slice(lacking, 1, count)))
-        .select("repo_id", F.col("tag").alias("suggested_tag"), doubt.alias("doubt"))
-        .repartition("repo_id")
+    baskets = Baskets.of(tagged, "tags")
+    premises = tagged.withColumn("item", F.explode("tags"))
+    by_rule = (
+        lookup(premises, _rules(baskets, rules_per_tag), "item")
+        .select("repo_id", "tags", F.inline_outer("rules"))
+        .where(~F.array_contains("tags", F.col("tag")))
+        .drop("tags")
+    )
+    common = F.slice(_commonest(baskets, most_tags + count), 1, F.size("tags") + count)
+    # A negative strength ranks mere popularity behind every rule.
+    by_popularity = (
+        tagged.withColumn("lacking", F.slice(F.array_except(common, "tags"), 1, count))
+        .select("repo_id", F.posexplode_outer("lacking").alias("place", "tag"))
+        .select("repo_id", "tag", (-1 - F.col("place")).alias("strength"))
+        .dropna()
     )
-    strongest = first_per_key(offers, ["repo_id", "suggested_tag"], "doubt")
-    best = top_per_key(strongest, ["repo_id"], ["doubt", "suggested_tag"], count, "suggestion_rank")
-    return best.select("repo_id", "suggestion_rank", "suggested_tag")
+    support = F.coalesce(F.sum(F.when(F.col("strength") >= 0, F.col("strength"))), F.max("strength"))
+    offers = by_rule.unionByName(by_popularity).repartition("repo_id")
+    summed = offers.groupBy("repo_id", "tag").agg(support.alias("support"))
+    best = top_per_key(summed, ["repo_id"], [F.desc("support"), "tag"], count, "suggestion_rank")
+    return best.select("repo_id", "suggestion_rank", F.col("tag").alias("suggested_tag"))

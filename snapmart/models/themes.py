@@ -1,64 +1,100 @@
-"""Themes in repo descriptions, how well the searched topics cover them, and their stars by week."""
+"""Themes in repo descriptions, how well the searched topics cover them, and their stars by week.
+
+Descriptions are clustered by the angle between their word vectors. No word is left out. Each weighs
+by its rarity and by how much the descriptions that use it have in common otherwise. Filler goes with
+everything and so weighs next to nothing, in any language, while a large theme keeps its words.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import week_of
 from snapmart.functions.repos import description_words, tags
-from snapmart.models.clustering import k_means
-from snapmart.operators.keyed import first_per_key, top_per_key
+from snapmart.models.clustering import k_means, sparse_vector
+from snapmart.operators.keyed import top_per_key
+from snapmart.operators.skew import lookup
 from snapmart.plans.staging import current_repos, daily_gains
 from snapmart.runtime import materialize, materialize_measured
 
 THEMES = 20
 KEYWORDS = 6
-# The theme of repos whose description is missing or all filler.
+# The theme of repos whose description has no words.
 NO_THEME = -1
 # Words are hashed onto this many axes, which fixes the size of the model for any vocabulary.
 WORD_AXES = 1 << 13
+# To measure what descriptions have in common, they are sketched on this many axes.
+SKETCH_AXES = 64
 MAX_ITERATIONS = 10
-# A word is filler if more than this share of the descriptions, and more than this many, have it.
-FILLER_SHARE = 0.05
-FILLER_MIN_DESCRIPTIONS = 20
-# The searched topics miss a theme if none of them has this much overlap with it.
-MIN_TOPIC_OVERLAP = 0.1
+# A topic is typical of a theme if its repos have it this many times as often as the other repos,
+# and chance is this unlikely an explanation, as a log-likelihood ratio.
+TYPICAL_LIFT = 2
+TYPICAL_EVIDENCE = 4
+# The searches miss a theme if the topics that are typical of it find less than this share of it.
+MIN_COVERAGE = 0.2
+
+# No description may come to nothing, so every word has at least this cohesion.
+_LEAST_COHESION = 1e-6
+
+
+def _axis(axes: int) -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(axes)).alias("axis")
 
 
-def _telling_words(raw_repos: DataFrame) -> DataFrame:
-    """Current repos with their `tags` and the `words` of their description that are not filler.
+def _over_pairs(value: Column) -> Column:
+    """Aggregate: the sum of the products of the values of any two different rows."""
+    return F.sum(value) ** 2 - F.sum(value**2)
 
-    Filler is told by how common it is, which works in any language. There can be no more filler
-    words than twenty average descriptions hold, so their list is handed to every task.
+
+def _word_weights(words: DataFrame, described: int) -> DataFrame:
+    """Each word's `weight`: its inverse document frequency times its cohesion.
+
+    Cohesion is the mean cosine between the descriptions with the word, less that between any two,
+    both apart from the word itself. It comes from sums over sketches, so no two repos are paired.
     """
-    found_under = F.array_union(tags(), F.array("source_topic")).alias("tags")
-    repos, size = materialize_measured(
-        current_repos(raw_repos).select("repo_id", found_under, description_words().alias("words")),
-        F.count("*"),
+    uses = words.groupBy("word").count().withColumn("idf", F.log((described + 1) / F.col("count")))
+    norm = F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy("repo_id")))
+    part = F.signum(F.hash("word")) * F.col("idf") / norm
+    parts = materialize(lookup(words, uses, "word").select("*", _axis(SKETCH_AXES), part.alias("part")))
+    sketches = parts.groupBy("repo_id", F.col("axis").alias("along")).agg(F.sum("part").alias("sum"))
+
+    by_axis = sketches.groupBy("along").agg(_over_pairs(F.col("sum")).alias("overlap"))
+    own = F.when(F.col("axis") == F.col("along"), F.col("part")).otherwise(0)
+    anywhere = (by_axis.agg(F.sum("overlap")).scalar() - F.col("own")) / described**2
+    cohesion = F.greatest(F.col("others") / F.col("count") ** 2 - anywhere, F.lit(_LEAST_COHESION))
+    return (
+        parts.join(sketches, "repo_id")
+        .groupBy("word", "count", "idf", "along")
+        .agg(_over_pairs(F.col("sum") - own).alias("others"), _over_pairs(own).alias("own"))
+        .groupBy("word", "count", "idf")
+        .agg(F.sum("others").alias("others"), F.sum("own").alias("own"))
+        .select("word", (F.col("idf") * cohesion).cast("float").alias("weight"))
     )
-    uses = repos.select(F.explode("words").alias("word")).groupBy("word").count()
-    filler = uses.where(F.col("count") > max(size * FILLER_SHARE, FILLER_MIN_DESCRIPTIONS))
-    telling = F.array_except("words", filler.agg(F.collect_list("word")).scalar())
-    return repos.withColumn("words", telling)
 
 
 def assign_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> DataFrame:
-    """Each current repo with its `words`, `tags` and `theme_id`.
-
-    Descriptions are clustered by the angle between their word vectors. By plain distance, most
-    short texts would fall to whichever mean lies nearest to the origin.
-    """
-    has_words = F.size("words") > 0
-    repos, described = materialize_measured(_telling_words(raw_repos), F.count_if(has_words))
-    rest = repos.where(~has_words).withColumn("theme_id", F.lit(NO_THEME))
+    """Each current repo with its `words`, `tags` and `theme_id`."""
+    found_under = F.array_union(tags(), F.array("source_topic")).alias("tags")
+    repos, described = materialize_measured(
+        current_repos(raw_repos).select("repo_id", found_under, description_words().alias("words")),
+        F.count_if(F.size("words") > 0),
+    )
     if not described:
-        return rest
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_AXES)
+        return repos.withColumn("theme_id", F.lit(NO_THEME))
+    words = repos.select("repo_id", F.explode("words").alias("word"))
+    vector = sparse_vector(WORD_AXES, F.col("entries.axis"), F.col("entries.weight"))
+    points = materialize(
+        lookup(words, _word_weights(words, described), "word")
+        .groupBy("repo_id", _axis(WORD_AXES))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("repo_id")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "weight"))).alias("entries"))
+        .select("repo_id", vector.alias("features"))
+    )
     settings = {"k": count, "seed": seed, "maxIter": MAX_ITERATIONS, "distanceMeasure": "cosine"}
-    clustered = k_means(hashing.transform(repos.where(has_words)), "theme_id", **settings)
-    return materialize(clustered.drop("features").unionByName(rest))
+    clustered = k_means(points, "theme_id", **settings).drop("features")
+    return materialize(repos.join(clustered, "repo_id", "left").fillna(NO_THEME, ["theme_id"]))
 
 
 def _keywords(members: DataFrame) -> DataFrame:
@@ -72,35 +108,49 @@ def _keywords(members: DataFrame) -> DataFrame:
     return best.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("keywords"))
 
 
-def _closest_topics(members: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """Each theme's number of repos, and the searched topic whose repos overlap most with them."""
-    searched = raw_repos.select(F.col("source_topic").alias("closest_topic")).distinct()
-    sizes = F.broadcast(members.groupBy("theme_id").agg(F.count("*").alias("theme_repos")))
-    topic_repos = F.sum("shared").over(Window.partitionBy("closest_topic"))
-    either = F.col("theme_repos") + topic_repos - F.col("shared")
-    overlaps = (
-        members.select("theme_id", F.explode("tags").alias("closest_topic"))
-        .groupBy("theme_id", "closest_topic")
+def _is_typical(inside: Column, total: Column, part: Column) -> Column:
+    """Whether a topic with `inside` of its `total` repos in a `part` of all is typical of that part."""
+    outside = total - inside
+    evidence = inside * F.log(inside / total / part) + F.zeroifnull(
+        outside * F.log(F.try_divide(outside / total, 1 - part))
+    )
+    lifted = inside * (1 - part) >= TYPICAL_LIFT * outside * part
+    return lifted & (inside > 1) & (evidence >= TYPICAL_EVIDENCE)
+
+
+def _coverage(members: DataFrame, raw_repos: DataFrame) -> DataFrame:
+    """Each theme's number of repos, and how well the searched topics typical of it find them."""
+    sizes = members.groupBy("theme_id").agg(F.count("*").alias("theme_repos"))
+    tagged = members.select("repo_id", "theme_id", F.explode("tags").alias("topic"))
+    searched = raw_repos.select(F.col("source_topic").alias("topic")).distinct()
+    topic_repos = F.sum("shared").over(Window.partitionBy("topic"))
+    part = F.col("theme_repos") / members.agg(F.count("*")).scalar()
+    typical = (
+        tagged.groupBy("theme_id", "topic")
         .agg(F.count("*").alias("shared"))
-        .join(searched, "closest_topic", "semi")
+        .join(searched, "topic", "semi")
         .join(sizes, "theme_id")
-        .withColumn("topic_overlap", F.col("shared") / either)
+        .withColumn("typical", _is_typical(F.col("shared"), topic_repos, part))
+        .where("typical")
     )
-    closest = first_per_key(overlaps, ["theme_id"], F.desc("topic_overlap"), "closest_topic")
-    return closest.select("theme_id", "theme_repos", "closest_topic", "topic_overlap")
+    closest = F.min_by("topic", F.struct(-F.col("shared"), "topic")).alias("closest_topic")
+    hits = lookup(tagged, typical, "theme_id", "topic").dropna(subset="shared")
+    found = hits.groupBy("theme_id").agg(closest, F.count_distinct("repo_id").alias("found"))
+    coverage = (F.zeroifnull("found") / F.col("theme_repos")).alias("topic_coverage")
+    return sizes.join(found, "theme_id", "left").select(*sizes.columns, "closest_topic", coverage)
 
 
 def weekly_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> DataFrame:
     """One row per theme and week, with the theme's description and its repos' stars that week.
 
-    `topic_overlap` is the repos in both the theme and its `closest_topic` over those in either.
-    A theme that is `missed` deserves a search of its own. `total_stars` sums the last count of each
-    repo seen that week; `stars_gained` is not affected by repos that come and go.
+    `topic_coverage` is the share of the theme's repos that have any searched topic that is typical
+    of it, of which `closest_topic` finds the most. A theme that is `missed` deserves a search of its
+    own. `total_stars` sums the last count of each repo seen that week; `stars_gained` is not
+    affected by repos that come and go.
     """
     members = assign_themes(raw_repos, count, seed)
-    missed = (F.col("theme_id") != NO_THEME) & (F.col("topic_overlap") < MIN_TOPIC_OVERLAP)
-    topics = _closest_topics(members, raw_repos).withColumn("missed", missed)
-    themes = _keywords(members).join(topics, "theme_id", "right")
+    missed = (F.col("theme_id") != NO_THEME) & (F.col("topic_coverage") < MIN_COVERAGE)
+    topics = _coverage(members, raw_repos).withColumn("missed", missed)
     weeks = (
         daily_gains(raw_repos)
         .groupBy("repo_id", week_of("snapshot_date").alias("week_start"))
@@ -113,4 +163,4 @@ def weekly_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> D
             F.zeroifnull(F.sum("gain")).alias("stars_gained"),
         )
     )
-    return themes.join(weeks, "theme_id")
+    return _keywords(members).join(topics, "theme_id", "right").join(weeks, "theme_id")

@@ -17,8 +17,9 @@ HLL_LOG_BUCKETS = 14
 # The reciprocal of the greatest rank error of a quantile.
 QUANTILE_ACCURACY = 5_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters a tag's count is off by less than 0.0004 of all occurrences.
-TRACKED_TAGS = 10_000
+# With this many counters for each tag that can be frequent, a count is off by under a tenth of
+# what makes a tag frequent.
+COUNTERS_PER_FREQUENT_TAG = 45
 
 
 def rolling_reach(raw_repos: DataFrame, days: int = 7) -> DataFrame:
@@ -60,8 +61,9 @@ def star_quantiles(raw_repos: DataFrame) -> DataFrame:
 def frequent_tags(raw_repos: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The tags that make up about `min_share` or more of all tag occurrences in the history."""
     snapshots = one_per_key(raw_repos, ["repo_id", "snapshot_at"])
-    most_that_fit = min(math.ceil(2 / min_share), TRACKED_TAGS)
-    leaders = F.call_function("approx_top_k", "tag", F.lit(most_that_fit), F.lit(TRACKED_TAGS))
+    most = math.ceil(1 / min_share)
+    counters = F.lit(most * COUNTERS_PER_FREQUENT_TAG)
+    leaders = F.call_function("approx_top_k", "tag", F.lit(2 * most), counters)
     return (
         snapshots.select(F.explode(tags()).alias("tag"))
         .agg(leaders.alias("leaders"), F.count("*").alias("total_occurrences"))

@@ -1,6 +1,7 @@
 """The learned models, judged in plain Python on data that they did not learn from."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.models import forecast, main_language, stacks, suggestions, themes
+from snapmart.models.scorecard import tag_suggestions
 from snapmart.queries import REPORTING_DATE, predictions
 from snapmart.queries.predictions import FORECAST_CUTOFF
 from snapmart.sources.inputs import read_languages, read_repos
@@ -95,6 +97,36 @@ def test_a_repo_that_loses_all_its_stars_does_not_upset_the_classifier(spark):
     assert len(rated) == 61 and all(0 <= probability <= 1 for _, _, probability in rated)
 
 
+def three_weeks(spark, repos, later_gain):
+    """Repos that gained 10 stars in one week and `later_gain(repo_id)` in the next."""
+    weeks = ["2025-02-23", "2025-03-02", "2025-03-09"]
+    series = {n: [1000, 1010, 1010 + later_gain(n)] for n in range(repos)}
+    rows = [repo(n, day, stars=stars) for n in series for day, stars in zip(weeks, series[n])]
+    return frame(spark, "raw_repos", rows)
+
+
+def test_each_further_example_moves_the_forecast_a_little_and_without_limit(spark):
+    def persistence(examples):
+        history = three_weeks(spark, examples, lambda _: 200)
+        predicted = tuples(forecast.star_forecast(history, FORECAST_CUTOFF))[0][2]
+        return (predicted - 1210) / 105
+
+    for examples in (9, 10, 95):
+        assert persistence(examples) == pytest.approx((20 * examples + 5) / (examples + 5), rel=0.01)
+
+
+@pytest.mark.parametrize("repos", [4, 24, 26])
+def test_the_classifier_is_fitted_however_few_the_examples(spark, caplog, repos):
+    history = three_weeks(spark, repos, lambda n: 10 + n % 2 * 90)
+    rated = tuples(forecast.fast_growers(history, FORECAST_CUTOFF))
+    assert rated[0][2] > 0.4 and not caplog.text
+
+
+def test_a_history_without_fast_growers_is_rated_by_pace_with_a_warning(spark, caplog):
+    rated = tuples(forecast.fast_growers(three_weeks(spark, 4, lambda n: n), FORECAST_CUTOFF))
+    assert rated[0][2] < rated[3][2] < 0.5 and "usual pace" in caplog.text
+
+
 def split_for_training(folder):
     labels = {r["repo_id"]: r["primary_language"] for r in defined_rows(folder, "current_repos")}
     training = {key: label for key, label in labels.items() if label is not None and key % 5}
@@ -198,6 +230,13 @@ def test_fewer_distinct_mixes_than_stacks_each_get_their_own(spark):
     assert {reported for _, _, reported in members} == {0}
 
 
+def test_stacks_are_clustered_by_their_exact_shares(spark):
+    rows = [(1, "Go", 9999), (1, "C", 0), (2, "R", 1)]
+    shares = table(spark, "repo_id long, language string, share long", rows)
+    vectors = stacks.profile_vectors(shares).orderBy("repo_id").collect()
+    assert [list(row.features.toArray()) for row in vectors] == [[0, 9999, 0], [0, 0, 1]]
+
+
 def visible_and_hidden_tags(folder):
     visible, hidden = {}, {}
     for row in defined_rows(folder, "current_repos"):
@@ -209,38 +248,38 @@ def visible_and_hidden_tags(folder):
     return visible, hidden
 
 
-def suggestions_from_all_rules(tag_sets, count=5):
-    having = defaultdict(list)
-    for tags in tag_sets.values():
-        for premise in (None, *tags):
-            having[premise].append(tags)
-    rules = {premise: Counter(t for tags in sets for t in tags) for premise, sets in having.items()}
+def plain_suggestions(tag_sets, count=5):
+    popular = commonest_first(tag for tags in tag_sets.values() for tag in tags)
+    rules = {}
+    for premise in popular:
+        having = [tags for tags in tag_sets.values() if premise in tags]
+        others = [tag for tags in having for tag in tags - {premise}]
+        together, total = Counter(others), len(having) + suggestions.SMOOTHING
+        rules[premise] = {
+            tag: together[tag] * suggestions.FULL_STRENGTH // total
+            for tag in commonest_first(others)[: suggestions.RULES_PER_TAG]
+            if together[tag] >= suggestions.MIN_SUPPORT
+        }
     rows = []
     for repo_id, tags in tag_sets.items():
-        strength = {}
-        for premise in (None, *tags):
-            for tag, together in rules[premise].items():
-                if premise is None:
-                    strength[tag] = -1 / together
-                elif together >= suggestions.MIN_SUPPORT:
-                    share = together / (len(having[premise]) + suggestions.SMOOTHING)
-                    strength[tag] = max(strength[tag], share)
-        best = sorted(set(strength) - tags, key=lambda tag: (-strength[tag], tag))[:count]
+        support = sum((Counter(rules[premise]) for premise in tags), Counter())
+        ranked = dict.fromkeys([*sorted(support, key=lambda tag: (-support[tag], tag)), *popular])
+        best = [tag for tag in ranked if tag not in tags][:count]
         rows += [(repo_id, rank, tag) for rank, tag in enumerate(best, 1)]
     return sorted(rows)
 
 
-def test_suggestions_are_those_that_all_rules_would_give(spark, any_folder):
+def test_suggestions_are_those_that_the_rules_add_up_to(spark, any_folder):
     visible, _ = visible_and_hidden_tags(any_folder)
     result = predictions.topic_suggestions(spark, any_folder)
-    assert tuples(result) == suggestions_from_all_rules(visible)
+    assert tuples(result) == plain_suggestions(visible)
 
 
 def test_a_repo_with_nearly_all_tags_is_offered_the_few_that_are_left(spark, many_partitions):
     names = [f"tag{n:03}" for n in range(150)]
     tag_sets = {1: set(names[:-2]), **{n: set(names[n - 3 : n]) for n in range(3, 151)}}
     repos = table(spark, "repo_id long, tags array<string>", tag_sets.items())
-    assert tuples(suggestions.suggest(repos)) == suggestions_from_all_rules(tag_sets)
+    assert tuples(suggestions.suggest(repos)) == plain_suggestions(tag_sets)
 
 
 @pytest.mark.parametrize(("every", "hidden"), [(5, "c"), (0, None)])
@@ -264,6 +303,31 @@ def test_hidden_tags_are_found_more_often_than_by_popularity(spark, sample_folde
     assert (card["score"], card["baseline"]) == (by_model / len(hidden), by_rule / len(hidden))
 
 
+def test_suggestions_beat_popularity_where_a_few_tags_are_on_most_repos(spark):
+    rng, rows = random.Random(1), []
+    for n in range(3000):
+        everywhere = [f"common{k}" for k in range(3) if rng.random() < 0.7]
+        own = [f"field{n % 37}-{k}" for k in rng.sample(range(6), 3)]
+        rows.append(repo(n, topics=",".join(everywhere + own)))
+    [card] = dicts(tag_suggestions(frame(spark, "raw_repos", rows)))
+    assert card["score"] >= 1.5 * card["baseline"]
+
+
+@pytest.mark.parametrize("size", [12, 21, 2000])
+def test_themes_of_any_size_are_found_and_several_topics_can_cover_one(spark, size):
+    rows = []
+    for n in range(size):
+        rows.append(repo(2 * n, description=f"Brew malt and hops {n}", source_topic=f"ale{n % 2}"))
+        rows.append(repo(2 * n + 1, description=f"Sail, wind and rope {n}", source_topic="hobby"))
+    rows = [row | {"topics": "hobby"} for row in rows]
+    found = themes.weekly_themes(frame(spark, "raw_repos", rows), count=2)
+    shown = [F.substring("keywords", 1, 16), "theme_repos", "topic_coverage", "missed"]
+    assert tuples(found, *shown) == [
+        ("brew, hops, malt", size, 1, False),
+        ("rope, sail, wind", size, 0, True),
+    ]
+
+
 def test_themes_are_told_apart_and_the_one_no_search_covers_is_marked(spark):
     rows = []
     for n in range(12):
@@ -272,7 +336,7 @@ def test_themes_are_told_apart_and_the_one_no_search_covers_is_marked(spark):
         for stamp, gained in (("2025-03-03", 0), ("2025-03-10", 1)):
             rows.append(repo(n, stamp, stars=100 + gained, **brewing))
             rows.append(repo(n + 100, stamp, stars=100 + 10 * gained, **sailing))
-    rows += [repo(200 + n, description=text) for n, text in enumerate([None, " ... ", "And"])]
+    rows += [repo(200 + n, description=text) for n, text in enumerate([None, " ... ", ""])]
 
     result = themes.weekly_themes(frame(spark, "raw_repos", rows), count=2)
     no_theme = F.col("theme_id") == themes.NO_THEME
