@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.plans.staging import daily_gains, repo_days
+from snapmart.plans.staging import daily_gains, latest_repos, repo_days
 
 # A jump departs from the repo's usual gain by this many stars and this share of its stars.
 MIN_JUMP_STARS = 25
@@ -17,12 +17,26 @@ MIN_JUMP_SHARE = 0.05
 # Forks are flat if under this share of those due came by the next snapshot, and enough were due.
 MIN_FORK_ECHO = 0.25
 MIN_FORKS_DUE = 4
+# A repo's forks per star are drawn towards those of all repos as by this many further stars, and
+# those of all repos in the same way towards a common figure.
+PRIOR_STARS = 500
+COMMON_FORKS_PER_STAR = 0.1
 # A rise is abrupt if the days before and after it each gained less than this share of it.
 MIN_AFTERGLOW = 0.05
 # A rise is reversed if this share of it is lost again.
 REVERSED_SHARE = 0.5
 
 
+def _forks_per_star(forks: Column, stars: Column, prior: float) -> Column:
+    return (forks + prior * PRIOR_STARS) / (stars + PRIOR_STARS)
+
+
+def _overall_forks_per_star(raw_repos: DataFrame) -> float:
+    forks, stars = (F.zeroifnull(F.sum(name)) for name in ("forks", "stars"))
+    known = latest_repos(raw_repos).dropna(subset="forks")
+    return known.agg(_forks_per_star(forks, stars, COMMON_FORKS_PER_STAR)).first()[0]
+
+
 def _steps_in_context(raw_repos: DataFrame) -> DataFrame:
     """Daily gains, each with its `excess` over the repo's usual gain and with what surrounds it."""
     days, elapsed = repo_days(), F.datediff("snapshot_date", "prev_date")
@@ -34,17 +48,19 @@ def _steps_in_context(raw_repos: DataFrame) -> DataFrame:
             "stars_before": F.col("stars") - F.col("star_delta"),
             "excess": F.col("star_delta") - usual * elapsed,
             "forks_before": F.lag("forks").over(days),
-            "forks_after": F.lead("forks").over(days),
+            "forks_after": F.last("forks").over(days.rowsBetween(0, 1)),
+            "is_latest": F.lead("snapshot_date").over(days).isNull(),
             "gain_beside": F.when((elapsed == 1) & (F.lead(elapsed).over(days) == 1), beside),
             "later_low": F.min("stars").over(from_the_end),
         }
     )
 
 
-def _marks_of_bought_stars() -> Column:
+def _marks_of_bought_stars(overall_forks_per_star: float) -> Column:
     """The names of the marks that a rise bears, joined by commas."""
     rise = F.col("star_delta")
-    forks_due = F.try_divide(F.col("forks_before") * F.col("excess"), F.col("stars_before"))
+    rate = _forks_per_star(F.col("forks_before"), F.col("stars_before"), overall_forks_per_star)
+    forks_due = rate * F.col("excess")
     forks_come = F.col("forks_after") - F.col("forks_before")
     marks = {
         "forks_flat": (forks_due >= MIN_FORKS_DUE) & (forks_come < forks_due * MIN_FORK_ECHO),
@@ -57,18 +73,20 @@ def _marks_of_bought_stars() -> Column:
 def suspicious_jumps(raw_repos: DataFrame) -> DataFrame:
     """Each jump in a repo's stars that has any mark against it, with its `verdict` and `signals`.
 
-    A rise in a repo's latest snapshot is not judged until the next one shows how it went on.
+    A rise in a repo's latest snapshot is judged by the forks of that day alone, so its verdict is
+    `provisional`: it is lifted if the next snapshot brings the forks.
     """
     rise = F.col("star_delta")
     least_jump = F.greatest(F.col("stars_before") * MIN_JUMP_SHARE, F.lit(MIN_JUMP_STARS))
     signals = F.when(-rise >= least_jump, "mass_removal").when(
-        F.col("excess") >= least_jump, _marks_of_bought_stars()
+        F.col("excess") >= least_jump, _marks_of_bought_stars(_overall_forks_per_star(raw_repos))
     )
     jumps = _steps_in_context(raw_repos).select(
         "repo_id",
         "full_name",
         F.when(rise < 0, "purged").otherwise("bought").alias("verdict"),
         signals.alias("signals"),
+        (F.col("is_latest") & (rise > 0)).alias("provisional"),
         F.col("snapshot_date").alias("jump_date"),
         "stars_before",
         "star_delta",

@@ -17,7 +17,8 @@ CASES = {
     "steady": (CALM * 3, None),
     "viral": (CALM + FADING + CALM, None),
     "viral_with_forks_a_day_late": (CALM + [(800, 0), (400, 120)] + CALM, None),
-    "jump_in_the_latest_snapshot": (CALM + [(800, 0)], None),
+    "viral_in_the_latest_snapshot": (CALM + FADING[:1], None),
+    "bought_in_the_latest_snapshot": (CALM + [(50_000, 0)], ("bought", "forks_flat")),
     "bought_at_once": (CALM + [(800, 0)] + CALM, ("bought", "forks_flat,abrupt")),
     "bought_over_days": (CALM + [(300, 0)] * 3 + CALM, ("bought", "forks_flat")),
     "bought_and_taken_back": (CALM + FADING[:2] + [(-500, 0)] * 2 + CALM, ("bought", "reversed")),
@@ -43,6 +44,20 @@ def test_verdict(findings, case):
     assert findings.get(case) == CASES[case][1]
 
 
+def test_a_verdict_on_the_latest_snapshot_stands_only_until_the_forks_come(spark):
+    counts = [(1000, 100), (1003, 100), (1006, 100), (1009, 100), (1900, 100), (2300, 220)]
+    rows = [repo(1, f"2025-03-0{n}", stars=s, forks=f) for n, (s, f) in enumerate(counts, 1)]
+    so_far, later = (suspicious_repos(frame(spark, "raw_repos", rows[:n])) for n in (5, 6))
+    assert (tuples(so_far, "verdict", "provisional"), tuples(later)) == ([("bought", True)], [])
+
+
+def test_a_repo_without_any_forks_is_held_to_the_rate_of_the_others(spark):
+    counts = [100] * 5 + [5100, 10_100] + [15_100] * 5
+    rows = [repo(1, f"2025-03-{day:02}", stars=n, forks=0) for day, n in enumerate(counts, 1)]
+    flagged = suspicious_repos(frame(spark, "raw_repos", rows))
+    assert tuples(flagged, "signals", "provisional", "star_delta") == [("forks_flat", False, 5000)]
+
+
 def test_each_flagged_repo_is_shown_once_with_a_jump_that_it_made(spark, any_folder):
     steps = defined_rows(any_folder, "star_growth")
     made = {(row["repo_id"], row["snapshot_date"], row["star_delta"]) for row in steps}
