@@ -1,4 +1,4 @@
-"""Exact nearest neighbours among sets by Jaccard similarity, without comparing all pairs.
+"""Nearest neighbours among sets by Jaccard similarity, without comparing all pairs.
 
 Items that only one set has can never be shared, so each set is reduced to its *core* of other
 items and its full size. Sets that agree in both are interchangeable and form one *class*, for which
@@ -7,8 +7,9 @@ the search is done once, however many sets it holds.
 A short core is filed under every subset that a neighbour could have in common with it. Among the
 classes filed under one subset, the smallest are the most similar to all the others, so keeping a
 handful per subset loses no neighbour and a crowded subset costs no more than its size. Long cores
-have too many subsets; they are matched by prefix filtering (Bayardo, Ma and Srikant, "Scaling Up
-All Pairs Similarity Search", 2007), which is exact as well.
+have too many subsets. They are filed under bands of MinHash values instead, again with a handful
+kept per bucket, and each band is filed at several lengths so that a crowded bucket is told apart by
+the longer ones. That search can miss a neighbour, but every similarity returned is exact.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.keyed import top_per_key
 from snapmart.operators.skew import lookup
-from snapmart.runtime import materialize, materialize_measured
+from snapmart.runtime import materialize
 
 # A core up to this long is filed under its subsets, of which there are at most 2 to this power.
 SHORT_CORE = 10
+# With these, a neighbour at a similarity of 0.6 shares a bucket 49 times in 50.
+BANDS = 16
+BAND_LENGTHS = (3, 5, 9)
 
 # Keeps a product that is whole on paper from being rounded up past it.
 _SLACK = 1e-9
@@ -43,48 +47,46 @@ def _cores(sets: DataFrame, threshold: float) -> DataFrame:
     return cores.where(F.size("core") >= _least_overlap(threshold))
 
 
-def _candidates_by_subset(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """Each short core with the smallest classes under each of its subsets."""
+def _filed_by_subset(classes: DataFrame, threshold: float) -> DataFrame:
+    """Each short core under every subset that is large enough to make a neighbour."""
     last_mask = F.call_function("shiftleft", F.lit(1), F.size("hashes")) - 1
     picked = [
         F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("hashes", bit)) for bit in range(SHORT_CORE)
     ]
-    filed = (
+    return (
         classes.where(F.size("core") <= SHORT_CORE)
         .select("class_id", "size", F.transform("core", lambda x: F.xxhash64(x)).alias("hashes"))
         .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
         .where(F.bit_count("mask") >= _least_overlap(threshold))
-        .select("class_id", "size", F.xxhash64(*picked).alias("subset"))
+        .select("class_id", "size", F.xxhash64(*picked).alias("bucket"))
     )
-    smallest = top_per_key(filed, ["subset"], ["size", "class_id"], keep, "place")
-    shortlists = smallest.groupBy("subset").agg(F.collect_list("class_id").alias("others"))
-    matched = lookup(filed, shortlists.where(F.size("others") > 1), "subset")
-    return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
 
 
-def _candidates_by_prefix(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """Pairs with a long core on at least one side that share one of their rarest items.
+def _filed_by_band(classes: DataFrame, threshold: float) -> DataFrame:
+    """Each core that is long, or can be the neighbour of a long one, under its MinHash bands."""
 
-    Two cores overlap only from the rarest item they share onwards. Of the classes that go on in the
-    same way from there, the smallest are again the best, so a crowd of near copies counts as few.
-    """
-    length = F.size("core")
-    prefix = F.slice("core", 1, length - _least_overlap(threshold) + 1)
-    entries = classes.where(length > SHORT_CORE * threshold).select(
-        "*", (length > SHORT_CORE).alias("long"), F.posexplode(prefix).alias("index", "item")
-    )
-    with_rest = entries.withColumn("rest", F.slice("core", F.col("index") + 1, length))
-    others = top_per_key(with_rest, ["rest", "long"], ["size", "class_id"], keep, "place").select(
-        "item", *[F.col(name).alias(f"other_{name}") for name in ("class_id", "size", "long")]
-    )
-    balance = F.least("size", "other_size") / F.greatest("size", "other_size")
+    def least_hash(row: int) -> Column:
+        return F.array_min(F.transform("core", lambda item: F.xxhash64("band", F.lit(row), item)))
+
+    buckets = [F.xxhash64(F.slice("least", 1, length)) for length in BAND_LENGTHS]
     return (
-        entries.join(others, "item")
-        .where((F.col("long") | F.col("other_long")) & (balance >= threshold))
-        .select("class_id", F.col("other_class_id").alias("other_id"))
+        classes.where(F.size("core") > SHORT_CORE * threshold)
+        .withColumn("band", F.explode(F.lit(list(range(BANDS)))))
+        .withColumn("least", F.array(*map(least_hash, range(max(BAND_LENGTHS)))))
+        .select("class_id", "size", F.explode(F.array(*buckets)).alias("bucket"))
     )
 
 
+def candidate_pairs(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Each class with the `keep` smallest classes of each of its buckets: a bounded number."""
+    filed = _filed_by_subset(classes, threshold).unionByName(_filed_by_band(classes, threshold))
+    order = ["size", F.xxhash64("bucket", "class_id")]
+    smallest = top_per_key(filed, ["bucket"], order, keep, "place")
+    shortlists = smallest.groupBy("bucket").agg(F.collect_list("class_id").alias("others"))
+    matched = lookup(filed, shortlists.where(F.size("others") > 1), "bucket")
+    return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
+
+
 def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
     """For each (`id`, `items`), its `count` most similar other sets that reach `threshold`.
 
@@ -93,18 +95,14 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
     """
     keep = count + 1
     cores = materialize(_cores(sets, threshold))
-    classes, longest = materialize_measured(
+    classes = materialize(
         top_per_key(cores, ["core", "size"], ["id"], keep, "place")
         .groupBy("core", "size")
-        .agg(F.min("id").alias("class_id"), F.collect_list("id").alias("members")),
-        F.max(F.size("core")),
+        .agg(F.min("id").alias("class_id"), F.collect_list("id").alias("members"))
     )
-
     candidates = classes.select("class_id", F.col("class_id").alias("other_id")).unionByName(
-        _candidates_by_subset(classes, keep, threshold)
+        candidate_pairs(classes, keep, threshold)
     )
-    if longest and longest > SHORT_CORE:
-        candidates = candidates.unionByName(_candidates_by_prefix(classes, keep, threshold))
 
     others = classes.select(*[F.col(name).alias(f"other_{name}") for name in classes.columns])
     overlap = F.size(F.array_intersect("core", "other_core"))

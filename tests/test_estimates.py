@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.operators.similarity import nearest_sets
+from snapmart.operators.similarity import SHORT_CORE, candidate_pairs, nearest_sets
 from snapmart.plans import sketches
 from snapmart.plans.ecosystem import engagement_sample
 from snapmart.queries import ecosystem
@@ -111,6 +111,8 @@ def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
 
 
 def assert_nearest(found, sets, count=5, threshold=0.6):
+    """No neighbour is missed between short sets, and next to none among the others."""
+
     def jaccard(first, second):
         return len(sets[first] & sets[second]) / len(sets[first] | sets[second])
 
@@ -119,9 +121,14 @@ def assert_nearest(found, sets, count=5, threshold=0.6):
         assert key != neighbour and similarity == jaccard(key, neighbour)
         similarities[key].append(similarity)
     assert len({pair[:2] for pair in found}) == len(found)
+    ideal = 0
     for key in sets:
-        everyone = sorted(jaccard(key, other) for other in sets if other != key)
-        assert sorted(similarities[key]) == [s for s in everyone[-count:] if s >= threshold]
+        near = [other for other in sets if other != key and jaccard(key, other) >= threshold]
+        best = sorted(jaccard(key, other) for other in near)[-count:]
+        ideal += sum(best)
+        if all(len(sets[each]) <= SHORT_CORE for each in (key, *near)):
+            assert sorted(similarities[key]) == best
+    assert sum(similarity for _, _, similarity in found) >= 0.97 * ideal
 
 
 def test_similar_repos_are_the_true_nearest(spark, any_folder):
@@ -138,3 +145,21 @@ def test_nearest_sets_among_near_copies_and_long_sets(spark, many_partitions, co
     sets |= {n: {*range(30, 42), 1000 + n // 2, 2000 + n % 20} for n in range(500, 560)}
     rows = table(spark, "id long, items array<long>", sets.items())
     assert_nearest(tuples(nearest_sets(rows, count, threshold)), sets, count, threshold)
+
+
+def long_sets(count):
+    """Sets of twelve out of the same 500 items, in pairs that share ten."""
+    rng = random.Random(count)
+    drawn = [rng.sample(range(500), 14) for _ in range(count // 2)]
+    return dict(enumerate(items for both in drawn for items in (both[:12], both[2:])))
+
+
+def test_candidates_grow_in_proportion_over_a_fixed_vocabulary(spark):
+    def candidates(count):
+        rows = [(key, 12, items) for key, items in long_sets(count).items()]
+        classes = table(spark, "class_id long, size int, core array<long>", rows)
+        return candidate_pairs(classes, keep=6, threshold=0.6).count()
+
+    assert candidates(8000) <= 5 * candidates(2000)
+    found = nearest_sets(table(spark, "id long, items array<long>", long_sets(8000).items()), 5, 0.6)
+    assert found.where("id DIV 2 = neighbour_id DIV 2").count() >= 0.99 * 8000
