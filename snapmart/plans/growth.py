@@ -65,24 +65,28 @@ def tier_transitions(raw_repos: DataFrame) -> DataFrame:
 def topic_rank_moves(raw_repos: DataFrame, places: int = 10) -> DataFrame:
     """Each topic's daily leaders by stars, with the place they held on the run date before.
 
-    That earlier place may lie anywhere in the topic, so every repo is ranked.
+    That earlier place may lie anywhere in the topic. It is found by counting the repos that were
+    ahead, so no topic is ever sorted in full.
     """
     daily = daily_rows(raw_repos, "source_topic", "stars", "is_archived").where(is_active())
-    ranked = rank_many(
-        daily.drop("is_archived"),
-        ["snapshot_date", "source_topic"],
-        [F.desc("stars"), "repo_id"],
-        "topic_rank",
-    ).join(run_calendar(raw_repos), "snapshot_date")
-    before = F.lag(F.struct("snapshot_date", "source_topic", "topic_rank")).over(repo_days())
-    comparable = (F.col("before.snapshot_date") == F.col("prev_run_date")) & (
-        F.col("before.source_topic") == F.col("source_topic")
+    order = [F.desc("stars"), "repo_id"]
+    leaders = top_per_key(daily, ["snapshot_date", "source_topic"], order, places, "topic_rank")
+    shown = ["snapshot_date", "source_topic", "topic_rank", "repo_id", "stars"]
+
+    then = ["prev_run_date", "source_topic"]
+    standings = daily.select(
+        F.col("snapshot_date").alias("prev_run_date"),
+        "source_topic",
+        "repo_id",
+        F.struct(-F.col("stars"), "repo_id").alias("standing"),
     )
+    rivals = standings.select(*then, F.col("standing").alias("rival"))
     return (
-        ranked.withColumn("before", before)
-        .where(F.col("topic_rank") <= places)
-        .withColumn("prev_rank", F.when(comparable, F.col("before.topic_rank")))
-        .select("snapshot_date", "source_topic", "topic_rank", "repo_id", "stars", "prev_rank")
+        leaders.join(run_calendar(raw_repos), "snapshot_date")
+        .join(standings, [*then, "repo_id"], "left")
+        .join(rivals, then, "left")
+        .groupBy(*shown)
+        .agg(F.nullifzero(F.count_if(F.col("rival") <= F.col("standing"))).alias("prev_rank"))
         .withColumn("rank_change", F.col("prev_rank") - F.col("topic_rank"))
     )
 

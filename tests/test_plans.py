@@ -73,3 +73,14 @@ def test_bodies_are_parsed_once_and_never_shuffled(plan_of, query, tables):
     plan = plan_of(query)
     assert plan.count("from_json(") == tables
     assert not re.search(r"\) Exchange\nInput .*\bbody#", plan)
+
+
+def test_rank_moves_cut_topics_to_their_leaders_and_sort_none_in_full(plan_of):
+    plan = plan_of("topic_rank_moves")
+    assert re.search(r"row_number\(\), 10, Partial", plan) and "partial_count" in plan
+    assert "rangepartitioning" not in plan and "snapmart-" not in plan
+
+
+def test_the_commonest_tags_reach_the_repos_as_one_value_and_not_by_a_join(plan_of):
+    plan = plan_of("topic_suggestions")
+    assert "TakeOrderedAndProject" in plan.partition("Subqueries")[2]
