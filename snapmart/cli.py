@@ -20,7 +20,6 @@ from snapmart.queries.registry import all_queries
 from snapmart.runtime import clear_scratch, materialize
 from snapmart.session import build_session
 from snapmart.sources import files, inputs
-from snapmart.sources.responses import runs_since
 from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 from snapmart.streaming import responses, snapshots
 
@@ -91,6 +90,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Apply the waiting batches to the latest state of the repos and to the language totals."""
     warehouse = _warehouse(spark, args)
     history, incoming = warehouse.history(), inputs.read_incoming(spark, args.input)
+    incremental.warn_of_unseen_loads(warehouse)
     incremental.merge_current_repos(warehouse, history[REPOS], incoming[REPOS])
     incremental.LanguageTotals(warehouse).update(history, incoming)
 
@@ -134,8 +134,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _landed(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
-    landed = inputs.read_responses(spark, args.input)
-    return [runs_since(rows, args.since) for rows in landed] if args.since else landed
+    return inputs.read_responses(spark, args.input, args.since)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

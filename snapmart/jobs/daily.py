@@ -9,11 +9,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from snapmart.jobs import transform
+from snapmart.jobs import digest, transform
 from snapmart.jobs.extract import extract_all
 from snapmart.plans.loading import last_delivery_per_day
 from snapmart.runtime import run_together
@@ -22,6 +22,8 @@ from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
 
 log = logging.getLogger(__name__)
 
+LOADS = "ledgers/loads"
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -56,14 +58,18 @@ def extract_and_load(warehouse: Warehouse, searches: DataFrame, lookups: DataFra
     )
     log.info("repos_loaded=%d languages_loaded=%d", repos.rows, languages.rows)
     dates = {REPOS: sorted(repos.partitions), LANGUAGES: sorted(languages.partitions)}
+    loads = warehouse.records(LOADS)
+    loads.add(loads.next_number(), {"dates": [day.isoformat() for day in dates[REPOS]]})
     return LoadSummary(repos.rows, languages.rows, found.failed_runs, found.skipped_lookups, dates)
 
 
 def run(warehouse: Warehouse, searches: DataFrame, lookups: DataFrame, as_of: date) -> LoadSummary:
     """Load the landed responses, check the history and rebuild the marts as of a date.
 
+    The digest is moved up to the settled dates on the way, so a day's run reads only the last few.
     Raises `transform.SourceCheckError`, with the marts untouched, if the history fails a check.
     """
     summary = extract_and_load(warehouse, searches, lookups)
+    digest.update(warehouse, as_of - timedelta(digest.SETTLED_AFTER_DAYS))
     transform.build(warehouse, as_of)
     return summary

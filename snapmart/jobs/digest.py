@@ -28,7 +28,10 @@ SETTLED_AFTER_DAYS = 3
 
 
 def update(warehouse: Warehouse, until: date) -> None:
-    """Digest both history tables up to a date, reading only the dates that are new to it."""
+    """Digest both history tables up to a date, reading only the dates that are new to it.
+
+    Dates that a digest already stands for stay in it, and one that is up to date is left alone.
+    """
     run_together(warehouse.spark, *[partial(_update, warehouse, name, until) for name in KEYS])
 
 
@@ -56,10 +59,14 @@ def _rows_for(warehouse: Warehouse, name: str, dates: Mapping[str, int]) -> Data
 
 
 def _update(warehouse: Warehouse, name: str, until: date) -> None:
-    stored = warehouse.raw(name).fingerprints()
-    settled = {day: fingerprint for day, fingerprint in stored.items() if day <= until.isoformat()}
+    digests = warehouse.released(f"{DIGESTS}/{name}")
+    digested = digests.current().notes["dates"] if digests.exists() else {}
+    last = max([until.isoformat(), *digested])
+    settled = {day: mark for day, mark in warehouse.raw(name).fingerprints().items() if day <= last}
+    if settled == digested:
+        return
     rows, is_faulty = _rows_for(warehouse, name, settled), lacks_any(REQUIRED[name])
     latest = latest_per_key(rows.where(~is_faulty), KEYS[name])
-    with warehouse.released(f"{DIGESTS}/{name}").next_release() as digest:
+    with digests.next_release() as digest:
         digest.write({"rows": latest.unionByName(rows.where(is_faulty))})
         digest.notes["dates"] = settled

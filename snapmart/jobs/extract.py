@@ -30,10 +30,13 @@ class Extraction(NamedTuple):
     skipped_lookups: int
 
 
-def quarantine_rejects(warehouse: Warehouse, items: DataFrame) -> PartitionedTable:
-    """Store unusable responses and incomplete items with their raw bodies, run by run."""
+def quarantine_rejects(
+    warehouse: Warehouse, searches: DataFrame, items: DataFrame
+) -> PartitionedTable:
+    """Store, run by run, each response that has rejects among its `items`, with its raw body."""
+    rejected = extract.with_bodies(materialize(extract.rejects(items)), searches)
     quarantine = warehouse.table(SEARCH_REJECTS, RUN)
-    quarantine.replace(with_run(extract.rejects(items), "run_at"))
+    quarantine.replace(with_run(rejected, "run_at"))
     return quarantine
 
 
@@ -44,7 +47,7 @@ def extract_repos(warehouse: Warehouse, searches: DataFrame) -> tuple[DataFrame,
     failures, _ = run_together(
         warehouse.spark,
         lambda: _report(warehouse, FAILED_RUNS, failed, "runs failed and yield nothing"),
-        lambda: quarantine_rejects(warehouse, items),
+        lambda: quarantine_rejects(warehouse, searches, items),
     )
     return extract.repos_of_passed_runs(items, warehouse.published(FAILED_RUNS), failures), failures
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.jobs.daily import LOADS
 from snapmart.jobs.load import quarantine
+from snapmart.operators.keyed import with_keys_of
 from snapmart.plans import upserts
 from snapmart.plans.quality import REQUIRED
 from snapmart.plans.staging import latest_repos
-from snapmart.runtime import run_together
+from snapmart.runtime import materialize, run_together
 from snapmart.sources.files import Records
 from snapmart.sources.warehouse import KEYS, LANGUAGES, REPOS, Warehouse
 
+log = logging.getLogger(__name__)
+
 CURRENT_REPOS = "current_repos"
 LANGUAGE_TOTALS = "language_totals"
 
@@ -32,6 +37,16 @@ def _valid_rows(name: str, incoming: DataFrame, batch_id: int) -> DataFrame:
     return batch.dropna(subset=sorted({*REQUIRED[name], "snapshot_at"}))
 
 
+def warn_of_unseen_loads(warehouse: Warehouse) -> None:
+    """Warn if responses were loaded after these tables were first built, as they see only batches."""
+    loads, notes = warehouse.records(LOADS), warehouse.records("ledgers/state")
+    if "first_build" not in notes:
+        notes.add("first_build", {"next_load": loads.next_number()})
+    later = range(notes.get("first_build")["next_load"], loads.next_number())
+    if unseen := sorted({day for number in later for day in loads.get(number)["dates"]}):
+        log.warning("the merged tables lack the responses loaded for %s", ", ".join(unseen))
+
+
 def merge_current_repos(
     warehouse: Warehouse, raw_repos: DataFrame, incoming: DataFrame
 ) -> DataFrame:
@@ -85,10 +100,17 @@ class LanguageTotals:
             partial(_pending, incoming.values(), self._finished),
             *[partial(self._first_build, name, rows) for name, rows in history.items()],
         )
+        if not pending:
+            return
+        waiting = (rows.where(F.col("batch_id").isin(pending)) for rows in incoming.values())
+        known = self._facts_about(reduce(DataFrame.union, (rows.select("repo_id") for rows in waiting)))
         for batch_id in pending:
+            new = {name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known}
             self._start(batch_id)
-            self._apply(batch_id, incoming)
-            self._finish(batch_id)
+            self._apply(batch_id, known, new)
+            self._finished.add(batch_id, {"batch_id": batch_id})
+            known = {name: facts.unionByName(new[name]) for name, facts in known.items()}
+        run_together(self._spark, *[table.fold for table in self._facts.values()])
 
     def read(self) -> DataFrame:
         """The totals after each applied batch."""
@@ -105,20 +127,29 @@ class LanguageTotals:
         if batch_id != latest:
             self._started.add(batch_id, {"batch_id": batch_id})
 
-    def _apply(self, batch_id: int, incoming: Mapping[str, DataFrame]) -> None:
-        is_earlier = ~F.col("batch_id").eqNullSafe(batch_id)
-        known = {name: table.versions().where(is_earlier) for name, table in self._facts.items()}
-        new = {name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known}
+    def _facts_about(self, repos: DataFrame) -> dict[str, DataFrame]:
+        """The stored facts of some repos, cut out once for all the batches that touch them."""
+
+        def cut_out(name: str) -> DataFrame:
+            return materialize(with_keys_of(self._facts[name].versions(), repos, "repo_id"))
 
-        previous = self._finished.last_number()
-        before = upserts.language_sums(known) if previous is None else self._sums.read([previous])
-        after = upserts.updated_sums(before, known, new).withColumn("batch_id", F.lit(batch_id))
+        return dict(zip(KEYS, run_together(self._spark, *[partial(cut_out, name) for name in KEYS])))
+
+    def _apply(
+        self, batch_id: int, known: Mapping[str, DataFrame], new: Mapping[str, DataFrame]
+    ) -> None:
+        def earlier(facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            is_earlier = ~F.col("batch_id").eqNullSafe(batch_id)
+            return {name: rows.where(is_earlier) for name, rows in facts.items()}
+
+        if (previous := self._finished.last_number()) is None:
+            everything = {name: table.versions() for name, table in self._facts.items()}
+            before = upserts.language_sums(earlier(everything))
+        else:
+            before = self._sums.read([previous])
+        after = upserts.updated_sums(before, earlier(known), new)
         run_together(
             self._spark,
-            partial(self._sums.replace, after, shuffle=False),
+            partial(self._sums.replace, after.withColumn("batch_id", F.lit(batch_id)), shuffle=False),
             *[partial(table.add, new[name]) for name, table in self._facts.items()],
         )
-
-    def _finish(self, batch_id: int) -> None:
-        self._finished.add(batch_id, {"batch_id": batch_id})
-        run_together(self._spark, *[table.fold for table in self._facts.values()])

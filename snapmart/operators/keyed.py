@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many keys are spelled out in a filter, by which Parquet skips the rest of sorted files.
+MAX_LISTED_KEYS = 200
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -33,3 +36,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str = "snapshot_
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of each key's rows, which must be copies. Only the keys are compared, never the rest."""
     return first_per_key(rows, keys, keys[0])
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is also in `others`. For a few keys, the rest is not even read."""
+    keys = others.select(key).dropna().distinct()
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return rows.join(keys, key, "semi")
+    return rows.where(F.col(key).isin(listed))

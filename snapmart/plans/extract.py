@@ -41,11 +41,10 @@ def run_verdicts(items: DataFrame) -> DataFrame:
     return runs.withColumn("passed", F.col("failed_requests") + F.col("incomplete_items") == 0)
 
 
-def first_sightings(items: DataFrame) -> DataFrame:
-    """A raw row per run and repo from its first complete item, in the order of the topic list."""
+def first_items(items: DataFrame) -> DataFrame:
+    """The first complete item of each run and repo, in the order of the topic list."""
     complete = items.where(_is_complete_item())
-    first = first_per_key(complete, ["snapshot_at", "repo_id"], "topic_pos", *_ITEM_KEY)
-    return first.select(*RAW_REPOS.names)
+    return first_per_key(complete, ["snapshot_at", "repo_id"], "topic_pos", *_ITEM_KEY)
 
 
 def repos_of_passed_runs(items: DataFrame, failed_runs: DataFrame, failures: int) -> DataFrame:
@@ -56,20 +55,26 @@ def repos_of_passed_runs(items: DataFrame, failed_runs: DataFrame, failures: int
     failed = failed_runs.select(F.col("run_at").alias("snapshot_at"))
     if fits_broadcast(failures):
         failed = F.broadcast(failed)
-    return first_sightings(items.join(failed, "snapshot_at", "anti"))
+    return first_items(items.join(failed, "snapshot_at", "anti")).select(*RAW_REPOS.names)
 
 
 def rejects(items: DataFrame) -> DataFrame:
-    """Each unusable response and incomplete item once, with the reason and the raw body."""
-    rejected = items.where(F.col("reason").isNotNull()).select(
-        *_ITEM_KEY,
-        F.col("snapshot_at").alias("run_at"),
-        F.col("source_topic").alias("topic"),
-        "reason",
-        "bad_fields",
-        "body",
-    )
-    return one_per_key(rejected, _ITEM_KEY)
+    """Each response that is unusable or has incomplete items, with the list of its `rejects`."""
+    listed = F.sort_array(F.collect_set(F.struct("item_pos", "reason", "bad_fields")))
+    rejected = items.where(F.col("reason").isNotNull())
+    return rejected.groupBy("response_id").agg(listed.alias("rejects"))
+
+
+def with_bodies(rejected: DataFrame, searches: DataFrame) -> DataFrame:
+    """The `rejected` responses, each once, with their run, topic and raw body."""
+    landed = searches.select("response_id", "run_at", "topic", "body")
+    return one_per_key(landed.join(rejected, "response_id"), ["response_id"])
+
+
+def one_row_per_reject(quarantined: DataFrame) -> DataFrame:
+    """Each unusable response and incomplete item of the quarantine, with the reason."""
+    rows = quarantined.select("response_id", "run_at", "topic", F.inline("rejects"))
+    return rows.select(*_ITEM_KEY, "run_at", "topic", "reason", "bad_fields")
 
 
 def language_rows(repos: DataFrame, tries: DataFrame) -> DataFrame:

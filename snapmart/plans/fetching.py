@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.keyed import one_per_key
 from snapmart.operators.ranking import rank_many
+from snapmart.operators.skew import lookup
 from snapmart.plans.staging import current_repos
-from snapmart.schemas import HOST_RECORD
-from snapmart.sources.responses import item_fields
+from snapmart.sources.responses import DECLARED_PATHS, item_fields, language_tries
 
 # The requests that the host allows an authenticated client in one hour.
 REQUESTS_PER_HOUR = 5_000
 
 
 def refetch_plan(
-    raw_repos: DataFrame, raw_languages: DataFrame, per_hour: int = REQUESTS_PER_HOUR
+    raw_repos: DataFrame,
+    raw_languages: DataFrame,
+    lookups: DataFrame,
+    per_hour: int = REQUESTS_PER_HOUR,
 ) -> DataFrame:
     """The current repos whose languages need a lookup, most starred first, in hourly portions.
 
-    Languages change only with a push, so a repo without one since its last lookup needs none.
+    Languages change only with a push, so a repo without one since its last lookup needs none. A
+    repo without code has no stored languages, so the usable answers among `lookups` count too.
     """
-    fetches = raw_languages.groupBy("repo_id").agg(F.max("snapshot_at").alias("last_fetched_at"))
+    fetches = raw_languages.groupBy("repo_id").agg(F.max("snapshot_at").alias("stored_at"))
+    usable = language_tries(lookups).dropna(subset="sizes")
+    answers = usable.groupBy("full_name").agg(F.max("run_at").alias("answered_at"))
     reason = (
         F.when(F.col("last_fetched_at").isNull(), "never_fetched")
         .when(F.col("pushed_at").isNull(), "push_unknown")
         .when(F.col("pushed_at") > F.col("last_fetched_at"), "pushed_since")
     )
     due = (
-        current_repos(raw_repos)
-        .join(fetches, "repo_id", "left")
+        lookup(current_repos(raw_repos).join(fetches, "repo_id", "left"), answers, "full_name")
+        .withColumn("last_fetched_at", F.greatest("stored_at", "answered_at"))
         .select("repo_id", "full_name", "stars", "last_fetched_at", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -61,18 +67,31 @@ def outdated_repos(raw_repos: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def field_drift(searches: DataFrame) -> DataFrame:
-    """Per run and JSON field, the items that have it and fill it, and whether it is `declared`.
+    """Per run and JSON field, how many of its `items` have and fill it, and if it is `declared`.
 
     The loads ignore fields they do not know and take an absent optional field for null, so a change
-    in what the host sends would otherwise go unnoticed.
+    in what the host sends would otherwise go unnoticed. Nested fields go by their paths, and a
+    declared field has a row in every run with items, even if none of them has it.
     """
-    return (
+    # Every item has the nameless field, which thus counts the items.
+    whole = F.struct(F.lit(None).cast("string").alias("field"), F.lit(True).alias("filled"))
+    seen = (
         one_per_key(item_fields(searches), ["response_id", "item_pos"])
-        .select("run_at", "nulls", F.explode("fields").alias("field"))
+        .select("run_at", F.inline(F.array_append("fields", whole)))
         .groupBy("run_at", "field")
+        .agg(F.count("*").alias("having"), F.count_if("filled").alias("filling"))
+    )
+    named = F.col("field").isNotNull()
+    paths = F.when(named, F.array("field")).otherwise(F.lit(list(DECLARED_PATHS)))
+    items = F.max(F.when(~named, F.col("having"))).over(Window.partitionBy("run_at"))
+    return (
+        seen.withColumn("items", items)
+        .withColumn("path", F.explode(paths))
+        .groupBy("run_at", "path", "items")
         .agg(
-            F.count("*").alias("items_with_field"),
-            F.count_if(~F.array_contains("nulls", F.col("field"))).alias("items_with_value"),
+            F.sum(F.when(named, F.col("having")).otherwise(0)).alias("items_with_field"),
+            F.sum(F.when(named, F.col("filling")).otherwise(0)).alias("items_with_value"),
         )
-        .withColumn("declared", F.col("field").isin(HOST_RECORD.names))
+        .withColumnRenamed("path", "field")
+        .withColumn("declared", F.col("field").isin(*DECLARED_PATHS))
     )

@@ -42,11 +42,12 @@ def last_delivery_per_day(rows: DataFrame, delivery: str) -> DataFrame:
 def load_preview(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per date that the waiting batches would replace: its rows, and the repos it gains and loses.
 
-    A batch replaces a date as a whole, so a thin rerun wipes out the repos that it lacks.
+    A batch replaces a date as a whole, so a thin rerun wipes out the repos that it lacks. The
+    `stored` rows come with their date, and only those of the batches' dates are read.
     """
     after = last_delivery_per_day(incoming, "batch_id").select(DAY, "repo_id", "batch_id")
-    dates = F.broadcast(with_day(incoming).select(DAY).distinct())
-    before = with_day(stored).join(dates, DAY, "semi").select(DAY, "repo_id")
+    dates = [row[DAY] for row in with_day(incoming).select(DAY).dropna().distinct().collect()]
+    before = stored.where(F.col(DAY).isin(dates)).select(DAY, "repo_id")
     had, has = F.col("before") > 0, F.col("after") > 0
     is_repo = F.col("repo_id").isNotNull()
     return (

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.jobs import incremental, load
 from snapmart.operators.stacking import stacked
 from snapmart.plans.loading import load_preview
-from snapmart.sources.inputs import INCOMING, read_history, read_incoming, read_repos, read_table
-from snapmart.sources.warehouse import LANGUAGES, REPOS, Warehouse
+from snapmart.sources.inputs import (
+    INCOMING,
+    read_dated,
+    read_history,
+    read_incoming,
+    read_repos,
+    read_table,
+)
+from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS, Warehouse
 
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,8 +27,10 @@ def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def batch_load_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the waiting batches would do to each date, without writing anything."""
-    history, incoming = read_history(spark, folder), read_incoming(spark, folder)
-    previews = {name: load_preview(history[name], incoming[name]) for name in history}
+    previews = {
+        name: load_preview(read_dated(spark, folder, name, "snapshot_at", DAY), waiting)
+        for name, waiting in read_incoming(spark, folder).items()
+    }
     return stacked(previews, "table_name")
 
 

@@ -8,7 +8,7 @@ from snapmart.jobs import extract as job
 from snapmart.plans import extract
 from snapmart.sources.inputs import read_lookups, read_responses, read_searches
 from snapmart.sources.responses import language_tries, search_items
-from snapmart.sources.warehouse import RUN, Warehouse
+from snapmart.sources.warehouse import Warehouse
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,9 @@ def search_run_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every search response and item that cannot be loaded, and list the reasons."""
-    quarantine = job.quarantine_rejects(Warehouse.scratch(spark), _items(spark, folder))
-    return quarantine.read().drop("body", RUN)
+    searches = read_searches(spark, folder)
+    quarantine = job.quarantine_rejects(Warehouse.scratch(spark), searches, search_items(searches))
+    return extract.one_row_per_reject(quarantine.read())
 
 
 def language_fetch_skips(spark: SparkSession, folder: str) -> DataFrame:

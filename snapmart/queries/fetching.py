@@ -9,6 +9,7 @@ from snapmart.sources.inputs import (
     CATALOG,
     TOPICS,
     read_languages,
+    read_lookups,
     read_repos,
     read_searches,
     read_table,
@@ -55,7 +56,8 @@ def language_refetch_plan(
     spark: SparkSession, folder: str, per_hour: int = fetching.REQUESTS_PER_HOUR
 ) -> DataFrame:
     """The active repos whose languages are missing or out of date, fitted to the rate limit."""
-    return fetching.refetch_plan(read_repos(spark, folder), read_languages(spark, folder), per_hour)
+    repos, languages = read_repos(spark, folder), read_languages(spark, folder)
+    return fetching.refetch_plan(repos, languages, read_lookups(spark, folder), per_hour)
 
 
 def response_field_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH due AS (
         repo_id,
         full_name,
         stars,
-        last_fetched_at,
+        greatest(stored_at, answered_at) AS last_fetched_at,
         CASE
             WHEN last_fetched_at IS NULL THEN 'never_fetched'
             WHEN pushed_at IS NULL THEN 'push_unknown'
@@ -11,8 +11,14 @@ WITH due AS (
         END AS reason
     FROM current_repos
     LEFT JOIN (
-        SELECT repo_id, max(snapshot_at) AS last_fetched_at FROM raw_repo_languages GROUP BY repo_id
+        SELECT repo_id, max(snapshot_at) AS stored_at FROM raw_repo_languages GROUP BY repo_id
     ) USING (repo_id)
+    LEFT JOIN (
+        SELECT full_name, max(run_at) AS answered_at
+        FROM language_tries
+        WHERE sizes IS NOT NULL
+        GROUP BY full_name
+    ) USING (full_name)
 )
 SELECT
     *,

@@ -49,6 +49,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(resolved)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    filesystem, destination = resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(resolve(spark, source)[1], destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     filesystem, resolved = resolve(spark, folder)

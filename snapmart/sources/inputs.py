@@ -1,13 +1,18 @@
 """Input tables, read with their declared schemas as a batch or as a stream.
 
 A table `name` is the file or folder `name.parquet`, `name.json` for JSON lines, or just `name` for
-Parquet, as in the `raw` folder of a warehouse.
+Parquet, as in the `raw` folder of a warehouse. Responses may lie in subfolders by the date of their
+run, named like `run_date=2025-03-17`.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapmart.functions.dates import day_of
 from snapmart.schemas import INPUT_TABLES
 from snapmart.sources import files
 from snapmart.sources.warehouse import LANGUAGES, REPOS
@@ -18,6 +23,7 @@ CATALOG = "repo_catalog"
 TOPICS = "tracked_topics"
 # The table of waiting batches for each history table.
 INCOMING = {REPOS: "incoming_repos", LANGUAGES: "incoming_languages"}
+RUN_DATE = "run_date"
 
 _FORMATS = {".parquet": "parquet", ".json": "json", "": "parquet"}
 # A line that cannot be read has lost its id and run, so it cannot be quarantined either.
@@ -38,11 +44,24 @@ def _locate(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     raise FileNotFoundError(f"there is no table {name} in {folder}")
 
 
+def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    entry, file_format = _locate(spark, folder, name)
+    return spark.read.load(files.join(folder, entry), file_format, INPUT_TABLES[name], **_OPTIONS)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Its columns are matched by name, and unknown ones are ignored."""
-    entry, file_format = _locate(spark, folder, name)
-    rows = spark.read.load(files.join(folder, entry), file_format, INPUT_TABLES[name], **_OPTIONS)
-    return rows.selectExpr(*INPUT_TABLES[name].names)
+    return _load(spark, folder, name).selectExpr(*INPUT_TABLES[name].names)
+
+
+def read_dated(spark: SparkSession, folder: str, name: str, stamp: str, day: str) -> DataFrame:
+    """Like `read_table`, with the date of `stamp` in the column `day`.
+
+    If the table is partitioned by that column, a filter on it opens no files of other dates.
+    """
+    rows = _load(spark, folder, name)
+    dates = F.col(day).cast("date") if day in rows.columns else day_of(stamp)
+    return rows.select(*INPUT_TABLES[name].names, dates.alias(day))
 
 
 def stream_table(
@@ -81,9 +100,11 @@ def read_incoming(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, batches) for name, batches in INCOMING.items()}
 
 
-def _read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read_for_parsing(spark: SparkSession, folder: str, name: str, since: date | None) -> DataFrame:
     """A table of responses, spread over the cores if it came in too few files to occupy them."""
-    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    dated = read_dated(spark, folder, name, "run_at", RUN_DATE)
+    rows = (dated.where(F.col(RUN_DATE) >= since) if since else dated).drop(RUN_DATE)
+    cores = spark.sparkContext.defaultParallelism
     entry, _ = _locate(spark, folder, name)
     size = files.size_of(spark, files.join(folder, entry))
     if _WORTH_SPREADING < size < cores * _SPLIT_SIZE and len(rows.inputFiles()) < cores:
@@ -91,16 +112,18 @@ def _read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def read_searches(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed answers to topic searches."""
-    return _read_for_parsing(spark, folder, SEARCHES)
+def read_searches(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """The landed answers to topic searches, of all runs or of those `since` a date."""
+    return _read_for_parsing(spark, folder, SEARCHES, since)
 
 
-def read_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed answers to language lookups."""
-    return _read_for_parsing(spark, folder, LOOKUPS)
+def read_lookups(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """The landed answers to language lookups, of all runs or of those `since` a date."""
+    return _read_for_parsing(spark, folder, LOOKUPS, since)
 
 
-def read_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_responses(
+    spark: SparkSession, folder: str, since: date | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The landed answers to topic searches and to language lookups."""
-    return read_searches(spark, folder), read_lookups(spark, folder)
+    return read_searches(spark, folder, since), read_lookups(spark, folder, since)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapmart.functions.dates import utc_time
 from snapmart.functions.json_text import json_object
-from snapmart.schemas import LANGUAGE_BODY, SEARCH_BODY, UNTYPED_SEARCH_BODY
+from snapmart.schemas import HOST_RECORD, LANGUAGE_BODY, SEARCH_BODY, UNTYPED_SEARCH_BODY
 
 OK = 200
 # The statuses with which the host signals a rate limit, and the wait assumed if it names none.
@@ -39,10 +38,9 @@ SOURCE_FIELDS = {
 }
 OPTIONAL_COLUMNS = ("description", "primary_language", "topics", "license")
 
-
-def runs_since(responses: DataFrame, first_day: date) -> DataFrame:
-    """The responses of the runs from a date on. Parquet skips the files of earlier runs."""
-    return responses.where(F.col("run_at") >= F.lit(first_day).cast("timestamp_ntz"))
+# The fields of a host record that hold further fields, and the paths of all fields.
+_NESTED = {f.name: f.dataType.names for f in HOST_RECORD if isinstance(f.dataType, StructType)}
+DECLARED_PATHS = (*HOST_RECORD.names, *(f"{top}.{sub}" for top in _NESTED for sub in _NESTED[top]))
 
 
 def is_rate_limited() -> Column:
@@ -91,9 +89,9 @@ def search_items(responses: DataFrame) -> DataFrame:
     """Parse search responses, once, into a row per item with the raw repo columns.
 
     `item_pos` counts from 1; a response without items keeps one row with `item_pos` 0. `usable`
-    tells whether the response could be read at all. A row that cannot be loaded has a `reason`
-    and keeps its response's `body`; for an incomplete item `bad_fields` names what is wrong.
-    Redeliveries are not removed here, where that would mean shuffling every body.
+    tells whether the response could be read at all. A row that cannot be loaded has a `reason`;
+    for an incomplete item `bad_fields` names what is wrong. Redeliveries are not removed here,
+    where that would mean shuffling every body.
     """
     page = F.when(F.col("status") == OK, json_object(F.col("body"), SEARCH_BODY))
     pages = responses.withColumn("page", page).select(
@@ -105,7 +103,6 @@ def search_items(responses: DataFrame) -> DataFrame:
         "topic_pos",
         "status",
         "usable",
-        "body",
         F.coalesce(F.col("index") + 1, F.lit(0)).cast("long").alias("item_pos"),
         *flat_repo("item"),
         F.col("topic").alias("source_topic"),
@@ -115,23 +112,28 @@ def search_items(responses: DataFrame) -> DataFrame:
         F.col("bad_fields").isNotNull(), "incomplete"
     )
     bad_fields = _computed_once(F.when(F.col("item_pos") > 0, _missing_fields()))
-    return (
-        items.withColumn("bad_fields", bad_fields)
-        .withColumn("reason", reason)
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    )
+    return items.withColumn("bad_fields", bad_fields).withColumn("reason", reason)
 
 
 def item_fields(responses: DataFrame) -> DataFrame:
-    """The names of the `fields` that each search item came with, and of the `nulls` among them."""
+    """The `fields` that each search item came with: each one's path, and whether it is `filled`."""
+
+    def listed(values: Column, prefix: str = "") -> Column:
+        def described(entry: Column) -> Column:
+            path = F.concat(F.lit(prefix), entry["key"]).alias("field")
+            return F.struct(path, entry["value"].isNotNull().alias("filled"))
+
+        return F.coalesce(F.transform(F.map_entries(values), described), F.array())
+
     page = F.when(F.col("status") == OK, json_object(F.col("body"), UNTYPED_SEARCH_BODY))
     items = responses.select("*", F.posexplode(page["items"]).alias("index", "item"))
+    item = F.col("item")
+    nested = [listed(F.from_json(item[top], "map<string,string>"), f"{top}.") for top in _NESTED]
     return items.select(
         "response_id",
         "run_at",
         (F.col("index") + 1).alias("item_pos"),
-        F.map_keys("item").alias("fields"),
-        F.map_keys(F.map_filter("item", lambda _, value: value.isNull())).alias("nulls"),
+        F.concat(listed(item), *nested).alias("fields"),
     )
 
 

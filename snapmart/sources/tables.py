@@ -5,6 +5,7 @@ All assume one writing job per table at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from snapmart.runtime import run_together
 from snapmart.sources import files
 
+_SWAPPING, _REPLACED = "_swapping", "_replaced"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -38,6 +41,8 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     partition_by: str
+    #: Columns by which each file is sorted, so that a filter on them skips most of it.
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -56,40 +61,47 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or some partitions, in which case no files of others are listed."""
-        schema = self.schema()
-        reader = self.spark.read.schema(schema)
-        if partitions is None:
-            return reader.parquet(self.path).select(*schema.names)
-        wanted = {files.join(self.path, f"{self.partition_by}={value}") for value in partitions}
-        stored = [path for path in sorted(wanted) if files.exists(self.spark, path)]
-        if not stored:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return reader.option("basePath", self.path).parquet(*stored).select(*schema.names)
+        return self._read(self.path, partitions)
 
     def fingerprints(self) -> dict[str, int]:
         """For each partition, a number that changes whenever it is written to.
 
         This is a hash of its files' names, which Spark never uses twice. No file is opened.
         """
-        listing = self.spark.read.load(self.path, "binaryFile")
-        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
-        fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
-        return dict(listing.groupBy(partition).agg(fingerprint).collect())
+        return self._fingerprints([self.path])
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> Written:
         """Replace the partitions that `rows` fall in and leave all others alone.
 
-        Spark stages the files and swaps them in when the job commits, so a failed write leaves
-        every partition as it was. The `shuffle` splits a large partition over many files and puts
-        a small one in a single file. Rows that already lie together by partition can do without.
+        Spark stages the files, so a failed task leaves every partition as it was. A stop during the
+        commit can leave one missing until the write is repeated. The `shuffle` splits a large
+        partition over many files and puts a small one in a single file. Rows that already lie
+        together by partition can do without.
         """
-        return self._write(rows, "overwrite", shuffle)
+        return self._write(rows, self.path, "overwrite", shuffle)
 
     def append(self, rows: DataFrame) -> Written:
         """Add `rows` to the partitions they fall in."""
-        return self._write(rows, "append", shuffle=True)
+        return self._write(rows, self.path, "append", shuffle=True)
 
-    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> Written:
+    def _read(self, folder: str, partitions: Iterable[Any] | None) -> DataFrame:
+        schema = self.schema()
+        reader = self.spark.read.schema(schema)
+        if partitions is None:
+            return reader.parquet(folder).select(*schema.names)
+        wanted = {files.join(folder, f"{self.partition_by}={value}") for value in partitions}
+        stored = [path for path in sorted(wanted) if files.exists(self.spark, path)]
+        if not stored:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reader.option("basePath", folder).parquet(*stored).select(*schema.names)
+
+    def _fingerprints(self, folders: list[str]) -> dict[str, int]:
+        listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
+        fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return dict(listing.groupBy(partition).agg(fingerprint).collect())
+
+    def _write(self, rows: DataFrame, folder: str, mode: str, shuffle: bool) -> Written:
         self.create(rows.schema)
         schema = self.schema()
         rows = rows.select(*schema.names).to(schema)
@@ -97,8 +109,9 @@ class PartitionedTable:
             rows = rows.hint("rebalance", self.partition_by)
         figures = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(self.partition_by).alias("partitions")
-        writer = rows.observe(figures, *measures).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        rows = rows.observe(figures, *measures).sortWithinPartitions(self.partition_by, *self.sort_by)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode=mode, partitionBy=self.partition_by)
         return Written(figures.get["rows"], frozenset(figures.get["partitions"]))
 
     @property
@@ -106,6 +119,56 @@ class PartitionedTable:
         return files.Records(self.spark, files.join(self.path, "_table"))
 
 
+class HistoryTable(PartitionedTable):
+    """A partitioned table that cannot be made again, so that no stop may cost it a partition.
+
+    A partition that is being replaced waits in `_swapping` until its successor is in place, and is
+    read from there if a stop comes between. It then goes to `_replaced`, and is never deleted.
+    """
+
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        wanted = None if partitions is None else set(map(str, partitions))
+        rows = self._read(self.path, wanted)
+        stranded = {name.partition("=")[2] for name in self._stranded()}
+        if wanted is not None:
+            stranded &= wanted
+        return rows.unionByName(self._read(self._at(_SWAPPING), stranded)) if stranded else rows
+
+    def fingerprints(self) -> dict[str, int]:
+        stranded = [self._at(_SWAPPING, name) for name in self._stranded()]
+        return self._fingerprints([self.path, *stranded])
+
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> Written:
+        self._end_swaps()
+        staging = f"_staging-{uuid.uuid4().hex}"
+        try:
+            written = self._write(rows, self._at(staging), "error", shuffle)
+            stored = set(files.names_in(self.spark, self.path))
+            for name in files.names_in(self.spark, self._at(staging)):
+                if name.startswith(f"{self.partition_by}="):
+                    if name in stored:
+                        files.move(self.spark, self._at(name), self._at(_SWAPPING, name))
+                    files.move(self.spark, self._at(staging, name), self._at(name))
+        finally:
+            filesystem, own_folder = files.resolve(self.spark, self._at(staging))
+            filesystem.delete(own_folder, True)
+        self._end_swaps()
+        return written
+
+    def _at(self, *parts: str) -> str:
+        return files.join(self.path, *parts)
+
+    def _stranded(self) -> list[str]:
+        waiting = files.names_in(self.spark, self._at(_SWAPPING))
+        return [name for name in waiting if not files.exists(self.spark, self._at(name))]
+
+    def _end_swaps(self) -> None:
+        stranded, shelf = self._stranded(), self._at(_REPLACED, uuid.uuid4().hex)
+        for name in files.names_in(self.spark, self._at(_SWAPPING)):
+            folder = self.path if name in stranded else shelf
+            files.move(self.spark, self._at(_SWAPPING, name), files.join(folder, name))
+
+
 @dataclass(frozen=True)
 class Release:
     """Tables that belong together, each in a subfolder of `folder`, and the writer's `notes`."""

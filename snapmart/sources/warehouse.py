@@ -11,7 +11,7 @@ from snapmart.functions.dates import compact_stamp, day_of
 from snapmart.runtime import scratch_folder
 from snapmart.schemas import DATE, RAW_LANGUAGES, RAW_REPOS, struct
 from snapmart.sources import files
-from snapmart.sources.tables import PartitionedTable, ReleasedTables, UpsertTable
+from snapmart.sources.tables import HistoryTable, PartitionedTable, ReleasedTables, UpsertTable
 
 REPOS = "raw_repos"
 LANGUAGES = "raw_repo_languages"
@@ -46,9 +46,9 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder, for trying a job out."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def raw(self, name: str) -> PartitionedTable:
+    def raw(self, name: str) -> HistoryTable:
         """One of the two history tables, partitioned by day and created if it is absent."""
-        table = self.table(f"raw/{name}", DAY)
+        table = HistoryTable(self.spark, self.path(f"raw/{name}"), DAY)
         table.create(struct(RAW_SCHEMAS[name], **{DAY: DATE}))
         return table
 
@@ -56,9 +56,9 @@ class Warehouse:
         """The rows of both history tables, by name."""
         return {name: self.raw(name).read() for name in RAW_SCHEMAS}
 
-    def table(self, name: str, partition_by: str) -> PartitionedTable:
+    def table(self, name: str, partition_by: str, *sort_by: str) -> PartitionedTable:
         """A partitioned table, which its first write creates."""
-        return PartitionedTable(self.spark, self.path(name), partition_by)
+        return PartitionedTable(self.spark, self.path(name), partition_by, sort_by)
 
     def released(self, name: str) -> ReleasedTables:
         """A set of tables that is replaced as a whole."""

@@ -9,10 +9,16 @@ from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapmart.operators.keyed import latest_per_key, with_keys_of
 from snapmart.sources.inputs import stream_table
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.tables import UpsertTable
+from snapmart.sources.warehouse import DAY, Warehouse
+
+# The column that tells which micro-batch brought or wrote a row.
+MICRO_BATCH = "micro_batch"
 
 
 def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
@@ -46,6 +52,22 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
+    def log_arrivals(
+        self, rows: DataFrame, micro_batch: int, reach: int = 0
+    ) -> tuple[DataFrame, frozenset[date]]:
+        """Log dated rows of repos, and return their dates with all that is logged of those repos.
+
+        Only dates up to `reach` days from theirs are opened, and the log is sorted by repo.
+        """
+        log = self.store.table("arrivals", DAY, "repo_id")
+        days = log.append(rows.withColumn(MICRO_BATCH, F.lit(micro_batch))).partitions
+        nearby = log.read(days_around(days, reach, reach))
+        return with_keys_of(nearby, rows, "repo_id") if micro_batch else nearby, days
+
+    def results(self, name: str, *keys: str) -> UpsertTable:
+        """A table in which each key has the row that the latest micro-batch wrote for it."""
+        return self.store.upserted(name, lambda rows: latest_per_key(rows, keys, MICRO_BATCH))
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on any streaming sources.
 

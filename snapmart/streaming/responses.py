@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.dates import hour_number
-from snapmart.jobs.extract import SEARCH_REJECTS, quarantine_rejects
-from snapmart.plans.extract import first_sightings, request_health
-from snapmart.runtime import run_together
+from snapmart.jobs.extract import SEARCH_REJECTS
+from snapmart.operators.keyed import one_per_key
+from snapmart.plans import extract
+from snapmart.runtime import discard, materialize, run_together
+from snapmart.schemas import RAW_REPOS
 from snapmart.sources.inputs import LOOKUPS, SEARCHES
 from snapmart.sources.responses import search_items
-from snapmart.sources.warehouse import RUN, with_run
+from snapmart.sources.tables import UpsertTable
 from snapmart.streaming.live import LiveTable
 
 _HOUR = "hour_number"
@@ -27,24 +29,32 @@ class SearchIngest(LiveTable):
     inputs = (SEARCHES,)
 
     def select(self, searches: DataFrame) -> DataFrame:
-        return with_run(search_items(searches), "snapshot_at")
+        return searches
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
-        arrived = self.store.table("items", RUN)
-        items = arrived.read(arrived.append(rows).partitions)
-        repos = with_run(first_sightings(items), "snapshot_at")
-        run_together(
-            self.store.spark,
-            lambda: self.store.table("repos", RUN).replace(repos),
-            lambda: quarantine_rejects(self.store, items),
-        )
+        def set_aside() -> None:
+            rejected = materialize(extract.rejects(items))
+            self._quarantine.upsert(extract.with_bodies(rejected, rows))
+            discard(rejected)
+
+        items = materialize(search_items(rows))
+        run_together(self.store.spark, lambda: self._repos.upsert(items), set_aside)
+        discard(items)
 
     def read(self) -> DataFrame:
-        return self.store.table("repos", RUN).read().drop(RUN)
+        return self._repos.read().select(*RAW_REPOS.names)
 
     def rejects(self) -> DataFrame:
-        """The responses and items that were set aside, with their raw bodies."""
-        return self.store.table(SEARCH_REJECTS, RUN).read().drop(RUN)
+        """The responses that were set aside in whole or in part, with their rejects and bodies."""
+        return self._quarantine.read()
+
+    @property
+    def _repos(self) -> UpsertTable:
+        return self.store.upserted("sightings", extract.first_items)
+
+    @property
+    def _quarantine(self) -> UpsertTable:
+        return self.store.upserted(SEARCH_REJECTS, lambda rows: one_per_key(rows, ["response_id"]))
 
 
 class RequestHealth(LiveTable):
@@ -65,7 +75,7 @@ class RequestHealth(LiveTable):
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
         arrived = self.store.table("tries", _HOUR)
-        windows = request_health(arrived.read(arrived.append(rows).partitions))
+        windows = extract.request_health(arrived.read(arrived.append(rows).partitions))
         hour = hour_number("window_start")
         self.store.table("windows", _HOUR).replace(windows.withColumn(_HOUR, hour))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapmart.functions.repos import is_active, popularity_tier
 from snapmart.plans.growth import SPIKE_DAYS, daily_topic_totals, snapshot_steps
 from snapmart.plans.language_history import fetched_with_snapshot
+from snapmart.runtime import discard, materialize
 from snapmart.sources.warehouse import DAY, LANGUAGES, REPOS, with_day
-from snapmart.streaming.live import LiveTable, days_around
+from snapmart.streaming.live import MICRO_BATCH, LiveTable, days_around
 
 
 class CurrentRepos(LiveTable):
@@ -43,22 +44,47 @@ class CurrentRepos(LiveTable):
 
 
 class DailyTopicTotals(LiveTable):
-    """Active repos and their stars per date and topic, corrected by reruns and late dates."""
+    """Active repos and their stars per date and topic, corrected by reruns and late dates.
+
+    The repos of a micro-batch are taken out of the totals as they were known, and put in anew.
+    """
 
     name = "daily_topic_totals"
     inputs = (REPOS,)
+    _KEY = (DAY, "source_topic")
+    _SUMS = ("repo_count", "total_stars", "very_popular_repos")
 
     def select(self, repos: DataFrame) -> DataFrame:
         columns = ["repo_id", "snapshot_at", "source_topic", "stars", "is_archived"]
         return with_day(repos.select(*columns))
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
-        arrived = self.store.table("snapshots", DAY)
-        touched_days = arrived.read(arrived.append(rows).partitions)
-        self.store.table("totals", DAY).replace(daily_topic_totals(touched_days))
+        logged, days = self.log_arrivals(rows, micro_batch)
+        totals, after = self.results("topic_totals", *self._KEY), daily_topic_totals(logged)
+        if totals.exists():
+            before = daily_topic_totals(logged.where(F.col(MICRO_BATCH) < micro_batch))
+            stored = totals.read().where(F.col(DAY).isin(sorted(days)))
+            after = self._corrected(stored, before, after, micro_batch)
+        totals.upsert(after.withColumn(MICRO_BATCH, F.lit(micro_batch)))
 
     def read(self) -> DataFrame:
-        return self.store.table("totals", DAY).read().where(F.col("repo_count") > 0)
+        totals = self.results("topic_totals", *self._KEY).read()
+        return totals.where(F.col("repo_count") > 0).drop(MICRO_BATCH)
+
+    def _corrected(
+        self, stored: DataFrame, before: DataFrame, after: DataFrame, micro_batch: int
+    ) -> DataFrame:
+        """The totals that some repos bear on, unless this micro-batch has already written them."""
+        changes = after.unionByName(before.withColumns({name: -F.col(name) for name in self._SUMS}))
+        written = F.col(MICRO_BATCH)
+        due = F.bool_or(written.isNull()) & ~F.bool_or(written.eqNullSafe(micro_batch))
+        return (
+            stored.unionByName(changes, allowMissingColumns=True)
+            .groupBy(*self._KEY)
+            .agg(*[F.sum(name).alias(name) for name in self._SUMS], due.alias("due"))
+            .where("due")
+            .drop("due")
+        )
 
 
 class StarSpikes(LiveTable):
@@ -70,29 +96,34 @@ class StarSpikes(LiveTable):
 
     name = "star_spikes"
     inputs = (REPOS,)
+    _KEY = ("repo_id", "snapshot_at", DAY)
 
     def select(self, repos: DataFrame) -> DataFrame:
         return with_day(repos.select("repo_id", "snapshot_at", "full_name", "stars"))
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
-        arrived, alerts = self.store.table("snapshots", DAY), self.store.table("alerts", DAY)
         # A snapshot bears on the alerts of the next few days, and those look as far back.
-        affected = days_around(arrived.append(rows).partitions, 0, SPIKE_DAYS)
-        nearby = arrived.read(days_around(affected, SPIKE_DAYS, 0))
-        steps = with_day(snapshot_steps(nearby)).where(F.col(DAY).isin(sorted(affected)))
-
-        alerts.create(steps.schema)
-        key = ["repo_id", "snapshot_at"]
-        raised = alerts.read(affected).select(*key, F.lit(True).alias("raised"))
-        alerts.replace(steps.join(raised, key, "left").where(F.col("is_spike") | F.col("raised")))
+        logged, days = self.log_arrivals(rows, micro_batch, SPIKE_DAYS)
+        is_affected = F.col(DAY).isin(sorted(days_around(days, 0, SPIKE_DAYS)))
+        steps, alerts = with_day(snapshot_steps(logged)), self.results("spikes", *self._KEY)
+        if alerts.exists():
+            raised = alerts.versions().select(*self._KEY, F.lit(True).alias("raised"))
+            steps = steps.join(raised, list(self._KEY), "left").where("is_spike OR raised")
+        else:
+            steps = steps.where("is_spike")
+        changed = steps.where(is_affected).drop("raised")
+        alerts.upsert(changed.withColumn(MICRO_BATCH, F.lit(micro_batch)))
 
     def read(self) -> DataFrame:
-        return self.store.table("alerts", DAY).read().where("is_spike").drop("is_spike", DAY)
+        return self._alerts(standing=True)
 
     def withdrawn(self) -> DataFrame:
         """The alerts that were raised and later disproved, with their corrected figures."""
-        alerts = self.store.table("alerts", DAY).read()
-        return alerts.where(~F.col("is_spike")).drop("is_spike", DAY)
+        return self._alerts(standing=False)
+
+    def _alerts(self, standing: bool) -> DataFrame:
+        alerts = self.results("spikes", *self._KEY).read()
+        return alerts.where(F.col("is_spike") == standing).drop("is_spike", DAY, MICRO_BATCH)
 
 
 class RepoLanguageJoin(LiveTable):
@@ -116,25 +147,23 @@ class RepoLanguageJoin(LiveTable):
         return with_day(both)
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
-        arrived = self.store.table("rows", DAY)
-        days = arrived.append(rows.withColumn("micro_batch", F.lit(micro_batch))).partitions
-        nearby = arrived.read(days_around(days, 1, 1))
-        if micro_batch:
-            touched = nearby.where(F.col("micro_batch") == micro_batch).select("repo_id")
-            nearby = nearby.join(touched.distinct(), "repo_id", "semi")
+        logged, _ = self.log_arrivals(rows, micro_batch, reach=1)
+        # The join reads its rows several times, so they are picked out of a longer log only once.
+        nearby = materialize(logged) if micro_batch else logged
 
         def side(name: str, columns: tuple[str, ...]) -> DataFrame:
             own = nearby.where(F.col("side") == name)
-            return own.select("repo_id", "snapshot_at", *columns, "micro_batch")
+            return own.select("repo_id", "snapshot_at", *columns, MICRO_BATCH)
 
         pairs = fetched_with_snapshot(
-            side(REPOS, self._OF_REPO), side(LANGUAGES, self._OF_LANGUAGE), "micro_batch"
+            side(REPOS, self._OF_REPO), side(LANGUAGES, self._OF_LANGUAGE), MICRO_BATCH
         )
-        formed_now = pairs.where(F.col("micro_batch") == micro_batch)
-        self.store.table("pairs", "micro_batch").replace(formed_now, shuffle=False)
+        formed_now = pairs.where(F.col(MICRO_BATCH) == micro_batch)
+        self.store.table("pairs", MICRO_BATCH).replace(formed_now, shuffle=False)
+        discard(nearby)
 
     def read(self) -> DataFrame:
-        pairs = self.store.table("pairs", "micro_batch").read()
+        pairs = self.store.table("pairs", MICRO_BATCH).read()
         return pairs.select(
             "repo_id", "repo_snapshot_at", "language", "language_snapshot_at", *self._OF_REPO, "pct"
         )

@@ -78,6 +78,14 @@ def test_batches_are_merged_loaded_and_archived(snapmart, warehouse):
     assert tuples(warehouse.published("archive/repo_versions"), "repo_id") == [(1,), (2,), (4,)]
 
 
+def test_merging_warns_of_responses_that_were_loaded_past_it(snapmart, caplog):
+    snapmart("merge", "IN", "WH")
+    snapmart("extract", "IN", "WH")
+    assert "merged tables lack" not in caplog.text
+    snapmart("merge", "IN", "WH")
+    assert "merged tables lack the responses loaded for 2025-03-17" in caplog.text
+
+
 def test_a_stream_catches_up_and_shows_its_table(snapmart):
     assert "owner/repo2" in snapmart("stream", "current_repos", "IN", "WH")
 

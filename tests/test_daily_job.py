@@ -60,7 +60,17 @@ def test_the_job_accounts_for_what_it_loaded_and_left_out(warehouse, landed):
     assert tuples(failed, "run_at", "failed_requests") == [(at("2025-03-17 20:00"), 1)]
     assert tuples(skipped, "full_name", "reason") == [("owner/repo2", "http_error")]
     rejects = warehouse.table(extract.SEARCH_REJECTS, RUN).read()
-    assert tuples(rejects, "reason", "body") == [("rate_limited", "slow down"), ("timeout", None)]
+    assert tuples(rejects, "rejects.reason", "body") == [
+        (["rate_limited"], "slow down"),
+        (["timeout"], None),
+    ]
+
+
+def test_a_body_is_stored_once_however_many_of_its_items_are_rejected(spark, warehouse):
+    page = search(1, [item(n, name=None) for n in range(50)])
+    extract.extract_repos(warehouse, frame(spark, SEARCHES, [page, page]))
+    rejects = warehouse.table(extract.SEARCH_REJECTS, RUN).read()
+    assert tuples(rejects, "rejects.item_pos", "body") == [(list(range(1, 51)), page["body"])]
 
 
 def test_the_job_recovers_from_stops_by_being_run_again(warehouse, landed):

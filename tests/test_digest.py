@@ -1,15 +1,16 @@
 """A digest spares a build the settled dates, and never changes what the build gives."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from snapmart.jobs import digest, transform
+from snapmart.jobs import daily, digest, transform
 from snapmart.jobs.load import import_history
 from snapmart.queries import REPORTING_DATE
-from snapmart.sources.inputs import read_history
+from snapmart.sources.inputs import LOOKUPS, SEARCHES, read_history
 from snapmart.sources.warehouse import REPOS
-from tests.support import assert_matches_definition, frame, repo, tuples
+from tests.support import assert_matches_definition, frame, item, lookup, repo, search, tuples
 
 
 @pytest.fixture
@@ -62,3 +63,30 @@ def test_faulty_rows_fail_the_checks_even_from_within_a_digest(warehouse, load):
     digest.update(warehouse, date(2025, 3, 2))
     with pytest.raises(transform.SourceCheckError, match=r"stars \(2 rows\).*snapshot_at \(1 rows"):
         transform.build(warehouse, REPORTING_DATE)
+
+
+def test_the_daily_job_opens_no_settled_date_and_gives_a_full_rebuild(spark, warehouse, load):
+    def run(day):
+        stamp = f"2025-03-{day} 08:00"
+        searches = [search(day, [item(day), item(1, stargazers_count=day)], stamp)]
+        lookups = [lookup(day, day, {"Go": day}, stamp)]
+        landed = frame(spark, SEARCHES, searches), frame(spark, LOOKUPS, lookups)
+        daily.run(warehouse, *landed, date(2025, 3, day))
+
+    load(repo(1, "2025-03-01"), repo(2, "2025-03-02"))
+    for day in (10, 13):
+        run(day)
+    stored = Path(warehouse.path("raw")).glob("*/snapshot_date=*/*.parquet")
+    settled = {path: path.read_bytes() for path in stored if path.parent.name[-2:] <= "10"}
+    assert len(settled) == 4
+    # The settled files are spoiled on purpose for a while, so that opening one would fail.
+    for path, content in settled.items():
+        path.write_bytes(bytes(len(content)))
+    for day in (14, 17):
+        run(day)
+    for path, content in settled.items():
+        path.write_bytes(content)
+
+    staged = transform.staging_models(warehouse.history(), date(2025, 3, 17))
+    for name, rebuilt in transform.mart_models(staged).items():
+        assert tuples(warehouse.released(transform.MARTS).current().read(name)) == tuples(rebuilt)

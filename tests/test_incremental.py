@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.jobs.incremental import CURRENT_REPOS, LanguageTotals, merge_current_repos
 from snapmart.sources.inputs import read_history, read_incoming
 from snapmart.sources.warehouse import REPOS
+from tests.costs import counting_rows
 from tests.stops import limp_through
 from tests.support import assert_matches_definition, batches, language, repo, tuples, write_tables
 
@@ -81,3 +82,19 @@ def test_language_totals_refuse_a_batch_that_would_change_published_ones(spark,
     LanguageTotals(warehouse).update(history, only_batch(incoming, 2))
     with pytest.raises(ValueError, match="batch 1 came after"):
         LanguageTotals(warehouse).update(history, incoming)
+
+
+def test_a_batch_of_one_repo_costs_a_few_rows(spark, warehouse, tmp_path, many_partitions):
+    folder = write_tables(
+        tmp_path,
+        raw_repos=[repo(n) for n in range(20_000)],
+        raw_repo_languages=[language(n, "Go") for n in range(20_000)],
+        incoming_repos=batches({n: [repo(n, "2025-03-17", stars=101)] for n in (1, 2)}),
+    )
+    history, incoming = read_history(spark, folder), read_incoming(spark, folder)
+    totals = LanguageTotals(warehouse)
+    totals.update(history, only_batch(incoming, 1))
+    with counting_rows(spark) as rows:
+        totals.update(history, incoming)
+    assert 0 < rows["shuffled"] < 100 and 0 < rows["written"] < 20
+    assert tuples(totals.read(), "total_stars_in_repos") == [(2_000_001,), (2_000_002,)]

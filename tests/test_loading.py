@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from snapmart.jobs import archive, load
 from snapmart.plans.loading import is_spread_by_date
+from snapmart.queries.batches import batch_load_preview
 from snapmart.schemas import RAW_REPOS
+from snapmart.sources import files
 from snapmart.sources.inputs import read_repos
 from snapmart.sources.warehouse import LANGUAGES, REPOS, with_day
-from tests.stops import limp_through
+from tests.costs import counting_rows
+from tests.stops import Stopped, limp_through
 from tests.support import batches, frame, land, language, repo, tuples
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
@@ -68,6 +71,41 @@ def test_a_write_that_fails_midway_leaves_the_old_date_whole(spark, stocked):
     assert keys(stocked) == STORED_KEYS
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_stop_inside_the_swap_leaves_the_date_readable(spark, stocked, monkeypatch, moves):
+    def limited(*arguments):
+        if not next(tickets, False):
+            raise Stopped
+        move(*arguments)
+
+    move, tickets, raw = files.move, iter([True] * moves), stocked.raw(REPOS)
+    rows, before = with_day(frame(spark, REPOS, [repo(3, "2025-03-02")])), raw.fingerprints()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", limited)
+        raw.replace(rows)
+
+    replaced = [*STORED_KEYS[:2], (DAY_2, 3)]
+    assert keys(stocked) == (STORED_KEYS if moves < 2 else replaced)
+    assert tuples(raw.read([DAY_2]), "snapshot_date", "repo_id") == keys(stocked)[2:]
+    assert (raw.fingerprints() == before) == (moves < 2)
+    raw.replace(rows)
+    assert keys(stocked) == replaced
+
+
+def test_a_preview_reads_only_the_dates_that_would_be_replaced(spark, stocked):
+    older = [repo(n, "2025-02-01") for n in range(500)]
+    load.import_history(stocked, {REPOS: frame(spark, REPOS, older)})
+    waiting = {1: [repo(9, "2025-03-02")], 2: [repo(n, "2025-03-02") for n in (2, 3, 3)]}
+    land(stocked.path("raw"), "incoming_repos", batches(waiting))
+    land(stocked.path("raw"), "incoming_languages", batches({1: [language(1, "C", "2025-03-03")]}))
+    with counting_rows(spark) as rows:
+        assert tuples(batch_load_preview(spark, stocked.path("raw"))) == [
+            (LANGUAGES, DAY_3, 1, 0, 1, 0, 1, 0),
+            (REPOS, DAY_2, 2, 2, 3, 1, 1, 1),
+        ]
+    assert 0 < rows["read"] < 50
+
+
 def test_columns_are_matched_by_name(spark, warehouse):
     rows = with_day(frame(spark, REPOS, [repo(2**40, stars=7, forks=3)]))
     warehouse.raw(REPOS).replace(rows.select(F.lit("x").alias("extra"), *reversed(rows.columns)))

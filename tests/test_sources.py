@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,6 +36,18 @@ def test_one_large_file_of_responses_is_parsed_on_all_cores(spark, tmp_path, res
     assert len(set(tasks)) == (spark.sparkContext.defaultParallelism if spread else 1)
 
 
+def test_the_folders_of_earlier_runs_are_not_opened(spark, tmp_path):
+    landed = land(tmp_path, SEARCHES, [search(1)])
+    earlier, wanted = (landed.with_name(f"run_date=2025-03-{day}") for day in (16, 17))
+    earlier.mkdir()
+    wanted.mkdir()
+    landed.rename(wanted / landed.name)
+    # This file is made up to be unreadable, so that opening it would fail.
+    (earlier / landed.name).write_text("not Parquet")
+    since = read_searches(spark, str(tmp_path), since=date(2025, 3, 17))
+    assert tuples(since, "response_id") == [(1,)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=SEARCHES):
         read_table(spark, str(tmp_path), SEARCHES)
@@ -79,6 +92,16 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_cleared(spar
     assert not own.exists() and all(path.exists() for path in others)
 
 
+def test_only_frames_that_were_materialized_can_be_discarded(spark, tmp_path):
+    landed = land(tmp_path, SEARCHES, [search(1)])
+    given = read_table(spark, str(tmp_path), SEARCHES)
+    stored = runtime.materialize(given)
+    [written] = [Path(path.removeprefix("file://")) for path in stored.inputFiles()]
+    assert written.exists()
+    runtime.discard(given, stored)
+    assert landed.exists() and not written.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

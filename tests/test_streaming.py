@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapmart.jobs.load import import_history
-from snapmart.sources.inputs import stream_table
-from snapmart.sources.warehouse import REPOS
+from snapmart.plans.extract import one_row_per_reject
+from snapmart.sources.inputs import SEARCHES, stream_table
+from snapmart.sources.warehouse import LANGUAGES, REPOS
 from snapmart.streaming.responses import RequestHealth, SearchIngest
 from snapmart.streaming.snapshots import (
     CurrentRepos,
@@ -17,7 +18,19 @@ from snapmart.streaming.snapshots import (
     StarSpikes,
 )
 from tests.awkward import awkward_tables
-from tests.support import at, defined_rows, frame, item, land, repo, search, sort_rows, tuples
+from tests.costs import counting_rows
+from tests.support import (
+    at,
+    defined_rows,
+    frame,
+    item,
+    land,
+    language,
+    repo,
+    search,
+    sort_rows,
+    tuples,
+)
 
 LIVE_TABLES = [
     SearchIngest,
@@ -118,7 +131,8 @@ def test_a_faulty_item_is_set_aside_and_an_earlier_topic_takes_over(warehouse, a
     arrive(live, search(1, [item(1), item(2), item(3, owner=None)], topic="sql", topic_pos=9))
     repos = arrive(live, search(2, [item(1)], topic="etl", topic_pos=1))
     assert tuples(repos, "repo_id", "source_topic") == [(1, "etl"), (2, "sql")]
-    assert tuples(live.rejects(), "item_pos", "bad_fields") == [(3, "owner.login,owner.type")]
+    rejects = one_row_per_reject(live.rejects())
+    assert tuples(rejects, "item_pos", "bad_fields") == [(3, "owner.login,owner.type")]
 
 
 def test_a_file_that_was_written_long_before_it_landed_is_read(warehouse, tmp_path, arrive):
@@ -127,3 +141,23 @@ def test_a_file_that_was_written_long_before_it_landed_is_read(warehouse, tmp_pa
     long_ago = at("2020-01-01").timestamp()
     os.utime(land(tmp_path, REPOS, [repo(2)]), (long_ago, long_ago))
     assert tuples(live.follow(str(tmp_path)), "repo_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("live_table", [SearchIngest, DailyTopicTotals, StarSpikes, RepoLanguageJoin])
+def test_a_batch_of_one_repo_costs_a_few_rows(spark, warehouse, tmp_path, live_table):
+    def arrive(repo_ids, hour):
+        stamp = f"2025-03-16 {hour}:00"
+        tables = {
+            REPOS: [repo(n, stamp, stars=hour**3) for n in repo_ids],
+            LANGUAGES: [language(n, "Go", stamp) for n in repo_ids],
+            SEARCHES: [search(hour, map(item, repo_ids))],
+        }
+        for name in live_table.inputs:
+            land(tmp_path, name, tables[name])
+        live_table(warehouse).follow(str(tmp_path))
+
+    for hour in (10, 11):
+        arrive(range(2000), hour)
+    with counting_rows(spark) as rows:
+        arrive([7], 12)
+    assert 0 < rows["shuffled"] < 100 and 0 < rows["written"] < 20
