@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
-from typing import TypeVar
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from snapmart.sources import files
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 # Everything this process puts in the shared folder lies under this name.
@@ -27,6 +30,8 @@ _OWN_FOLDER = f"snapmart-{uuid.uuid4().hex}"
 _made: dict[str, tuple[JavaObject, JavaObject]] = {}
 # The folder that `materialize` made for each frame that it returned.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The frames that the running `self_contained` function has materialized so far.
+_steps: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 MAX_PARALLEL_JOBS = 8
 
@@ -76,6 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _written[stored] = path
+    _steps.get([]).append(stored)
     return stored
 
 
@@ -87,6 +93,23 @@ def discard(*frames: DataFrame) -> None:
             filesystem.delete(path, True)
 
 
+def self_contained(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Let a function that materializes its result leave nothing else in the scratch folder."""
+
+    @wraps(compute)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        steps, result = [], None
+        outer = _steps.set(steps)
+        try:
+            result = compute(*args, **kwargs)
+        finally:
+            _steps.reset(outer)
+            discard(*(step for step in steps if step is not result))
+        return result
+
+    return tidy
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Like `materialize`, also returning one aggregate that is taken while writing."""
     observation = Observation()

@@ -102,6 +102,17 @@ def test_only_frames_that_were_materialized_can_be_discarded(spark, tmp_path):
     assert landed.exists() and not written.exists()
 
 
+def test_a_self_contained_function_leaves_only_its_result(spark):
+    @runtime.self_contained
+    def doubled():
+        return runtime.materialize(runtime.materialize(spark.range(2)).selectExpr("id * 2 AS id"))
+
+    runtime.clear_scratch()
+    assert tuples(doubled()) == [(0,), (2,)]
+    own = Path(runtime.scratch_folder(spark, "probe").removeprefix("file:")).parent
+    assert len(list(own.iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
