@@ -10,6 +10,7 @@ is scored exactly once and sees more than `CONTEXT` tokens before it.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,9 +30,11 @@ CLASSES = 32
 # For each scored token and each token of its window, how far back that one lies.
 _DISTANCES = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
 _VISIBLE = _DISTANCES >= 0
-_LOGIT_LIMIT = 30
+# Logits are taken in bits, since powers of two are twice as fast to compute.
+_BITS = math.log2(math.e)
+_LOGIT_LIMIT = 30 * _BITS
 # Windows per training step, per batch of attention, and per pass over the classes.
-STEP_WINDOWS, _ATTENTION_WINDOWS, _OUTPUT_WINDOWS = 96, 64, 320
+STEP_WINDOWS, _ATTENTION_WINDOWS, _OUTPUT_WINDOWS = 96, 32, 1280
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,6 @@ class Alphabet:
 class _Pass(NamedTuple):
     """What the block computes on its way to the `states` from which the next tokens are predicted."""
 
-    embedded: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
@@ -117,11 +119,11 @@ class AttentionModel:
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of the probability of each text of ids, with its end."""
         windows, scored = self.alphabet.windows(texts)
-        sums = np.zeros(len(windows))
+        sums, tables = np.zeros(len(windows)), self._tables()
         for begin in range(0, len(windows), _OUTPUT_WINDOWS):
             some = slice(begin, begin + _OUTPUT_WINDOWS)
             batches = np.array_split(windows[some], -(-len(windows[some]) // _ATTENTION_WINDOWS))
-            states = np.concatenate([self._forward(batch).states for batch in batches])
+            states = np.concatenate([self._forward(batch, tables).states for batch in batches])
             logs, _ = self._predict(states, windows[some, CONTEXT + 1 :].ravel())
             real = np.arange(STRIDE) < scored.values[some, None]
             sums[some] = (logs.reshape(-1, STRIDE) * real).sum(axis=1, dtype=np.float64)
@@ -144,7 +146,8 @@ class AttentionModel:
 
     def gradients(self, windows: np.ndarray, scored: np.ndarray) -> tuple[float, Weights]:
         """The mean cross-entropy of the tokens that some windows score, and its gradients."""
-        weights, done = self.weights, self._forward(windows)
+        weights, done = self.weights, self._forward(windows, self._tables())
+        embedded = weights["embedding"].take(windows[:, :-1].ravel(), axis=0)
         real = (np.arange(STRIDE) < scored[:, None]).ravel()
         found = {name: np.zeros_like(weights[name]) for name in ("symbol", "symbol_bias")}
         to_states = np.zeros_like(done.states)
@@ -167,27 +170,35 @@ class AttentionModel:
             "contract": done.hidden.T @ to_states,
             "expand": done.mixed.T @ to_hidden,
             "query": done.latest.T @ to_queries,
-            "key": done.embedded.T @ to_keys,
-            "value": done.embedded.T @ to_values,
+            "key": embedded.T @ to_keys,
+            "value": embedded.T @ to_values,
             "distance": learning.sum_rows_by(by_pair, _DISTANCES[_VISIBLE], WINDOW).T,
             "embedding": learning.sum_rows_by(to_embedded, windows[:, :-1], len(weights["embedding"])),
         }
 
-    def _forward(self, windows: np.ndarray) -> _Pass:
-        weights = self.weights
-        embedded = weights["embedding"].take(windows[:, :-1].ravel(), axis=0)
-        latest = weights["embedding"].take(windows[:, CONTEXT:-1].ravel(), axis=0)
-        queries = _by_head(latest @ weights["query"], STRIDE)
-        keys, values = (_by_head(embedded @ weights[name], WINDOW) for name in ("key", "value"))
+    def _tables(self) -> Weights:
+        """What depends on no window: each symbol's projections, and the masked weights of distances."""
+        embedding, distance = self.weights["embedding"], self.weights["distance"]
+        tables = {name: embedding @ self.weights[name] for name in ("query", "key", "value")}
+        return tables | {"reach": np.exp(distance).take(_DISTANCES, axis=1) * _VISIBLE}
+
+    def _forward(self, windows: np.ndarray, tables: Weights) -> _Pass:
+        seen, asking = windows[:, :-1].ravel(), windows[:, CONTEXT:-1].ravel()
+        latest = self.weights["embedding"].take(asking, axis=0)
+        queries = _by_head(tables["query"].take(asking, axis=0), STRIDE)
+        keys, values = (_by_head(tables[name].take(seen, axis=0), WINDOW) for name in ("key", "value"))
 
-        attention = _exponentiate(queries @ keys.mT)
-        attention *= np.exp(weights["distance"]).take(_DISTANCES, axis=1) * _VISIBLE
+        attention = _exponentiate(queries @ np.multiply(keys.mT, _BITS, order="C"))
+        attention *= tables["reach"]
         attention *= 1 / _row_sums(attention)
 
-        mixed = latest + _by_token(attention @ values)
-        hidden = np.maximum(mixed @ weights["expand"], 0)
-        states = mixed + hidden @ weights["contract"]
-        return _Pass(embedded, latest, queries, keys, values, attention, mixed, hidden, states)
+        mixed = np.empty_like(latest)
+        np.matmul(attention, values, out=_by_head(mixed, STRIDE))
+        mixed += latest
+        hidden = mixed @ self.weights["expand"]
+        states = hidden.clip(0, np.inf, out=hidden) @ self.weights["contract"]
+        states += mixed
+        return _Pass(latest, queries, keys, values, attention, mixed, hidden, states)
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, found: Weights | None = None
@@ -200,8 +211,9 @@ class AttentionModel:
         logs = np.zeros(len(targets), states.dtype)
 
         def choose(layer: str, options: slice, tokens: slice | np.ndarray, picks: np.ndarray) -> None:
-            own, picked = states[tokens], (picks, np.arange(len(picks)))
-            powers = _exponentiate(weights[layer][options] @ own.T)
+            own = states[tokens] if isinstance(tokens, slice) else states.take(tokens, axis=0)
+            picked = picks, np.arange(len(picks))
+            powers = _exponentiate(_BITS * weights[layer][options] @ own.T)
             priors = np.exp(weights[f"{layer}_bias"][options])
             totals = priors @ powers
             logs[tokens] += np.log(priors[picks] * powers[picked]) - np.log(totals)
@@ -222,7 +234,7 @@ class AttentionModel:
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax, in place. Limiting the logits is faster than centring them."""
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _by_head(rows: np.ndarray, per_window: int) -> np.ndarray:
