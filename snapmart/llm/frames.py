@@ -40,10 +40,10 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `store`, also returning the number of rows."""
+def store_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """Like `store`, also returning the number of rows, or the sum of their `weight`."""
     with _saving_disk(rows.sparkSession):
-        return materialize_measured(rows, F.count("*"))
+        return materialize_measured(rows, F.zeroifnull(F.sum(F.lit(weight))))
 
 
 def store_numbered(rows: DataFrame, number: str) -> DataFrame:

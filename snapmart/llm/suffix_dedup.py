@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,12 @@ _PARTITION_BITS = 40
 _CELL = 1024
 # Bytes that are hashed, and runs that are reranked, at a time.
 _SLICE_BYTES, _SLICE_RUNS = 2**16, 2**11
+# The first sort moves a byte about this many times. It runs in as many waves as keep each one no
+# larger than the corpus, however much of that is repeated.
+_COPIES_PER_BYTE = 5
 
+_OFFERS = "key int, block long, start int, length int, content binary"
+_LAGS = "block long, start int, length int, lag long"
 _STRETCHES = "block long, origins array<long>, sizes array<long>"
 _RANKS = f"{_STRETCHES}, starts array<long>, lengths array<long>, lags array<long>"
 
@@ -103,13 +108,14 @@ def remove_repeats(
     """
     if min(min_bytes, seed_bytes, block_bytes) < 1:
         raise ValueError("all sizes must be positive")
-    blocks = store(_blocks(docs, block_bytes))
-    suspects = store(_possibly_repeated(blocks, min_bytes))
+    blocks, all_bytes = store_counted(_blocks(docs, block_bytes), F.length("text"))
+    suspects, suspect_bytes = store_counted(_possibly_repeated(blocks, min_bytes), F.length("text"))
 
     depth = min(seed_bytes, min_bytes)
     crowded = _crowded_keys(suspects, depth, crowded_rows)
+    waves = 1 + _COPIES_PER_BYTE * suspect_bytes // (all_bytes + 1)
     ranks, unfinished = _rerank(
-        suspects, partial(_prefixes, depth, crowded), partial(_expand_prefixes, depth)
+        suspects, partial(_prefixes, depth, crowded), partial(_expand_prefixes, depth), waves
     )
     while depth < min_bytes and unfinished:
         offset = min(depth, min_bytes - depth)
@@ -193,7 +199,8 @@ def _possibly_repeated(blocks: DataFrame, width: int) -> DataFrame:
     grams = _map_blocks(blocks, count_minimisers, "block long, gram long, uses long")
     everywhere = grams.withColumn("uses", F.sum("uses").over(Window.partitionBy("gram")))
     repeated = everywhere.where(F.col("uses") > 1).drop("uses")
-    return map_paired_groups(blocks, repeated, ["block"], extract, f"{_STRETCHES}, text binary")
+    suspects = map_paired_groups(blocks, repeated, ["block"], extract, f"{_STRETCHES}, text binary")
+    return suspects.where(F.size("sizes") > 0)
 
 
 def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -267,10 +274,11 @@ def _first_seen(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(changes(np.maximum.accumulate(which))), which
 
 
-def _offers(block: _Block, unranked: _Unranked) -> Columns:
-    """The rows that a block sends to the sort: the first of each of its distinct runs."""
+def _offers(block: _Block, unranked: _Unranked, wave: int = 0, waves: int = 1) -> Columns:
+    """The rows that a block sends to a wave of the sort: the first of each of its distinct runs."""
     contents = unranked.contents.to_binary()
     firsts, _ = _first_seen(contents)
+    firsts = firsts[unranked.keys[firsts] % waves == wave]
     return {
         "key": _short(unranked.keys[firsts]),
         "block": np.full(len(firsts), block.base),
@@ -284,18 +292,23 @@ def _rerank(
     blocks: DataFrame,
     describe: Callable[[_Block], _Unranked],
     expand: Callable[[Ragged, np.ndarray], np.ndarray],
+    waves: int = 1,
 ) -> tuple[DataFrame, int]:
     """One round: sort the blocks' runs, rank them in a scan, and hand the ranks back to the blocks.
 
     Replaces the stored `blocks` by those that still have a position which is not its own rank.
     """
-    schema = "key int, block long, start int, length int, content binary"
-    offers = _map_blocks(blocks, lambda block: _offers(block, describe(block)), schema)
-    in_order = offers.repartition("key").sortWithinPartitions("key", "block", "start")
-    found = map_batches(in_order, partial(_scan, expand), "block long, start int, length int, lag long")
-    updated = map_paired_groups(blocks, found, ["block"], partial(_update, describe), _RANKS)
+
+    def sort(wave: int) -> DataFrame:
+        offers = _map_blocks(blocks, lambda each: _offers(each, describe(each), wave, waves), _OFFERS)
+        in_order = offers.repartition("key").sortWithinPartitions("key", "block", "start")
+        return map_batches(in_order, partial(_scan, expand), _LAGS)
+
+    found = [store(sort(wave)) for wave in range(waves)] if waves > 1 else [sort(0)]
+    lags = reduce(DataFrame.union, found)
+    updated = map_paired_groups(blocks, lags, ["block"], partial(_update, describe), _RANKS)
     stored = store_counted(updated.where(F.size("starts") > 0))
-    discard(blocks)
+    discard(blocks, *found)
     return stored
 
 
