@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ CLASSIFIER_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 
 
+def definition(name: str) -> str:
+    """What a query with an exact result returns, as plain SQL in DuckDB's dialect."""
+    return Path(__file__).with_name("sql").joinpath(f"{name}.sql").read_text("utf-8")
+
+
 def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out(CLASSIFIER_FOLDS), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
