@@ -10,6 +10,9 @@ ever moved.
 Pairs meet in cells. Several tables each key the codes by a few of their bits, as many as keep a
 label's cells small, and there are as many tables as keep the chance of a miss below `miss_rate`. A
 cell that is still too large is compared in tiles, without leaving out any of its pairs.
+
+Such a cell mostly holds a cloud of near copies. Vectors within half the greatest angle of a cloud's
+centre form a *ball*. By the triangle inequality they all link, so they are counted, not compared.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -26,9 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm import linking
-from snapmart.llm.frames import store, store_numbered
+from snapmart.llm.frames import store, store_counted, store_numbered
 from snapmart.llm.ragged import Ragged
 from snapmart.llm.tasks import Columns, map_batches, map_groups
+from snapmart.operators.keyed import top_per_key
+from snapmart.runtime import self_contained
 
 # Codes have at least this many bits, and cells are keyed by some of these.
 _ROUTING_BITS = 128
@@ -38,9 +43,11 @@ _MOST_KEY_BITS = 24
 _LEVELS = 15
 # Numbers that are held at a time by estimates, and by exact products.
 _NUMBERS_AT_ONCE = 2**19
+# Centres are sought in so many of the fullest cells, each from so many of its vectors.
+_MOST_CENTRES, _VECTORS_PER_CENTRE = 256, 32
 
 _CELL = ("space", "key_bits", "table", "cell")
-_PLACE = ("node", *_CELL, "slice", *linking.TILE)
+_PLACE = ("node", "ball", *_CELL, "slice", *linking.TILE)
 _CODES = "node long, code array<long>, factor float, levels binary, floor float, step float"
 
 
@@ -58,12 +65,13 @@ class Search:
     seed: int = 0
 
 
+@self_contained
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """Link `vectors` (`vec_id`, `embedding`, `label`) that have the same label and a high cosine.
 
     Returns for every row its `vec_id`; `n_links`, the other rows that it is linked to directly;
     `component_id`, the smallest id that its links lead to; and whether it is `kept`, as that row.
-    Every link has been checked in double precision, and a cosine equal to the threshold links.
+    Every link holds in double precision, and a cosine equal to the threshold links.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths never link. A null `vec_id` sorts last, and
@@ -78,22 +86,25 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     )
     codes = store(map_batches(classes.select("node", "embedding"), partial(_encode, search), _CODES))
 
-    task_share = F.lit(1 / (2 * search.cell_rows))
-    tiles = linking.tiled(_in_cells(classes, codes, search), _CELL, task_share)
+    members = _in_cells(classes, codes, search)
+    members, known = _with_balls(members, classes, _centres(members, classes, search), search)
+    tiles = linking.tiled(members, _CELL, F.lit(1 / (2 * search.cell_rows)))
     keys, schema = [*_CELL, *linking.TILE], ", ".join(f"{name} long" for name in _PLACE)
     suspects = map_groups(tiles, keys, partial(_suspects, search), schema)
     fetched = suspects.join(codes, "node").join(classes.select("node", "weight", "embedding"), "node")
     findings = map_groups(fetched, keys, partial(_verify, search), linking.FINDINGS)
 
-    linked = linking.link_up(classes, findings).where(F.col("n_links") > 0)
+    linked = linking.link_up(classes, store(reduce(DataFrame.unionByName, known, findings)))
+    linked = linked.where(F.col("n_links") > 0)
     verdicts = store(linked.join(classes.select("node", "label", "embedding"), "node"))
     component = F.coalesce("keeper", "vec_id").cast("long")
-    return rows.join(verdicts, ["label", "embedding"], "left").select(
+    result = rows.join(verdicts, ["label", "embedding"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
+    return store(result)
 
 
 def _is_comparable() -> Column:
@@ -108,6 +119,20 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Nodes with their vectors as a matrix, in bounded portions that each have one length."""
+    for batch in batches:
+        for which, vectors in Ragged.from_arrow(batch["embedding"]).portions(_NUMBERS_AT_ONCE):
+            for length in np.unique(vectors.lengths):
+                rows = np.flatnonzero(vectors.lengths == length)
+                yield batch["node"][which].take(rows), vectors.take(rows).values.reshape(-1, length)
+
+
 @cache
 def _rotation(dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A random rotation into as many dimensions as a code has bits, and offsets for rounding."""
@@ -120,8 +145,7 @@ def _rotation(dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 def encode(vectors: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
     """Each vector's `code` and `factor`, and its coordinates rounded to `floor + step * levels`."""
     rotation, offsets = _rotation(vectors.shape[1], seed)
-    scaled = _scaled(vectors)
-    rotated = scaled / np.linalg.norm(scaled, axis=1, keepdims=True) @ rotation
+    rotated = _units(vectors) @ rotation
     floor, step = rotated.min(axis=1), np.ptp(rotated, axis=1) / _LEVELS
     # Rounding at random offsets keeps the estimate unbiased.
     levels = np.minimum((rotated - floor[:, None]) / step[:, None] + offsets, _LEVELS).astype(np.uint8)
@@ -144,15 +168,12 @@ def estimators(codes: Columns) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for which, vectors in Ragged.from_arrow(batch["embedding"]).portions(_NUMBERS_AT_ONCE):
-            for dimensions in np.unique(vectors.lengths):
-                alike = np.flatnonzero(vectors.lengths == dimensions)
-                codes = encode(vectors.take(alike).values.reshape(-1, dimensions), search.seed)
-                for name in ("code", "levels"):
-                    widths = np.full(len(alike), codes[name].shape[1])
-                    codes[name] = Ragged.of_lengths(codes[name].ravel(), widths)
-                yield codes | {"node": batch["node"][which].take(alike)}
+    for nodes, vectors in _alike(batches):
+        codes = encode(vectors, search.seed)
+        for name in ("code", "levels"):
+            widths = np.full(len(nodes), codes[name].shape[1])
+            codes[name] = Ragged.of_lengths(codes[name].ravel(), widths)
+        yield codes | {"node": nodes}
 
 
 @cache
@@ -195,12 +216,56 @@ def _in_cells(classes: DataFrame, codes: DataFrame, search: Search) -> DataFrame
     )
 
 
+def _centres(members: DataFrame, classes: DataFrame, search: Search) -> list[np.ndarray]:
+    """A typical direction of each overfull cell, fullest first. Any choice gives the same links."""
+    first_table = members.where(F.col("table") == 0).select("node", "space", "cell")
+    overfull = first_table.groupBy("space", "cell").count().where(F.col("count") > 4 * search.cell_rows)
+    fullest, found = store_counted(overfull.orderBy(F.desc("count"), "cell").limit(_MOST_CENTRES))
+    if not found:
+        return []
+    inside = first_table.join(fullest, ["space", "cell"]).join(classes, "node")
+    drawn = top_per_key(inside, ["space", "cell"], [F.xxhash64("embedding")], _VECTORS_PER_CENTRE, "n")
+    samples = drawn.groupBy("space", "cell", "count").agg(F.collect_list("embedding").alias("vectors"))
+    in_order = samples.orderBy(F.desc("count"), "cell").collect()
+    medians = [np.median(_units(np.array(row["vectors"])), axis=0) for row in in_order]
+    return [median / np.linalg.norm(median) for median in medians if median.any()]
+
+
+def _with_balls(
+    members: DataFrame, classes: DataFrame, centres: list[np.ndarray], search: Search
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The members with their `ball`, 0 for none, and the findings that the balls amount to.
+
+    In each cell, the members of the ball that has most of them are only visitors.
+    """
+    if not centres:
+        return members.withColumns({"ball": F.lit(0), "home": F.lit(True)}), []
+    least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-9
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for nodes, vectors in _alike(batches):
+            fitting = [centre for centre in centres if len(centre) == vectors.shape[1]]
+            inside = _units(vectors) @ np.array([0 * vectors[0], *fitting]).T >= least_cosine
+            yield {"node": nodes, "ball": inside.argmax(axis=1)}
+
+    assigned = map_batches(classes.select("node", "embedding"), assign, "node long, ball long")
+    balls = store(assigned.where(F.col("ball") > 0))
+    inside = members.join(balls, "node")
+    largest = store(inside.groupBy(*_CELL).agg(F.mode("ball").alias("largest")))
+    marked = members.join(balls, "node", "left").join(largest, list(_CELL), "left").fillna({"ball": 0})
+
+    weighed = inside.where(F.col("table") == 0).join(classes.select("node", "weight"), "node")
+    totals = weighed.groupBy("space", "ball").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    known = weighed.join(store(totals), ["space", "ball"]).selectExpr("node", "total - weight AS links", "root")
+    return marked.withColumn("home", ~F.col("ball").eqNullSafe(F.col("largest"))), [known]
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return Ragged.from_arrow(column).values.reshape(len(column), -1)
 
 
 def _unsure_pairs(search: Search, tile: linking.Tile) -> Iterator[linking.Pairs]:
-    """The pairs that no earlier table brought together and whose bound reaches the threshold."""
+    """The pairs whose bound reaches the threshold, unless a ball or an earlier table has them."""
     codes = {name: tile.rows[name].to_numpy() for name in ("factor", "floor", "step")}
     codes |= {name: _matrix(tile.rows[name]) for name in ("code", "levels")}
     corrected, rounded = estimators(codes)
@@ -210,12 +275,13 @@ def _unsure_pairs(search: Search, tile: linking.Tile) -> Iterator[linking.Pairs]
     lowest = search.threshold - search.confidence * spread
 
     key_bits, table = (tile.rows[name][0].as_py() for name in ("key_bits", "table"))
+    ball = tile.rows["ball"].to_numpy()
     others, height = rounded[tile.right].T, max(1, _NUMBERS_AT_ONCE // len(tile.rows))
     for begin in range(0, len(tile.left), height):
         ours = tile.left[begin : begin + height]
         first, second = np.nonzero(corrected[ours] @ others >= lowest[ours, None])
         first, second = ours[first], tile.right[second]
-        new = tile.counts_once(first, second)
+        new = tile.counts_once(first, second) & ((ball[first] != ball[second]) | (ball[first] == 0))
         low, high = (codes["code"][first, word] ^ codes["code"][second, word] for word in (0, 1))
         for earlier in range(table):
             mask = _key_mask(key_bits, earlier, search.seed)
@@ -232,7 +298,8 @@ def _suspects(search: Search, rows: pa.Table) -> Columns:
 
 
 def _verify(search: Search, rows: pa.Table) -> Columns:
-    tile, vectors = linking.Tile(rows), _scaled(_matrix(rows["embedding"]))
+    tile = linking.Tile(rows)
+    vectors = _scaled(_matrix(tile.rows["embedding"]))
     norms, step = np.linalg.norm(vectors, axis=1), max(1, _NUMBERS_AT_ONCE // vectors.shape[1])
 
     def links() -> Iterator[linking.Pairs]:

@@ -8,8 +8,8 @@ then joined recursively: over Spark while they overfill a task, and inside the t
 
 Pivots alone cannot start this off, because unrelated texts are all at distance 1 from everything
 and so fall into every window. The first regions are therefore the neighbourhoods that shared
-signatures connect, which no link can cross. Where pivots cannot split a large region, as in a cloud
-of near copies, it is joined in tiles of bounded size.
+signatures connect, which no link can cross. A large one is thinned out as `crowds` describes,
+and what pivots still cannot split is joined in tiles of bounded size.
 
 Shingles are compared as 64-bit hashes and whole sets as 128-bit hashes.
 """
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm import frames, linking
+from snapmart.llm import crowds, frames, linking
 from snapmart.llm.frames import identity, store, store_counted, store_for_join
 from snapmart.llm.ragged import Ragged
 from snapmart.llm.shingles import SIGNATURES, overlaps, shingle_sets, signatures
@@ -34,6 +34,7 @@ from snapmart.llm.tasks import Columns, map_groups, map_paired_groups, per_text
 from snapmart.operators.graph import connected_components
 from snapmart.operators.keyed import one_per_key, top_per_key
 from snapmart.operators.skew import lookup
+from snapmart.runtime import self_contained
 
 PIVOTS = 8
 # So few pairs are compared directly, since measuring the pivots would cost as much.
@@ -42,6 +43,7 @@ _DIRECT_PAIRS = 2 * PIVOTS**2
 _LOAD_PER_DOCUMENT = 512
 
 
+@self_contained
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, task_load: int = 2**20
 ) -> DataFrame:
@@ -66,22 +68,18 @@ def near_duplicates(
         .agg(F.min("row").alias("node"), F.count("*").alias("weight"), F.min("identity").alias("first"))
     )
     members = _with_shingles(docs, _neighbourhoods(rows, classes), shingle_words)
-
-    task_share = (F.size("shingles") + _LOAD_PER_DOCUMENT) / task_load
-    tiles = linking.tiled(_split_regions(members, exact, task_share), ["region"], task_share)
-    keys = ["region", *linking.TILE]
-    findings = map_groups(tiles, keys, partial(_join_tile, exact), linking.FINDINGS)
-
+    findings = _join_regions(members, exact, (F.size("shingles") + _LOAD_PER_DOCUMENT) / task_load)
     linked = linking.link_up(classes, findings).where(F.col("n_links") > 0)
     verdicts = store(linked.join(classes.select("node", "set_key"), "node"))
     keeper = F.coalesce("keeper", "identity")
-    return rows.join(verdicts, "set_key", "left").select(
+    result = rows.join(verdicts, "set_key", "left").select(
         "identity.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
         keeper.alias("keeper"),
     )
+    return store(result)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -141,17 +139,37 @@ def _with_shingles(docs: DataFrame, members: DataFrame, width: int) -> DataFrame
     return store(one_per_key(texts, ["node"]).select(*columns))
 
 
+def _join_regions(members: DataFrame, threshold: Fraction, task_share: Column) -> DataFrame:
+    """The findings about all members, each of which fills a `task_share` of a slice."""
+
+    def compare(compared: DataFrame) -> DataFrame:
+        tiles, keys = linking.tiled(compared, ["region"], task_share), ["region", *linking.TILE]
+        return store(map_groups(tiles, keys, partial(_join_tile, threshold), linking.FINDINGS))
+
+    crowded, count = _crowded_regions(members, task_share)
+    if not count:
+        return compare(members)
+    roles = store(crowds.roles_in_crowds(members.join(crowded, "region"), threshold))
+    thinned = store(crowds.proxies(members, roles))
+    return crowds.with_known_links(compare(_split_regions(thinned, threshold, task_share)), roles)
+
+
+def _crowded_regions(members: DataFrame, task_share: Column) -> tuple[DataFrame, int]:
+    """The regions that overfill a task, with their `rows` and `slices`, and how many they are."""
+    sizes = F.count("*").alias("rows"), F.ceil(F.sum(task_share)).alias("slices")
+    return store_counted(members.groupBy("region").agg(*sizes).where(F.col("slices") > 1))
+
+
 def _split_regions(members: DataFrame, threshold: Fraction, task_share: Column) -> DataFrame:
     """Replace crowded regions by their Voronoi cells for as long as that halves the pairs to compare.
 
     A document is at `home` in one region and a visitor in any others. Visitors are compared only
     with those at home, so every pair is compared in at most one region.
     """
-    homes, visitors = F.count_if("home").cast("double"), F.count_if(~F.col("home"))
-    pairs = homes * (homes / 2 + visitors)
+    pairs = linking.pairs_to_compare()
     settled = []
     while True:
-        crowded, count = store_counted(linking.crowded_groups(members, ["region"], task_share))
+        crowded, count = _crowded_regions(members, task_share)
         if not count:
             break
         splitting = members.join(crowded, "region")
@@ -186,7 +204,7 @@ def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     drawn = top_per_key(members.where("home"), ["region"], [F.xxhash64("region", "node")], PIVOTS, "pivot")
     pivots = drawn.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    sliced = members.withColumn("slice", linking.own_slice())
+    sliced = members.withColumn("slice", linking.slice_among("slices"))
     schema = "region long, node long, cell long, home boolean"
     return map_paired_groups(sliced, pivots, ["region", "slice"], place, schema)
 
@@ -200,10 +218,10 @@ def _voronoi(sets: Ragged, pivots: Ragged, threshold: Fraction) -> tuple[np.ndar
 
 
 def _join_tile(threshold: Fraction, rows: pa.Table) -> Columns:
-    tile, home = linking.Tile(rows), rows["home"].to_numpy()
+    tile = linking.Tile(rows)
+    sets, home = Ragged.from_arrow(tile.rows["shingles"]), tile.rows["home"].to_numpy()
 
     def own_links() -> Iterator[linking.Pairs]:
-        sets = Ragged.from_arrow(rows["shingles"])
         for first, second in _similar_pairs(sets, tile.left, tile.right, threshold):
             own = tile.counts_once(first, second) & (home[first] | home[second])
             yield first[own], second[own]

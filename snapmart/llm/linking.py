@@ -3,6 +3,8 @@
 Both joins work on classes of identical rows. A class is a `node` with a `weight`, its number of
 rows. A task reports each node's links only as a count and as one edge of a spanning forest, so what
 is shuffled stays linear even where the links are not.
+
+A member of a group is at `home` there or else a visitor. Visitors are not compared with each other.
 """
 
 from __future__ import annotations
@@ -21,29 +23,56 @@ from snapmart.operators.graph import connected_components
 FINDINGS = "node long, links long, root long"
 TILE = ("low", "high")
 
+# A slice is not made smaller than this just to keep more tasks busy.
+_FEWEST_ROWS = 64
+_TILES_PER_TASK = 2
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def crowded_groups(members: DataFrame, group: Sequence[str], task_share: Column) -> DataFrame:
-    """The groups that overfill a task, with the number of `slices` that they need."""
-    slices = members.groupBy(*group).agg(F.ceil(F.sum(task_share)).alias("slices"))
-    return slices.where(F.col("slices") > 1)
+def pairs_to_compare() -> Column:
+    """Aggregate: about how many pairs of a group's members have to be compared."""
+    homes = F.count_if("home")
+    return homes * (homes / 2 + F.count_if(~F.col("home")))
 
 
-def own_slice() -> Column:
-    """Which of its group's `slices` a node belongs to."""
-    return F.pmod(F.xxhash64("node"), "slices")
+def slice_among(slices: Column | str) -> Column:
+    """Which of so many slices a node belongs to."""
+    return F.pmod(F.xxhash64("node"), slices)
 
 
 def tiled(members: DataFrame, group: Sequence[str], task_share: Column) -> DataFrame:
-    """Deal each group into tiles of two slices, so that every pair meets in exactly one tile."""
+    """Deal each group into tiles of two slices, so that each pair to compare meets in exactly one.
+
+    A group gets the slices that it needs to fit into tasks, and more if it holds so many of all the
+    pairs that other tasks would otherwise wait for it. Visitors have the later slices to themselves.
+    """
+    home = F.col("home")
+    sizes = members.groupBy(*group).agg(
+        pairs_to_compare().alias("pairs"),
+        *[
+            F.struct(F.count_if(kind), F.sum(F.when(kind, task_share))).alias(name)
+            for name, kind in (("homes", home), ("visitors", ~home))
+        ],
+    )
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_rows = F.sqrt(sizes.agg(F.sum("pairs")).scalar() / (_TILES_PER_TASK * tasks))
+
+    def slices(kind: str) -> Column:
+        rows, load = F.col(f"{kind}.col1"), F.col(f"{kind}.col2")
+        return F.greatest(F.ceil(load), F.floor(rows / F.greatest(fair_rows, F.lit(_FEWEST_ROWS))))
+
+    counts = sizes.select(*group, *[slices(kind).alias(kind) for kind in ("homes", "visitors")])
+    own = F.when(home, slice_among("homes")).otherwise(F.col("homes") + slice_among("visitors"))
+    met = F.col("homes") + F.when(home, F.col("visitors")).otherwise(0)
     return (
-        members.join(store(crowded_groups(members, group, task_share)), list(group), "left")
-        .fillna(1, ["slices"])
-        .withColumn("slice", own_slice())
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        members.join(store(counts.where("homes != 1 OR visitors > 0")), list(group), "left")
+        .fillna({"homes": 1, "visitors": 0})
+        .where(F.col("homes") > 0)
+        .withColumn("slice", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("slices", "other")
+        .drop("homes", "visitors", "other")
     )
 
 
@@ -51,7 +80,8 @@ class Tile:
     """The rows of one tile. Its pairs are those of a row on the `left` and one on the `right`."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows
+        # In this order, the root of a component is its least node.
+        self.rows = rows = rows.sort_by("node")
         low, high = (rows[name][0].as_py() for name in TILE)
         slices = rows["slice"].to_numpy()
         self.left, self.right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
@@ -83,8 +113,7 @@ def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndar
 
 
 def link_up(classes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each `node` with the `n_links` of its rows and `keeper`, the least `first` in its component."""
-    findings = store(findings)
+    """Each `node` with its `n_links` and `keeper`, the least `first` in its component."""
     nodes = classes.select("node", "weight", "first").join(
         findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
     )
