@@ -87,7 +87,9 @@ def draw(seed: int) -> Column:
 def bounded_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
     """About `size` documents, or all if there are fewer, each with the `draw` that chose it.
 
-    The choice does not depend on how the rows are ordered or partitioned.
+    The choice does not depend on how the rows are ordered or partitioned. Of rows with the same
+    `doc_id` and `text`, only one is chosen.
     """
     drawn = docs.withColumn("draw", draw(seed))
-    return drawn.where(F.col("draw") * docs.count() < size)
+    chosen = drawn.where(F.col("draw") * docs.count() < size)
+    return first_per_key(chosen, ["draw"], *docs.drop("text").columns)

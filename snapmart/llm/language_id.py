@@ -73,7 +73,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from one random excerpt each of about `max_examples` (`doc_id`, `text`, `lang`) at most.
 
-    Rows whose `lang` is null or whose text is null or empty are ignored. Repeated rows count again.
+    Rows whose `lang` is null or whose text is null or empty are ignored. Repeated rows count once.
     """
     known = examples.select("doc_id", "text", "lang").dropna(subset="lang")
     room = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))

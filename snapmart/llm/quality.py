@@ -77,7 +77,7 @@ def fit_quality(
     """Learn from `examples` (`doc_id`, `text`, `label`), in which label 1 marks good documents.
 
     Training uses about `max_examples` documents at most, each by up to `max_passages` passages from
-    all over its text. Rows with a null label are ignored, and repeated rows count again. Without
+    all over its text. Rows with a null label are ignored, and repeated rows count once. Without
     examples every text scores one half.
     """
 
