@@ -45,6 +45,7 @@ _SLICE_BYTES, _SLICE_RUNS = 2**16, 2**11
 # The first sort moves a byte about this many times. It runs in as many waves as keep each one no
 # larger than the corpus, however much of that is repeated.
 _COPIES_PER_BYTE = 5
+_FEWEST_CROWDED_ROWS = 1000
 
 _OFFERS = "key int, block long, start int, length int, content binary"
 _LAGS = "block long, start int, length int, lag long"
@@ -100,7 +101,7 @@ def remove_repeats(
     cross documents, may overlap their own first occurrence, and are judged on the input. Returns
     per row `doc_id`, `n_bytes`, the removed `spans` (`start`, `length`) and the bytes `kept`, which
     may end inside a character. The other parameters affect only the cost: the first ranks compare
-    `seed_bytes` bytes, and a sort key with `crowded_rows` rows is spread out.
+    `seed_bytes` bytes, and a sort key is spread out if it has `crowded_rows` rows or a task's worth.
 
     A null text is empty. A null `doc_id` comes last, and rows with the same id are ordered by a hash
     of their text, so of repeated rows one is the original. A task needs memory in proportion to
@@ -112,8 +113,10 @@ def remove_repeats(
     suspects, suspect_bytes = store_counted(_possibly_repeated(blocks, min_bytes), F.length("text"))
 
     depth = min(seed_bytes, min_bytes)
-    crowded = _crowded_keys(suspects, depth, crowded_rows)
     waves = 1 + _COPIES_PER_BYTE * suspect_bytes // (all_bytes + 1)
+    tasks = waves * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_task = max(2 * suspect_bytes // (depth * tasks), _FEWEST_CROWDED_ROWS)
+    crowded = _crowded_keys(suspects, depth, min(crowded_rows, rows_per_task))
     ranks, unfinished = _rerank(
         suspects, partial(_prefixes, depth, crowded), partial(_expand_prefixes, depth), waves
     )
