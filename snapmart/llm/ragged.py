@@ -46,6 +46,14 @@ class Ragged:
         """Cut `values` into rows of the given lengths."""
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def of_spans(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """Copy spans of `values` into rows, with only a small index at a time."""
+        rows = cls.of_lengths(np.empty(lengths.sum(), values.dtype), lengths)
+        for which, portion in rows.portions(2**16):
+            portion.values[:] = values[ranges(starts[which], lengths[which])]
+        return rows
+
     @classmethod
     def from_arrow(cls, array: pa.Array | pa.ChunkedArray) -> Ragged:
         """View an Arrow column of strings, binaries or numeric lists. It must hold no nulls."""

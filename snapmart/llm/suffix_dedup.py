@@ -235,8 +235,7 @@ def _prefixes(depth: int, crowded: np.ndarray, block: _Block) -> _Unranked:
     starts, lengths = ranges(starts, parts), np.repeat(lengths // parts, parts)
     keys, singly = np.repeat(keys, parts), np.repeat(singly, parts)
     keys[singly] = hash_spans(text, starts[singly], np.full(singly.sum(), depth))
-    spans = lengths + depth - 1
-    return _Unranked(starts, lengths, keys, Ragged.of_lengths(text[ranges(starts, spans)], spans))
+    return _Unranked(starts, lengths, keys, Ragged.of_spans(text, starts, lengths + depth - 1))
 
 
 def _expand_prefixes(depth: int, contents: Ragged, lengths: np.ndarray) -> np.ndarray:
