@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All
+Each stage takes the session, the documents that the one before it kept, and the corpus folder. All
 but the last return rows with the columns they were given, whatever those are. Only `doc_id`, `text`
 and `source` decide anything, and an empty table passes through as an empty one.
 
@@ -24,7 +24,7 @@ from snapmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labels finds toxic. Null and empty texts stay."""
     model = toxicity.fit_toxicity(labelled_examples(spark, sf_dir, "toxic", CLASSIFIER_FOLDS))
     return toxicity.drop_toxic(docs, model)
 

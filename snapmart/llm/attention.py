@@ -1,8 +1,8 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
 It has one block: multi-head attention with a learned bias for each distance, then a feed-forward
-layer, both with residual connections. The next id is predicted in two steps, its frequency class and
-then its place in that class, so a token costs about the root of the vocabulary's size.
+layer, both with residual connections. The next id is predicted in two steps, its frequency class
+and then its place in that class, so a token costs about the root of the vocabulary's size.
 
 Texts are read in windows that overlap. A window scores only its last `STRIDE` tokens, so each token
 is scored exactly once and sees more than `CONTEXT` tokens before it.
@@ -59,10 +59,11 @@ class Alphabet:
         roots = np.sqrt(totals[order])
         firsts = np.flatnonzero(changes((np.cumsum(roots) - roots) * CLASSES // roots.sum()))
         classes = Ragged(totals[order], np.append(firsts, len(order)))
-        return cls(np.argsort(order).astype(np.int32)[groups], np.log(counts / totals[groups]), classes)
+        symbols = np.argsort(order).astype(np.int32)[groups]
+        return cls(symbols, np.log(counts / totals[groups]), classes)
 
     def windows(self, texts: Ragged) -> tuple[np.ndarray, Ragged]:
-        """The windows of symbols that cover the texts and their ends, and how many each one scores."""
+        """The windows of symbols that cover the texts and their ends, and how many each scores."""
         counts = texts.lengths // STRIDE + 1
         room = offsets_of(CONTEXT + 1 + counts * STRIDE)
         stream = np.full(room[-1] + WINDOW + 1, self.symbols[-1])
@@ -74,7 +75,7 @@ class Alphabet:
 
 
 class _Pass(NamedTuple):
-    """What the block computes on its way to the `states` from which the next tokens are predicted."""
+    """What the block computes on its way to the `states` that predict the next tokens."""
 
     latest: np.ndarray
     queries: np.ndarray
@@ -173,11 +174,13 @@ class AttentionModel:
             "key": embedded.T @ to_keys,
             "value": embedded.T @ to_values,
             "distance": learning.sum_rows_by(by_pair, _DISTANCES[_VISIBLE], WINDOW).T,
-            "embedding": learning.sum_rows_by(to_embedded, windows[:, :-1], len(weights["embedding"])),
+            "embedding": learning.sum_rows_by(
+                to_embedded, windows[:, :-1], len(weights["embedding"])
+            ),
         }
 
     def _tables(self) -> Weights:
-        """What depends on no window: each symbol's projections, and the masked weights of distances."""
+        """Each symbol's projections, and the masked weights of distances."""
         embedding, distance = self.weights["embedding"], self.weights["distance"]
         tables = {name: embedding @ self.weights[name] for name in ("query", "key", "value")}
         return tables | {"reach": np.exp(distance).take(_DISTANCES, axis=1) * _VISIBLE}
@@ -186,7 +189,9 @@ class AttentionModel:
         seen, asking = windows[:, :-1].ravel(), windows[:, CONTEXT:-1].ravel()
         latest = self.weights["embedding"].take(asking, axis=0)
         queries = _by_head(tables["query"].take(asking, axis=0), STRIDE)
-        keys, values = (_by_head(tables[name].take(seen, axis=0), WINDOW) for name in ("key", "value"))
+        keys, values = (
+            _by_head(tables[name].take(seen, axis=0), WINDOW) for name in ("key", "value")
+        )
 
         attention = _exponentiate(queries @ np.multiply(keys.mT, _BITS, order="C"))
         attention *= tables["reach"]
@@ -203,14 +208,16 @@ class AttentionModel:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, found: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log-probability. With `found`, also the gradients, those of `states` returned."""
+        """Each target's log-probability; given `found` to fill with gradients, that of `states`."""
         weights, classes = self.weights, self.alphabet.classes
         to_states = None if found is None else np.zeros_like(states)
         if found is not None:
             found |= {name: np.zeros_like(weights[name]) for name in ("class", "class_bias")}
         logs = np.zeros(len(targets), states.dtype)
 
-        def choose(layer: str, options: slice, tokens: slice | np.ndarray, picks: np.ndarray) -> None:
+        def choose(
+            layer: str, options: slice, tokens: slice | np.ndarray, picks: np.ndarray
+        ) -> None:
             own = states[tokens] if isinstance(tokens, slice) else states.take(tokens, axis=0)
             picked = picks, np.arange(len(picks))
             powers = _exponentiate(_BITS * weights[layer][options] @ own.T)
@@ -220,7 +227,8 @@ class AttentionModel:
             if found is not None:
                 errors = powers * np.outer(priors, 1 / (totals * len(targets)))
                 errors[picked] -= 1 / len(targets)
-                found[layer][options], found[f"{layer}_bias"][options] = errors @ own, errors.sum(axis=1)
+                found[layer][options] = errors @ own
+                found[f"{layer}_bias"][options] = errors.sum(axis=1)
                 to_states[tokens] += errors.T @ weights[layer][options]
 
         class_of = classes.owners().astype(np.uint8)[targets]

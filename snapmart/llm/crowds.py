@@ -8,7 +8,7 @@ one member has counts only towards that member's size, so what matters is the *c
 - An *insider* lies within half the join radius of the set of shingles that most members have. By
   the triangle inequality any two insiders link.
 
-The loners or the insiders, whichever are more, become visitors, who are not compared with each other.
+The loners or the insiders, whichever are more, become visitors: no two of them are compared.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def roles_in_crowds(crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """What is known of each member of regions that are given with their number of `rows`.
 
     A `node` has a `proxy` that stands for `twin_weight` rows and may be at `home`. It has
-    `known_links` among those it is not compared with, and is connected to `root` if it has any link.
+    `known_links` among those it is not compared with, and is connected to `root` if it has a link.
     """
 
     def reaches(common: Column, sizes: Column, least: Fraction) -> Column:
@@ -79,12 +79,14 @@ def with_known_links(findings: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _profiles(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each member's core by size and hash, with its `central` shingles; each region's `centre` size."""
+    """Each member's core by size and hash and its `central` shingles; each region's `centre`."""
     size = F.size("shingles").cast("long").alias("size")
     own = ["region", "rows", "node", "weight"]
     entries = crowds.select(*own, size, F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("region", "rows", "shingle").count().where(F.col("count") > 1)
-    shared = store(counts.select("region", "shingle", F.expr("2 * count > rows").alias("is_central")))
+    shared = store(
+        counts.select("region", "shingle", F.expr("2 * count > rows").alias("is_central"))
+    )
     if_shared = F.when(F.col("is_central").isNotNull(), F.col("shingle"))
     profiles = (
         entries.join(shared, ["region", "shingle"], "left")

@@ -74,8 +74,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     Every link holds in double precision, and a cosine equal to the threshold links.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
-    or non-finite component. Vectors of different lengths never link. A null `vec_id` sorts last, and
-    repeated rows link to each other. An empty table gives an empty result.
+    or non-finite component. Vectors of different lengths never link. A null `vec_id` sorts last,
+    and repeated rows link to each other. An empty table gives an empty result.
     """
     if not (0 < search.threshold <= 1 and 0 < search.miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
@@ -84,18 +84,20 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     classes = store_numbered(
         copies.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first")), "node"
     )
-    codes = store(map_batches(classes.select("node", "embedding"), partial(_encode, search), _CODES))
+    codes = store(
+        map_batches(classes.select("node", "embedding"), partial(_encode, search), _CODES)
+    )
 
     members = _in_cells(classes, codes, search)
     members, known = _with_balls(members, classes, _centres(members, classes, search), search)
     tiles = linking.tiled(members, _CELL, F.lit(1 / (2 * search.cell_rows)))
     keys, schema = [*_CELL, *linking.TILE], ", ".join(f"{name} long" for name in _PLACE)
     suspects = map_groups(tiles, keys, partial(_suspects, search), schema)
-    fetched = suspects.join(codes, "node").join(classes.select("node", "weight", "embedding"), "node")
+    fetched = suspects.join(codes, "node").join(classes.drop("label", "first"), "node")
     findings = map_groups(fetched, keys, partial(_verify, search), linking.FINDINGS)
 
-    linked = linking.link_up(classes, store(reduce(DataFrame.unionByName, known, findings)))
-    linked = linked.where(F.col("n_links") > 0)
+    findings = store(reduce(DataFrame.unionByName, known, findings))
+    linked = linking.link_up(classes, findings).where(F.col("n_links") > 0)
     verdicts = store(linked.join(classes.select("node", "label", "embedding"), "node"))
     component = F.coalesce("keeper", "vec_id").cast("long")
     result = rows.join(verdicts, ["label", "embedding"], "left").select(
@@ -148,8 +150,8 @@ def encode(vectors: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
     rotated = _units(vectors) @ rotation
     floor, step = rotated.min(axis=1), np.ptp(rotated, axis=1) / _LEVELS
     # Rounding at random offsets keeps the estimate unbiased.
-    levels = np.minimum((rotated - floor[:, None]) / step[:, None] + offsets, _LEVELS).astype(np.uint8)
-    low, high = np.hsplit(levels, 2)
+    levels = np.minimum((rotated - floor[:, None]) / step[:, None] + offsets, _LEVELS)
+    low, high = np.hsplit(levels.astype(np.uint8), 2)
     return {
         "code": np.packbits(rotated > 0, axis=1).view(np.int64),
         "factor": np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1]),
@@ -187,7 +189,9 @@ def _tables_needed(key_bits: int, search: Search) -> int:
     bits, flip = _ROUTING_BITS, math.acos(search.threshold) / math.pi
     flipped = range(bits + 1)
     chances = np.array([math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in flipped])
-    apart = np.array([1 - math.comb(bits - n, key_bits) / math.comb(bits, key_bits) for n in flipped])
+    apart = np.array(
+        [1 - math.comb(bits - n, key_bits) / math.comb(bits, key_bits) for n in flipped]
+    )
     return next(tables for tables in count(1) if chances @ apart**tables <= search.miss_rate)
 
 
@@ -197,7 +201,8 @@ def _in_cells(classes: DataFrame, codes: DataFrame, search: Search) -> DataFrame
     wanted_bits = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
     spaces = store(
         sized.groupBy("label", "dimensions").agg(
-            F.min("node").alias("space"), F.least(wanted_bits, F.lit(_MOST_KEY_BITS)).alias("key_bits")
+            F.min("node").alias("space"),
+            F.least(wanted_bits, F.lit(_MOST_KEY_BITS)).alias("key_bits"),
         )
     )
     masks = [
@@ -207,7 +212,9 @@ def _in_cells(classes: DataFrame, codes: DataFrame, search: Search) -> DataFrame
     ]
     columns = list(np.array(masks, np.int64).reshape(-1, 4).T)
     tables = codes.sparkSession.createDataFrame(pa.table(columns, ["key_bits", "table", "a", "b"]))
-    cell = F.xxhash64(F.col("code")[0].bitwiseAND(F.col("a")), F.col("code")[1].bitwiseAND(F.col("b")))
+    cell = F.xxhash64(
+        F.col("code")[0].bitwiseAND(F.col("a")), F.col("code")[1].bitwiseAND(F.col("b"))
+    )
     return (
         codes.join(sized, "node")
         .join(spaces, ["label", "dimensions"])
@@ -219,13 +226,18 @@ def _in_cells(classes: DataFrame, codes: DataFrame, search: Search) -> DataFrame
 def _centres(members: DataFrame, classes: DataFrame, search: Search) -> list[np.ndarray]:
     """A typical direction of each overfull cell, fullest first. Any choice gives the same links."""
     first_table = members.where(F.col("table") == 0).select("node", "space", "cell")
-    overfull = first_table.groupBy("space", "cell").count().where(F.col("count") > 4 * search.cell_rows)
+    sizes = first_table.groupBy("space", "cell").count()
+    overfull = sizes.where(F.col("count") > 4 * search.cell_rows)
     fullest, found = store_counted(overfull.orderBy(F.desc("count"), "cell").limit(_MOST_CENTRES))
     if not found:
         return []
     inside = first_table.join(fullest, ["space", "cell"]).join(classes, "node")
-    drawn = top_per_key(inside, ["space", "cell"], [F.xxhash64("embedding")], _VECTORS_PER_CENTRE, "n")
-    samples = drawn.groupBy("space", "cell", "count").agg(F.collect_list("embedding").alias("vectors"))
+    drawn = top_per_key(
+        inside, ["space", "cell"], [F.xxhash64("embedding")], _VECTORS_PER_CENTRE, "n"
+    )
+    samples = drawn.groupBy("space", "cell", "count").agg(
+        F.collect_list("embedding").alias("vectors")
+    )
     in_order = samples.orderBy(F.desc("count"), "cell").collect()
     medians = [np.median(_units(np.array(row["vectors"])), axis=0) for row in in_order]
     return [median / np.linalg.norm(median) for median in medians if median.any()]
@@ -252,12 +264,17 @@ def _with_balls(
     balls = store(assigned.where(F.col("ball") > 0))
     inside = members.join(balls, "node")
     largest = store(inside.groupBy(*_CELL).agg(F.mode("ball").alias("largest")))
-    marked = members.join(balls, "node", "left").join(largest, list(_CELL), "left").fillna({"ball": 0})
+    marked = members.join(balls, "node", "left").join(largest, list(_CELL), "left")
+    ball = F.zeroifnull("ball")
 
     weighed = inside.where(F.col("table") == 0).join(classes.select("node", "weight"), "node")
-    totals = weighed.groupBy("space", "ball").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
-    known = weighed.join(store(totals), ["space", "ball"]).selectExpr("node", "total - weight AS links", "root")
-    return marked.withColumn("home", ~F.col("ball").eqNullSafe(F.col("largest"))), [known]
+    totals = weighed.groupBy("space", "ball").agg(
+        F.sum("weight").alias("total"), F.min("node").alias("root")
+    )
+    known = weighed.join(store(totals), ["space", "ball"]).selectExpr(
+        "node", "total - weight AS links", "root"
+    )
+    return marked.withColumns({"ball": ball, "home": ~ball.eqNullSafe(F.col("largest"))}), [known]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -269,7 +286,7 @@ def _unsure_pairs(search: Search, tile: linking.Tile) -> Iterator[linking.Pairs]
     codes = {name: tile.rows[name].to_numpy() for name in ("factor", "floor", "step")}
     codes |= {name: _matrix(tile.rows[name]) for name in ("code", "levels")}
     corrected, rounded = estimators(codes)
-    # The spread of the estimate for a pair right at the threshold: from the code, and from rounding.
+    # The spread of the estimate for a pair right at the threshold: from the code and rounding.
     variance = (1 - codes["factor"] ** 2) * (1 - search.threshold**2) / (corrected.shape[1] - 1)
     spread = np.sqrt(variance + codes["step"].max() ** 2 / 4) / codes["factor"]
     lowest = search.threshold - search.confidence * spread

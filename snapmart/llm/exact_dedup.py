@@ -112,7 +112,9 @@ def _chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
         return {"chunks": Ragged(named, by_text)}
 
     cut = per_text("text", contents, "chunks array<struct<fingerprint long, bytes binary>>")
-    chunks = docs.select(identity("text"), F.posexplode_outer(cut["chunks"]).alias("place", "chunk"))
+    chunks = docs.select(
+        identity("text"), F.posexplode_outer(cut["chunks"]).alias("place", "chunk")
+    )
     return chunks.select("identity", "place", "chunk.*")
 
 
@@ -124,7 +126,9 @@ def _verified(recipes: DataFrame, chunks: DataFrame) -> DataFrame:
     is_shared = chunks["fingerprint"].eqNullSafe(shared["fingerprint"])
     contents = chunks.join(shared, is_shared, "semi").select("fingerprint", "bytes").distinct()
     variant = F.row_number().over(Window.partitionBy("fingerprint").orderBy("bytes")) - 1
-    clashes, clash_count = store_counted(contents.withColumn("variant", variant).where("variant > 0"))
+    clashes, clash_count = store_counted(
+        contents.withColumn("variant", variant).where("variant > 0")
+    )
     if not clash_count:
         return recipes.withColumnRenamed("fingerprints", "recipe")
 

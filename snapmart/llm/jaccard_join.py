@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 One minus that similarity is a metric, so the join is a metric-space join (Jacox and Samet, "Metric
-Space Similarity Joins", 2008). Pivots cut a region into Voronoi cells. By the triangle inequality, a
-document can have a partner in another cell only if that cell's pivot is at most twice the join
+Space Similarity Joins", 2008). Pivots cut a region into Voronoi cells. By the triangle inequality,
+a document can have a partner in another cell only if that cell's pivot is at most twice the join
 radius farther away than its nearest pivot; documents in that window are replicated. The cells are
 then joined recursively: over Spark while they overfill a task, and inside the task from there on.
 
@@ -47,7 +47,7 @@ _LOAD_PER_DOCUMENT = 512
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, task_load: int = 2**20
 ) -> DataFrame:
-    """Link all `docs` (`doc_id`, `text`) whose shingle sets have a similarity of `threshold` or more.
+    """Link all `docs` (`doc_id`, `text`) whose shingle sets are at least `threshold` similar.
 
     Returns for every row its `doc_id`; `n_shingles`; `component_id`, the smallest id that its links
     lead to; `n_links`, the other rows that it is linked to directly; and `keeper`, the identity of
@@ -65,7 +65,11 @@ def near_duplicates(
     classes = store(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("set_key")
-        .agg(F.min("row").alias("node"), F.count("*").alias("weight"), F.min("identity").alias("first"))
+        .agg(
+            F.min("row").alias("node"),
+            F.count("*").alias("weight"),
+            F.min("identity").alias("first"),
+        )
     )
     members = _with_shingles(docs, _neighbourhoods(rows, classes), shingle_words)
     findings = _join_regions(members, exact, (F.size("shingles") + _LOAD_PER_DOCUMENT) / task_load)
@@ -82,7 +86,9 @@ def near_duplicates(
     return store(result)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, with all the columns of `docs`."""
     return frames.keepers_only(docs, near_duplicates(docs, shingle_words, threshold))
 
@@ -127,15 +133,21 @@ def _neighbourhoods(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return (
         connected_components(classes.drop("set_key"), edges)
         .where(F.col("component_size") > 1)
-        .select(F.col("component").alias("region"), "node", "weight", F.col("first").alias("identity"))
+        .select(
+            F.col("component").alias("region"), "node", "weight", F.col("first").alias("identity")
+        )
     )
 
 
 def _with_shingles(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """The members with their `shingles`, each at `home` in its first region."""
     texts = docs.select(identity("text"), "text").join(store_for_join(members), "identity")
-    sets = per_text("text", lambda part: {"shingles": shingle_sets(part, width)}, "shingles array<long>")
-    columns = ["region", "node", "weight", F.lit(True).alias("home"), sets["shingles"].alias("shingles")]
+    sets = per_text(
+        "text", lambda part: {"shingles": shingle_sets(part, width)}, "shingles array<long>"
+    )
+    columns = [
+        "region", "node", "weight", F.lit(True).alias("home"), sets["shingles"].alias("shingles")
+    ]
     return store(one_per_key(texts, ["node"]).select(*columns))
 
 
@@ -161,7 +173,7 @@ def _crowded_regions(members: DataFrame, task_share: Column) -> tuple[DataFrame,
 
 
 def _split_regions(members: DataFrame, threshold: Fraction, task_share: Column) -> DataFrame:
-    """Replace crowded regions by their Voronoi cells for as long as that halves the pairs to compare.
+    """Replace crowded regions by their Voronoi cells while that halves the pairs to compare.
 
     A document is at `home` in one region and a visitor in any others. Visitors are compared only
     with those at home, so every pair is compared in at most one region.
@@ -187,7 +199,7 @@ def _split_regions(members: DataFrame, threshold: Fraction, task_share: Column)
 
 
 def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each member's cells. Of two neighbouring cells, the later one's boundary visits the earlier."""
+    """Each member's cells. Of two neighbouring cells, the later one's boundary visits the other."""
 
     def place(rows: pa.Table, pivots: pa.Table) -> Columns:
         sets = Ragged.from_arrow(rows["shingles"])
@@ -202,7 +214,9 @@ def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
         named = {name: rows[name].take(member) for name in ("region", "node")}
         return named | {"cell": cell, "home": at_home[member, cell]}
 
-    drawn = top_per_key(members.where("home"), ["region"], [F.xxhash64("region", "node")], PIVOTS, "pivot")
+    drawn = top_per_key(
+        members.where("home"), ["region"], [F.xxhash64("region", "node")], PIVOTS, "pivot"
+    )
     pivots = drawn.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     sliced = members.withColumn("slice", linking.slice_among("slices"))
     schema = "region long, node long, cell long, home boolean"
@@ -210,7 +224,7 @@ def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _voronoi(sets: Ragged, pivots: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's nearest pivot, and for each pivot whether the set lies in its cell or its window."""
+    """Each set's nearest pivot, and whether it lies in each pivot's cell or window."""
     common = overlaps(sets, pivots)
     distances = 1 - common / (sets.lengths[:, None] + pivots.lengths - common)
     reach = distances.min(axis=1, keepdims=True) + 2 * float(1 - threshold) + 1e-9
@@ -248,5 +262,7 @@ def _similar_pairs(
         for begin in range(0, len(left), 256):
             shared = common[begin : begin + 256].astype(np.int64)
             union = ours.lengths[begin : begin + 256, None] + theirs.lengths - shared
-            first, second = np.nonzero(shared * threshold.denominator >= union * threshold.numerator)
+            first, second = np.nonzero(
+                shared * threshold.denominator >= union * threshold.numerator
+            )
             yield left[begin + first], right[second]

@@ -47,8 +47,8 @@ class LanguageModel:
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of the whole text's likeliest `lang` and its probability, the `score`.
 
-        A text that is null or has no letter is `und` with score 0, as is every text for a model that
-        learned no language. A tie goes to the language that sorts first.
+        A text that is null or has no letter is `und` with score 0, as is every text for a model
+        that learned no language. A tie goes to the language that sorts first.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -60,7 +60,9 @@ class LanguageModel:
         """The `lang` and `score` of some texts."""
         windows, sizes = _windows(texts)
         batches = np.array_split(windows, max(1, len(windows) // _BATCH_WINDOWS))
-        pooled = np.concatenate([_convolve(self.weights, batch)[1].max(axis=0) for batch in batches])
+        pooled = np.concatenate(
+            [_convolve(self.weights, batch)[1].max(axis=0) for batch in batches]
+        )
         votes = sizes.holding(_classify(self.weights, pooled)[1] * sizes.values[:, None]).sums()
         return {
             "lang": pa.array(self.languages).take(votes.argmax(axis=1)),
@@ -71,7 +73,7 @@ class LanguageModel:
 def fit_languages(
     examples: DataFrame, max_examples: int = 20_000, steps: int = 1500, seed: int = 0
 ) -> LanguageModel:
-    """Learn from one random excerpt each of about `max_examples` (`doc_id`, `text`, `lang`) at most.
+    """Learn from an excerpt each of about `max_examples` (`doc_id`, `text`, `lang`) at most.
 
     Rows whose `lang` is null or whose text is null or empty are ignored. Repeated rows count once.
     """
@@ -107,7 +109,11 @@ def initial_weights(random: np.random.Generator, languages: int) -> learning.Wei
     """The weights of an untrained network."""
     filters = _REACH.shape[1]
     weights = learning.initial_weights(
-        random, filters=_REACH.shape, bias=(filters,), output=(filters, languages), prior=(languages,)
+        random,
+        filters=_REACH.shape,
+        bias=(filters,),
+        output=(filters, languages),
+        prior=(languages,),
     )
     weights["filters"] *= _REACH
     return weights | {"bytes": random.standard_normal((256, EMBEDDING_SIZE), np.float32)}

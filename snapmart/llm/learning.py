@@ -22,17 +22,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def initial_weights(random: np.random.Generator, **shapes: tuple[int, ...]) -> Weights:
     """Vectors of zeros, and random matrices that keep the scale of what they are applied to."""
-    return {
-        name: (random.standard_normal(shape) * (len(shape) > 1) / shape[0] ** 0.5).astype(np.float32)
-        for name, shape in shapes.items()
-    }
+    scales = {name: (len(shape) > 1) / shape[0] ** 0.5 for name, shape in shapes.items()}
+    return {key: scales[key] * random.standard_normal(shapes[key], np.float32) for key in shapes}
 
 
 def sum_rows_by(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
     """`size` rows, each the sum of the given rows that have its index: the gradient of a lookup."""
     width = rows.shape[-1]
     cells = index.astype(np.int64).reshape(-1, 1) * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, -1).astype(rows.dtype)
+    sums = np.bincount(cells.ravel(), rows.ravel(), size * width)
+    return sums.reshape(size, width).astype(rows.dtype)
 
 
 def shuffled_batches(random: np.random.Generator, examples: int, size: int) -> Iterator[np.ndarray]:

@@ -45,13 +45,15 @@ def tiled(members: DataFrame, group: Sequence[str], task_share: Column) -> DataF
     """Deal each group into tiles of two slices, so that each pair to compare meets in exactly one.
 
     A group gets the slices that it needs to fit into tasks, and more if it holds so many of all the
-    pairs that other tasks would otherwise wait for it. Visitors have the later slices to themselves.
+    pairs that other tasks would otherwise wait for it. Visitors have slices of their own.
     """
     home = F.col("home")
     sizes = members.groupBy(*group).agg(
         pairs_to_compare().alias("pairs"),
         *[
-            F.struct(F.count_if(kind), F.sum(F.when(kind, task_share))).alias(name)
+            F.struct(
+                F.count_if(kind).alias("rows"), F.sum(F.when(kind, task_share)).alias("load")
+            ).alias(name)
             for name, kind in (("homes", home), ("visitors", ~home))
         ],
     )
@@ -59,7 +61,7 @@ def tiled(members: DataFrame, group: Sequence[str], task_share: Column) -> DataF
     fair_rows = F.sqrt(sizes.agg(F.sum("pairs")).scalar() / (_TILES_PER_TASK * tasks))
 
     def slices(kind: str) -> Column:
-        rows, load = F.col(f"{kind}.col1"), F.col(f"{kind}.col2")
+        rows, load = F.col(f"{kind}.rows"), F.col(f"{kind}.load")
         return F.greatest(F.ceil(load), F.floor(rows / F.greatest(fair_rows, F.lit(_FEWEST_ROWS))))
 
     counts = sizes.select(*group, *[slices(kind).alias(kind) for kind in ("homes", "visitors")])
@@ -92,7 +94,7 @@ class Tile:
         return self._two_slices | (first < second)
 
     def findings(self, links: Iterable[Pairs]) -> Columns:
-        """For each linked node, the rows that it is linked to and a `root` that it is connected to."""
+        """For each linked node, the rows that it links to and a `root` that it is connected to."""
         nodes, weights = self.rows["node"].to_numpy(), self.rows["weight"].to_numpy()
         counts, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for first, second in links:

@@ -1,7 +1,7 @@
 """Scoring texts with a self-attention language model, next to a unigram model of their words.
 
-A text is its words, with A to Z in lower case, and then one end. The words of all training texts are
-counted. Those counts are the unigram model, and their subwords give the network its alphabet and its
+A text is its words, with A to Z in lower case, and then one end. All training texts have their
+words counted. That is the unigram model, and its subwords give the network its alphabet and its
 starting frequencies. The network first learns from a bounded sample in one place. Shards of a fixed
 share of the training texts then refine copies of it on the executors, and the copies are averaged.
 
@@ -76,7 +76,9 @@ class _Speller:
         counts[~rare] = self.common["count"].to_numpy()[rows[~rare]]
         known = Ragged.from_arrow(self.common["ids"]).take(rows[~rare])
         new = _spell(self.subwords, words.filter(rare))
-        both = Ragged.of_lengths(np.append(known.values, new.values), np.append(known.lengths, new.lengths))
+        both = Ragged.of_lengths(
+            np.append(known.values, new.values), np.append(known.lengths, new.lengths)
+        )
         return counts, both.take(np.where(rare, len(known) + np.cumsum(rare), np.cumsum(~rare)) - 1)
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -103,8 +105,8 @@ class CorpusModel:
         in training; `train_tokens`; and its log10 probability under the smoothed unigram model,
         `base_score`, and under the network, `score`.
 
-        A null or blank text is just its end, and bytes that are not UTF-8 count as U+FFFD. Every row
-        is scored on its own, also with a null or repeated `doc_id`. An empty table gives no rows.
+        A null or blank text is just its end, and bytes that are not UTF-8 count as U+FFFD. Every
+        row is scored alone, also with a null or repeated `doc_id`. An empty table gives no rows.
         """
         speller, network = self.speller, docs.sparkSession.sparkContext.broadcast(self.network)
 
@@ -112,7 +114,9 @@ class CorpusModel:
             return {"doc_id": rows["doc_id"], **_score_texts(network.value, speller.value, texts)}
 
         schema = "doc_id long, words long, score double, common double, rare array<binary>"
-        scored = store_numbered(map_texts(_texts(docs), score_texts, schema, VOCABULARY_PORTION_BYTES), "row")
+        scored = store_numbered(
+            map_texts(_texts(docs), score_texts, schema, VOCABULARY_PORTION_BYTES), "row"
+        )
         rare = (
             scored.select("row", F.explode("rare").alias("word"))
             .join(self.rare_counts, "word", "left")
@@ -135,7 +139,9 @@ class CorpusModel:
         )
 
 
-def fit_corpus_model(docs: DataFrame, subwords: Subwords, training: Training = Training()) -> CorpusModel:
+def fit_corpus_model(
+    docs: DataFrame, subwords: Subwords, training: Training = Training()
+) -> CorpusModel:
     """Learn from `docs` (`doc_id`, `text`).
 
     A null text is empty, and repeated rows count again. Without any rows, no token is known and the
@@ -160,10 +166,14 @@ def fit_corpus_model(docs: DataFrame, subwords: Subwords, training: Training = T
 
     totals = {name: sum(column) for name, column in census.items()}
     alphabet = _alphabet(vocabulary, subwords, totals["texts"], training)
-    network = _warmed_up(AttentionModel.untrained(alphabet, training.seed), docs, speller.value, training)
+    network = _warmed_up(
+        AttentionModel.untrained(alphabet, training.seed), docs, speller.value, training
+    )
     network = _refined(network, docs, speller, totals["bytes"], training)
     rare_counts = vocabulary.where(~is_common).select("word", "count")
-    return CorpusModel(network, speller, rare_counts, totals["texts"], totals["tokens"], totals["distinct"])
+    return CorpusModel(
+        network, speller, rare_counts, totals["texts"], totals["tokens"], totals["distinct"]
+    )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -176,7 +186,9 @@ def _number_words(texts: Ragged) -> tuple[Ragged, pa.Array]:
     for _, portion in texts.portions(PORTION_BYTES):
         inside = ~is_space(portion.values)
         found = Words.of(lower_case(portion), inside)
-        words.append(Ragged.of_lengths(found.data[inside], found.lengths).to_binary().cast("binary"))
+        words.append(
+            Ragged.of_lengths(found.data[inside], found.lengths).to_binary().cast("binary")
+        )
         counts.append(found.starts.lengths)
     coded = pa.chunked_array(words, "binary").combine_chunks().dictionary_encode()
     return Ragged.of_lengths(coded.indices.to_numpy(), np.concatenate(counts)), coded.dictionary
@@ -194,7 +206,9 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             "count": np.append(np.bincount(numbers.values), len(texts)),
         }
 
-    partial = map_texts(docs.select("text"), count, "word binary, count long", VOCABULARY_PORTION_BYTES)
+    partial = map_texts(
+        docs.select("text"), count, "word binary, count long", VOCABULARY_PORTION_BYTES
+    )
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -203,21 +217,31 @@ def _spelled(counts: DataFrame, subwords: Subwords) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield {"word": batch["word"], "count": batch["count"], "ids": _spell(shared.value, batch["word"])}
+            yield {
+                "word": batch["word"],
+                "count": batch["count"],
+                "ids": _spell(shared.value, batch["word"]),
+            }
 
     return map_batches(counts, spell, "word binary, count long, ids array<int>")
 
 
-def _alphabet(vocabulary: DataFrame, subwords: Subwords, texts: int, training: Training) -> Alphabet:
+def _alphabet(
+    vocabulary: DataFrame, subwords: Subwords, texts: int, training: Training
+) -> Alphabet:
     uses = vocabulary.where(F.length("word") > 0).select("count", F.explode("ids").alias("id"))
     totals = uses.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), subwords.size)
     return Alphabet.from_counts(np.append(counts, texts), training.max_symbols)
 
 
-def _warmed_up(network: AttentionModel, docs: DataFrame, speller: _Speller, training: Training) -> AttentionModel:
+def _warmed_up(
+    network: AttentionModel, docs: DataFrame, speller: _Speller, training: Training
+) -> AttentionModel:
     room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64("draw"), room) + 1).cast("int"), _EXCERPT_CHARACTERS)
+    excerpt = F.substring(
+        "text", (F.pmod(F.xxhash64("draw"), room) + 1).cast("int"), _EXCERPT_CHARACTERS
+    )
     sample = bounded_sample(docs, training.warm_up_examples, training.seed)
     excerpts = sample.select("draw", text_bytes(excerpt).alias("text")).toArrow().sort_by("draw")
     ids = speller.encode(Ragged.from_arrow(excerpts["text"]))
@@ -226,7 +250,11 @@ def _warmed_up(network: AttentionModel, docs: DataFrame, speller: _Speller, trai
 
 
 def _refined(
-    network: AttentionModel, docs: DataFrame, speller: Broadcast[_Speller], size: int, training: Training
+    network: AttentionModel,
+    docs: DataFrame,
+    speller: Broadcast[_Speller],
+    size: int,
+    training: Training,
 ) -> AttentionModel:
     """The mean of copies of the network that have each learned from one shard of the documents."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -234,8 +262,12 @@ def _refined(
     def refine(shard: pa.Table) -> Columns:
         ids = speller.value.encode(Ragged.from_arrow(shard.sort_by("draw")["text"]))
         after = shared.value.trained(ids, passes=1, rate=0.01, seed=training.seed).weights
-        change = np.concatenate([(after[name] - w).ravel() for name, w in shared.value.weights.items()])
-        return {"weight": np.arange(len(change)), "change": (change / _WEIGHT_UNIT).astype(np.int64)}
+        change = np.concatenate(
+            [(after[name] - w).ravel() for name, w in shared.value.weights.items()]
+        )
+        return {
+            "weight": np.arange(len(change)), "change": (change / _WEIGHT_UNIT).astype(np.int64)
+        }
 
     shards = max(1, math.ceil(size * training.refine_share / training.shard_bytes))
     chosen = (
@@ -248,7 +280,9 @@ def _refined(
     sizes = [weights.size for weights in network.weights.values()]
     mean = np.bincount(means["weight"].to_numpy(), means["change"].to_numpy(), sum(sizes))
     steps = Ragged.of_lengths((mean * _WEIGHT_UNIT).astype(np.float32), np.array(sizes))
-    moved = {name: w + step.reshape(w.shape) for (name, w), step in zip(network.weights.items(), steps)}
+    moved = {
+        name: w + step.reshape(w.shape) for (name, w), step in zip(network.weights.items(), steps)
+    }
     return AttentionModel(network.alphabet, moved)
 
 

@@ -124,7 +124,8 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
     driest_first = Window.orderBy(F.try_divide(supply, "weight").asc_nulls_last(), "origin")
     dry = driest_first.rowsBetween(Window.unboundedPreceding, -1)
     others = driest_first.rowsBetween(0, Window.unboundedFollowing)
-    left = F.sum("source_size").over(everyone) * float(share) - F.zeroifnull(F.sum(supply).over(dry))
+    budget = F.sum("source_size").over(everyone) * float(share)
+    left = budget - F.zeroifnull(F.sum(supply).over(dry))
     level = F.zeroifnull(F.max("level").over(everyone))
     return (
         sizes.groupBy("origin", "source")
@@ -188,7 +189,7 @@ def _select_blocks(
     streams = quotas.groupBy("origin", "source_size", "cell_words").agg(
         F.max("closes").alias("needed")
     )
-    shuffled = sizes.where(F.col("size") > 0).withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
+    shuffled = sizes.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
     laid_out = running_totals(shuffled, ["origin"], ["draw", "row"], {"reach": F.col("size")})
     readings = (
         laid_out.join(store(streams), "origin", "left")
@@ -197,13 +198,15 @@ def _select_blocks(
         .withColumn("begins", F.col("ends") - F.col("size"))
         .where(F.col("begins") < F.col("needed"))
     )
-    shards = _by_cell(quotas, "opens", "closes").select("origin", "cell", "shard", "opens", "closes")
+    shards = _by_cell(quotas, "opens", "closes")
     return (
         _by_cell(readings, "begins", "ends")
-        .join(shards, ["origin", "cell"])
+        .join(shards.select("origin", "cell", "shard", "opens", "closes"), ["origin", "cell"])
         .withColumn("first", F.greatest("begins", "opens"))
         .withColumn("words", F.least("ends", "closes") - F.col("first"))
         .where((F.col("words") > 0) & (F.col("cell") == F.expr("first DIV cell_words")))
         .withColumn("first_word", F.col("first") - F.col("begins"))
-        .select("row", "identity", "doc_id", "source", "size", "epoch", "shard", "first_word", "words")
+        .select(
+            "row", "identity", "doc_id", "source", "size", "epoch", "shard", "first_word", "words"
+        )
     )

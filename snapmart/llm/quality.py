@@ -96,7 +96,9 @@ def fit_quality(
         .sort_by([("draw", "ascending"), ("label", "ascending")])
     )
     packed = Ragged.from_arrow(sample["bag"])
-    bags = Ragged(packed.values.view(np.float16).reshape(-1, FEATURES), packed.offsets // (2 * FEATURES))
+    bags = Ragged(
+        packed.values.view(np.float16).reshape(-1, FEATURES), packed.offsets // (2 * FEATURES)
+    )
     good = sample["label"].to_numpy() == 1
 
     random = np.random.default_rng(seed)
@@ -126,7 +128,9 @@ def initial_weights(random: np.random.Generator) -> learning.Weights:
     )
 
 
-def gradients(weights: learning.Weights, bags: Ragged, good: np.ndarray) -> tuple[float, learning.Weights]:
+def gradients(
+    weights: learning.Weights, bags: Ragged, good: np.ndarray
+) -> tuple[float, learning.Weights]:
     """The mean cross-entropy of some bags, and its gradients."""
     encoded, content, gate, attention, pooled, log_odds = _forward(weights, bags)
     owners = bags.owners()
@@ -153,12 +157,14 @@ def gradients(weights: learning.Weights, bags: Ragged, good: np.ndarray) -> tupl
 
 def _forward(weights: learning.Weights, bags: Ragged) -> _Pass:
     encoded = np.maximum(bags.values @ weights["encoder"] + weights["bias"], 0)
-    content, gate = np.tanh(encoded @ weights["content"]), learning.sigmoid(encoded @ weights["gate"])
+    content = np.tanh(encoded @ weights["content"])
+    gate = learning.sigmoid(encoded @ weights["gate"])
     salience, owners = (content * gate) @ weights["attention"], bags.owners()
     attention = np.exp(salience - np.maximum.reduceat(salience, bags.starts)[owners])
     attention /= bags.holding(attention).sums()[owners]
     pooled = bags.holding(attention[:, None] * encoded).sums()
-    return _Pass(encoded, content, gate, attention, pooled, pooled @ weights["output"] + weights["prior"])
+    log_odds = pooled @ weights["output"] + weights["prior"]
+    return _Pass(encoded, content, gate, attention, pooled, log_odds)
 
 
 def _passage_lengths(texts: Ragged) -> Ragged:
@@ -171,7 +177,7 @@ def passage_features(texts: Ragged) -> Ragged:
     """For each text, a row of `FEATURES` per passage.
 
     They are the roots of shares: of each byte, of the words by hash and by length, of the words and
-    word pairs that repeat, of the words that double their neighbour, and of a full passage's length.
+    word pairs that repeat, of the words that double their neighbour, and of a full passage.
     """
     lengths = _passage_lengths(texts)
     passages = Ragged.of_lengths(texts.values, lengths.values)

@@ -79,10 +79,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     guess = language_id.fit_languages(training_part(docs, CLASSIFIER_FOLDS)).identify()
     guessed = docs.select("doc_id", is_held_out(CLASSIFIER_FOLDS), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
 
 
-def language_model_scores(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, folder: str, tokenizer: str | None = None
+) -> DataFrame:
     """How probable each document is under a self-attention model and under a unigram model."""
     docs = read_documents(spark, folder)
     training = training_part(docs, LANGUAGE_MODEL_FOLDS)

@@ -63,7 +63,7 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
 def signatures(sets: Ragged, threshold: Fraction) -> Ragged:
     """For each set, lists of hashes such that it shares `needed` of some list with any similar set.
 
-    The hash space is cut into equal parts, and a signature stands for all of a set's shingles in one
+    The hash space is cut into equal parts, and a signature stands for a set's shingles in one
     part. Similar sets differ in few shingles and so in few parts (Arasu et al., "Efficient Exact
     Set-Similarity Joins", 2006). A set signs its fullest parts, somewhat more than can differ. It
     has a list for its own number of parts and for that of any smaller set it could be similar to.
@@ -88,7 +88,9 @@ def signatures(sets: Ragged, threshold: Fraction) -> Ragged:
     # Short texts are often mostly boilerplate and are cheap to sign, so they sign all they have.
     needed = np.where(parts == _FEWEST_PARTS, np.maximum(filled - differ, 1), parts // 8)
     chosen = hashes[fullest_first[ranges(first_part[:-1], differ + needed)]]
-    columns = {"parts": parts, "needed": needed, "hashes": Ragged.of_lengths(chosen, differ + needed)}
+    columns = {
+        "parts": parts, "needed": needed, "hashes": Ragged.of_lengths(chosen, differ + needed)
+    }
     return Ragged.of_lengths(columns, lists)
 
 

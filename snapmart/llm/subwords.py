@@ -34,7 +34,8 @@ class Subwords:
         """Read a `tokenizers` file; by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        definition = file.read_text("utf-8")
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
         splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

@@ -101,9 +101,9 @@ def remove_repeats(
     cross documents, may overlap their own first occurrence, and are judged on the input. Returns
     per row `doc_id`, `n_bytes`, the removed `spans` (`start`, `length`) and the bytes `kept`, which
     may end inside a character. The other parameters affect only the cost: the first ranks compare
-    `seed_bytes` bytes, and a sort key is spread out if it has `crowded_rows` rows or a task's worth.
+    `seed_bytes` bytes, and a sort key with `crowded_rows` rows or a task's worth is spread out.
 
-    A null text is empty. A null `doc_id` comes last, and rows with the same id are ordered by a hash
+    A null text is empty. A null `doc_id` comes last, and rows with one id are ordered by a hash
     of their text, so of repeated rows one is the original. A task needs memory in proportion to
     `block_bytes` plus its longest document. An empty table gives an empty result.
     """
@@ -155,7 +155,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = map_batches(ordered, join_up, "block long, ids array<long>, sizes array<long>, text binary")
+    blocks = map_batches(
+        ordered, join_up, "block long, ids array<long>, sizes array<long>, text binary"
+    )
     partition = F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
     return blocks.withColumn("block", partition + F.col("block"))
 
@@ -212,14 +214,16 @@ def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
-    """Keys as they are shuffled. That unrelated runs may share one costs nothing but a comparison."""
+    """Keys as they are shuffled. That unrelated runs may share one costs only a comparison."""
     return keys.astype(np.int32)
 
 
 def _crowded_keys(suspects: DataFrame, depth: int, crowded_rows: int) -> np.ndarray:
     """The minimisers that too many runs share, such as at the edges of boilerplate; an estimate."""
     sampled = suspects.sample(1 / 4, seed=0)
-    keys = _map_blocks(sampled, lambda block: _offers(block, _prefixes(depth, [], block)), "key int")
+    keys = _map_blocks(
+        sampled, lambda block: _offers(block, _prefixes(depth, [], block)), "key int"
+    )
     return np.array(hot_keys(keys, "key", max(1, crowded_rows // 4)), np.int64)
 
 
@@ -302,7 +306,9 @@ def _rerank(
     """
 
     def sort(wave: int) -> DataFrame:
-        offers = _map_blocks(blocks, lambda each: _offers(each, describe(each), wave, waves), _OFFERS)
+        offers = _map_blocks(
+            blocks, lambda each: _offers(each, describe(each), wave, waves), _OFFERS
+        )
         in_order = offers.repartition("key").sortWithinPartitions("key", "block", "start")
         return map_batches(in_order, partial(_scan, expand), _LAGS)
 
@@ -328,7 +334,8 @@ def _scan(
             keys, blocks, starts, lengths = (column.to_numpy() for column in rows.columns[:4])
             compared = expand(Ragged.from_arrow(rows["content"]), lengths)
             firsts, which = _first_seen(Ragged(compared, np.arange(len(compared) + 1)).to_binary())
-            positions, owners = ranges(blocks + starts, lengths), np.repeat(np.arange(len(rows)), lengths)
+            positions = ranges(blocks + starts, lengths)
+            owners = np.repeat(np.arange(len(rows)), lengths)
             lags = positions - positions[firsts][which]
 
             opens = np.flatnonzero(changes(owners, lags))
@@ -336,7 +343,12 @@ def _scan(
             due = (lags[opens] > 0) & (owners[opens] >= sum(map(len, carried)))
             opens = opens[due]
             home = blocks[owners[opens]]
-            yield {"block": home, "start": positions[opens] - home, "length": sizes[due], "lag": lags[opens]}
+            yield {
+                "block": home,
+                "start": positions[opens] - home,
+                "length": sizes[due],
+                "lag": lags[opens],
+            }
 
             novel = np.zeros(len(rows), bool)
             novel[owners[firsts]] = True
@@ -344,7 +356,7 @@ def _scan(
 
 
 def _update(describe: Callable[[_Block], _Unranked], row: pa.Table, found: pa.Table) -> Columns:
-    """A block's new ranks. A run that it did not send has the ranks of the equal one that it did."""
+    """A block's new ranks. A run that it did not send has those of the equal one that it did."""
     block = _Block(row)
     unranked = describe(block)
     firsts, which = _first_seen(unranked.contents.to_binary())
@@ -352,7 +364,8 @@ def _update(describe: Callable[[_Block], _Unranked], row: pa.Table, found: pa.Ta
     sent = Ragged.of_lengths(np.zeros(sent_lengths.sum(), np.int64), sent_lengths)
     starts, lengths, lags = (found[name].to_numpy() for name in ("start", "length", "lag"))
     run = np.searchsorted(sent_at, starts, "right") - 1
-    sent.values[ranges(sent.starts[run] + starts - sent_at[run], lengths)] = np.repeat(lags, lengths)
+    answered = ranges(sent.starts[run] + starts - sent_at[run], lengths)
+    sent.values[answered] = np.repeat(lags, lengths)
 
     lags = sent.take(which).values + np.repeat(unranked.starts - sent_at[which], unranked.lengths)
     positions = ranges(unranked.starts, unranked.lengths)
@@ -377,6 +390,8 @@ def _cut_out(width: int, row: pa.Table, ranks: pa.Table) -> Columns:
     return {
         "doc_id": block.row["ids"].values,
         "n_bytes": block.sizes,
-        "spans": spans.holding({"start": starts - block.offsets[spans.owners()], "length": lengths}),
+        "spans": spans.holding(
+            {"start": starts - block.offsets[spans.owners()], "length": lengths}
+        ),
         "kept": Ragged.of_lengths(block["text"][stays], block.sizes - spans.sums()),
     }

@@ -50,4 +50,5 @@ def labelled_examples(spark: SparkSession, folder: str, label: str, folds: int)
     """
     labels = training_part(spark.read.parquet(files.join(folder, "labels.parquet")), folds)
     marks = labels.groupBy("doc_id").agg(F.max(label).alias("label")).dropna()
-    return read_documents(spark, folder).select("doc_id", "text").join(store_for_join(marks), "doc_id")
+    texts = read_documents(spark, folder).select("doc_id", "text")
+    return texts.join(store_for_join(marks), "doc_id")

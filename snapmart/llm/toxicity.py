@@ -32,7 +32,7 @@ from snapmart.llm.text import Words, hash_spans, lower_case
 
 # What every word costs a segment. It keeps passages local and the mean score negative.
 DRIFT = 0.05
-# A passage is significant if clean text of the same length has one as good with this chance at most.
+# A passage is significant if clean text of that length has one as good with this chance at most.
 SIGNIFICANCE = 0.05
 # Words with smaller log-odds than this count as neutral.
 _LEAST_LOG_ODDS = 2.0
@@ -94,10 +94,14 @@ class Lexicon:
         owners, first, last = (column.astype(np.int64) for column in numbers)
         starts = words.starts.values[first]
         lengths = words.starts.values[last] + words.lengths[last] - starts
-        return Segments(owners, starts - texts.starts[owners], lengths, scores, words.starts.lengths)
+        return Segments(
+            owners, starts - texts.starts[owners], lengths, scores, words.starts.lengths
+        )
 
 
-def maximal_segments(gains: Iterable[tuple[int, float]], drift: float) -> list[tuple[int, int, float]]:
+def maximal_segments(
+    gains: Iterable[tuple[int, float]], drift: float
+) -> list[tuple[int, int, float]]:
     """The first place, last place and score of every maximal segment, in time linear in `gains`.
 
     Every place scores `-drift`, and those listed get their gain, which must be larger, on top.
@@ -124,14 +128,14 @@ def maximal_segments(gains: Iterable[tuple[int, float]], drift: float) -> list[t
 
 @dataclass(frozen=True)
 class ChanceLaw:
-    """In clean text, a segment scoring `s` or more starts at `rate * exp(-decay * s)` of the words."""
+    """Per clean word, `rate * exp(-decay * s)` segments score `s` or more."""
 
     rate: float
     decay: float
 
     @classmethod
     def fit(cls, scores: np.ndarray, words: int) -> ChanceLaw:
-        """From the segments of so many clean words, and one imagined segment in case there are none."""
+        """From the segments of so many clean words, and an imagined one in case there are none."""
         floor = _LEAST_LOG_ODDS - DRIFT
         decay = (len(scores) + 1) / (np.sum(scores - floor) + 0.5)
         decay = min(float(decay), 1 / DRIFT)
@@ -190,8 +194,8 @@ def fit_toxicity(
 
     Words are counted over all examples, once per document and at most once per word before them,
     so that the near copies of one toxic text do not condemn all its words. The prior weighs as much
-    as `prior_documents` sightings of each word. The model keeps the `max_lexicon` most telling words,
-    and is calibrated on about `max_calibration_examples` documents at most.
+    as `prior_documents` sightings of each word. The model keeps the `max_lexicon` most telling
+    words, and is calibrated on about `max_calibration_examples` documents at most.
 
     Rows with a null label are ignored, a null text is empty, and repeated rows count again. Without
     examples of both kinds no word is toxic, and without any the score is below one half.
@@ -230,7 +234,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(texts: Ragged, rows: pa.RecordBatch) -> Columns:
-    """For each word and group, the documents that have it, and a bit for each word that it follows."""
+    """For each word and group, the documents that have it, and a bit for each word before it."""
     groups = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy(zero_copy_only=False)
     parts = [_sightings(portion, groups[which]) for which, portion in texts.portions(PORTION_BYTES)]
     hashes, sighted_in, contexts = map(np.concatenate, zip(*parts))
@@ -266,7 +270,9 @@ def _log_odds(examples: DataFrame, prior: float, most_words: int) -> tuple[np.nd
 
     def sightings(groups: list[str]) -> Column:
         """The documents with the word, or its distinct contexts by linear counting if fewer."""
-        bits = F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), (F.col(f"after_{g}") for g in groups)))
+        bits = F.bit_count(
+            reduce(lambda a, b: a.bitwiseOR(b), (F.col(f"after_{g}") for g in groups))
+        )
         return F.least(sum(map(F.col, groups)), -_CONTEXT_BITS * F.log(1 - bits / _CONTEXT_BITS))
 
     def without(left_out: int | None) -> Column:
@@ -294,7 +300,9 @@ def _unseen_segments(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[Segmen
     def scan(texts: Ragged, rows: pa.RecordBatch) -> Columns:
         folds = [np.flatnonzero(rows["fold"].to_numpy() == fold) for fold in range(_FOLDS)]
         found = [lexicon.segments(texts.take(own)) for lexicon, own in zip(shared.value, folds)]
-        counts = np.concatenate([np.bincount(part.texts, minlength=len(part.words)) for part in found])
+        counts = np.concatenate(
+            [np.bincount(part.texts, minlength=len(part.words)) for part in found]
+        )
         return {
             **{name: rows[name].take(np.concatenate(folds)) for name in ("draw", "toxic")},
             "words": np.concatenate([part.words for part in found]),
@@ -304,12 +312,14 @@ def _unseen_segments(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[Segmen
     schema = "draw double, toxic boolean, words long, scores array<double>"
     scanned = map_texts(sample, scan, schema).toArrow().sort_by("draw")
     scores, no_spans = Ragged.from_arrow(scanned["scores"]), np.zeros(0, np.int64)
-    segments = Segments(scores.owners(), no_spans, no_spans, scores.values, scanned["words"].to_numpy())
+    segments = Segments(
+        scores.owners(), no_spans, no_spans, scores.values, scanned["words"].to_numpy()
+    )
     return segments, scanned["toxic"].to_numpy()
 
 
 def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, kept finite by a ridge and one imagined clean text."""
+    """Intercept and slope by Newton's method, kept finite by a ridge and an imagined clean text."""
     inputs = np.stack([np.ones(len(evidence) + 1), np.append(evidence, 0)], axis=1)
     outcomes, curve, ridge = np.append(toxic, False), np.zeros(2), 0.1
     for _ in range(30):

@@ -40,9 +40,13 @@ def near_duplicates(texts, width, percent):
             holders[shingle].append(name)
     common = Counter(pair for names in holders.values() for pair in combinations(names, 2))
     links = [
-        (a, b) for (a, b), n in common.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b)
+        for (a, b), n in common.items()
+        if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
-    return sorted((name, len(sets[name]), *place) for name, place in components(sets, links).items())
+    return sorted(
+        (name, len(sets[name]), *place) for name, place in components(sets, links).items()
+    )
 
 
 def near_duplicate_vectors(vectors, labels, threshold):

@@ -42,9 +42,11 @@ def insulting(text, seed):
 
 
 def documents(spark, rows, extra=""):
-    """Rows of `doc_id`, `text` and any `extra` columns, over several tasks and among clashing ones."""
+    """Rows of `doc_id`, `text` and any `extra` columns, in several tasks, among clashing ones."""
     rows = rows.items() if isinstance(rows, dict) else rows
-    return cluttered(table(spark, ", ".join(filter(None, ["doc_id long, text string", extra])), rows))
+    return cluttered(
+        table(spark, ", ".join(filter(None, ["doc_id long, text string", extra])), rows)
+    )
 
 
 def cluttered(rows):

@@ -77,7 +77,9 @@ def test_overlaps_count_common_shingles():
     assert overlaps(sets, sets).tolist() == [[3, 2, 0, 0], [2, 4, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]
+)
 def test_sets_right_at_the_threshold_share_the_signatures_they_need(threshold):
     random = np.random.default_rng(0)
     for common in [*range(1, 60), *range(60, 2000, 7)]:
@@ -85,7 +87,9 @@ def test_sets_right_at_the_threshold_share_the_signatures_they_need(threshold):
         own = random.choice([0, random.integers(len(pool) - common + 1)])
         pair = [np.sort(pool[: own + common]), np.sort(pool[own:])]
         signed = signatures(Ragged.of_lengths(np.concatenate(pair), [*map(len, pair)]), threshold)
-        lists = zip(signed.values["parts"], signed.values["needed"], map(set, signed.values["hashes"]))
+        lists = zip(
+            signed.values["parts"], signed.values["needed"], map(set, signed.values["hashes"])
+        )
         assert any(
             a[0] == b[0] and len(a[2] & b[2]) >= min(a[1], b[1]) for a, b in combinations(lists, 2)
         )

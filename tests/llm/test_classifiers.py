@@ -13,13 +13,17 @@ JUNK = "BUY!! NOW!! $$$ " * 30
 
 
 def applied(spark, rows, column):
-    return documents(spark, rows).select("doc_id", column.alias("found")).select("doc_id", "found.*")
+    return documents(spark, rows).select("doc_id", column.alias("found")).select(
+        "doc_id", "found.*"
+    )
 
 
 @pytest.fixture(scope="module")
 def language_examples(spark):
     rows = [(n, prose(n, 1 + n % 90, LANGUAGES[n % 3]), LANGUAGES[n % 3]) for n in range(300)]
-    return documents(spark, [*rows, (1, None, "void"), (2, "", "void"), (3, "ka", None)], "lang string")
+    return documents(
+        spark, [*rows, (1, None, "void"), (2, "", "void"), (3, "ka", None)], "lang string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +51,8 @@ def test_the_whole_text_decides_the_language_and_odd_ones_have_none(spark, langu
 
 def test_a_bounded_sample_does_not_depend_on_the_partitions(language_examples):
     first, second = (
-        fit_languages(language_examples.repartition(count), max_examples=50, steps=5) for count in (1, 7)
+        fit_languages(language_examples.repartition(count), max_examples=50, steps=5)
+        for count in (1, 7)
     )
     assert (first.weights["filters"] == second.weights["filters"]).all()
 
@@ -64,7 +69,9 @@ def spoiled(seed, words):
 @pytest.fixture(scope="module")
 def rater(spark):
     rows = [(n, spoiled(n, 700), 0) if n % 3 else (n, prose(n, 750), 1) for n in range(450)]
-    return fit_quality(documents(spark, [*rows, (1, JUNK, None), (2, None, 0)], "label int"), steps=300)
+    return fit_quality(
+        documents(spark, [*rows, (1, JUNK, None), (2, None, 0)], "label int"), steps=300
+    )
 
 
 def test_quality_is_learned_from_labels_of_whole_documents(spark, rater):

@@ -48,7 +48,9 @@ def test_groups_are_exact_even_where_fingerprints_collide(spark, many_partitions
     assert tuples(verdicts.drop("keeper")) == sort_rows(expected())
 
 
-def test_one_whole_row_of_each_group_stays_without_any_broadcast(spark, monkeypatch, many_partitions):
+def test_one_whole_row_of_each_group_stays_without_any_broadcast(
+    spark, monkeypatch, many_partitions
+):
     monkeypatch.setattr("snapmart.operators.skew.MAX_BROADCAST_ROWS", 0)
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)

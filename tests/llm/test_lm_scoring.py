@@ -34,7 +34,9 @@ def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, max_com
         seen = [counts[token] for token in [*brute.words(text), None]]
         base = sum(math.log10((c + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for c in seen)
         expected.append((name, len(seen), sum(map(bool, seen)), counts.total(), base))
-    assert [row[:5] for row in found] == [pytest.approx(row, abs=1e-6) for row in sort_rows(expected)]
+    assert [row[:5] for row in found] == [
+        pytest.approx(row, abs=1e-6) for row in sort_rows(expected)
+    ]
     assert all(-math.inf < row[5] < 0 for row in found)
 
 
@@ -55,5 +57,7 @@ def test_empty_tables(spark):
     subwords = Subwords.load()
     model = fit_corpus_model(documents(spark, []), subwords)
     uniform = -2 * math.log10(subwords.size + 1)
-    assert tuples(model.score(documents(spark, [(1, "one")]))) == [pytest.approx((1, 2, 0, 0, 0, uniform))]
+    assert tuples(model.score(documents(spark, [(1, "one")]))) == [
+        pytest.approx((1, 2, 0, 0, 0, uniform))
+    ]
     assert model.score(documents(spark, [])).isEmpty()

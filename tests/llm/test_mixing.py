@@ -72,7 +72,9 @@ def test_the_selection_depends_on_the_seed_and_not_on_the_partitions(docs, mix,
 
 
 def test_odd_rows_each_count_on_their_own(spark):
-    rows = [(1, "a\tb\n", "x"), (1, "a\tb\n", "x"), (None, " c ", "x"), (2, None, "x"), (3, " ", "y")]
+    rows = [
+        (1, "a\tb\n", "x"), (1, "a\tb\n", "x"), (None, " c ", "x"), (2, None, "x"), (3, " ", "y")
+    ]
     rows.append((4, prose(4, 50_000), "unwanted"))
     docs = documents(spark, rows, "source string")
     mix = mix_sources(docs, named_weights({"x": 1, "y": 1}))

@@ -18,7 +18,9 @@ def assert_gradients(weights, loss_and_gradients):
     assert found.keys() == weights.keys()
     for name, gradient in found.items():
         step = 1e-6 * np.random.default_rng(0).standard_normal(gradient.shape) * (gradient != 0)
-        up, down = (loss_and_gradients(weights | {name: weights[name] + s})[0] for s in (step, -step))
+        up, down = (
+            loss_and_gradients(weights | {name: weights[name] + s})[0] for s in (step, -step)
+        )
         assert up != down and (up - down) / 2 == pytest.approx(np.sum(gradient * step), rel=1e-3)
 
 
@@ -26,7 +28,9 @@ def test_gradients_of_the_language_network():
     random = np.random.default_rng(1)
     weights = disturbed(language_id.initial_weights(random, 3), random)
     windows = random.integers(0, 256, (5, language_id.WINDOW_BYTES + 3), np.uint8)
-    assert_gradients(weights, lambda w: language_id.gradients(w, windows, np.array([0, 1, 2, 1, 1])))
+    assert_gradients(
+        weights, lambda w: language_id.gradients(w, windows, np.array([0, 1, 2, 1, 1]))
+    )
 
 
 def test_gradients_of_the_quality_network():
@@ -41,14 +45,17 @@ def network():
     """A random model of 199 ids and the end, of which the rarest share one symbol."""
     random = np.random.default_rng(3)
     alphabet = Alphabet.from_counts(random.integers(0, 50, 200).astype(float), max_symbols=150)
-    return AttentionModel(alphabet, disturbed(AttentionModel.untrained(alphabet, 0).weights, random))
+    return AttentionModel(
+        alphabet, disturbed(AttentionModel.untrained(alphabet, 0).weights, random)
+    )
 
 
 def test_gradients_of_the_attention_network(network):
     texts = Ragged.of_lengths(np.random.default_rng(4).integers(0, 199, 70), np.array([0, 60, 10]))
     windows, scored = network.alphabet.windows(texts)
     assert_gradients(
-        network.weights, lambda w: AttentionModel(network.alphabet, w).gradients(windows, scored.values)
+        network.weights,
+        lambda w: AttentionModel(network.alphabet, w).gradients(windows, scored.values),
     )
 
 

@@ -31,7 +31,9 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, many_partitio
     texts |= {-1: None, -2: " \n", -3: "a <|endoftext|>!", None: "no id", -4: prose(0, 30_000)}
     subwords = Subwords.load()
     packed = pack_pieces(cut_documents(documents(spark, texts), subwords, 128), 128)
-    sequences = {row["sequence_id"]: row for row in dicts(assemble_sequences(packed, 128, pad_id=7))}
+    sequences = {
+        row["sequence_id"]: row for row in dicts(assemble_sequences(packed, 128, pad_id=7))
+    }
     assert sorted(sequences) == list(range(len(sequences)))
     assert sum(row["length"] for row in sequences.values()) > 0.995 * 128 * len(sequences)
 

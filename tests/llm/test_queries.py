@@ -20,7 +20,8 @@ COLUMNS = {
     "document_languages": "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     "language_model_scores": "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,"
     "train_tokens:bigint,base_score:double,score:double",
-    "repeated_passages": "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:",
+    "repeated_passages": "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,"
+    "kept_sha256:string",
     "packed_pieces": "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,"
     "sequence_id:bigint,offset:bigint",
     "quality_scores": VERDICT,
@@ -63,16 +64,22 @@ def test_exact_results_match_their_statements(results, sample_folder, name):
         ("document_languages", "lang_pred", "documents", "lang", 0.98),
     ],
 )
-def test_held_out_documents_are_judged_rightly(results, sample_folder, name, guess, table, truth, least):
+def test_held_out_documents_are_judged_rightly(
+    results, sample_folder, name, guess, table, truth, least
+):
     known = {row["doc_id"]: row[truth] for row in stored(sample_folder, table)}
     rows = dicts(results[name])
-    assert all(row["held_out"] == is_held_out(row["doc_id"]) and 0 <= row["score"] <= 1 for row in rows)
+    assert all(
+        row["held_out"] == is_held_out(row["doc_id"]) and 0 <= row["score"] <= 1 for row in rows
+    )
     cases = [row for row in rows if row["held_out"] and row["doc_id"] in known]
     assert sum(row[guess] == known[row["doc_id"]] for row in cases) >= least * len(cases) > 0
 
 
 @pytest.mark.parametrize("name", ["toxicity_scores", "quality_scores", "document_languages"])
-def test_what_is_known_of_held_out_documents_reaches_no_score(spark, results, sample_folder, tmp_path, name):
+def test_what_is_known_of_held_out_documents_reaches_no_score(
+    spark, results, sample_folder, tmp_path, name
+):
     decoys = {"documents": {"lang": "decoy"}, "labels": {"toxic": 1, "quality": 0}}
     for table, decoy in decoys.items():
         rows = [r | decoy if is_held_out(r["doc_id"]) else r for r in stored(sample_folder, table)]

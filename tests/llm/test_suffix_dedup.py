@@ -29,13 +29,17 @@ def patchwork(seed, count, longest):
 
 def test_passages_copies_and_periodic_text(spark):
     long, passage = prose(0, 40_000), prose(1, 40)
-    texts = patchwork(0, 300, 400) | {1: long, 2: edited(long, 0, 900), 3: "ab" * 3000, 4: "b" * 500}
+    texts = patchwork(0, 300, 400) | {
+        1: long, 2: edited(long, 0, 900), 3: "ab" * 3000, 4: "b" * 500
+    }
     texts |= {10 + n: f"{prose(n, 20)} {passage} {prose(-n - 1, 9)}" for n in range(100)}
     assert found(spark, texts) == brute.remove_repeats(texts, 100)
 
 
 @pytest.mark.parametrize(("width", "seed_bytes"), [(13, 1), (40, 6), (5, 33)])
-def test_many_doublings_over_small_blocks_with_crowded_keys(spark, many_partitions, width, seed_bytes):
+def test_many_doublings_over_small_blocks_with_crowded_keys(
+    spark, many_partitions, width, seed_bytes
+):
     rng = random.Random(width)
     texts = patchwork(width, 300, 3 * width)
     texts |= {n: "".join(rng.choices("ab", k=rng.randrange(60))) for n in range(200)}
@@ -44,7 +48,9 @@ def test_many_doublings_over_small_blocks_with_crowded_keys(spark, many_partitio
 
 def test_odd_rows(spark):
     text = "".join(map(chr, range(0x100, 0x100 + 75)))
-    rows = [(1, text[:40]), (2, text[40:]), (3, text), (3, text), (None, text[:50]), (4, None), (5, "")]
+    rows = [
+        (1, text[:40]), (2, text[40:]), (3, text), (3, text), (None, text[:50]), (4, None), (5, "")
+    ]
     rows += [(6, text[:49] + "Ā"), (7, "x" * 100), (8, "y" * 101)]
     assert tuples(remove_repeats(documents(spark, rows)), "doc_id", "n_bytes", "kept") == [
         (None, 100, b""),
@@ -62,4 +68,6 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("texts", [{}, {1: None}, {1: prose(1, 500)}])
 def test_a_corpus_without_repeats_stays_as_it_is(spark, texts):
-    assert found(spark, texts) == [(name, [], (text or "").encode()) for name, text in texts.items()]
+    assert found(spark, texts) == [
+        (name, [], (text or "").encode()) for name, text in texts.items()
+    ]
