@@ -38,7 +38,7 @@ def _valid_rows(name: str, incoming: DataFrame, batch_id: int) -> DataFrame:
 
 
 def warn_of_unseen_loads(warehouse: Warehouse) -> None:
-    """Warn if responses were loaded after these tables were first built, as they see only batches."""
+    """Warn of responses loaded since these tables were first built, as they see only batches."""
     loads, notes = warehouse.records(LOADS), warehouse.records("ledgers/state")
     if "first_build" not in notes:
         notes.add("first_build", {"next_load": loads.next_number()})
@@ -103,9 +103,13 @@ class LanguageTotals:
         if not pending:
             return
         waiting = (rows.where(F.col("batch_id").isin(pending)) for rows in incoming.values())
-        known = self._facts_about(reduce(DataFrame.union, (rows.select("repo_id") for rows in waiting)))
+        known = self._facts_about(
+            reduce(DataFrame.union, (rows.select("repo_id") for rows in waiting))
+        )
         for batch_id in pending:
-            new = {name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known}
+            new = {
+                name: _FACTS[name](_valid_rows(name, incoming[name], batch_id)) for name in known
+            }
             self._start(batch_id)
             self._apply(batch_id, known, new)
             self._finished.add(batch_id, {"batch_id": batch_id})
@@ -133,7 +137,9 @@ class LanguageTotals:
         def cut_out(name: str) -> DataFrame:
             return materialize(with_keys_of(self._facts[name].versions(), repos, "repo_id"))
 
-        return dict(zip(KEYS, run_together(self._spark, *[partial(cut_out, name) for name in KEYS])))
+        return dict(
+            zip(KEYS, run_together(self._spark, *[partial(cut_out, name) for name in KEYS]))
+        )
 
     def _apply(
         self, batch_id: int, known: Mapping[str, DataFrame], new: Mapping[str, DataFrame]
@@ -150,6 +156,8 @@ class LanguageTotals:
         after = upserts.updated_sums(before, earlier(known), new)
         run_together(
             self._spark,
-            partial(self._sums.replace, after.withColumn("batch_id", F.lit(batch_id)), shuffle=False),
+            partial(
+                self._sums.replace, after.withColumn("batch_id", F.lit(batch_id)), shuffle=False
+            ),
             *[partial(table.add, new[name]) for name, table in self._facts.items()],
         )

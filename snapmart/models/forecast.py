@@ -147,6 +147,6 @@ def fast_growers(raw_repos: DataFrame, cutoff: date) -> DataFrame:
     youth = F.zeroifnull(1 / F.sqrt(F.abs("age") + 1))
     log_odds = _fitted_log_odds(states, [usual, week, last, F.log1p("stars"), youth])
     if log_odds is None:
-        log.warning("no fast and slow growers to learn from, so repos are rated by their usual pace")
+        log.warning("without both fast and slow growers, repos are rated by their usual pace")
         log_odds = usual - F.asinh(F.lit(FAST_GROWTH_PERCENT))
     return _at_cutoff(states, (1 / (1 + F.exp(-log_odds))).alias("probability"))

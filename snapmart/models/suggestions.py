@@ -1,7 +1,7 @@
 """Suggesting tags for a repo from the tags that tend to come with the ones it has.
 
 The model is a table of association rules, "so many of the repos tagged A are also tagged B", with
-the strongest few for each tag. The rules that lead from a repo's tags to the same suggestion add up.
+the strongest few for each tag. The rules that lead from a repo's tags to one suggestion add up.
 The commonest tags fill the places that are left.
 """
 
@@ -81,7 +81,9 @@ def suggest(
         .select("repo_id", "tag", (-1 - F.col("place")).alias("strength"))
         .dropna()
     )
-    support = F.coalesce(F.sum(F.when(F.col("strength") >= 0, F.col("strength"))), F.max("strength"))
+    support = F.coalesce(
+        F.sum(F.when(F.col("strength") >= 0, F.col("strength"))), F.max("strength")
+    )
     offers = by_rule.unionByName(by_popularity).repartition("repo_id")
     summed = offers.groupBy("repo_id", "tag").agg(support.alias("support"))
     best = top_per_key(summed, ["repo_id"], [F.desc("support"), "tag"], count, "suggestion_rank")

@@ -1,7 +1,7 @@
 """Themes in repo descriptions, how well the searched topics cover them, and their stars by week.
 
 Descriptions are clustered by the angle between their word vectors. No word is left out. Each weighs
-by its rarity and by how much the descriptions that use it have in common otherwise. Filler goes with
+by its rarity and by how much the descriptions with it have in common otherwise. Filler goes with
 everything and so weighs next to nothing, in any language, while a large theme keeps its words.
 """
 
@@ -56,8 +56,12 @@ def _word_weights(words: DataFrame, described: int) -> DataFrame:
     uses = words.groupBy("word").count().withColumn("idf", F.log((described + 1) / F.col("count")))
     norm = F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy("repo_id")))
     part = F.signum(F.hash("word")) * F.col("idf") / norm
-    parts = materialize(lookup(words, uses, "word").select("*", _axis(SKETCH_AXES), part.alias("part")))
-    sketches = parts.groupBy("repo_id", F.col("axis").alias("along")).agg(F.sum("part").alias("sum"))
+    parts = materialize(
+        lookup(words, uses, "word").select("*", _axis(SKETCH_AXES), part.alias("part"))
+    )
+    sketches = parts.groupBy("repo_id", F.col("axis").alias("along")).agg(
+        F.sum("part").alias("sum")
+    )
 
     by_axis = sketches.groupBy("along").agg(_over_pairs(F.col("sum")).alias("overlap"))
     own = F.when(F.col("axis") == F.col("along"), F.col("part")).otherwise(0)
@@ -109,7 +113,7 @@ def _keywords(members: DataFrame) -> DataFrame:
 
 
 def _is_typical(inside: Column, total: Column, part: Column) -> Column:
-    """Whether a topic with `inside` of its `total` repos in a `part` of all is typical of that part."""
+    """Whether a topic with `inside` of its `total` repos in a `part` of all is typical of it."""
     outside = total - inside
     evidence = inside * F.log(inside / total / part) + F.zeroifnull(
         outside * F.log(F.try_divide(outside / total, 1 - part))
@@ -144,8 +148,8 @@ def weekly_themes(raw_repos: DataFrame, count: int = THEMES, seed: int = 0) -> D
     """One row per theme and week, with the theme's description and its repos' stars that week.
 
     `topic_coverage` is the share of the theme's repos that have any searched topic that is typical
-    of it, of which `closest_topic` finds the most. A theme that is `missed` deserves a search of its
-    own. `total_stars` sums the last count of each repo seen that week; `stars_gained` is not
+    of it, of which `closest_topic` finds the most. A theme that is `missed` deserves its own
+    search. `total_stars` sums the last count of each repo seen that week; `stars_gained` is not
     affected by repos that come and go.
     """
     members = assign_themes(raw_repos, count, seed)

@@ -52,8 +52,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not taken."""
     filesystem, destination = resolve(spark, target)
+    _, origin = resolve(spark, source)
     filesystem.mkdirs(destination.getParent())
-    if filesystem.exists(destination) or not filesystem.rename(resolve(spark, source)[1], destination):
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
         raise OSError(f"{source} could not be moved to {target}")
 
 

@@ -109,7 +109,8 @@ class PartitionedTable:
             rows = rows.hint("rebalance", self.partition_by)
         figures = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(self.partition_by).alias("partitions")
-        rows = rows.observe(figures, *measures).sortWithinPartitions(self.partition_by, *self.sort_by)
+        order = self.partition_by, *self.sort_by
+        rows = rows.observe(figures, *measures).sortWithinPartitions(*order)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder, mode=mode, partitionBy=self.partition_by)
         return Written(figures.get["rows"], frozenset(figures.get["partitions"]))

@@ -2,5 +2,5 @@
 
 A date can be delivered again at any later time and must then correct the result, so no watermark
 can be set. Without one, Spark's stateful operators would hold the whole history on the executors.
-These streams keep their state in tables instead, and a micro-batch works only on the keys it brings.
+These streams keep their state in tables instead, and a micro-batch works only on its own keys.
 """

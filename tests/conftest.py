@@ -54,7 +54,9 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_folder():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False)
+        pytest.fail(
+            "set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False
+        )
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

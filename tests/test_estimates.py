@@ -161,5 +161,7 @@ def test_candidates_grow_in_proportion_over_a_fixed_vocabulary(spark):
         return candidate_pairs(classes, keep=6, threshold=0.6).count()
 
     assert candidates(8000) <= 5 * candidates(2000)
-    found = nearest_sets(table(spark, "id long, items array<long>", long_sets(8000).items()), 5, 0.6)
+    found = nearest_sets(
+        table(spark, "id long, items array<long>", long_sets(8000).items()), 5, 0.6
+    )
     assert found.where("id DIV 2 = neighbour_id DIV 2").count() >= 0.99 * 8000

@@ -99,7 +99,9 @@ def test_request_health_is_counted_in_windows_of_ten_minutes(spark, tmp_path):
         tried(2, 9, status=403, attempt=2),
         tried(3, 10, status=None, attempt=3),
     ]
-    folder = write_tables(tmp_path, search_responses=searches, language_responses=[lookup(1, 1, {})])
+    folder = write_tables(
+        tmp_path, search_responses=searches, language_responses=[lookup(1, 1, {})]
+    )
     assert tuples(streams.stream_request_health(spark, folder)) == [
         ("languages", at("2025-03-17 08:00"), 1, 0, 0, 0, 0),
         ("search", at("2025-03-17 08:00"), 2, 2, 0, 1, 67),
@@ -109,6 +111,8 @@ def test_request_health_is_counted_in_windows_of_ten_minutes(spark, tmp_path):
 
 def test_hops_are_counted_from_the_tag_that_is_asked_for(spark, tmp_path):
     links = ["a,b", "b,c", "c,d"] * 3 + ["d,e"] * 2
-    folder = write_tables(tmp_path, raw_repos=[repo(n, topics=tags) for n, tags in enumerate(links)])
+    folder = write_tables(
+        tmp_path, raw_repos=[repo(n, topics=tags) for n, tags in enumerate(links)]
+    )
     reached = tuples(ecosystem.topic_discovery_hops(spark, folder, start_tag="b"))
     assert reached == [("a", 1, "b"), ("b", 0, None), ("c", 1, "b"), ("d", 2, "c")]

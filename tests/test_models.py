@@ -112,7 +112,9 @@ def test_each_further_example_moves_the_forecast_a_little_and_without_limit(spar
         return (predicted - 1210) / 105
 
     for examples in (9, 10, 95):
-        assert persistence(examples) == pytest.approx((20 * examples + 5) / (examples + 5), rel=0.01)
+        assert persistence(examples) == pytest.approx(
+            (20 * examples + 5) / (examples + 5), rel=0.01
+        )
 
 
 @pytest.mark.parametrize("repos", [4, 24, 26])

@@ -143,7 +143,9 @@ def test_a_file_that_was_written_long_before_it_landed_is_read(warehouse, tmp_pa
     assert tuples(live.follow(str(tmp_path)), "repo_id") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("live_table", [SearchIngest, DailyTopicTotals, StarSpikes, RepoLanguageJoin])
+@pytest.mark.parametrize(
+    "live_table", [SearchIngest, DailyTopicTotals, StarSpikes, RepoLanguageJoin]
+)
 def test_a_batch_of_one_repo_costs_a_few_rows(spark, warehouse, tmp_path, live_table):
     def arrive(repo_ids, hour):
         stamp = f"2025-03-16 {hour}:00"

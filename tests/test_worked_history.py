@@ -91,7 +91,8 @@ WORKED = {
         ],
     ),
     "star_velocity_7d": (
-        "snapshot_date observed stars gain_7d | repo_id = 1 AND day(snapshot_date) IN (9, 10, 11, 16)",
+        "snapshot_date observed stars gain_7d"
+        " | repo_id = 1 AND day(snapshot_date) IN (9, 10, 11, 16)",
         [(9, False, 110, None), (10, True, 170, 80), (11, False, 170, 60), (16, True, 1000, 890)],
     ),
     "tier_transitions": ("*", [(3, "niche", "growing", 1, 1), (10, "growing", "popular", 1, 1)]),
