@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -30,6 +31,23 @@ def lower_case(texts: Ragged) -> Ragged:
     return texts.holding(texts.values + capitals.view(np.uint8) * np.uint8(0x20))
 
 
+def fold_case(texts: Ragged) -> Ragged:
+    """Like `lower_case`, but also for accented Latin, Greek and Cyrillic. No byte changes place."""
+    data = lower_case(texts).values
+    leads = np.flatnonzero(data[:-1] >> 5 == 0b110)
+    data[leads], data[leads + 1] = _two_byte_lower_case()[data[leads], data[leads + 1]].T
+    return texts.holding(data)
+
+
+@cache
+def _two_byte_lower_case() -> np.ndarray:
+    table = np.stack(np.indices((256, 256), np.uint8), axis=-1)
+    for letter in map(chr, range(0x80, 0x800)):
+        if len(lowered := letter.lower().encode()) == 2:
+            table[tuple(letter.encode())] = tuple(lowered)
+    return table
+
+
 def single_spaced(texts: Ragged) -> Ragged:
     """The texts with every run of white space replaced by one space."""
     space = is_space(texts.values)

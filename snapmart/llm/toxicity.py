@@ -28,14 +28,14 @@ from snapmart.llm.frames import bounded_sample, store
 from snapmart.llm.learning import sigmoid
 from snapmart.llm.ragged import Ragged, changes
 from snapmart.llm.tasks import PORTION_BYTES, VOCABULARY_PORTION_BYTES, Columns, map_texts, per_text
-from snapmart.llm.text import Words, hash_spans, lower_case
+from snapmart.llm.text import Words, fold_case, hash_spans
 
 # What every word costs a segment. It keeps passages local and the mean score negative.
 DRIFT = 0.05
 # A passage is significant if clean text of that length has one as good with this chance at most.
 SIGNIFICANCE = 0.05
 # Words with smaller log-odds than this count as neutral.
-_LEAST_LOG_ODDS = 2.0
+LEAST_LOG_ODDS = 2.0
 # A longer word also counts as its first so many bytes, so that unseen endings do not hide it.
 _STEM_BYTES = 6
 # Calibration scores each document by the words of the other folds, as if it were unseen.
@@ -68,7 +68,7 @@ class Lexicon:
 
     def __init__(self, hashes: np.ndarray, log_odds: np.ndarray) -> None:
         order = np.argsort(hashes)
-        order = order[log_odds[order] >= _LEAST_LOG_ODDS]
+        order = order[log_odds[order] >= LEAST_LOG_ODDS]
         self.hashes, self.log_odds = hashes[order], log_odds[order]
         self._maybe = np.zeros(2**_FILTER_BITS, bool)
         self._maybe[self.hashes & (2**_FILTER_BITS - 1)] = True
@@ -136,7 +136,7 @@ class ChanceLaw:
     @classmethod
     def fit(cls, scores: np.ndarray, words: int) -> ChanceLaw:
         """From the segments of so many clean words, and an imagined one in case there are none."""
-        floor = _LEAST_LOG_ODDS - DRIFT
+        floor = LEAST_LOG_ODDS - DRIFT
         decay = (len(scores) + 1) / (np.sum(scores - floor) + 0.5)
         decay = min(float(decay), 1 / DRIFT)
         return cls((len(scores) + 1) / (words + 1) * math.exp(decay * floor), decay)
@@ -197,8 +197,8 @@ def fit_toxicity(
     as `prior_documents` sightings of each word. The model keeps the `max_lexicon` most telling
     words, and is calibrated on about `max_calibration_examples` documents at most.
 
-    Rows with a null label are ignored, a null text is empty, and repeated rows count again. Without
-    examples of both kinds no word is toxic, and without any the score is below one half.
+    Rows with a null label are ignored, a null text is empty, and repeated rows add next to
+    nothing. Without examples of both kinds no word is toxic; without any, no text is.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_FOLDS)).alias("fold")
     toxic = (F.col("label").cast("int") == 1).alias("toxic")
@@ -218,8 +218,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _words(texts: Ragged) -> Words:
-    """Runs of ASCII letters and digits and of any other characters, with A to Z in lower case."""
-    texts = lower_case(texts)
+    """Runs of ASCII letters and digits and of any other characters, in lower case."""
+    texts = fold_case(texts)
     data = texts.values
     letters, digits = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
     return Words.of(texts, letters | digits | (data >= 0x80))
@@ -284,7 +284,7 @@ def _log_odds(examples: DataFrame, prior: float, most_words: int) -> tuple[np.nd
     strongest = F.array_max("log_odds")
     telling = (
         counts.select("word", F.array(*map(without, [None, *range(_FOLDS)])).alias("log_odds"))
-        .where(strongest >= _LEAST_LOG_ODDS)
+        .where(strongest >= LEAST_LOG_ODDS)
         .orderBy(strongest.desc(), "word")
         .limit(most_words)
         .toArrow()

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from snapmart.llm.ragged import Ragged
 from snapmart.llm.shingles import overlaps, shingle_sets, signatures
 from snapmart.llm.subwords import Subwords
-from snapmart.llm.text import Words, lower_case, rolling_hashes, single_spaced
+from snapmart.llm.text import Words, fold_case, lower_case, rolling_hashes, single_spaced
 from tests.llm import brute
 from tests.llm.corpora import strings
 
@@ -42,6 +42,11 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(values):
     assert len(set(words)) == len(set(hashes.values)) == len(set(zip(words, hashes.values)))
 
 
+def test_case_folding_moves_no_byte():
+    folded = fold_case(ragged(["ÉTÉ ×", "", "ЖЕ Ω İ語Ñ"]))
+    assert [bytes(row).decode() for row in folded] == ["été ×", "", "же ω İ語ñ"]
+
+
 @pytest.mark.parametrize("width", [1, 3, 4, 9, 30])
 def test_a_rolling_hash_depends_on_its_window_alone(width):
     data = np.random.default_rng(width).integers(97, 99, 400, np.uint8)

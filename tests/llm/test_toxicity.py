@@ -32,7 +32,7 @@ def test_the_scan_finds_every_maximal_segment():
 def test_clean_text_of_any_length_is_seldom_significant():
     def chance_segments(texts, words):
         owners = np.repeat(np.arange(texts), random.poisson(words / 200, texts))
-        scores = 1 - toxicity.DRIFT + random.exponential(0.7, len(owners))
+        scores = toxicity.LEAST_LOG_ODDS - toxicity.DRIFT + random.exponential(0.7, len(owners))
         return Segments(owners, owners, owners, scores, np.full(texts, words))
 
     random = np.random.default_rng(0)
