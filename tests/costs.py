@@ -1,30 +1,43 @@
-"""Counting the rows that Spark reads, shuffles and writes while some code runs."""
+"""Counting the rows that Spark reads, shuffles and writes, from an event log of some code."""
 
+import json
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 
-def _stages(spark):
-    context = spark.sparkContext._jsc.sc()
+@contextmanager
+def _event_log(spark, folder):
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+    )
     context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    no_states = spark._jvm.java.util.ArrayList()
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, no_states).iterator()
-    while stages.hasNext():
-        yield stages.next()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
 
 
 @contextmanager
 def counting_rows(spark):
     """Yield a counter that afterwards holds the rows `read`, `shuffled` and `written`."""
-    last = next((stage.stageId() for stage in _stages(spark)), -1)
     rows = Counter()
-    yield rows
-    for stage in _stages(spark):
-        if stage.stageId() <= last:
-            break
-        rows.update(
-            read=stage.inputRecords(),
-            shuffled=stage.shuffleWriteRecords(),
-            written=stage.outputRecords(),
-        )
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, folder):
+            yield rows
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                rows.update(
+                    read=task["Input Metrics"]["Records Read"],
+                    shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    written=task["Output Metrics"]["Records Written"],
+                )
