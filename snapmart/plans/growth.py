@@ -81,14 +81,16 @@ def topic_rank_moves(raw_repos: DataFrame, places: int = 10) -> DataFrame:
         F.struct(-F.col("stars"), "repo_id").alias("standing"),
     )
     rivals = standings.select(*then, F.col("standing").alias("rival"))
-    return (
+    earlier = (
         leaders.join(run_calendar(raw_repos), "snapshot_date")
-        .join(standings, [*then, "repo_id"], "left")
-        .join(rivals, then, "left")
-        .groupBy(*shown)
-        .agg(F.nullifzero(F.count_if(F.col("rival") <= F.col("standing"))).alias("prev_rank"))
-        .withColumn("rank_change", F.col("prev_rank") - F.col("topic_rank"))
+        .join(standings, [*then, "repo_id"])
+        .join(rivals, then)
+        .where(F.col("rival") <= F.col("standing"))
+        .groupBy("snapshot_date", "repo_id")
+        .agg(F.count("*").alias("prev_rank"))
     )
+    moves = leaders.join(earlier, ["snapshot_date", "repo_id"], "left").select(*shown, "prev_rank")
+    return moves.withColumn("rank_change", F.col("prev_rank") - F.col("topic_rank"))
 
 
 def topic_traction(raw_repos: DataFrame) -> DataFrame:
