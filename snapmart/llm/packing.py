@@ -81,17 +81,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     plan = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _SLOT_COLUMNS))
 
-    ranked = rank_many(numbered, ["length"], order, "rank")
+    ranked = rank_many(numbered.drop("piece"), ["length"], order, "rank")
     fits = F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")
-    return ranked.join(F.broadcast(slots) if fits_broadcast(len(plan)) else slots, fits).select(
-        "piece.*",
+    places = ranked.join(F.broadcast(slots) if fits_broadcast(len(plan)) else slots, fits).select(
+        "number",
         F.expr("first_sequence + (rank - first_rank) DIV copies").alias("sequence_id"),
         F.expr("begin + (rank - first_rank) % copies * length").alias("offset"),
     )
+    return numbered.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to `capacity`, its `length`, and its pieces' `offsets`."""
+    """Each sequence's `ids`, padded to `capacity`, its `length`, and its pieces' `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
