@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.tasks import VOCABULARY_PORTION_BYTES
 from snapmart.operators.keyed import first_per_key
 from snapmart.operators.skew import fits_broadcast
 from snapmart.runtime import materialize, materialize_measured
@@ -15,11 +16,12 @@ from snapmart.runtime import materialize, materialize_measured
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(VOCABULARY_PORTION_BYTES),
 }
 
 
 @contextmanager
-def _saving_disk(spark: SparkSession) -> Iterator[None]:
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
@@ -36,13 +38,13 @@ def store(rows: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step, not that of all steps together,
     and a lost executor costs only its part of the step in progress.
     """
-    with _saving_disk(rows.sparkSession):
+    with _frugal_settings(rows.sparkSession):
         return materialize(rows)
 
 
 def store_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
     """Like `store`, also returning the number of rows, or the sum of their `weight`."""
-    with _saving_disk(rows.sparkSession):
+    with _frugal_settings(rows.sparkSession):
         return materialize_measured(rows, F.zeroifnull(F.sum(F.lit(weight))))
 
 

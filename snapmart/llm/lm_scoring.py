@@ -190,7 +190,7 @@ def _number_words(texts: Ragged) -> tuple[Ragged, pa.Array]:
             Ragged.of_lengths(found.data[inside], found.lengths).to_binary().cast("binary")
         )
         counts.append(found.starts.lengths)
-    coded = pa.chunked_array(words, "binary").combine_chunks().dictionary_encode()
+    coded = pa.chunked_array(words, "binary").dictionary_encode().combine_chunks()
     return Ragged.of_lengths(coded.indices.to_numpy(), np.concatenate(counts)), coded.dictionary
 
 

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from snapmart.llm.frames import store_numbered
 from snapmart.llm.ragged import Ragged, ranges
 from snapmart.llm.subwords import Subwords
-from snapmart.llm.tasks import VOCABULARY_PORTION_BYTES, Columns, map_texts
+from snapmart.llm.tasks import (
+    VOCABULARY_PORTION_BYTES,
+    Columns,
+    map_batches,
+    text_bytes,
+    text_portions,
+)
 from snapmart.operators.ranking import rank_many
 from snapmart.operators.skew import fits_broadcast
 
@@ -43,24 +49,29 @@ def cut_documents(
         raise ValueError("the capacity must be positive")
     shared = docs.sparkSession.sparkContext.broadcast(subwords)
 
-    def cut(texts: Ragged, rows: pa.RecordBatch) -> Columns:
-        ids = shared.value.encode(texts)
+    def cut(ids: Ragged, doc_ids: pa.Array) -> Columns:
         totals = ids.lengths + 1
         counts = -(-totals // capacity)
-        owners, starts = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * capacity
+        owners, starts = np.repeat(np.arange(len(ids)), counts), ranges(0, counts) * capacity
         lengths = np.minimum(totals[owners] - starts, capacity)
         ended = np.insert(ids.values, ids.offsets[1:], end_id).astype("<i4", copy=False)
         return {
-            "doc_id": rows["doc_id"].take(owners),
+            "doc_id": doc_ids.take(owners),
             "start": starts,
             "length": lengths,
             "doc_tokens": totals[owners],
             "ids": Ragged.of_lengths(ended, lengths),
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts, rows in text_portions(batches, VOCABULARY_PORTION_BYTES):
+            for which, ids in shared.value.encode(texts):
+                yield cut(ids, rows["doc_id"][which])
+
+    text = text_bytes(F.make_valid_utf8("text")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(texts, cut, schema, VOCABULARY_PORTION_BYTES)
+    return map_batches(texts, encode, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:

@@ -124,6 +124,7 @@ class Ragged:
 
     def to_binary(self) -> pa.LargeBinaryArray:
         """Each row's bytes as one Arrow value."""
-        bounds = pa.py_buffer(self.offsets * self.values.itemsize)
+        width = self.values.itemsize
+        bounds = pa.py_buffer(self.offsets if width == 1 else self.offsets * width)
         data = pa.py_buffer(np.ascontiguousarray(self.values))
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, bounds, data])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -14,6 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from snapmart.llm.ragged import Ragged, offsets_of
+from snapmart.llm.tasks import PORTION_BYTES
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -21,6 +23,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # The tokenizer needs some hundred bytes of memory per token, so it gets this much text at a time.
 _CALL_BYTES = 2**13
+_WORDS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -66,28 +69,34 @@ class Subwords:
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
         return Ragged(ids, np.searchsorted(offsets_of(widths[ids]), spans.offsets))
 
-    def encode(self, texts: Ragged) -> Ragged:
-        """The ids that the tokenizer gives each whole text of valid UTF-8, without special ones.
+    def encode(self, texts: Ragged) -> Iterator[tuple[slice, Ragged]]:
+        """The ids that the tokenizer gives each whole text of valid UTF-8, a few at a time."""
+        numbers, words = self._number_words(texts)
+        spellings = self.encode_each(words)
+        for which, some in numbers.portions(_WORDS_AT_ONCE):
+            yield which, spell_out(some, spellings)
 
-        No token reaches across the space before a word, so the texts are cut there.
-        """
+    def _number_words(self, texts: Ragged) -> tuple[Ragged, pa.Array]:
+        """The texts cut at the space before each word, across which no token reaches."""
         _, _, opens_word = _opened(self.definition)
-        cuts = np.zeros(len(texts.values) + 1, bool)
-        spaces = np.flatnonzero(texts.values[:-1] == 0x20)
-        cuts[spaces] = opens_word[texts.values[1:][spaces]]
-        cuts[texts.offsets - 1] = False
-        cuts[texts.offsets] = True
-        words = Ragged(texts.values, np.flatnonzero(cuts))
-
+        starts = []
+        for which, portion in texts.portions(PORTION_BYTES):
+            cuts = np.zeros(len(portion.values) + 1, bool)
+            spaces = np.flatnonzero(portion.values[:-1] == 0x20)
+            cuts[spaces] = opens_word[portion.values[1:][spaces]]
+            cuts[portion.offsets - 1] = False
+            cuts[portion.firsts()] = True
+            starts.append((texts.offsets[which.start] + np.flatnonzero(cuts)).astype(np.int32))
+        words = Ragged(texts.values, np.concatenate([*starts, texts.offsets[-1:]]))
         coded = words.to_binary().dictionary_encode()
-        by_text = Ragged(coded.indices.to_numpy(), np.searchsorted(words.offsets, texts.offsets))
-        return spell_out(by_text, self.encode_each(coded.dictionary))
+        by_text = np.searchsorted(words.offsets, texts.offsets)
+        return Ragged(coded.indices.to_numpy(), by_text), coded.dictionary
 
 
 def spell_out(texts: Ragged, spellings: Ragged) -> Ragged:
     """Replace each word number in the texts by the ids in that row of `spellings`."""
     ids, lengths = [spellings.values[:0]], [np.zeros(0, np.int64)]
-    for _, portion in texts.portions(2**15):
+    for _, portion in texts.portions(_WORDS_AT_ONCE):
         spelled = spellings.take(portion.values)
         ids.append(spelled.values)
         lengths.append(np.diff(spelled.offsets[portion.offsets]))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import starmap
 from pathlib import Path
 from typing import Any
 
@@ -88,6 +89,17 @@ def map_batches(
     return rows.mapInArrow(lambda batches: map(to_batch, compute(batches)), schema)
 
 
+def text_portions(
+    batches: Iterator[pa.RecordBatch], portion_bytes: int
+) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
+    """The column `text`, which must hold no nulls, in portions, each with the rows it is from."""
+    for batch in batches:
+        for which, texts in Ragged.from_arrow(batch["text"]).portions(portion_bytes):
+            yield texts, batch[which]
+        # Arrow would otherwise keep what the portions needed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[Ragged, pa.RecordBatch], Columns],
@@ -97,9 +109,7 @@ def map_texts(
     """Any number of rows for each portion of the column `text`, given with the rows it is from."""
 
     def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for which, texts in Ragged.from_arrow(batch["text"]).portions(portion_bytes):
-                yield compute(texts, batch[which])
+        return starmap(compute, text_portions(batches, portion_bytes))
 
     return map_batches(rows.withColumn("text", text_bytes()), by_portion, schema)
 

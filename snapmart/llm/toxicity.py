@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from snapmart.llm.frames import bounded_sample, store
 from snapmart.llm.learning import sigmoid
 from snapmart.llm.ragged import Ragged, changes
-from snapmart.llm.tasks import PORTION_BYTES, VOCABULARY_PORTION_BYTES, Columns, map_texts, per_text
+from snapmart.llm.tasks import PORTION_BYTES, Columns, map_texts, per_text
 from snapmart.llm.text import Words, fold_case, hash_spans
 
 # What every word costs a segment. It keeps passages local and the mean score negative.
@@ -45,6 +45,8 @@ _GROUPS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in _KINDS]
 _CONTEXTS = [f"after_{group}" for group in _GROUPS]
 _CONTEXT_BITS = 64
 _FILTER_BITS = 22
+# So much text is counted before the counts are handed to Spark.
+_COUNTED_BYTES = 2**22
 
 ASSESSMENT = (
     "score double, "
@@ -263,7 +265,7 @@ def _sightings(texts: Ragged, groups: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _log_odds(examples: DataFrame, prior: float, most_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The telling words, with their log-odds from all folds and then from all but each one."""
     schema = ", ".join(f"{name} long" for name in ["word", *_GROUPS, *_CONTEXTS])
-    partial = map_texts(examples.drop("doc_id"), _count_words, schema, VOCABULARY_PORTION_BYTES)
+    partial = map_texts(examples.drop("doc_id"), _count_words, schema, _COUNTED_BYTES)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _GROUPS]
     counts = store(partial.groupBy("word").agg(*sums, *[F.bit_or(n).alias(n) for n in _CONTEXTS]))
     totals = counts.agg(*sums).first()

@@ -65,7 +65,7 @@ def tokenizers():
 @given(values=texts)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizers, values):
     subwords, plain = tokenizers
-    found = [row.tolist() for row in subwords.encode(ragged(values))]
+    found = [row.tolist() for _, rows in subwords.encode(ragged(values)) for row in rows]
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in values]
 
 
