@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from snapmart.llm.ragged import Ragged, offsets_of
+from snapmart.llm.ragged import Ragged, changes, offsets_of
 from snapmart.llm.tasks import PORTION_BYTES
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -57,14 +57,17 @@ class Subwords:
         return _opened(self.definition)[0].get_vocab_size()
 
     def encode_each(self, pieces: pa.Array) -> Ragged:
-        """The ids of each piece of valid UTF-8, as if it were a text of its own."""
+        """The ids of each piece of valid UTF-8, as if it were a text of its own.
+
+        Pieces that open a word are run together with the one before, which saves calls.
+        """
         tokenizer, widths, _ = _opened(self.definition)
-        strings, spans = pieces.cast(pa.large_string()), Ragged.from_arrow(pieces)
+        spans = Ragged.from_arrow(pieces)
+        apart = changes(spans.starts // _CALL_BYTES) | ~self._word_starts(spans)[spans.starts]
+        runs = Ragged(spans.values, np.append(spans.starts[apart], spans.offsets[-1]))
         calls = (
-            tokenizer.encode_batch_fast(
-                [strings[which].to_pylist()], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-            for which, _ in spans.portions(_CALL_BYTES)
+            tokenizer.encode_batch_fast([bytes(run).decode()], add_special_tokens=False)[0].ids
+            for run in runs
         )
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
         return Ragged(ids, np.searchsorted(offsets_of(widths[ids]), spans.offsets))
@@ -76,15 +79,20 @@ class Subwords:
         for which, some in numbers.portions(_WORDS_AT_ONCE):
             yield which, spell_out(some, spellings)
 
-    def _number_words(self, texts: Ragged) -> tuple[Ragged, pa.Array]:
-        """The texts cut at the space before each word, across which no token reaches."""
+    def _word_starts(self, texts: Ragged) -> np.ndarray:
+        """Which places hold the space before a word of the same text. No token reaches across."""
         _, _, opens_word = _opened(self.definition)
+        marks = np.zeros(len(texts.values) + 1, bool)
+        spaces = np.flatnonzero(texts.values[:-1] == 0x20)
+        marks[spaces] = opens_word[texts.values[1:][spaces]]
+        marks[texts.offsets - 1] = False
+        return marks
+
+    def _number_words(self, texts: Ragged) -> tuple[Ragged, pa.Array]:
+        """Each text as the numbers of its words, and the distinct words that they stand for."""
         starts = []
         for which, portion in texts.portions(PORTION_BYTES):
-            cuts = np.zeros(len(portion.values) + 1, bool)
-            spaces = np.flatnonzero(portion.values[:-1] == 0x20)
-            cuts[spaces] = opens_word[portion.values[1:][spaces]]
-            cuts[portion.offsets - 1] = False
+            cuts = self._word_starts(portion)
             cuts[portion.firsts()] = True
             starts.append((texts.offsets[which.start] + np.flatnonzero(cuts)).astype(np.int32))
         words = Ragged(texts.values, np.concatenate([*starts, texts.offsets[-1:]]))
