@@ -116,3 +116,12 @@ def test_hops_are_counted_from_the_tag_that_is_asked_for(spark, tmp_path):
     )
     reached = tuples(ecosystem.topic_discovery_hops(spark, folder, start_tag="b"))
     assert reached == [("a", 1, "b"), ("b", 0, None), ("c", 1, "b"), ("d", 2, "c")]
+
+
+def test_languages_are_paired_with_a_snapshot_of_the_hour_before(spark, tmp_path):
+    stamps = {"early": "01 23:29", "at once": "01 23:30", "last": "02 00:30", "late": "02 00:31"}
+    languages = [language(1, name, f"2025-03-{stamp}") for name, stamp in stamps.items()]
+    repos = [repo(n, "2025-03-01 23:30") for n in (1, 1, 2)]
+    folder = write_tables(tmp_path, raw_repos=repos, raw_repo_languages=languages)
+    pairs = streams.stream_repo_language_join(spark, folder)
+    assert tuples(pairs, "repo_id", "language") == [(1, "at once"), (1, "last")]
