@@ -19,13 +19,20 @@ from snapmart.runtime import discard, materialize, materialize_measured
 PASSES_PER_WRITE = 7
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _attach(rows: DataFrame, table: DataFrame, key: str, few: bool) -> DataFrame:
+    """Join a table with a row per link at most, broadcast if the links are known to be `few`."""
+    return rows.join(F.broadcast(table), key, "left") if few else lookup(rows, table, key)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _with_lowest_parent(links: DataFrame, of: str, few: bool) -> DataFrame:
+    """Add to each link the `lowest` parent of one of its ends, if that has any."""
+    lowest = links.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("lowest"))
+    return _attach(links, lowest, of, few)
+
+
+def _small_star(links: DataFrame, few: bool) -> DataFrame:
     """Keep each node's lowest parent and hang its other parents under that one."""
-    joined = lookup(links, _lowest_parents(links), "node")
+    joined = _with_lowest_parent(links, "node", few)
     moved = F.col("parent") != F.col("lowest")
     return joined.select(
         F.when(moved, F.col("parent")).otherwise(F.col("node")).alias("node"),
@@ -34,10 +41,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, few: bool) -> DataFrame:
     """Hang each node under its parent's lowest parent, if there is one."""
-    grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup(links, grandparents, "parent").select(
+    return _with_lowest_parent(links, "parent", few).select(
         "node",
         F.coalesce("lowest", "parent").alias("parent"),
         (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"),
@@ -51,26 +57,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star around its least node. The
     number of passes grows with the logarithm of the component size, not with its diameter.
     """
-    links = materialize(
-        edges.where(F.col("a") != F.col("b")).select(
-            F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
-        )
-    )
-    moved = True
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
+    links, count = materialize_measured(edges.where("a != b").select(*ends), F.count("*"))
+    # No pass adds links. A name takes several times the room of a number.
+    few, moved = fits_broadcast(4 * count), count
     while moved:
-        stepped = _small_star(_large_star(links.withColumn("moved", F.lit(False))))
+        stepped = _small_star(_large_star(links.withColumn("moved", F.lit(False)), few), few)
         distinct = stepped.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
         previous = links
         links, moved = materialize_measured(distinct, F.count_if("moved"))
         discard(previous)
 
     sizes = links.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
-    members = lookup(links.select("node", F.col("parent").alias("component")), sizes, "component")
-    stars = members.unionByName(sizes.withColumn("node", F.col("component")))
-    return nodes.join(stars, "node", "left").select(
-        *nodes.columns,
-        F.coalesce("component", "node").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
+    members = nodes.join(links.drop("moved"), "node", "left").select(
+        *nodes.columns, F.coalesce("parent", "node").alias("component")
+    )
+    return _attach(members, sizes, "component", few).select(
+        *members.columns, F.coalesce("size", F.lit(1)).alias("component_size")
     )
 
 

@@ -162,7 +162,9 @@ def search_from(start, neighbours):
     return reached
 
 
-def test_connected_components(spark, links):
+@pytest.mark.parametrize("broadcast_up_to", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_connected_components(spark, monkeypatch, links, broadcast_up_to):
+    monkeypatch.setattr("snapmart.operators.skew.MAX_BROADCAST_ROWS", broadcast_up_to)
     components = [search_from(node, neighbours_of(links)) for node in NODES]
     found = graph.connected_components(*graph_tables(spark, [*links, *links[:9], (140, 140, 1)]))
     assert tuples(found) == [(node, min(c), len(c)) for node, c in zip(NODES, components)]
