@@ -97,8 +97,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     findings = map_groups(fetched, keys, partial(_verify, search), linking.FINDINGS)
 
     findings = store(reduce(DataFrame.unionByName, known, findings))
-    linked = linking.link_up(classes, findings).where(F.col("n_links") > 0)
-    verdicts = store(linked.join(classes.select("node", "label", "embedding"), "node"))
+    verdicts = linking.link_up(classes, findings)
     component = F.coalesce("keeper", "vec_id").cast("long")
     result = rows.join(verdicts, ["label", "embedding"], "left").select(
         "vec_id",

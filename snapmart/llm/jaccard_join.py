@@ -73,8 +73,7 @@ def near_duplicates(
     )
     members = _with_shingles(docs, _neighbourhoods(rows, classes), shingle_words)
     findings = _join_regions(members, exact, (F.size("shingles") + _LOAD_PER_DOCUMENT) / task_load)
-    linked = linking.link_up(classes, findings).where(F.col("n_links") > 0)
-    verdicts = store(linked.join(classes.select("node", "set_key"), "node"))
+    verdicts = linking.link_up(classes, findings)
     keeper = F.coalesce("keeper", "identity")
     result = rows.join(verdicts, "set_key", "left").select(
         "identity.doc_id",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from snapmart.llm.frames import store
 from snapmart.llm.tasks import Columns
 from snapmart.operators.graph import connected_components
+from snapmart.operators.skew import lookup
 
 FINDINGS = "node long, links long, root long"
 TILE = ("low", "high")
@@ -115,15 +116,12 @@ def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndar
 
 
 def link_up(classes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each `node` with its `n_links` and `keeper`, the least `first` in its component."""
-    nodes = classes.select("node", "weight", "first").join(
-        findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
+    """The classes with links: their `n_links`, and as `keeper` their component's least `first`."""
+    nodes = (
+        classes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.col("weight") - 1 + F.zeroifnull("links"))
+        .where(F.col("n_links") > 0)
     )
     linked = store(connected_components(nodes, findings.select("node", "root").toDF("a", "b")))
-    shared = linked.where(F.col("component_size") > 1)
-    keepers = store(shared.groupBy("component").agg(F.min("first").alias("keeper")))
-    return linked.join(keepers, "component", "left").select(
-        "node",
-        (F.col("weight") - 1 + F.zeroifnull("links")).alias("n_links"),
-        F.coalesce("keeper", "first").alias("keeper"),
-    )
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    return lookup(linked, keepers, "component")
