@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +29,7 @@ CLASSES = 32
 # For each scored token and each token of its window, how far back that one lies.
 _DISTANCES = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
 _VISIBLE = _DISTANCES >= 0
+_OUTPUT_WEIGHTS = ("class", "class_bias", "symbol", "symbol_bias")
 # Logits are taken in bits, since powers of two are twice as fast to compute.
 _BITS = math.log2(math.e)
 _LOGIT_LIMIT = 30 * _BITS
@@ -59,7 +59,7 @@ class Alphabet:
         roots = np.sqrt(totals[order])
         firsts = np.flatnonzero(changes((np.cumsum(roots) - roots) * CLASSES // roots.sum()))
         classes = Ragged(totals[order], np.append(firsts, len(order)))
-        symbols = np.argsort(order).astype(np.int32)[groups]
+        symbols = np.argsort(order)[groups]
         return cls(symbols, np.log(counts / totals[groups]), classes)
 
     def windows(self, texts: Ragged) -> tuple[np.ndarray, Ragged]:
@@ -150,7 +150,7 @@ class AttentionModel:
         weights, done = self.weights, self._forward(windows, self._tables())
         embedded = weights["embedding"].take(windows[:, :-1].ravel(), axis=0)
         real = (np.arange(STRIDE) < scored[:, None]).ravel()
-        found = {name: np.zeros_like(weights[name]) for name in ("symbol", "symbol_bias")}
+        found = {name: np.zeros_like(weights[name]) for name in _OUTPUT_WEIGHTS}
         to_states = np.zeros_like(done.states)
         targets = windows[:, CONTEXT + 1 :].ravel()[real]
         logs, to_states[real] = self._predict(done.states[real], targets, found)
@@ -210,33 +210,34 @@ class AttentionModel:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log-probability; given `found` to fill with gradients, that of `states`."""
         weights, classes = self.weights, self.alphabet.classes
-        to_states = None if found is None else np.zeros_like(states)
-        if found is not None:
-            found |= {name: np.zeros_like(weights[name]) for name in ("class", "class_bias")}
         logs = np.zeros(len(targets), states.dtype)
-
-        def choose(
-            layer: str, options: slice, tokens: slice | np.ndarray, picks: np.ndarray
-        ) -> None:
-            own = states[tokens] if isinstance(tokens, slice) else states.take(tokens, axis=0)
-            picked = picks, np.arange(len(picks))
-            powers = _exponentiate(_BITS * weights[layer][options] @ own.T)
-            priors = np.exp(weights[f"{layer}_bias"][options])
-            totals = priors @ powers
-            logs[tokens] += np.log(priors[picks] * powers[picked]) - np.log(totals)
+        to_states = None if found is None else np.zeros_like(states)
+        class_of, count = classes.owners().astype(np.uint8)[targets], len(classes)
+        members = Ragged.of_lengths(np.argsort(class_of, kind="stable"), np.bincount(class_of))
+        for number, tokens in enumerate(members):
+            # Both steps share one matrix: a row for each class, then one for each symbol here.
+            symbols = slice(*classes.offsets[number : number + 2])
+            matrix = np.concatenate([weights["class"], weights["symbol"][symbols]])
+            priors = np.exp(
+                np.concatenate([weights["class_bias"], weights["symbol_bias"][symbols]])
+            )
+            own, picks = states.take(tokens, axis=0), targets[tokens] + (count - symbols.start)
+            powers, picked = _exponentiate(_BITS * matrix @ own.T), (picks, np.arange(len(picks)))
+            of_classes, of_symbols = priors[:count] @ powers[:count], priors[count:] @ powers[
+                count:
+            ]
+            class_logs = np.log(priors[number] * powers[number] / of_classes)
+            logs[tokens] = class_logs + np.log(priors[picks] * powers[picked] / of_symbols)
             if found is not None:
-                errors = powers * np.outer(priors, 1 / (totals * len(targets)))
+                errors = powers * priors[:, None]
+                errors[:count] /= of_classes * len(targets)
+                errors[count:] /= of_symbols * len(targets)
+                errors[number] -= 1 / len(targets)
                 errors[picked] -= 1 / len(targets)
-                found[layer][options] = errors @ own
-                found[f"{layer}_bias"][options] = errors.sum(axis=1)
-                to_states[tokens] += errors.T @ weights[layer][options]
-
-        class_of = classes.owners().astype(np.uint8)[targets]
-        choose("class", slice(None), slice(None), class_of)
-        members = Ragged.of_lengths(np.argsort(class_of, kind="stable"), np.bincount(class_of))
-        for tokens, (first, end) in zip(members, pairwise(classes.offsets.tolist())):
-            if len(tokens) and end - first > 1:
-                choose("symbol", slice(first, end), tokens, targets[tokens] - first)
+                to_states[tokens] = errors.T @ matrix
+                for suffix, gradient in (("", errors @ own), ("_bias", errors.sum(axis=1))):
+                    found[f"class{suffix}"] += gradient[:count]
+                    found[f"symbol{suffix}"][symbols] = gradient[count:]
         return logs, to_states
 
 
