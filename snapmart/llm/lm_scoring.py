@@ -2,8 +2,8 @@
 
 A text is its words, with A to Z in lower case, and then one end. All training texts have their
 words counted. That is the unigram model, and its subwords give the network its alphabet and its
-starting frequencies. The network first learns from a bounded sample in one place. Shards of a fixed
-share of the training texts then refine copies of it on the executors, and the copies are averaged.
+starting frequencies. The network warms up on a bounded sample in one place. All training texts are
+then dealt into shards, each of which refines a copy of it on an executor. The copies are averaged.
 
 The commonest words are broadcast with their counts and subwords. The counts of all other words are
 joined in, so the unigram score is exact however large the vocabulary.
@@ -54,7 +54,7 @@ class Training:
     warm_up_steps: int = 700
     warm_up_examples: int = 3000
     #: The share of all training documents that refines the network, in shards of about this size.
-    refine_share: float = 1 / 32
+    refine_share: float = 1.0
     shard_bytes: int = 2**22
     max_symbols: int = 4096
     max_common_words: int = 2**19

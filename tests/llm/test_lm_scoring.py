@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from snapmart.llm.attention import AttentionModel
 from snapmart.llm.lm_scoring import Training, fit_corpus_model
 from snapmart.llm.subwords import Subwords
 from tests.llm import brute
@@ -53,6 +54,19 @@ def test_the_network_learns_the_order_of_words_and_shards_refine_it(spark):
     assert scores(replace(settings, refine_share=0.0))[0][2] < 2 * in_order
 
 
+def test_every_training_document_teaches_the_network(spark):
+    # Each document has a subword of its own, whose embedding no other document can move.
+    training = documents(spark, [(n, f"{100 + n} and " * 200) for n in range(96)])
+    settings = Training(warm_up_steps=0, shard_bytes=60_000)
+    model = fit_corpus_model(training, Subwords.load(), settings)
+
+    ids = [only for (only,) in model.speller.value.common["ids"].to_pylist()]
+    network = model.network
+    untrained = AttentionModel.untrained(network.alphabet, settings.seed)
+    moved = abs(network.weights["embedding"] - untrained.weights["embedding"]).max(axis=1) > 1e-5
+    assert moved[network.alphabet.symbols[ids]].sum() == len(set(ids)) == 97
+
+
 def test_empty_tables(spark):
     subwords = Subwords.load()
     model = fit_corpus_model(documents(spark, []), subwords)
