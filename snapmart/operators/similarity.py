@@ -6,14 +6,18 @@ the search is done once, however many sets it holds.
 
 A short core is filed under every subset that a neighbour could have in common with it. Among the
 classes filed under one subset, the smallest are the most similar to all the others, so keeping a
-handful per subset loses no neighbour and a crowded subset costs no more than its size. Long cores
-have too many subsets. They are filed under bands of MinHash values instead, again with a handful
-kept per bucket, and each band is filed at several lengths so that a crowded bucket is told apart by
-the longer ones. That search can miss a neighbour, but every similarity returned is exact.
+handful per subset loses no neighbour and a crowded subset costs no more than its size.
+
+Long cores have too many subsets. They are filed under *keys* instead: every choice of a few items
+that could be the rarest they have in common with a neighbour. Two neighbours always share such a
+key, and the classes under one key are compared in tiles of a bounded size, so none is missed.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +27,11 @@ from snapmart.runtime import materialize
 
 # A core up to this long is filed under its subsets, of which there are at most 2 to this power.
 SHORT_CORE = 10
-# With these, a neighbour at a similarity of 0.6 shares a bucket 49 times in 50.
-BANDS = 16
-BAND_LENGTHS = (3, 5, 9)
+# Pairs whose longer core has from so many to so many items meet under keys of this length.
+# At a threshold of 0.6, a core has fewer than 500 keys of each length above one.
+KEY_LENGTHS = ((SHORT_CORE + 1, 20, 4), (21, 32, 3), (33, 75, 2), (76, math.inf, 1))
+# A tile compares about so many classes with as many others, at most.
+TILE_SIDE = 512
 
 # Keeps a product that is whole on paper from being rounded up past it.
 _SLACK = 1e-9
@@ -62,24 +68,98 @@ def _filed_by_subset(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _filed_by_band(classes: DataFrame, threshold: float) -> DataFrame:
-    """Each core that is long, or can be the neighbour of a long one, under its MinHash bands."""
+def _filed_by_key(
+    classes: DataFrame, threshold: float, shortest: int, longest: float, length: int
+) -> DataFrame:
+    """The keys of the cores in a range of lengths, which `lead`, and of shorter ones near them.
+
+    `position` is that of the key's last item in the core.
+    """
+    needed = max(1, math.ceil(shortest * threshold - _SLACK))
+    length = min(length, needed)
+    spare = F.size("core") - F.greatest(_least_overlap(threshold), F.lit(needed))
+    filed = classes.where((spare >= 0) & (F.size("core") <= longest)).withColumns(
+        {"bucket": F.lit(shortest), "position": F.lit(0), "lead": F.size("core") >= shortest}
+    )
+    for taken in range(1, length + 1):
+        further = F.explode(F.sequence(F.col("position") + 1, spare + taken))
+        extended = F.xxhash64("bucket", F.element_at("core", F.col("position")))
+        filed = filed.withColumn("position", further).withColumn("bucket", extended)
+    return filed.select("class_id", "bucket", "lead", "position", F.lit(length).alias("length"))
 
-    def least_hash(row: int) -> Column:
-        return F.array_min(F.transform("core", lambda item: F.xxhash64("band", F.lit(row), item)))
 
-    buckets = [F.xxhash64(F.slice("least", 1, length)) for length in BAND_LENGTHS]
+def _sharing_keys(classes: DataFrame, threshold: float) -> DataFrame:
+    """The members of buckets that hold a pair, each with the `rest` of its core after the key."""
+    filed = reduce(
+        DataFrame.unionByName, (_filed_by_key(classes, threshold, *each) for each in KEY_LENGTHS)
+    )
+    crowds = (
+        filed.groupBy("bucket")
+        .agg(F.count("*").alias("crowd"), F.max("lead").alias("led"))
+        .where(F.col("led") & (F.col("crowd") > 1))
+    )
+    rest = F.slice("core", F.col("position") + 1, F.size("core"))
     return (
-        classes.where(F.size("core") > SHORT_CORE * threshold)
-        .withColumn("band", F.explode(F.lit(list(range(BANDS)))))
-        .withColumn("least", F.array(*map(least_hash, range(max(BAND_LENGTHS)))))
-        .select("class_id", "size", F.explode(F.array(*buckets)).alias("bucket"))
+        lookup(filed, crowds, "bucket")
+        .where("led")
+        .join(classes, "class_id")
+        .withColumn("rest", F.transform(rest, lambda item: F.xxhash64(item)))
+        .select("bucket", "crowd", "length", "class_id", "lead", "size", "rest")
     )
 
 
-def candidate_pairs(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """Each class with the `keep` smallest classes of each of its buckets: a bounded number."""
-    filed = _filed_by_subset(classes, threshold).unionByName(_filed_by_band(classes, threshold))
+def _jaccard(overlap: Column) -> Column:
+    return overlap / (F.col("size") + F.col("other_size") - overlap)
+
+
+def compared_pairs(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """The pairs that share a key and whose sizes let them be neighbours, tile by tile.
+
+    Classes that agree in all that follows a key offer the same overlap through it. As under a
+    subset, the `keep` smallest of those are at least as similar to anything as the others.
+    """
+
+    def tiles(count: str) -> Column:
+        return F.ceil(F.col(count) / TILE_SIDE)
+
+    members = materialize(_sharing_keys(classes, threshold))
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("lead", "size", "rest")]
+    offered = top_per_key(
+        members, ["bucket", "lead", "rest"], ["size", "class_id"], keep, "place"
+    ).select("bucket", "crowd", F.col("class_id").alias("other_id"), *renamed)
+    offers = offered.groupBy("bucket", "other_lead").agg(F.count("*").alias("offers"))
+    ours = (
+        lookup(members, offers, "bucket")
+        .where(F.col("lead") | F.col("other_lead"))
+        .withColumn("row", F.pmod(F.xxhash64("class_id"), tiles("crowd")))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), tiles("offers") - 1)))
+    )
+    theirs = (
+        lookup(offered, offers, "bucket", "other_lead")
+        .withColumn("row", F.explode(F.sequence(F.lit(0), tiles("crowd") - 1)))
+        .withColumn("column", F.pmod(F.xxhash64("other_id"), tiles("offers")))
+        .drop("crowd", "offers")
+    )
+    at_most = _jaccard(F.col("length") + F.least(F.size("rest"), F.size("other_rest")))
+    # A broadcast would leave all the tiles of a bucket in the task that holds its members.
+    pairs = ours.join(theirs.hint("merge"), ["bucket", "other_lead", "row", "column"])
+    return pairs.where((F.col("class_id") != F.col("other_id")) & (at_most >= threshold))
+
+
+def _nearest_by_key(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    # Exact under the key of a pair's rarest common items, and too low under any other.
+    at_least = _jaccard(F.col("length") + F.size(F.array_intersect("rest", "other_rest")))
+    near = (
+        compared_pairs(classes, keep, threshold)
+        .select("class_id", "bucket", "other_id", at_least.alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+    )
+    best = top_per_key(near, ["class_id", "bucket"], [F.desc("jaccard"), "other_id"], keep, "place")
+    return best.select("class_id", "other_id")
+
+
+def _nearest_by_subset(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    filed = _filed_by_subset(classes, threshold)
     order = ["size", F.xxhash64("bucket", "class_id")]
     smallest = top_per_key(filed, ["bucket"], order, keep, "place")
     shortlists = smallest.groupBy("bucket").agg(F.collect_list("class_id").alias("others"))
@@ -87,6 +167,15 @@ def candidate_pairs(classes: DataFrame, keep: int, threshold: float) -> DataFram
     return matched.select("class_id", F.explode_outer("others").alias("other_id")).dropna()
 
 
+def candidate_pairs(classes: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Each class with the `keep` best classes of each of its buckets: a bounded number.
+
+    All cores must list their items in the same order.
+    """
+    by_subset = _nearest_by_subset(classes, keep, threshold)
+    return by_subset.unionByName(_nearest_by_key(classes, keep, threshold))
+
+
 def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
     """For each (`id`, `items`), its `count` most similar other sets that reach `threshold`.
 
@@ -110,7 +199,7 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float) -> DataFrame:
         candidates.distinct()
         .join(others, F.col("other_id") == F.col("other_class_id"))
         .join(classes.drop("members"), "class_id")
-        .withColumn("jaccard", overlap / (F.col("size") + F.col("other_size") - overlap))
+        .withColumn("jaccard", _jaccard(overlap))
         .where(F.col("jaccard") >= threshold)
         .select("core", "size", "jaccard", F.explode("other_members").alias("neighbour_id"))
     )

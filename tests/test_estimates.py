@@ -8,7 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.operators.similarity import SHORT_CORE, candidate_pairs, nearest_sets
+from snapmart.operators import similarity
+from snapmart.operators.similarity import candidate_pairs, nearest_sets
 from snapmart.plans import sketches
 from snapmart.plans.ecosystem import engagement_sample
 from snapmart.queries import ecosystem
@@ -111,24 +112,19 @@ def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
 
 
 def assert_nearest(found, sets, count=5, threshold=0.6):
-    """No neighbour is missed between short sets, and next to none among the others."""
+    """Every set gets its most similar neighbours, each with its true similarity."""
 
     def jaccard(first, second):
         return len(sets[first] & sets[second]) / len(sets[first] | sets[second])
 
     similarities = defaultdict(list)
-    for key, neighbour, similarity in found:
-        assert key != neighbour and similarity == jaccard(key, neighbour)
-        similarities[key].append(similarity)
+    for key, neighbour, value in found:
+        assert key != neighbour and value == jaccard(key, neighbour)
+        similarities[key].append(value)
     assert len({pair[:2] for pair in found}) == len(found)
-    ideal = 0
     for key in sets:
         near = [other for other in sets if other != key and jaccard(key, other) >= threshold]
-        best = sorted(jaccard(key, other) for other in near)[-count:]
-        ideal += sum(best)
-        if all(len(sets[each]) <= SHORT_CORE for each in (key, *near)):
-            assert sorted(similarities[key]) == best
-    assert sum(similarity for _, _, similarity in found) >= 0.97 * ideal
+        assert sorted(similarities[key]) == sorted(jaccard(key, other) for other in near)[-count:]
 
 
 def test_similar_repos_are_the_true_nearest(spark, any_folder):
@@ -147,6 +143,24 @@ def test_nearest_sets_among_near_copies_and_long_sets(spark, many_partitions, co
     assert_nearest(tuples(nearest_sets(rows, count, threshold)), sets, count, threshold)
 
 
+def test_long_sets_find_their_neighbours_among_hot_items(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_SIDE", 16)
+    rng = random.Random(5)
+    sets = {n: set(rng.sample(range(12), 7)) for n in range(400)}
+    sets |= {n: {*rng.sample(range(12), 9), *rng.sample(range(12, 60), 4)} for n in range(400, 900)}
+    rows = table(spark, "id long, items array<long>", sets.items())
+    assert_nearest(tuples(nearest_sets(rows, 5, 0.6)), sets)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.6, 1.0])
+def test_neighbours_meet_across_all_lengths_of_key(spark, threshold):
+    rng = random.Random(7)
+    sets = {n: set(range(n)) for n in range(1, 130)}
+    sets |= {-n: set(rng.sample(range(n + n // 4), n)) for n in range(1, 130)}
+    rows = table(spark, "id long, items array<long>", sets.items())
+    assert_nearest(tuples(nearest_sets(rows, len(sets), threshold)), sets, len(sets), threshold)
+
+
 def long_sets(count):
     """Sets of twelve out of the same 500 items, in pairs that share ten."""
     rng = random.Random(count)
@@ -165,3 +179,18 @@ def test_candidates_grow_in_proportion_over_a_fixed_vocabulary(spark):
         table(spark, "id long, items array<long>", long_sets(8000).items()), 5, 0.6
     )
     assert found.where("id DIV 2 = neighbour_id DIV 2").count() >= 0.99 * 8000
+
+
+def near_copies(count):
+    """Sets that have twelve items in common and one that only their twin shares."""
+    return {n: [-1 - n // 2, *range(12)] for n in range(count)}
+
+
+@pytest.mark.parametrize("make_sets", [long_sets, near_copies])
+def test_comparisons_grow_in_proportion(spark, make_sets):
+    def comparisons(count):
+        rows = [(key, len(items), sorted(items)) for key, items in make_sets(count).items()]
+        classes = table(spark, "class_id long, size int, core array<long>", rows)
+        return similarity.compared_pairs(classes, keep=6, threshold=0.6).count()
+
+    assert 0 < comparisons(8000) <= 5 * comparisons(2000)
