@@ -11,6 +11,7 @@ is scored exactly once and sees more than `CONTEXT` tokens before it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,11 +36,13 @@ _BITS = math.log2(math.e)
 _LOGIT_LIMIT = 30 * _BITS
 # Windows per training step, per batch of attention, and per pass over the classes.
 STEP_WINDOWS, _ATTENTION_WINDOWS, _OUTPUT_WINDOWS = 96, 32, 1280
+# Output logits held at once, however many symbols a class has.
+_MOST_LOGITS = 2**23
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The model's symbols, commonest first: one for each common id and one for all the others."""
+    """The model's symbols, commonest first: one for each known id and one for all the others."""
 
     #: For each id its symbol, and the log of its share of that symbol. The last id ends a text.
     symbols: np.ndarray
@@ -48,10 +51,15 @@ class Alphabet:
     classes: Ragged
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, max_symbols: int) -> Alphabet:
-        """From how often each id occurs, cut into classes of equal root frequency."""
+    def from_counts(cls, counts: np.ndarray, max_symbols: int | None = None) -> Alphabet:
+        """From how often each id occurs, cut into classes of equal root frequency.
+
+        Every id that occurs is known, or with `max_symbols` only the commonest.
+        """
         counts = counts + 0.01
-        common = np.argsort(-counts, kind="stable")[: min(max_symbols - 1, (counts > 1).sum())]
+        common = np.argsort(-counts, kind="stable")[: (counts > 1).sum()]
+        if max_symbols is not None:
+            common = common[: max_symbols - 1]
         groups = np.full(len(counts), len(common))
         groups[common] = np.arange(len(common))
         totals = np.bincount(groups, counts)
@@ -214,7 +222,7 @@ class AttentionModel:
         to_states = None if found is None else np.zeros_like(states)
         class_of, count = classes.owners().astype(np.uint8)[targets], len(classes)
         members = Ragged.of_lengths(np.argsort(class_of, kind="stable"), np.bincount(class_of))
-        for number, tokens in enumerate(members):
+        for number, tokens in _in_portions(members, classes.lengths + count):
             # Both steps share one matrix: a row for each class, then one for each symbol here.
             symbols = slice(*classes.offsets[number : number + 2])
             matrix = np.concatenate([weights["class"], weights["symbol"][symbols]])
@@ -237,10 +245,18 @@ class AttentionModel:
                 to_states[tokens] = errors.T @ matrix
                 for suffix, gradient in (("", errors @ own), ("_bias", errors.sum(axis=1))):
                     found[f"class{suffix}"] += gradient[:count]
-                    found[f"symbol{suffix}"][symbols] = gradient[count:]
+                    found[f"symbol{suffix}"][symbols] += gradient[count:]
         return logs, to_states
 
 
+def _in_portions(members: Ragged, logits_each: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class's number with its tokens, as many at a time as there is room for their logits."""
+    for number, tokens in enumerate(members):
+        size = max(1, _MOST_LOGITS // logits_each[number])
+        for begin in range(0, len(tokens), size):
+            yield number, tokens[begin : begin + size]
+
+
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax, in place. Limiting the logits is faster than centring them."""
     return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

@@ -56,7 +56,8 @@ class Training:
     #: The share of all training documents that refines the network, in shards of about this size.
     refine_share: float = 1.0
     shard_bytes: int = 2**22
-    max_symbols: int = 4096
+    #: Without a limit, every subword of the training texts is a symbol of its own.
+    max_symbols: int | None = None
     max_common_words: int = 2**19
     seed: int = 0
 

@@ -2,13 +2,18 @@
 
 import math
 import random
+import string
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
+import numpy as np
 import pytest
 
-from snapmart.llm.attention import AttentionModel
+from snapmart.llm import attention
+from snapmart.llm.attention import Alphabet, AttentionModel
 from snapmart.llm.lm_scoring import Training, fit_corpus_model
+from snapmart.llm.ragged import Ragged
 from snapmart.llm.subwords import Subwords
 from tests.llm import brute
 from tests.llm.corpora import documents, prose
@@ -67,6 +72,32 @@ def test_every_training_document_teaches_the_network(spark):
     assert moved[network.alphabet.symbols[ids]].sum() == len(set(ids)) == 97
 
 
+def test_every_subword_of_the_training_texts_is_a_symbol_of_its_own(spark):
+    stems = ["".join(letters) for letters in product(string.ascii_lowercase, repeat=3)]
+    stems += map(str, range(1000))
+    training = documents(spark, [(1, " ".join(stems)), (2, "|".join(stems))])
+    model = fit_corpus_model(training, Subwords.load(), Training(warm_up_steps=2))
+
+    texts = Ragged.from_arrow(training.toArrow()["text"].cast("binary"))
+    ids = np.unique(model.speller.value.encode(texts).values)
+    assert len(np.unique(model.network.alphabet.symbols[ids])) == len(ids) > 4096
+
+
+def test_a_class_gives_the_same_results_in_portions(monkeypatch):
+    rng = np.random.default_rng(0)
+    texts = Ragged.of_lengths(rng.integers(0, 300, 900), np.array([500, 400]))
+    alphabet = Alphabet.from_counts(np.append(np.bincount(texts.values), 2))
+    network = AttentionModel.untrained(alphabet, 0).trained(texts, passes=20, rate=0.01, seed=0)
+    windows, scored = alphabet.windows(texts)
+    loss, gradients = network.gradients(windows, scored.values)
+
+    monkeypatch.setattr(attention, "_MOST_LOGITS", 200)
+    same_loss, same_gradients = network.gradients(windows, scored.values)
+    assert same_loss == pytest.approx(loss)
+    for name, gradient in gradients.items():
+        assert same_gradients[name] == pytest.approx(gradient, abs=1e-6)
+
+
 def test_empty_tables(spark):
     subwords = Subwords.load()
     model = fit_corpus_model(documents(spark, []), subwords)
