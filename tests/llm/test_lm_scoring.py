@@ -9,12 +9,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from snapmart.llm import attention
+from snapmart.llm import attention, learning, lm_scoring
 from snapmart.llm.attention import Alphabet, AttentionModel
 from snapmart.llm.lm_scoring import Training, fit_corpus_model
 from snapmart.llm.ragged import Ragged
 from snapmart.llm.subwords import Subwords
+from snapmart.llm.tasks import map_groups
 from tests.llm import brute
 from tests.llm.corpora import documents, prose
 from tests.support import sort_rows, tuples
@@ -98,6 +100,47 @@ def test_a_class_gives_the_same_results_in_portions(monkeypatch):
         assert same_gradients[name] == pytest.approx(gradient, abs=1e-6)
 
 
+@pytest.mark.parametrize(("shards", "expected"), [(16, [2] * 8), (144, [9] * 16)])
+def test_tasks_get_equally_many_shards_and_more_shards_get_more_tasks(
+    spark, many_partitions, monkeypatch, shards, expected
+):
+    def own_task(_):
+        return {"task": [TaskContext.get().partitionId()]}
+
+    def watched(rows, keys, compute, schema):
+        loads.update(tuples(map_groups(rows, keys, own_task, "task int")))
+        return map_groups(rows, keys, compute, schema)
+
+    loads = Counter()
+    monkeypatch.setattr(lm_scoring, "map_groups", watched)
+    # With the space after its word and its end, each text counts as five bytes.
+    training = documents(spark, [(n, "one") for n in range(20 * shards)])
+    fit_corpus_model(training, Subwords.load(), Training(warm_up_steps=0, shard_bytes=100))
+    assert list(loads.values()) == expected
+
+
+def test_a_training_step_projects_only_the_symbols_it_sees(monkeypatch):
+    def watched(network, windows, tables):
+        projected.append(len(tables["key"]))
+        return forward(network, windows, tables)
+
+    projected, forward = [], AttentionModel._forward
+    monkeypatch.setattr(AttentionModel, "_forward", watched)
+    network = AttentionModel.untrained(Alphabet.from_counts(np.full(5000, 3.0)), 0)
+    network.trained(Ragged.of_lengths(np.array([7, 4000, 7]), np.array([3])), 1, rate=0.01, seed=0)
+    assert projected == [3]
+
+
+def test_weights_move_the_same_however_many_are_updated_at_a_time(monkeypatch):
+    texts = Ragged.of_lengths(np.random.default_rng(0).integers(0, 300, 900), np.array([500, 400]))
+    network = AttentionModel.untrained(Alphabet.from_counts(np.full(301, 3.0)), 0)
+    whole = network.trained(texts, passes=20, rate=0.01, seed=0).weights
+
+    monkeypatch.setattr(learning, "_CACHED_WEIGHTS", 100)
+    for name, weights in network.trained(texts, passes=20, rate=0.01, seed=0).weights.items():
+        assert np.array_equal(weights, whole[name])
+
+
 def test_empty_tables(spark):
     subwords = Subwords.load()
     model = fit_corpus_model(documents(spark, []), subwords)
