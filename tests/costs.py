@@ -28,16 +28,26 @@ def _event_log(spark, folder):
 
 
 @contextmanager
-def counting_rows(spark):
-    """Yield a counter that afterwards holds the rows `read`, `shuffled` and `written`."""
-    rows = Counter()
+def task_metrics(spark):
+    """Yield a list that afterwards holds what Spark measured for each task."""
+    tasks = []
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, folder):
-            yield rows
+            yield tasks
         for line in Path(folder, "events").read_bytes().splitlines():
             if task := json.loads(line).get("Task Metrics"):
-                rows.update(
-                    read=task["Input Metrics"]["Records Read"],
-                    shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
-                    written=task["Output Metrics"]["Records Written"],
-                )
+                tasks.append(task)
+
+
+@contextmanager
+def counting_rows(spark):
+    """Yield a counter that afterwards holds the rows `read`, `shuffled` and `written`."""
+    rows = Counter()
+    with task_metrics(spark) as tasks:
+        yield rows
+    for task in tasks:
+        rows.update(
+            read=task["Input Metrics"]["Records Read"],
+            shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+            written=task["Output Metrics"]["Records Written"],
+        )
