@@ -4,6 +4,7 @@ import pytest
 
 from snapmart.operators import skew
 from snapmart.plans.language_history import with_repo_state
+from snapmart.plans.quality import history_audit
 from snapmart.plans.staging import timelines
 from tests.costs import task_metrics
 from tests.support import tuples
@@ -54,3 +55,10 @@ def test_timelines_are_laid_out_in_small_tasks(spark, repos):
         counts = tuples(timelines(repos, "stars").groupBy("stars").count())
     assert counts == [(stars, REPOS) for stars in range(DAYS)]
     assert fullest(tasks) < 1.5 * ROWS_PER_TASK
+
+
+def test_the_history_is_audited_in_small_tasks(spark, repos, languages):
+    with task_metrics(spark) as tasks:
+        dates = tuples(history_audit(repos, languages).drop("snapshot_date"))
+    assert dates == [(REPOS, 2 * REPOS, 0, 0, 0, 0, 0)] * DAYS
+    assert fullest(tasks) < 1.5 * ROWS_PER_TASK
