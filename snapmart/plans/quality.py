@@ -57,9 +57,12 @@ def all_passed(checks: DataFrame) -> bool:
     return checks.where(~F.col("passed")).isEmpty()
 
 
-def _audited_days(rows: DataFrame) -> DataFrame:
-    """What both tables hold per repo and date. A row without a language is from the repo table."""
-    of_repo, copies = F.col("language").isNull(), F.col("copies")
+def _audited_days(rows: DataFrame, copies: Column) -> DataFrame:
+    """What both tables hold per repo and date, and whether the repo is `known` on any date.
+
+    A row stands for so many `copies`. One without a language is from the repo table.
+    """
+    of_repo = F.col("language").isNull()
     runs_of_the_day = Window.partitionBy("repo_id", DAY, "language").orderBy("snapshot_at")
     is_copy = F.col("seen_before").eqNullSafe(F.col("snapshot_at"))
     total = F.sum(F.when(~is_copy, F.col("share")))
@@ -70,18 +73,19 @@ def _audited_days(rows: DataFrame) -> DataFrame:
         "bad_breakdowns": ((total != 0) & (F.abs(total - 10_000) > SHARE_TOLERANCE)).cast("long"),
     }
     return (
-        rows.withColumn("seen_before", F.lag("snapshot_at").over(runs_of_the_day))
+        with_day(rows)
+        .withColumn("seen_before", F.lag("snapshot_at").over(runs_of_the_day))
         .groupBy("repo_id", DAY, "snapshot_at")
         .agg(*[count.alias(name) for name, count in counts.items()])
         .groupBy("repo_id", DAY)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+        .withColumn("known", F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0)
     )
 
 
 def _audited_hot_days(rows: DataFrame) -> DataFrame:
     """Like `_audited_days`, but with copies combined first, so a window holds one row per run."""
-    same_row = rows.groupBy(*rows.drop("copies").columns)
-    return _audited_days(same_row.agg(F.sum("copies").alias("copies")))
+    return _audited_days(rows.groupBy(*rows.columns).count(), F.col("count"))
 
 
 def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
@@ -90,11 +94,11 @@ def history_audit(raw_repos: DataFrame, raw_languages: DataFrame) -> DataFrame:
     both = raw_languages.select(*key, "language", hundredths("pct").alias("share")).unionByName(
         raw_repos.select(*key), allowMissingColumns=True
     )
-    known = F.max("repo_rows").over(Window.partitionBy("repo_id")) > 0
-    rows = with_day(both).withColumn("copies", F.lit(1))
-    days = apply_by_key(rows, "repo_id", _audited_days, _audited_hot_days)
-    dates = days.withColumn("known", known).groupBy(DAY)
-    return dates.agg(
+    # All work per repo stays inside: once hot repos are added back, it would shuffle every repo.
+    days = apply_by_key(
+        both, "repo_id", lambda rows: _audited_days(rows, F.lit(1)), _audited_hot_days
+    )
+    return days.groupBy(DAY).agg(
         F.sum("repo_rows").alias("repo_rows"),
         F.sum("language_rows").alias("language_rows"),
         F.sum(F.greatest(F.col("repo_rows") - 1, F.lit(0))).alias("extra_repo_rows"),

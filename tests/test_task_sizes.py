@@ -62,3 +62,18 @@ def test_the_history_is_audited_in_small_tasks(spark, repos, languages):
         dates = tuples(history_audit(repos, languages).drop("snapshot_date"))
     assert dates == [(REPOS, 2 * REPOS, 0, 0, 0, 0, 0)] * DAYS
     assert fullest(tasks) < 1.5 * ROWS_PER_TASK
+
+
+def test_a_hot_repo_leaves_the_audit_of_the_others_in_small_tasks(spark, repos, languages):
+    copies = 2 * skew.HOT_KEY_ROWS
+    repeated = repos.where("repo_id = 0 AND stars = 0").crossJoin(spark.range(copies)).drop("id")
+    orphan = languages.where("repo_id = 1").withColumn("repo_id", -languages["repo_id"])
+    hot_orphan = orphan.crossJoin(spark.range(copies)).drop("id")
+    with task_metrics(spark) as tasks:
+        audit = history_audit(repos.union(repeated), languages.union(hot_orphan))
+        dates = tuples(audit.drop("snapshot_date"))
+    assert dates == [
+        (REPOS + extra, 2 * (REPOS + copies), extra, 2 * (copies - 1), 1, 0, 0)
+        for extra in [0] * (DAYS - 1) + [copies]
+    ]
+    assert fullest(tasks) < 1.5 * ROWS_PER_TASK
