@@ -131,6 +131,34 @@ def test_a_training_step_projects_only_the_symbols_it_sees(monkeypatch):
     assert projected == [3]
 
 
+def test_training_updates_only_the_embeddings_of_its_texts_and_learns_the_same(monkeypatch):
+    def watched(weights, *schedule):
+        updated.append(len(weights["embedding"]))
+        descend(weights, *schedule)
+
+    def next_gradients():
+        batch = next(batches)
+        return expected.gradients(windows[batch], scored.values[batch])[1]
+
+    ids = 100 * np.random.default_rng(0).integers(0, 50, 5000)
+    texts = Ragged.of_lengths(ids, np.array([3000, 0, 2000]))
+    alphabet = Alphabet.from_counts(np.full(5000, 3.0))
+    expected, (windows, scored) = AttentionModel.untrained(alphabet, 0), alphabet.windows(texts)
+    rng = np.random.default_rng(0)
+    batches = learning.shuffled_batches(rng, len(windows), attention.STEP_WINDOWS)
+    steps = math.ceil(4 * len(windows) / attention.STEP_WINDOWS)
+    learning.descend(expected.weights, next_gradients, steps, 0.01)
+
+    updated, descend = [], learning.descend
+    monkeypatch.setattr(learning, "descend", watched)
+    found = AttentionModel.untrained(alphabet, 0).trained(texts, passes=4, rate=0.01, seed=0)
+    assert list(found.weights) == list(expected.weights)
+    for name, weights in found.weights.items():
+        assert np.array_equal(weights, expected.weights[name])
+    # Fifty ids and the end of a text.
+    assert updated == [51]
+
+
 def test_weights_move_the_same_however_many_are_updated_at_a_time(monkeypatch):
     texts = Ragged.of_lengths(np.random.default_rng(0).integers(0, 300, 900), np.array([500, 400]))
     network = AttentionModel.untrained(Alphabet.from_counts(np.full(301, 3.0)), 0)
